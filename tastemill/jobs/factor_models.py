@@ -35,12 +35,10 @@ def load_model(spark: SparkSession, path: str) -> FactorModel:
     return FactorModel.from_factors(table.read())
 
 
-def add_new_users(
-    path: str, ratings: DataFrame, settings: AlsSettings = AlsSettings()
-) -> DataFrame:
+def add_new_users(path: str, ratings: DataFrame, penalty: float = AlsSettings.penalty) -> DataFrame:
     """Add vectors for the users that a saved model lacks, and return them. Nothing else changes."""
     spark = ratings.sparkSession
-    newcomers = materialize(fold_in_users(load_model(spark, path), ratings, settings))
+    newcomers = materialize(fold_in_users(load_model(spark, path), ratings, penalty))
     entries = newcomers.withColumnRenamed("user_id", "id").withColumn("side", F.lit("user"))
     _model_table(spark, path).commit(entries)
     return newcomers

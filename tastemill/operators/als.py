@@ -108,14 +108,15 @@ def train_by_aggregation(ratings: DataFrame, settings: AlsSettings = AlsSettings
 
 
 def fold_in_users(
-    model: FactorModel, ratings: DataFrame, settings: AlsSettings = AlsSettings()
+    model: FactorModel, ratings: DataFrame, penalty: float = AlsSettings.penalty
 ) -> DataFrame:
     """Vectors for the users in ``ratings`` whom the model lacks, with its item vectors fixed.
 
     Ratings of items that the model does not know are ignored.
     """
+    (rank,) = model.items.select(F.size("features")).first() or (AlsSettings.rank,)
     newcomers = lookup(ratings, model.users, "user_id", "left_anti", demand="n_ratings")
-    return fit_side(newcomers, model.items, "user_id", settings.rank, settings.penalty)
+    return fit_side(newcomers, model.items, "user_id", rank, penalty)
 
 
 def _one_side(rows: DataFrame, side: str) -> DataFrame:

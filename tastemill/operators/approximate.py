@@ -5,13 +5,17 @@ Each one takes a cheap route where that is provably good enough, and does the re
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.functions.arrays import after
-from tastemill.functions.sampling import draw
+from tastemill.functions.sampling import bucket_of, draw
 from tastemill.operators.neighbors import USER_NEIGHBORS, nearest_users, top_k_neighbors
-from tastemill.operators.ratings import attach_rater_counts, best_first, center_ratings
+from tastemill.operators.ratings import (
+    attach_rater_counts,
+    best_first,
+    center_ratings,
+    item_popularity,
+)
 from tastemill.operators.similarity import (
     ITEMS,
     MIN_NORM,
@@ -20,11 +24,11 @@ from tastemill.operators.similarity import (
     as_edges,
     co_rated_pairs,
     cosine_of,
-    pair_side,
+    meetings,
     pair_statistics,
     pearson_of,
 )
-from tastemill.plans.joins import lookup, tiled_join
+from tastemill.plans.joins import lookup, spread
 from tastemill.plans.ranking import top_k
 from tastemill.plans.scratch import materialize
 
@@ -34,7 +38,7 @@ MAX_SAMPLED_ITEMS = 4_096
 
 SIGNATURE_ITEMS = 8
 SIGNATURES_PER_USER = 4
-CANDIDATES_PER_SIGNATURE = 5
+ITEMS_PER_PIECE = 1_024
 
 # Keeps rounding from pruning a pair that sits exactly on the threshold.
 SLACK = 1e-9
@@ -54,10 +58,10 @@ def sampled_cosine_similarity(
     settled = _mutually_settled_items(centered.where(in_sample))
     rows = centered.withColumn("is_open", ~F.col("item_id").isin(settled) | in_sample)
 
-    left = pair_side(rows.where("is_open"), ITEMS, "a", value="centered")
-    right = pair_side(rows, ITEMS, "b", value="centered", is_open="is_open")
     ascending = F.col("id_a") < F.col("id_b")
-    pairs = tiled_join(left, right, "user_id", PAIR).where(ascending | ~F.col("is_open_b"))
+    pairs = meetings(
+        rows.where("is_open"), rows, ITEMS, size="n_ratings", value="centered", is_open="is_open"
+    ).where(ascending | ~F.col("is_open_b"))
     ordered = pairs.withColumns(
         {
             f"{name}_{side}": F.when(ascending, pairs[f"{name}_{side}"]).otherwise(
@@ -85,14 +89,20 @@ def near_best_users(
         F.count("*").alias("n_items"), (F.min("rating") < F.max("rating")).alias("varies")
     )
     histories = materialize(histories.where("varies").drop("varies"))
-    rows = materialize(attach_rater_counts(lookup(ratings, histories, "user_id", demand="n_items")))
-
-    pairs = materialize(_concordant_users(rows, max(CANDIDATES_PER_SIGNATURE, n + 1)))
-    close = pearson_of(_shared_ratings(pairs, rows)).where(F.col("similarity") > 1 - tolerance)
+    rows = lookup(ratings, histories, "user_id", demand="n_items")
+
+    pairs = _concordant_users(attach_rater_counts(rows, item_popularity(ratings)), n)
+    shared = (
+        _with_histories(pairs, rows)
+        .select(*PAIR, "history_a", F.explode("history_b").alias("item_id", "value_b"))
+        .withColumn("value_a", F.try_element_at("history_a", "item_id"))
+        .where(F.isnotnull("value_a"))
+    )
+    close = pearson_of(shared).where(F.col("similarity") > 1 - tolerance)
     found = materialize(top_k_neighbors(as_edges(close), n))
     done = found.where(F.col("rank") == n).select("id")
     rest = histories.join(done.toDF("user_id"), "user_id", "left_anti").select("user_id")
-    exact = nearest_users(rows, n, materialize(rest))
+    exact = nearest_users(ratings, n, materialize(rest))
     return found.join(done, "id", "left_semi").unionByName(exact)
 
 
@@ -110,34 +120,34 @@ def overlapping_users(ratings: DataFrame, min_overlap: float = 0.5) -> DataFrame
     tiers = rows.groupBy("user_id", "n_raters").agg(F.count("*").alias("n_in_tier"))
     tiers = tiers.withColumns(
         {
-            "size": F.sum("n_in_tier").over(user),
+            "n_items": F.sum("n_in_tier").over(user),
             "remaining": F.sum("n_in_tier").over(user.orderBy(F.desc("n_raters"))),
         }
     )
-    tiers = materialize(tiers.where(F.col("remaining") + SLACK >= min_overlap * F.col("size")))
-    rare = lookup(rows, tiers, ["user_id", "n_raters"], demand="n_in_tier")
+    rows = lookup(rows, materialize(tiers), ["user_id", "n_raters"], demand="n_in_tier")
 
+    # ``remaining`` counts a user's items that are no rarer, which caps an overlap starting here.
     share = min_overlap / (1 + min_overlap)
-    rarest = rare.where(F.col("remaining") + SLACK >= 2 * share * F.col("size"))
-    larger = pair_side(rare, USERS, "a", size="size", remaining="remaining")
-    smaller = pair_side(rarest, USERS, "b", size="size", remaining="remaining")
-    both_sizes = F.col("size_a") + F.col("size_b")
+    larger, smaller = (
+        rows.where(F.col("remaining") + SLACK >= needed * F.col("n_items"))
+        for needed in (min_overlap, 2 * share)
+    )
+    both_sizes = F.col("n_a") + F.col("n_b")
     candidates = (
-        tiled_join(larger, smaller, "item_id", PAIR)
-        .where("size_b < size_a OR (size_b = size_a AND id_b < id_a)")
+        meetings(larger, smaller, USERS, n="n_items", remaining="remaining")
+        .where("n_b < n_a OR (n_b = n_a AND id_b < id_a)")
         .where(F.least("remaining_a", "remaining_b") + SLACK >= share * both_sizes)
         .select(*PAIR, both_sizes.alias("both_sizes"))
         .distinct()
     )
-    n_common = F.count("*")
+    n_common = F.sum(F.size(F.array_intersect(F.map_keys("history_a"), F.map_keys("history_b"))))
     return (
-        _shared_ratings(materialize(candidates), ratings)
-        .groupBy(F.least(*PAIR).alias("id_a"), F.greatest(*PAIR).alias("id_b"))
-        .agg(
-            n_common.alias("n_common"),
-            (n_common / (F.max("both_sizes") - n_common)).alias("overlap"),
-        )
+        _with_histories(candidates, rows)
+        .groupBy(*PAIR, "both_sizes")
+        .agg(n_common.alias("n_common"))
+        .withColumn("overlap", F.col("n_common") / (F.col("both_sizes") - F.col("n_common")))
         .where(F.col("overlap") >= min_overlap)
+        .select(F.least(*PAIR).alias("id_a"), F.greatest(*PAIR).alias("id_b"), "n_common", "overlap")
     )
 
 
@@ -164,35 +174,40 @@ def _mutually_settled_items(sample: DataFrame) -> list[int]:
     return [popular[0], *(popular[row.id_b] for row in complete.collect())]
 
 
-def _concordant_users(rows: DataFrame, per_signature: int) -> DataFrame:
+def _concordant_users(rows: DataFrame, n: int) -> DataFrame:
     """Pair each user (``id_a``) with a few others who order two popular items the same way."""
-    favourites = top_k(rows, "user_id", best_first("n_raters"), SIGNATURE_ITEMS)
-    listed = F.sort_array(F.collect_list(F.struct("rank", "item_id", "rating")))
-    prefers_first = F.col("first.rating") > F.col("second.rating")
-    signatures = materialize(
-        favourites.groupBy("user_id", "n_items")
-        .agg(listed.alias("favourites"))
-        .select("*", F.posexplode("favourites").alias("index", "first"))
-        .withColumn("second", F.explode(after(F.col("favourites"), F.col("index"))))
-        .where(F.col("first.rating") != F.col("second.rating"))
-        .select(
-            "user_id",
-            "n_items",
-            F.xxhash64("first.item_id", "second.item_id", prefers_first).alias("signature"),
-            (F.col("first.rank") + F.col("second.rank")).alias("obscurity"),
-        )
+    favourites = (
+        top_k(rows, "user_id", best_first("n_raters"), SIGNATURE_ITEMS)
+        .groupBy("user_id", "n_items")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "item_id", "rating"))).alias("items"))
     )
-    asking = top_k(signatures, "user_id", ["obscurity", "signature"], SIGNATURES_PER_USER)
-    offered = top_k(signatures, "signature", ["n_items", "user_id"], per_signature)
+
+    def signatures_ending_in(second: Column, index: Column) -> Column:
+        differing = F.filter(F.slice("items", 1, index), lambda first: first.rating != second.rating)
+        return F.transform(
+            differing,
+            lambda first: F.xxhash64(first.item_id, second.item_id, first.rating > second.rating),
+        )
+
+    signatures = F.flatten(F.transform("items", signatures_ending_in)).alias("signatures")
+    users = materialize(favourites.select("user_id", "n_items", signatures))
+    holders = users.select(F.explode("signatures").alias("signature"), "n_items", "user_id")
+    offered = top_k(holders, "signature", ["n_items", "user_id"], n + 1)
     offered = materialize(offered.select("signature", F.col("user_id").alias("id_b")))
-    pairs = lookup(asking.select("signature", F.col("user_id").alias("id_a")), offered, "signature")
-    return pairs.where(F.col("id_a") != F.col("id_b")).select(*PAIR).distinct()
+    asked = F.explode(F.slice("signatures", 1, SIGNATURES_PER_USER)).alias("signature")
+    asking = spread(users.withColumnRenamed("user_id", "id_a"), "id_a").select("id_a", asked)
+    pairs = lookup(asking, offered, "signature").where(F.col("id_a") != F.col("id_b"))
+    return pairs.select(*PAIR).distinct()
 
 
-def _shared_ratings(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    """``value_a`` and ``value_b`` of each item that a pair of users shares.
+def _with_histories(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add both users' ratings as the maps ``history_a`` and ``history_b``.
 
-    The work grows with the history of ``id_b``, so that should be the shorter one.
+    A long history is cut into pieces, and a pair gets a row for every two of their pieces.
     """
-    of_a, of_b = (pair_side(ratings, USERS, side, value="rating") for side in "ab")
-    return lookup(tiled_join(pairs, of_b, "id_b", ("id_a", "item_id")), of_a, ["id_a", "item_id"])
+    piece = bucket_of(F.ceil(F.col("n_items") / ITEMS_PER_PIECE), "item_id").alias("piece")
+    history = F.map_from_entries(F.collect_list(F.struct("item_id", "rating"))).alias("history")
+    pieces = materialize(rows.groupBy("user_id", piece).agg(history).drop("piece"))
+    for side in "ba":
+        pairs = lookup(pairs, pieces.toDF(f"id_{side}", f"history_{side}"), f"id_{side}")
+    return pairs

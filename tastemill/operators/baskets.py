@@ -22,6 +22,12 @@ def basket_items(baskets: DataFrame) -> DataFrame:
     return baskets.select("basket_id", F.explode("items").alias("item"))
 
 
+def distinct_baskets(baskets: DataFrame) -> DataFrame:
+    """A stored table with one of each group of equal baskets, and their number as ``weight``."""
+    groups = baskets.groupBy("items")
+    return materialize(groups.agg(F.min("basket_id").alias("basket_id"), F.count("*").alias("weight")))
+
+
 def item_frequencies(baskets: DataFrame, min_item_count: int = MIN_ITEM_COUNT) -> DataFrame:
     """Per ``item``: ``n_baskets``, and ``is_rare`` if that is below ``min_item_count``."""
     counts = basket_items(baskets).groupBy("item").agg(F.count("*").alias("n_baskets"))
@@ -61,7 +67,7 @@ def basket_itemsets(baskets: DataFrame, max_size: int = MAX_ITEMSET_SIZE) -> Dat
 
 def as_branches(baskets: DataFrame) -> DataFrame:
     """Each basket as a branch: an ``itemset``, still empty, and the ``tail`` that may extend it."""
-    return baskets.withColumn("itemset", F.slice("items", 1, 0)).withColumnRenamed("items", "tail")
+    return baskets.withColumns({"itemset": F.slice("items", 1, 0), "tail": F.col("items")})
 
 
 def extend(branches: DataFrame, fewest: int, most: int) -> DataFrame:

@@ -14,7 +14,7 @@ from tastemill.operators.catalog import in_catalog
 from tastemill.operators.neighbors import ITEM_NEIGHBORS, MIN_ITEM_SIMILARITY, item_neighbors
 from tastemill.operators.ratings import CELL, of_users
 from tastemill.operators.scoring import reachable_scores, recommend_reachable, weighted_mean_formula
-from tastemill.plans.joins import lookup
+from tastemill.plans.joins import fits_broadcast, lookup, tiled_join
 from tastemill.plans.scratch import materialize
 
 
@@ -98,5 +98,14 @@ def _weights(neighbors: DataFrame, catalog: DataFrame | None) -> DataFrame:
 
 
 def _evidence(ratings: DataFrame, neighbors: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each cell with the neighbours that its user rated.
+
+    The first join multiplies the cells and the second thins them out again, so the second
+    should be the one that can do without a shuffle.
+    """
     own = ratings.select("user_id", F.col("item_id").alias("neighbor_id"), "rating")
-    return lookup(candidate_neighbors(cells, neighbors), own, ["user_id", "neighbor_id"])
+    if fits_broadcast(own) or not fits_broadcast(neighbors):
+        return lookup(candidate_neighbors(cells, neighbors), own, ["user_id", "neighbor_id"])
+    items = ["item_id", "neighbor_id"]
+    with_history = tiled_join(cells.select(*CELL), own, "user_id", items)
+    return lookup(with_history, neighbors.withColumnRenamed("id", "item_id"), items)

@@ -128,7 +128,7 @@ def closed_itemsets(frequent: DataFrame) -> DataFrame:
 
 
 def contained_itemsets(baskets: DataFrame, frequent: DataFrame, max_size: int) -> DataFrame:
-    """Each ``basket_id`` with every ``frequent`` itemset of up to ``max_size`` items in it.
+    """Each basket once for every ``frequent`` ``itemset`` of up to ``max_size`` items in it.
 
     A subset is extended only while it is frequent, so long baskets stay cheap.
     """
@@ -139,7 +139,7 @@ def contained_itemsets(baskets: DataFrame, frequent: DataFrame, max_size: int) -
     held = if_frequent(extend(as_branches(baskets), 1, 1))
     for _ in range(1, max_size):
         held = if_frequent(grow(held, may_stop=True))
-    return held.select("basket_id", "itemset")
+    return held.drop("tail")
 
 
 def _regroup(held: DataFrame) -> DataFrame:

@@ -91,12 +91,13 @@ def attach_rater_counts(ratings: DataFrame, popularity: DataFrame | None = None)
 
 
 def center_ratings(ratings: DataFrame) -> DataFrame:
-    """Add ``user_mean`` and ``centered``, the rating minus that mean. Repeats stay and count.
+    """Add the user's ``n_ratings`` and ``user_mean``, and ``centered``: the rating less that mean.
 
-    The means are aggregated and joined back. A window would gather each user in one task.
+    Repeats stay and count. The means are aggregated and joined back, because a window would
+    gather each user in one task.
     """
     means = materialize(user_mean_ratings(ratings).drop("n_items"))
-    with_means = lookup(ratings, means, "user_id", demand="n_ratings").drop("n_ratings")
+    with_means = lookup(ratings, means, "user_id", demand="n_ratings")
     return with_means.withColumn("centered", F.col("rating") - F.col("user_mean"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.sampling import draw
-from tastemill.operators.baskets import MAX_ITEMSET_SIZE, MIN_ITEM_COUNT
+from tastemill.operators.baskets import MAX_ITEMSET_SIZE, MIN_ITEM_COUNT, distinct_baskets
 from tastemill.operators.itemsets import (
     MIN_SUPPORT,
     contained_itemsets,
@@ -47,15 +47,13 @@ class Thresholds:
 
 def rule_candidates(frequent: DataFrame) -> DataFrame:
     """Every split of each itemset into a non-empty antecedent and consequent, with its support."""
-
-    def side(bit: int) -> Column:
-        return F.filter("itemset", lambda _, index: F.bit_get("mask", index) == bit)
-
     masks = F.sequence(F.lit(1), F.pow(2, F.size("itemset")).cast("long") - 2)
+    antecedent = F.filter("itemset", lambda _, index: F.bit_get("mask", index) == 1)
     return (
         spread(frequent.where(F.size("itemset") > 1), "itemset")
         .withColumn("mask", F.explode(masks))
-        .select(side(1).alias("antecedent"), side(0).alias("consequent"), "support")
+        .withColumn("antecedent", antecedent)
+        .select("antecedent", F.array_except("itemset", "antecedent").alias("consequent"), "support")
     )
 
 
@@ -156,28 +154,26 @@ def complete_baskets(
 ) -> DataFrame:
     """Suggest to each basket the ``n`` missing items that the most confident rules point to.
 
-    Returns ``basket_id``, ``rank``, ``item`` and ``confidence``.
+    Returns ``basket_id``, ``rank``, ``item`` and ``confidence``. Equal baskets are matched once.
     """
     rules = rule_confidence(_single_consequents(frequent), frequent)
     rules = materialize(filter_rules(rules, thresholds.min_confidence).drop("support"))
-    held = contained_itemsets(baskets, frequent, thresholds.max_size - 1)
-    fired = lookup(
-        held.withColumnRenamed("itemset", "antecedent"),
-        rules,
-        "antecedent",
-        demand="antecedent_support",
-    )
-    # An item that is already in the basket gets an impossible confidence, which rules it out.
-    owned = baskets.select("basket_id", F.explode("items"), F.lit(float("inf")))
-    best = (
-        fired.select("basket_id", F.col("suggestion").alias("item"), "confidence")
-        .union(owned)
-        .groupBy("basket_id", "item")
+    kinds = distinct_baskets(baskets)
+    held = contained_itemsets(kinds, frequent, thresholds.max_size - 1)
+    held = held.withColumnRenamed("itemset", "antecedent")
+    suggested = (
+        lookup(held, rules, "antecedent", demand="antecedent_support")
+        .where(~F.array_contains("items", F.col("suggestion")))
+        .groupBy("basket_id", F.col("suggestion").alias("item"))
         .agg(F.max("confidence").alias("confidence"))
-        .where(F.col("confidence") <= 1)
     )
-    ranked = top_k(best, "basket_id", best_first("confidence", "item"), n)
-    return ranked.select("basket_id", "rank", "item", "confidence")
+    best = top_k(suggested, "basket_id", best_first("confidence", "item"), n)
+    lists = best.groupBy("basket_id").agg(
+        F.collect_list(F.struct("rank", "item", "confidence")).alias("suggestions")
+    )
+    lists = materialize(lookup(lists, kinds, "basket_id").drop("basket_id"))
+    completed = lookup(baskets, lists, "items", demand="weight")
+    return completed.select("basket_id", F.inline("suggestions"))
 
 
 def threshold_sweep(
@@ -232,8 +228,9 @@ def holdout_confidence(
     """
     is_train = draw(seed, "b", "basket_id") < train_share
     frequent = thresholds.mine(baskets.where(is_train))
-    held = contained_itemsets(baskets.where(~is_train), frequent, thresholds.max_size)
-    tested = materialize(held.groupBy("itemset").agg(F.count("*").alias("support")))
+    unseen = distinct_baskets(baskets.where(~is_train))
+    held = contained_itemsets(unseen, frequent, thresholds.max_size)
+    tested = materialize(held.groupBy("itemset").agg(F.sum("weight").alias("support")))
 
     rules = rules_of(frequent, thresholds.min_confidence)
     rules = rules.withColumn("both", F.sort_array(F.concat("antecedent", "consequent")))

@@ -26,7 +26,7 @@ from tastemill.plans.ranking import top_k
 from tastemill.plans.scratch import materialize
 from tastemill.plans.tasks import ship_with_tasks
 
-RATINGS_PER_LANE = 100_000
+RATINGS_PER_LANE = 150_000
 WEIGHTS_PER_TASK = 4_000_000
 TERMS_PER_CHUNK = 100_000
 USERS_PER_CHUNK = 1_000
@@ -97,8 +97,9 @@ def reachable_scores(
             parts.append(_score_table(terms, scores, shortlist))
         return pa.concat_tables(parts)
 
+    width = shuffle_width(ratings)
     left, right = (
-        spread(rows, "lane", "part").groupBy("lane", "part") for rows in _route(ratings, weights)
+        rows.repartitionById(width, "task").groupBy("task") for rows in _route(ratings, weights)
     )
     return left.cogroup(right).applyInArrow(score_lane, SCORES)
 
@@ -116,26 +117,30 @@ def recommend_reachable(
 
 
 def _route(ratings: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give both inputs a ``lane`` and a ``part``, such that every group fits a task.
+    """Give both inputs a ``task`` number, such that every group fits in memory.
 
-    A lane that needs too many weights, because of a hub item or a very active user, is cut into
-    parts by target. Each part sees all of the lane's ratings, so its scores are complete.
+    A lane is one task, unless it needs too many weights because of a hub item or a very active
+    user. It is then cut into parts by target, each of which sees all of the lane's ratings.
     """
+    both = ratings.select("user_id").unionByName(weights.select("target_id"), True)
+    n_ratings, n_weights = both.agg(F.count("user_id"), F.count("target_id")).first()
     width = shuffle_width(ratings)
-    n_lanes = max(2 * width, math.ceil(ratings.count() / RATINGS_PER_LANE))
-    ratings = ratings.withColumn("lane", bucket_of(n_lanes, "user_id"))
-    needs = ratings.select("lane", "item_id").distinct().toDF("lane", "item_id")
-    if weights.count() <= WEIGHTS_PER_TASK:
-        routed = lookup(needs, weights, "item_id")
-        return ratings.withColumn("part", F.lit(0)), routed.withColumn("part", F.lit(0))
-
-    n_parts = F.ceil(F.sum("count") / WEIGHTS_PER_TASK).alias("n_parts")
-    loads = needs.join(weights.groupBy("item_id").count(), "item_id").groupBy("lane").agg(n_parts)
-    loads = materialize(loads)
-    copied = lookup(ratings, loads, "lane").withColumn("part", each_bucket(F.col("n_parts")))
-    routed = lookup(lookup(needs, loads, "lane"), weights, "item_id")
+    n_lanes = width * max(1, math.ceil(n_ratings / RATINGS_PER_LANE / width))
+    ratings = ratings.withColumn("task", bucket_of(n_lanes, "user_id"))
+    # Naming the columns anew tells them apart from the ratings' own, which cogroup insists on.
+    need = ("task", "item_id")
+    needs = spread(ratings.select(*need).distinct().toDF(*need), *need)
+    if n_weights <= WEIGHTS_PER_TASK:
+        return ratings, lookup(needs, weights, "item_id")
+
+    loads = needs.join(weights.groupBy("item_id").count(), "item_id").groupBy("task")
+    loads = materialize(loads.agg(F.ceil(F.sum("count") / WEIGHTS_PER_TASK).alias("n_parts")))
+    copied = lookup(ratings, loads, "task").withColumn("part", each_bucket(F.col("n_parts")))
+    routed = lookup(lookup(needs, loads, "task"), weights, "item_id")
     routed = routed.withColumn("part", bucket_of(F.col("n_parts"), "target_id"))
-    return copied.drop("n_parts"), routed.drop("n_parts")
+    # With this stride, the parts of a lane fall into successive partitions.
+    task = F.col("task") + F.col("part") * (n_lanes + 1)
+    return tuple(rows.withColumn("task", task).drop("part", "n_parts") for rows in (copied, routed))
 
 
 def _lane_terms(
@@ -202,10 +207,8 @@ def _score_table(terms: Terms, scores: np.ndarray, shortlist: int | None) -> pa.
     scores = np.rint(scores * (scale * HALF_UP)) / scale + 0.0
     kept = np.flatnonzero(~np.isnan(scores))
     if shortlist is not None:
-        # Cells lie in order of user and item, so the stable sort leaves ties to the lower item.
-        users = terms.user_of_cell[kept]
-        place = np.arange(len(kept)) - np.searchsorted(users, users)
-        kept = kept[np.lexsort((-scores[kept], users))][place < shortlist]
+        per_user = np.split(kept, np.flatnonzero(np.diff(terms.user_of_cell[kept])) + 1)
+        kept = np.concatenate([_best_cells(cells, scores[cells], shortlist) for cells in per_user])
     user_ids = np.unique(terms.ratings["user_id"])
     return pa.table(
         {
@@ -217,4 +220,12 @@ def _score_table(terms: Terms, scores: np.ndarray, shortlist: int | None) -> pa.
     )
 
 
+def _best_cells(cells: np.ndarray, scores: np.ndarray, n: int) -> np.ndarray:
+    """The best ``n`` of one user's cells, which lie in item order, so that ties go to the first."""
+    if len(cells) <= n:
+        return cells
+    cutoff = np.partition(scores, -n)[-n]
+    return np.concatenate([cells[scores > cutoff], cells[scores == cutoff]])[:n]
+
+
 ship_with_tasks(__name__)

@@ -39,21 +39,29 @@ ITEMS = Axis("item_id", "user_id")
 USERS = Axis("user_id", "item_id")
 
 
-def pair_side(rows: DataFrame, axis: Axis, side: str, **values: str) -> DataFrame:
-    """One side of a pairing: the shared key, then ``id`` and ``values`` suffixed by ``side``."""
+def meetings(
+    left: DataFrame, right: DataFrame, axis: Axis, size: str | None = None, **values: str
+) -> DataFrame:
+    """The terms of a matrix product: each ``id_a`` of ``left`` with each ``id_b`` of ``right`` that
+    it shares a key with, once per key. They are meant to be aggregated at once.
+
+    ``value="centered"``, say, carries that column along as ``value_a`` and ``value_b``. ``size``
+    names a column that already counts the rows of each shared key.
+    """
+    kept = [axis.shared] if size is None else [axis.shared, size]
     columns = {"id": axis.subject, **values}
-    return rows.select(
-        axis.shared, *(F.col(column).alias(f"{name}_{side}") for name, column in columns.items())
+    left, right = (
+        rows.select(*kept, *(F.col(old).alias(f"{new}_{side}") for new, old in columns.items()))
+        for rows, side in ((left, "a"), (right, "b"))
     )
+    return tiled_join(left, right, axis.shared, PAIR, size)
 
 
-def co_rated_pairs(rows: DataFrame, axis: Axis = ITEMS, **values: str) -> DataFrame:
-    """The terms of the matrix product: one per pair and shared key, meant to be aggregated.
-
-    ``value="centered"``, say, carries that column along as ``value_a`` and ``value_b``.
-    """
-    left, right = (pair_side(rows, axis, side, **values) for side in "ab")
-    return tiled_join(left, right, axis.shared, PAIR).where(F.col("id_a") < F.col("id_b"))
+def co_rated_pairs(
+    rows: DataFrame, axis: Axis = ITEMS, size: str | None = None, **values: str
+) -> DataFrame:
+    """The ``meetings`` of ``rows`` among themselves, with ``id_a`` below ``id_b``."""
+    return meetings(rows, rows, axis, size, **values).where(F.col("id_a") < F.col("id_b"))
 
 
 def pair_statistics(pairs: DataFrame) -> DataFrame:
@@ -69,7 +77,7 @@ def pair_statistics(pairs: DataFrame) -> DataFrame:
 
 def centered_pair_statistics(centered: DataFrame) -> DataFrame:
     """``pair_statistics`` of the ``centered`` ratings of every co-rated pair of items."""
-    return pair_statistics(co_rated_pairs(centered, value="centered"))
+    return pair_statistics(co_rated_pairs(centered, size="n_ratings", value="centered"))
 
 
 def cosine_of(statistics: DataFrame, scale: float = 1.0) -> DataFrame:
@@ -155,9 +163,8 @@ def pearson_edges(ratings: DataFrame, axis: Axis, sources: DataFrame | None = No
     if sources is None:
         pairs = co_rated_pairs(rows, axis, **values)
     else:
-        left = pair_side(rows.join(sources, axis.subject, "left_semi"), axis, "a", **values)
-        pairs = tiled_join(left, pair_side(rows, axis, "b", **values), axis.shared, PAIR)
-        pairs = pairs.where(F.col("id_a") != F.col("id_b"))
+        starts = rows.join(sources, axis.subject, "left_semi")
+        pairs = meetings(starts, rows, axis, **values).where(F.col("id_a") != F.col("id_b"))
     moments = _moments_with_aside(pairs) if "aside" in values else _moments(pairs)
     similarity = _correlate(moments, RANKING_DECIMALS).where(F.isnotnull("similarity"))
     return symmetrize_similarity(similarity) if sources is None else as_edges(similarity)

@@ -71,49 +71,65 @@ def lookup(
 
 
 def tile_sides(
-    left: DataFrame, right: DataFrame, key: str, members: tuple[str, str], side: int
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    members: Sequence[str],
+    side: int,
+    size: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Cut each key's rectangle of left rows by right rows into tiles of about ``side`` squared.
 
     ``members`` names the column of each input that tells a key's rows apart. Both inputs come
     back with the ``TILE`` columns; any left and right row of one key meet in exactly one tile.
+    The keys are counted first, unless both inputs carry the same count in the column ``size``.
     """
-    sizes = (
-        left.select(key, F.lit(True).alias("is_left"))
-        .unionByName(right.select(key, F.lit(False).alias("is_left")))
-        .groupBy(key)
-        .agg(
-            F.ceil(F.count_if("is_left") / side).alias("n_tile_rows"),
-            F.ceil(F.count_if(~F.col("is_left")) / side).alias("n_tile_columns"),
-        )
+    left_columns = [name for name in left.columns if name != size]
+    right_columns = [name for name in right.columns if name != size]
+    if size is None:
+        large = F.broadcast(_large_keys(left, right, key, side))
+        left, right = left.join(large, key, "left"), right.join(large, key, "left")
+    n_rows, n_columns = (
+        F.greatest(F.ceil(F.col(size or count) / side), F.lit(1)) for count in ("n_left", "n_right")
     )
-    n_rows, n_columns = (F.greatest(name, F.lit(1)) for name in ("n_tile_rows", "n_tile_columns"))
-    n_tiles = n_rows * n_columns
-    large = F.broadcast(_largest(sizes.where(n_tiles > 1), [key], n_tiles))
     return (
-        left.join(large, key, "left").select(
-            *left.columns,
+        left.select(
+            *left_columns,
             bucket_of(n_rows, members[0]).alias("tile_row"),
             each_bucket(n_columns).alias("tile_column"),
         ),
-        right.join(large, key, "left").select(
-            *right.columns,
+        right.select(
+            *right_columns,
             each_bucket(n_rows).alias("tile_row"),
             bucket_of(n_columns, members[1]).alias("tile_column"),
         ),
     )
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, members: tuple[str, str]) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, members: Sequence[str], size: str | None = None
+) -> DataFrame:
     """A many-to-many inner join whose large keys are worked off tile by tile, in many tasks.
 
     Follow it with an aggregation: the matches are then summed in the task that finds them and
-    never reach a shuffle. Both inputs are read twice, and share no column but the key.
+    never reach a shuffle. The inputs share no column but ``key`` and ``size``; see ``tile_sides``.
     """
     tile = [key, *TILE]
-    left, right = (spread(rows, *tile) for rows in tile_sides(left, right, key, members, TILE_SIDE))
+    sides = tile_sides(left, right, key, members, TILE_SIDE, size)
+    left, right = (spread(rows, *tile) for rows in sides)
     return left.join(right.hint("merge"), tile).drop(*TILE)
 
 
+def _large_keys(left: DataFrame, right: DataFrame, key: str, side: int) -> DataFrame:
+    sizes = (
+        left.select(key, F.lit(True).alias("is_left"))
+        .unionByName(right.select(key, F.lit(False).alias("is_left")))
+        .groupBy(key)
+        .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+    )
+    work = (F.col("n_left") + 1.0) * (F.col("n_right") + 1.0)
+    return _largest(sizes.where(F.greatest("n_left", "n_right") > side), [key], work)
+
+
 def _largest(keys: DataFrame, key: Sequence[str], size: Column) -> DataFrame:
     return keys.orderBy(size.desc(), *key).limit(MAX_SPLIT_KEYS)

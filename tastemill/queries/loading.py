@@ -44,7 +44,7 @@ def extend_user_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense ids for the store's users, followed by ids for the preference file's new ones."""
     dictionary = stores.UserDictionary(spark, scratch_path(spark, "user-dictionary"))
     dictionary.seed(inputs.preference_store(spark, data_dir))
-    return dictionary.add_file(inputs.path(data_dir, "preference_lines"))
+    return dictionary.apply_file(inputs.path(data_dir, "preference_lines"))
 
 
 def apply_preference_updates(spark: SparkSession, data_dir: str) -> DataFrame:

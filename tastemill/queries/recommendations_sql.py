@@ -55,15 +55,17 @@ RUNNING_SCORES = sql.statement(
 SERVED_LISTS = sql.statement(
     _LOG_SCORES,
     "asked AS (SELECT DISTINCT request_id, user_id AS u, how_many FROM rec_requests)",
+    """charted AS (
+        SELECT asked.*, movie_id AS i, NULL, score, 'chart'
+        FROM asked JOIN hot_movies ON isfinite(score))""",
     """offers AS (
         SELECT asked.*, i, score, score AS merit, 'model' AS source FROM asked JOIN scores USING (u)
         UNION ALL
-        SELECT asked.*, movie_id, NULL, score, 'chart'
-        FROM asked JOIN hot_movies ON isfinite(score))""",
-    """SELECT request_id,
-        (row_number() OVER (PARTITION BY request_id ORDER BY source DESC, merit DESC, i))::INT AS rank,
-        i AS movie_id, score, source
-    FROM offers ANTI JOIN r USING (u, i) QUALIFY rank <= coalesce(how_many, 10)""",
+        SELECT * FROM charted ANTI JOIN scores USING (u, i))""",
+    """SELECT request_id, (row_number() OVER places)::INT AS rank, i AS movie_id, score, source
+    FROM offers ANTI JOIN r USING (u, i)
+    WINDOW places AS (PARTITION BY request_id ORDER BY source DESC, merit DESC, i)
+    QUALIFY rank <= coalesce(how_many, 10)""",
 )
 
 ITEM_PEARSON_LISTS = sql.statement(

@@ -17,8 +17,8 @@ from tastemill.operators.ratings import (
     of_users,
     usable_ratings,
 )
-from tastemill.operators.similarity import ITEMS, PAIR, city_block_of, pair_side
-from tastemill.plans.joins import lookup, tiled_join
+from tastemill.operators.similarity import ITEMS, PAIR, city_block_of, meetings
+from tastemill.plans.joins import lookup
 from tastemill.plans.ranking import top_k
 from tastemill.plans.scratch import materialize
 from tastemill.streaming.base import UpsertJob
@@ -129,12 +129,10 @@ class ItemSimilarity(UpsertJob):
 
     def _commit(self, changes: DataFrame, version: int) -> None:
         earlier = of_users(self.rated.read(version - 1), distinct_users(changes))
-        known = changes.withColumn("is_earlier", F.lit(False)).unionByName(
-            earlier.withColumn("is_earlier", F.lit(True))
-        )
-        partners = pair_side(known, ITEMS, "b", is_earlier="is_earlier")
+        new = changes.withColumn("is_earlier", F.lit(False))
+        known = new.unionByName(earlier.withColumn("is_earlier", F.lit(True)))
         added = (
-            tiled_join(pair_side(changes, ITEMS, "a"), partners, "user_id", PAIR)
+            meetings(new, known, ITEMS, is_earlier="is_earlier")
             .where("is_earlier_b OR id_a < id_b")
             .groupBy(F.least(*PAIR).alias("id_a"), F.greatest(*PAIR).alias("id_b"))
             .agg(F.count("*").alias("n_common"))
