@@ -27,6 +27,8 @@ from tastemill.plans.tasks import ship_with_tasks, to_matrix
 BROADCAST_TARGETS = 8_192
 BROADCAST_TARGETS_IF_PROBING = 256
 MAX_CONES = 4_096
+# Enough to find about 95% of the ten best among vectors of ten factors.
+USUAL_PROBES = 16
 SAMPLE_PER_CONE = 32
 CLUSTERING_STEPS = 5
 VECTORS_PER_TILE = 20_000

@@ -11,14 +11,13 @@ from tastemill.jobs.preference_lists import factor_model_lists
 from tastemill.operators.als import CLOSE_FIT, GENERALIZING, FactorModel, train_als
 from tastemill.operators.als_lists import recommend_items, similar_items
 from tastemill.operators.evaluation import ALL_USERS, split_at_random
+from tastemill.operators.vector_search import USUAL_PROBES
 from tastemill.plans.joins import lookup
 from tastemill.plans.scratch import scratch_path
 from tastemill.queries import inputs
 from tastemill.sources.readers import read_preferences
 from tastemill.sources.tables import as_movies
 
-PROBED_CONES = 8
-
 SCORE_AND_VECTORS = ("score", "user_features", "movie_features")
 
 
@@ -87,7 +86,7 @@ def als_fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_als_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated items per user, found by probing a few clusters of item vectors."""
     ratings = inputs.preferences(spark, data_dir)
-    return recommend_items(train_als(ratings, GENERALIZING), exclude=ratings, probes=PROBED_CONES)
+    return recommend_items(train_als(ratings, GENERALIZING), exclude=ratings, probes=USUAL_PROBES)
 
 
 def movie_factors(model: FactorModel) -> DataFrame:

@@ -1,3 +1,4 @@
+from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -9,11 +10,13 @@ from tastemill.operators import als, als_lists
 from tastemill.operators.als import AlsSettings, train_als
 from tastemill.operators.evaluation import ALL_USERS, evaluate_factors, split_at_random
 from tastemill.operators.hybrid import Blend, fit_blend, fit_hybrid
+from tastemill.operators.least_squares import starting_vectors
 from tastemill.operators.ratings import CELL
 from tests.support import frame, keyed, planted_ratings, ranked, tuples, vectors
 
 ROWS = planted_ratings(80, 50, density=0.5)
-SETTINGS = AlsSettings(rank=3, iterations=4)
+PLANTED = AlsSettings(rank=3)
+SETTINGS = replace(PLANTED, iterations=4)
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +31,13 @@ def split(ratings):
 
 @pytest.fixture(scope="module")
 def model(split):
-    return train_als(split.train, AlsSettings(rank=3))
+    return train_als(split.train, PLANTED)
+
+
+def ridge(fixed, ratings, penalty):
+    fixed = np.array(fixed)
+    system = fixed.T @ fixed + penalty * len(fixed) * np.eye(fixed.shape[1])
+    return np.linalg.solve(system, fixed.T @ ratings)
 
 
 def best(scores, n):
@@ -40,10 +49,25 @@ def test_a_planted_matrix_is_recovered_under_its_64_bit_ids(split, model):
     assert evaluate_factors(split, model).first().rmse < 0.25
 
 
-def test_an_id_too_busy_for_one_block_is_trained_by_aggregation(split, as_if_huge, monkeypatch):
+def test_an_id_too_busy_for_one_block_is_trained_by_aggregation(split, monkeypatch):
     monkeypatch.setattr(als, "MAX_BLOCK_RATINGS", 10)
     monkeypatch.delattr(als, "ALS")
-    assert evaluate_factors(split, train_als(split.train, SETTINGS)).first().rmse < 0.25
+    assert evaluate_factors(split, train_als(split.train, PLANTED)).first().rmse < 0.25
+
+
+def test_training_by_aggregation_takes_the_textbook_steps(ratings, as_if_huge):
+    def refit(fixed, cells):
+        grouped = defaultdict(list)
+        for own, other, rating in cells:
+            grouped[own].append((fixed[other], rating))
+        return {own: ridge(*zip(*terms), SETTINGS.penalty) for own, terms in grouped.items()}
+
+    items = vectors(starting_vectors(ratings, SETTINGS.rank, SETTINGS.seed), "item_id")
+    for _ in range(2):
+        items = refit(refit(items, ROWS), [(item, user, rating) for user, item, rating in ROWS])
+    trained = als.train_by_aggregation(ratings, replace(SETTINGS, iterations=2))
+    for item, traits in vectors(trained.items, "item_id").items():
+        assert traits == pytest.approx(items[item], abs=1e-4)
 
 
 @pytest.mark.parametrize("change", [{"rank": 0}, {"iterations": 0}, {"penalty": 0.0}])
@@ -91,8 +115,7 @@ def test_new_users_get_the_ridge_solution_and_nobody_else_moves(spark, model, tm
     assert factor_models.add_new_users(path, arrivals).count() == 0
 
     users = keyed(factor_models.load_model(spark, path).users, "features", "user_id")
-    known = np.array([items[first], items[second]])
-    expected = np.linalg.solve(known.T @ known + 0.1 * 2 * np.eye(3), known.T @ [5, 2])
+    expected = ridge([items[first], items[second]], [5, 2], 0.1)
     assert users.pop(1) == pytest.approx(expected, abs=1e-6)
     assert users == keyed(model.users, "features", "user_id")
 

@@ -29,7 +29,7 @@ def test_lookup_equals_a_plain_join(spark, either_route, how):
 
 
 def test_lookup_spreads_identical_rows_of_a_hot_key(spark, as_if_huge):
-    rows = spark.range(0, 2_400, numPartitions=24).select((F.col("id") * 0).alias("key"))
+    rows = spark.range(0, 2_400, numPartitions=24).selectExpr("id div 2400 AS key")
     table = frame(spark, [(0, 2_400)], "key long, n long")
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         assert largest_share(rows.join(table, "key")) == 1

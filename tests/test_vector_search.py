@@ -3,7 +3,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tastemill.operators.vector_search import candidate_matches
+from tastemill.operators.vector_search import USUAL_PROBES, candidate_matches
 from tests.support import frame, keyed
 
 
@@ -43,5 +43,5 @@ def test_probing_a_few_cones_finds_most_of_the_best(spark):
     generator = np.random.default_rng(1)
     queries, targets = generator.normal(size=(100, 10)), generator.normal(size=(20_000, 10))
     tenth_best = np.sort(queries @ targets.T)[:, [-10]]
-    found = np.array(search(spark, queries, targets, [10] * 100, probes=8))
+    found = np.array(search(spark, queries, targets, [10] * 100, USUAL_PROBES))
     assert np.mean(found >= tenth_best - 1e-9) > 0.9
