@@ -1,4 +1,4 @@
-"""The command line. Each function in ``commands`` is a subcommand, and its parameters the options."""
+"""The command line: a subcommand for each function in ``commands``, taking its parameters."""
 
 from __future__ import annotations
 

@@ -15,6 +15,11 @@ def draw(seed: int, purpose: str, *key: Column | str) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") / float(2**32)
 
 
+def quick_draw(seed: int, *key: Column | str) -> Column:
+    """Like ``draw`` but much cheaper, for draws that no other tool needs to reproduce."""
+    return bucket_of(2**30, F.lit(seed), *key) / float(2**30)
+
+
 def bucket_of(n_buckets: Column | int, *key: Column | str) -> Column:
     """A number from 0 to ``n_buckets - 1`` that spreads keys evenly."""
     return F.pmod(F.xxhash64(*key), F.lit(n_buckets)).cast("int")

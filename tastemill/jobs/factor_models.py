@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.als import AlsSettings, FactorModel, fold_in_users, train_als
 from tastemill.operators.evaluation import Split, evaluate_factors
-from tastemill.operators.least_squares import fit_side, starting_vectors
+from tastemill.operators.least_squares import starting_vectors
+from tastemill.operators.ratings import CELL
 from tastemill.plans.scratch import materialize
 from tastemill.sources.keyed_table import KeyedTable
 
@@ -50,7 +51,7 @@ def search_penalty(
     penalties: Sequence[float] = PENALTIES,
     settings: AlsSettings = AlsSettings(),
 ) -> DataFrame:
-    """Train once per penalty, save the model of lowest test RMSE at ``path``, and list the trials."""
+    """List one trial per penalty, and save the model of lowest test RMSE at ``path``."""
     models = [train_als(split.train, replace(settings, penalty=penalty)) for penalty in penalties]
     errors = [evaluate_factors(split, model).first() for model in models]
     best = min(range(len(models)), key=lambda index: errors[index].rmse or 0.0)
@@ -87,13 +88,12 @@ class ResumableTraining:
 
     def run(self) -> FactorModel:
         """Do the iterations that are still missing, and return the model."""
-        rank, penalty = self.settings.rank, self.settings.penalty
-        for iteration in range(max(self.items.version(), 0) + 1, self.settings.iterations + 1):
-            items = self.items.read() if iteration > 1 else self._start()
-            self.users.replace(fit_side(self.ratings, items, "user_id", rank, penalty), iteration)
-            users = self.users.read()
-            self.items.replace(fit_side(self.ratings, users, "item_id", rank, penalty), iteration)
+        user_step, item_step = (self.settings.half_step(self.ratings, side) for side in CELL)
         last = self.settings.iterations
+        for iteration in range(max(self.items.version(), 0) + 1, last + 1):
+            items = self.items.read() if iteration > 1 else self._start()
+            self.users.replace(user_step.fit(items), iteration)
+            self.items.replace(item_step.fit(self.users.read()), iteration)
         return FactorModel(self.users.read(last), self.items.read(last))
 
     def convergence(self) -> DataFrame:

@@ -16,7 +16,6 @@ from tastemill.operators.ratings import (
     CELL,
     center_ratings,
     distinct_items,
-    distinct_users,
     latest_ratings,
     of_users,
     usable_ratings,
@@ -182,7 +181,7 @@ class SimilarityStore:
                 changes.where(~F.col(DELETED)).select(*CELL, "rating")
             )
         )
-        moved = of_users(before, distinct_users(changes)).select("item_id")
+        moved = of_users(before, changes).select("item_id")
         touched = materialize(distinct_items(moved.union(changes.select("item_id"))))
 
         centered = lookup(center_ratings(after), touched, "item_id", "left_semi")

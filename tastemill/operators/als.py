@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.arrays import dot
-from tastemill.operators.least_squares import fit_side, starting_vectors
+from tastemill.operators.least_squares import HalfStep, starting_vectors
 from tastemill.operators.ratings import CELL
 from tastemill.plans.joins import lookup, shuffle_width, spread
 from tastemill.plans.scratch import enable_checkpoints, materialize
@@ -34,6 +34,10 @@ class AlsSettings:
         if min(self.rank, self.iterations) < 1 or self.penalty <= 0:
             raise ValueError("rank, iterations and penalty must be positive")
 
+    def half_step(self, ratings: DataFrame, side: str) -> HalfStep:
+        """The step that fits the vectors of ``user_id`` or of ``item_id``."""
+        return HalfStep(ratings, side, self.rank, self.penalty)
+
 
 # Reproduces the training ratings closely, at the price of overfitting.
 CLOSE_FIT = AlsSettings(iterations=20, penalty=0.001)
@@ -43,7 +47,7 @@ GENERALIZING = AlsSettings(penalty=0.1)
 
 @dataclass(frozen=True)
 class FactorModel:
-    """Stored vectors of ``user_id`` and of ``item_id``, each with ``features`` and ``n_ratings``."""
+    """Stored ``features`` and ``n_ratings`` of every ``user_id`` and of every ``item_id``."""
 
     users: DataFrame
     items: DataFrame
@@ -99,11 +103,11 @@ def train_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Fact
 
 def train_by_aggregation(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Alternate the half-steps of ``least_squares``: slower, but indifferent to skew."""
-    rank, penalty = settings.rank, settings.penalty
-    items = materialize(starting_vectors(ratings, rank, settings.seed))
+    user_step, item_step = (settings.half_step(ratings, side) for side in CELL)
+    items = materialize(starting_vectors(ratings, settings.rank, settings.seed))
     for _ in range(settings.iterations):
-        users = materialize(fit_side(ratings, items, "user_id", rank, penalty))
-        items = materialize(fit_side(ratings, users, "item_id", rank, penalty))
+        users = materialize(user_step.fit(items))
+        items = materialize(item_step.fit(users))
     return FactorModel(users, items)
 
 
@@ -116,7 +120,7 @@ def fold_in_users(
     """
     (rank,) = model.items.select(F.size("features")).first() or (AlsSettings.rank,)
     newcomers = lookup(ratings, model.users, "user_id", "left_anti", demand="n_ratings")
-    return fit_side(newcomers, model.items, "user_id", rank, penalty)
+    return HalfStep(materialize(newcomers), "user_id", rank, penalty).fit(model.items)
 
 
 def _one_side(rows: DataFrame, side: str) -> DataFrame:
@@ -129,8 +133,9 @@ def _index_ids(ratings: DataFrame) -> DataFrame:
         F.struct(F.lit(key.removesuffix("_id")).alias("side"), F.col(key).cast("long").alias("id"))
         for key in CELL
     )
-    ids = ratings.select(F.inline(F.array(*sides))).groupBy("side", "id").count()
-    ids = spread(ids.withColumnRenamed("count", "n_ratings"), "id").sortWithinPartitions("side", "id")
+    ids = ratings.select(F.inline(F.array(*sides)))
+    ids = ids.groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
+    ids = spread(ids, "id").sortWithinPartitions("side", "id")
     partition = F.spark_partition_id().cast("long")
     within_partition = F.monotonically_increasing_id() - F.shiftleft(partition, 33)
     return ids.withColumn("index", within_partition * shuffle_width(ratings) + partition)

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.functions.sampling import bucket_of, draw
+from tastemill.functions.pairs import ordered_pair
+from tastemill.functions.sampling import bucket_of, quick_draw
 from tastemill.operators.neighbors import USER_NEIGHBORS, nearest_users, top_k_neighbors
 from tastemill.operators.ratings import (
     attach_rater_counts,
@@ -54,7 +55,7 @@ def sampled_cosine_similarity(
     the other users skip them. All other pairs are exact. The saving grows with the data.
     """
     centered = center_ratings(ratings)
-    in_sample = draw(seed, "s", "user_id") < sample_share
+    in_sample = quick_draw(seed, "user_id") < sample_share
     settled = _mutually_settled_items(centered.where(in_sample))
     rows = centered.withColumn("is_open", ~F.col("item_id").isin(settled) | in_sample)
 
@@ -147,7 +148,7 @@ def overlapping_users(ratings: DataFrame, min_overlap: float = 0.5) -> DataFrame
         .agg(n_common.alias("n_common"))
         .withColumn("overlap", F.col("n_common") / (F.col("both_sizes") - F.col("n_common")))
         .where(F.col("overlap") >= min_overlap)
-        .select(F.least(*PAIR).alias("id_a"), F.greatest(*PAIR).alias("id_b"), "n_common", "overlap")
+        .select(*ordered_pair(*PAIR), "n_common", "overlap")
     )
 
 
@@ -183,9 +184,8 @@ def _concordant_users(rows: DataFrame, n: int) -> DataFrame:
     )
 
     def signatures_ending_in(second: Column, index: Column) -> Column:
-        differing = F.filter(F.slice("items", 1, index), lambda first: first.rating != second.rating)
         return F.transform(
-            differing,
+            F.filter(F.slice("items", 1, index), lambda first: first.rating != second.rating),
             lambda first: F.xxhash64(first.item_id, second.item_id, first.rating > second.rating),
         )
 

@@ -24,8 +24,8 @@ def basket_items(baskets: DataFrame) -> DataFrame:
 
 def distinct_baskets(baskets: DataFrame) -> DataFrame:
     """A stored table with one of each group of equal baskets, and their number as ``weight``."""
-    groups = baskets.groupBy("items")
-    return materialize(groups.agg(F.min("basket_id").alias("basket_id"), F.count("*").alias("weight")))
+    first, weight = F.min("basket_id").alias("basket_id"), F.count("*").alias("weight")
+    return materialize(baskets.groupBy("items").agg(first, weight))
 
 
 def item_frequencies(baskets: DataFrame, min_item_count: int = MIN_ITEM_COUNT) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.ratings import item_rater_counts
+from tastemill.plans.joins import lookup
 
 
 def catalog_titles(catalog: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def in_catalog(rows: DataFrame, catalog: DataFrame | None, column: str = "item_i
     """The rows whose ``column`` is a catalogue item; all rows if ``catalog`` is None."""
     if catalog is None:
         return rows
-    return rows.join(catalog.select(F.col("item_id").alias(column)), column, "left_semi")
+    return lookup(rows, catalog.select(F.col("item_id").alias(column)), column, "left_semi")
 
 
 def catalog_activity(ratings: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -48,9 +48,9 @@ class Split(NamedTuple):
 
 def holdout_split(ratings: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:
     """The sampled users' ratings, with ``is_train``. A rating's side depends only on its ids."""
-    is_kept = draw(holdout.seed, "u", "user_id") < holdout.user_share
-    is_train = draw(holdout.seed, "r", *CELL) < holdout.train_share
-    return ratings.where(is_kept).withColumn("is_train", is_train)
+    if holdout.user_share < 1:
+        ratings = ratings.where(draw(holdout.seed, "u", "user_id") < holdout.user_share)
+    return ratings.withColumn("is_train", draw(holdout.seed, "r", *CELL) < holdout.train_share)
 
 
 def split_at_random(ratings: DataFrame, holdout: Holdout = Holdout()) -> Split:

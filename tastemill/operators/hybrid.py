@@ -14,7 +14,6 @@ from tastemill.operators.als_lists import recommend_items
 from tastemill.operators.catalog import in_catalog
 from tastemill.operators.evaluation import Holdout, split_at_random
 from tastemill.operators.item_knn import fit_item_knn, recommend_item_knn, score_cells
-from tastemill.operators.least_squares import fit_side
 from tastemill.operators.ratings import CELL
 from tastemill.operators.scoring import top_n_recommendations
 from tastemill.plans.scratch import materialize
@@ -82,7 +81,7 @@ def fit_hybrid(
     split = split_at_random(ratings, holdout)
     neighbors, factors = fit_item_knn(split.train), train_als(split.train, settings)
     blend = fit_blend(HybridModel(split.train, neighbors, factors).score(split.test))
-    users = fit_side(ratings, factors.items, "user_id", settings.rank, settings.penalty)
+    users = settings.half_step(ratings, "user_id").fit(factors.items)
     return HybridModel(ratings, neighbors, FactorModel(materialize(users), factors.items), blend)
 
 

@@ -10,14 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.numeric import clamped, weighted_mean, whole_weight
-from tastemill.operators.ratings import (
-    CELL,
-    attach_rater_counts,
-    item_popularity,
-    of_users,
-    rating_range,
-)
-from tastemill.operators.scoring import Terms, recommend_reachable, weighted_mean_formula
+from tastemill.operators.ratings import CELL, attach_rater_counts, item_popularity, rating_range
+from tastemill.operators.scoring import Scores, Terms, recommend_reachable, weighted_mean_formula
 from tastemill.operators.similarity import (
     ITEMS,
     PAIR,
@@ -54,8 +48,8 @@ def recommend_city_block(
     )
     pairs = city_block_of(co_rating_counts(ratings), popularity)
     weights = materialize(pairs.select(F.inline(F.array(*directions)), excess.alias("weight")))
-    own = attach_rater_counts(of_users(ratings, users).select(*CELL, "rating"), popularity)
-    return recommend_reachable(own, weights, _city_block_formula, n)
+    counted = attach_rater_counts(ratings.select(*CELL, "rating"), popularity)
+    return recommend_reachable(counted, weights, _city_block_formula, users, n)
 
 
 def recommend_item_pearson(
@@ -71,8 +65,8 @@ def recommend_item_pearson(
         whole_weight(F.col("similarity")).alias("weight"),
     )
     formula = weighted_mean_formula(MIN_TERMS, rating_range(ratings))
-    own = of_users(ratings, users).select(*CELL, "rating")
-    return recommend_reachable(own, materialize(weights), formula, n)
+    own = ratings.select(*CELL, "rating")
+    return recommend_reachable(own, materialize(weights), formula, users, n)
 
 
 RECOMMENDERS = {"city_block": recommend_city_block, "pearson": recommend_item_pearson}
@@ -128,7 +122,7 @@ def mean_of_terms(
     return scores.withColumn("score", clamped(F.col("score"), *bounds))
 
 
-def _city_block_formula(terms: Terms) -> np.ndarray:
+def _city_block_formula(terms: Terms) -> Scores:
     users, ratings = terms.user_of_rating, terms.ratings
     counts, count_of_cell = np.unique(
         terms.weights["target_raters"][terms.weight_of_cell], return_inverse=True
@@ -142,7 +136,8 @@ def _city_block_formula(terms: Terms) -> np.ndarray:
     total, mass = terms.sums()
     cell = (count_of_cell, terms.user_of_cell)
     has_score = np.bincount(users)[terms.user_of_cell] >= MIN_TERMS
-    return np.where(has_score, (total + dense_total[cell]) / (mass + dense_mass[cell]), np.nan)
+    means = (total + dense_total[cell]) / (mass + dense_mass[cell])
+    return Scores(np.where(has_score, means, np.nan), terms.n_terms)
 
 
 ship_with_tasks(__name__)

@@ -50,8 +50,8 @@ def recommend_item_knn(
     n: int = 10,
 ) -> DataFrame:
     """The ``n`` best unrated ``catalog`` items of each of ``users``."""
-    own = of_users(ratings, users).select(*CELL, "rating")
-    return recommend_reachable(own, _weights(neighbors, catalog), weighted_mean_formula(), n)
+    weights, formula = _weights(neighbors, catalog), weighted_mean_formula()
+    return recommend_reachable(ratings.select(*CELL, "rating"), weights, formula, users, n)
 
 
 def candidate_neighbors(cells: DataFrame, neighbors: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.sampling import draw
+from tastemill.functions.sampling import quick_draw
 from tastemill.operators.baskets import (
     MAX_ITEMSET_SIZE,
     MIN_ITEM_COUNT,
@@ -104,7 +104,7 @@ def sampled_itemsets(
     rate = SAMPLED_SUPPORT / min_support
     if rate >= 1:
         return frequent_itemsets(baskets, min_support, 1, max_size)
-    sample = materialize(baskets.where(draw(seed, "s", "basket_id") < rate))
+    sample = materialize(baskets.where(quick_draw(seed, "basket_id") < rate))
     found = frequent_itemsets(sample, math.ceil(0.75 * SAMPLED_SUPPORT), 1, max_size)
     return found.withColumn("support", F.rint(F.col("support") / rate).cast("long"))
 

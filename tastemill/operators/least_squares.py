@@ -1,8 +1,8 @@
-"""One half-step of alternating least squares, as a join and an aggregation.
+"""One half-step of alternating least squares.
 
 With one side's vectors fixed, each vector of the other side solves a small ridge regression. Its
-normal equations are sums over its ratings, which Spark adds up partially before the shuffle. An
-id with a third of all ratings therefore weighs no more on a task than any other.
+normal equations are sums over its ratings, so an id with a third of all ratings can be summed in
+many tasks and put together afterwards.
 """
 
 from __future__ import annotations
@@ -14,71 +14,128 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.sampling import draw
-from tastemill.plans.joins import lookup
-from tastemill.plans.tasks import to_matrix, to_vectors
+from tastemill.functions.sampling import bucket_of, quick_draw
+from tastemill.plans.joins import hot_keys, lookup, shuffle_width, spread
+from tastemill.plans.tasks import ship_with_tasks, to_matrix, to_vectors
+
+MAX_RATINGS_PER_TASK = 100_000
 
 OTHER_SIDE = {"user_id": "item_id", "item_id": "user_id"}
+EQUATIONS = "n_ratings long, gram array<double>"
+SOLUTION = "features array<float>, squared_error double, penalties double"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+class HalfStep:
+    """Fits the vectors of one ``side``, ``user_id`` or ``item_id``, to a table of ratings."""
+
+    def __init__(self, ratings: DataFrame, side: str, rank: int, penalty: float) -> None:
+        self.ratings = ratings
+        self.side = side
+        self.rank = rank
+        self.penalty = penalty
+        self.hot_ids = hot_keys(ratings, side, MAX_RATINGS_PER_TASK)
+
+    def fit(self, fixed: DataFrame) -> DataFrame:
+        """The best vectors given the other side's ``fixed`` ones, as described by ``solve``."""
+        side, rank, penalty = self.side, self.rank, self.penalty
+        if self.hot_ids:
+            return solve(self.equations(fixed), rank, penalty).drop("gram")
+
+        def sum_and_solve(batches: Batches) -> Batches:
+            for batch in _solve(_sum_equations(batches, side), rank, penalty):
+                yield batch.drop_columns("gram")
+
+        schema = f"{side} long, n_ratings long, {SOLUTION}"
+        return self._terms(fixed).mapInArrow(sum_and_solve, schema)
+
+    def equations(self, fixed: DataFrame) -> DataFrame:
+        """Per id: ``n_ratings`` and ``gram``, over its ratings that have a fixed vector.
+
+        ``gram`` is the upper triangle of the sum of ``z z'``, where ``z`` is the fixed vector with
+        the rating appended. Both columns are additive over ratings.
+        """
+        side = self.side
+        sums = self._terms(fixed).mapInArrow(
+            lambda batches: _sum_equations(batches, side), f"{side} long, {EQUATIONS}"
+        )
+        if not self.hot_ids:
+            return sums
+        entries = range((self.rank + 1) * (self.rank + 2) // 2)
+        gram = F.array(*(F.sum(F.col("gram")[entry]) for entry in entries))
+        return sums.groupBy(side).agg(F.sum("n_ratings").alias("n_ratings"), gram.alias("gram"))
+
+    def _terms(self, fixed: DataFrame) -> DataFrame:
+        """Ratings with their fixed vectors, sorted by id. Only hot ids span several partitions."""
+        own, other = F.col(self.side).cast("long"), OTHER_SIDE[self.side]
+        vectors = fixed.select(other, "features", "n_ratings")
+        terms = lookup(self.ratings, vectors, other, demand="n_ratings")
+        salt = F.when(own.isin(self.hot_ids), bucket_of(4 * shuffle_width(terms), other))
+        terms = spread(terms, own, salt).select(own, "features", "rating")
+        return terms.sortWithinPartitions(self.side)
 
 
 def starting_vectors(ratings: DataFrame, rank: int, seed: int) -> DataFrame:
     """Item vectors to start from: the mean rating, then small random values (Zhou et al., 2008)."""
-    noise = (draw(seed, f"f{index}", "item_id") - 0.5 for index in range(1, rank))
+    noise = (quick_draw(seed, F.lit(index), "item_id") - 0.5 for index in range(1, rank))
     features = F.array(F.avg("rating"), *noise).cast("array<float>")
     return ratings.groupBy("item_id").agg(
         features.alias("features"), F.count("*").alias("n_ratings")
     )
 
 
-def normal_equations(ratings: DataFrame, fixed: DataFrame, side: str, rank: int) -> DataFrame:
-    """Per id of ``side``: ``n_ratings`` and ``gram``, over its ratings that have a fixed vector.
-
-    ``gram`` is the upper triangle of the sum of ``z z'``, where ``z`` is the fixed vector with the
-    rating appended. Both columns are additive over ratings.
-    """
-    terms = [f"CAST(features[{index}] AS DOUBLE) AS z{index}" for index in range(rank)]
-    sums = ", ".join(f"sum(z{row} * z{column})" for row, column in zip(*np.triu_indices(rank + 1)))
-    other = OTHER_SIDE[side]
-    return (
-        lookup(ratings, fixed.select(other, "features", "n_ratings"), other, demand="n_ratings")
-        .selectExpr(side, *terms, f"CAST(rating AS DOUBLE) AS z{rank}")
-        .groupBy(side)
-        .agg(F.count("*").alias("n_ratings"), F.expr(f"array({sums})").alias("gram"))
-    )
-
-
 def solve(equations: DataFrame, rank: int, penalty: float) -> DataFrame:
     """Add the ``features`` that minimise squared error plus ``penalty * n_ratings * length²``.
 
     Also adds that ``squared_error``, and ``penalties``: the share of both sides' penalties that
     falls on these ratings. Summed over one side, the two make up the training objective.
     """
-
-    def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, columns = np.triu_indices(rank + 1)
-        for batch in filter(len, batches):
-            gram = np.empty((len(batch), rank + 1, rank + 1))
-            gram[:, rows, columns] = gram[:, columns, rows] = to_matrix(batch["gram"])
-            scatter, moment = gram[:, :rank, :rank], gram[:, :rank, rank:]
-            ridge = penalty * batch["n_ratings"].to_numpy()
-            system = scatter + ridge[:, None, None] * np.eye(rank)
-            features = np.linalg.solve(system, moment)[:, :, 0]
-
-            residual = np.column_stack([features, -np.ones(len(batch))])
-            squared_error = np.einsum("ni,nij,nj->n", residual, gram, residual).clip(min=0)
-            penalties = ridge * (features**2).sum(axis=1) + penalty * np.einsum("nii->n", scatter)
-            yield (
-                batch.append_column("features", to_vectors(features))
-                .append_column("squared_error", pa.array(squared_error))
-                .append_column("penalties", pa.array(penalties))
-            )
-
-    added = "features array<float>, squared_error double, penalties double"
-    return equations.mapInArrow(solve_batches, f"{equations.schema.toDDL()}, {added}")
-
-
-def fit_side(
-    ratings: DataFrame, fixed: DataFrame, side: str, rank: int, penalty: float
-) -> DataFrame:
-    """The best vectors for ``side`` (``user_id`` or ``item_id``), given the other side's."""
-    return solve(normal_equations(ratings, fixed, side, rank), rank, penalty).drop("gram")
+    schema = f"{equations.schema.toDDL()}, {SOLUTION}"
+    return equations.mapInArrow(lambda batches: _solve(batches, rank, penalty), schema)
+
+
+def _sum_equations(batches: Batches, side: str) -> Batches:
+    """Sum sorted terms per id. The last id of a batch waits, since the next may continue it."""
+
+    def as_batch(ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        counts, grams = sums[:, 0].astype(np.int64), to_vectors(sums[:, 1:])
+        return pa.record_batch({side: ids, "n_ratings": counts, "gram": grams})
+
+    last_id = last_sums = None
+    for batch in filter(len, batches):
+        ids, starts, counts = np.unique(batch[side], return_index=True, return_counts=True)
+        z = np.vstack([to_matrix(batch["features"]).T, batch["rating"]])
+        products = (np.add.reduceat(z[row] * z[row:], starts, axis=1) for row in range(len(z)))
+        sums = np.vstack([counts, *products]).T
+        if last_id == ids[0]:
+            sums[0] += last_sums
+        elif last_id is not None:
+            ids, sums = np.append(last_id, ids), np.vstack([last_sums, sums])
+        last_id, last_sums = ids[-1], sums[-1]
+        yield as_batch(ids[:-1], sums[:-1])
+    if last_id is not None:
+        yield as_batch(np.array([last_id]), last_sums[None])
+
+
+def _solve(batches: Batches, rank: int, penalty: float) -> Batches:
+    rows, columns = np.triu_indices(rank + 1)
+    for batch in filter(len, batches):
+        gram = np.empty((len(batch), rank + 1, rank + 1))
+        gram[:, rows, columns] = gram[:, columns, rows] = to_matrix(batch["gram"])
+        scatter, moment = gram[:, :rank, :rank], gram[:, :rank, rank:]
+        ridge = penalty * batch["n_ratings"].to_numpy()
+        system = scatter + ridge[:, None, None] * np.eye(rank)
+        features = np.linalg.solve(system, moment)[:, :, 0]
+
+        residual = np.column_stack([features, -np.ones(len(batch))])
+        squared_error = np.einsum("ni,nij,nj->n", residual, gram, residual).clip(min=0)
+        penalties = ridge * (features**2).sum(axis=1) + penalty * np.einsum("nii->n", scatter)
+        yield (
+            batch.append_column("features", to_vectors(features.astype(np.float32)))
+            .append_column("squared_error", pa.array(squared_error))
+            .append_column("penalties", pa.array(penalties))
+        )
+
+
+ship_with_tasks(__name__)

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.catalog import in_catalog
-from tastemill.operators.ratings import best_first, distinct_users
+from tastemill.operators.ratings import CELL, best_first, distinct_users, of_users
+from tastemill.operators.scoring import RATINGS_PER_LANE, Scores, Terms, reachable_scores
 from tastemill.operators.similarity import (
+    MIN_VARIANCE,
     USERS,
     adjusted_cosine_similarity,
     filter_similarity,
     pearson_edges,
+    set_blockbuster_aside,
     symmetrize_similarity,
 )
 from tastemill.plans.components import connected_components
+from tastemill.plans.joins import hot_keys
 from tastemill.plans.ranking import top_k
+from tastemill.plans.tasks import ship_with_tasks
 
 ITEM_NEIGHBORS = 50
 MIN_ITEM_SIMILARITY = 0.3
@@ -57,8 +63,21 @@ def similar_catalog_items(
 def nearest_users(
     ratings: DataFrame, n: int = USER_NEIGHBORS, users: DataFrame | None = None
 ) -> DataFrame:
-    """The ``n`` best-correlated other users of each of ``users``, negative ones included."""
-    return top_k_neighbors(pearson_edges(ratings, USERS, users), n)
+    """The ``n`` best-correlated other users of each of ``users``, negative ones included.
+
+    Correlations are completed and cut to the best ``n`` inside scoring lanes, so pairs of users are
+    never shuffled. Should a user's ratings be too many for a lane, the tiled join does the work.
+    """
+    if hot_keys(ratings, "user_id", RATINGS_PER_LANE):
+        return top_k_neighbors(pearson_edges(ratings, USERS, users), n)
+    rows = set_blockbuster_aside(ratings.select(*CELL, "rating"), USERS)
+    raters = rows.withColumnsRenamed(
+        {"user_id": "target_id", "rating": "weight", "aside": "target_aside"}
+    )
+    scores = reachable_scores(
+        of_users(rows, users), raters, _pearson_formula, exclude_rated=False, shortlist=F.lit(n)
+    )
+    return top_k_neighbors(scores.toDF("id", "neighbor_id", "similarity", "n_common"), n)
 
 
 def taste_groups(ratings: DataFrame, n: int = USER_NEIGHBORS) -> DataFrame:
@@ -69,3 +88,30 @@ def taste_groups(ratings: DataFrame, n: int = USER_NEIGHBORS) -> DataFrame:
     links = filter_similarity(nearest_users(ratings, n), 0.0).select("id", "neighbor_id")
     groups = connected_components(distinct_users(ratings).toDF("id"), links.toDF("id_a", "id_b"))
     return groups.toDF("user_id", "group_id", "group_size")
+
+
+def _pearson_formula(terms: Terms) -> Scores:
+    """Correlate users with targets who are users too, and whose weights are their ratings."""
+    cell, n_common = terms.cell_of_term, terms.n_terms
+    own = terms.ratings["rating"][terms.rating_of_term]
+    other = terms.weights["weight"][terms.weight_of_term]
+    if "aside" in terms.ratings:
+        own_aside = terms.ratings["aside"][terms.rating_of_cell]
+        other_aside = terms.weights["target_aside"][terms.weight_of_cell]
+        has_both = ~np.isnan(own_aside + other_aside)
+        cell, n_common = np.append(cell, np.flatnonzero(has_both)), n_common + has_both
+        own, other = np.append(own, own_aside[has_both]), np.append(other, other_aside[has_both])
+
+    def mean(values: np.ndarray) -> np.ndarray:
+        return np.bincount(cell, values) / n_common
+
+    own, other = own - mean(own)[cell], other - mean(other)[cell]
+    variances = np.array([mean(own * own), mean(other * other)])
+    user_id = terms.ratings["user_id"][terms.rating_of_cell]
+    is_other = user_id != terms.weights["target_id"][terms.weight_of_cell]
+    is_defined = is_other & (variances.min(axis=0) >= MIN_VARIANCE)
+    spread = np.sqrt(np.where(is_defined, variances.prod(axis=0), np.nan))
+    return Scores(mean(own * other) / spread, n_common)
+
+
+ship_with_tasks(__name__)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.numeric import rounded, whole_weight
-from tastemill.operators.ratings import best_first, distinct_users, of_users
+from tastemill.operators.ratings import best_first, distinct_users, list_lengths, of_users
 from tastemill.plans.grid import empty_cells
 from tastemill.plans.joins import lookup
 from tastemill.plans.ranking import number_rows, top_k
@@ -54,8 +54,8 @@ def recommend_pooled(
     """
     ranking = number_rows(item_scores.select("item_id", "score"), best_first(), "place")
     seen = lookup(of_users(ratings, users), ranking, "item_id").select("user_id", "place")
-    audience = (ratings if users is None else users).select("user_id")
-    depth = F.least(F.count("place") + n, F.lit(ranking.count()))
+    audience = list_lengths(ratings if users is None else users, n)
+    depth = F.least(F.count("place") + F.max("wanted"), F.lit(ranking.count()))
     candidates = (
         audience.unionByName(seen, allowMissingColumns=True)
         .groupBy("user_id")

@@ -53,7 +53,17 @@ def distinct_items(rows: DataFrame) -> DataFrame:
 
 def of_users(rows: DataFrame, users: DataFrame | None) -> DataFrame:
     """The rows of the given users; all rows if ``users`` is None."""
-    return rows if users is None else rows.join(users.select("user_id"), "user_id", "left_semi")
+    return rows if users is None else lookup(rows, distinct_users(users), "user_id", "left_semi")
+
+
+def list_lengths(users: DataFrame, n: int) -> DataFrame:
+    """Each distinct user with the number of items ``wanted``.
+
+    That is ``n``, unless ``users`` has a ``wanted`` column of its own that asks for fewer. A list
+    is right up to that length; whatever follows is to be cut off.
+    """
+    wanted = F.least(F.max("wanted"), F.lit(n)) if "wanted" in users.columns else F.lit(n)
+    return users.groupBy("user_id").agg(wanted.alias("wanted"))
 
 
 def rating_range(ratings: DataFrame) -> tuple[float | None, float | None]:

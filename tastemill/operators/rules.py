@@ -13,6 +13,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.pairs import ordered_pair
 from tastemill.functions.sampling import draw
 from tastemill.operators.baskets import MAX_ITEMSET_SIZE, MIN_ITEM_COUNT, distinct_baskets
 from tastemill.operators.itemsets import (
@@ -53,7 +54,8 @@ def rule_candidates(frequent: DataFrame) -> DataFrame:
         spread(frequent.where(F.size("itemset") > 1), "itemset")
         .withColumn("mask", F.explode(masks))
         .withColumn("antecedent", antecedent)
-        .select("antecedent", F.array_except("itemset", "antecedent").alias("consequent"), "support")
+        .withColumn("consequent", F.array_except("itemset", "antecedent"))
+        .select("antecedent", "consequent", "support")
     )
 
 
@@ -138,10 +140,9 @@ def item_families(
     Returns ``item``, ``family`` (its smallest item) and ``family_size``.
     """
     frequent = frequent_itemsets(baskets, min_support, min_item_count, max_size=2)
-    ends = ("item", "partner")
     links = (
         filter_rules(pair_rules(frequent), min_confidence)
-        .groupBy(F.least(*ends).alias("id_a"), F.greatest(*ends).alias("id_b"))
+        .groupBy(*ordered_pair("item", "partner"))
         .count()
         .where(F.col("count") == 2)
     )

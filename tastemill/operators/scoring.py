@@ -1,10 +1,9 @@
-"""Score every item that a user's ratings reach through an item-to-item weight table.
+"""Score every target that a user's ratings reach through a table of item-to-target weights.
 
-This is the sparse product of the rating matrix and the weight matrix. It has some fifty terms
-per rating, so as a join and an aggregation it would shuffle far more than it reads. Instead users
-are dealt into lanes, each lane is sent the weights of the items that its users rated, once, and
-the terms are summed and cut to the best few inside the task. Nothing has to be broadcast, so
-the weight table may be of any size.
+This is the sparse product of the rating matrix and the weight matrix. It has fifty or more terms
+per rating, which a join and an aggregation would have to shuffle. Instead users are dealt into
+lanes, each lane is sent the weights of the items that its users rated, once, and the terms are
+summed and cut to the best few inside the task. The weight table may be of any size.
 """
 
 from __future__ import annotations
@@ -15,19 +14,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.numeric import HALF_UP, RANKING_DECIMALS
 from tastemill.functions.sampling import bucket_of, each_bucket
-from tastemill.operators.ratings import best_first
-from tastemill.plans.joins import lookup, shuffle_width, spread
+from tastemill.operators.ratings import best_first, list_lengths
+from tastemill.plans.joins import fits_broadcast, lookup, shuffle_width, spread, tiled_join
 from tastemill.plans.ranking import top_k
 from tastemill.plans.scratch import materialize
 from tastemill.plans.tasks import ship_with_tasks
 
 RATINGS_PER_LANE = 150_000
 WEIGHTS_PER_TASK = 4_000_000
+BROADCAST_WEIGHTS = 500_000
 TERMS_PER_CHUNK = 100_000
 USERS_PER_CHUNK = 1_000
 
@@ -37,7 +37,11 @@ Columns = dict[str, np.ndarray]
 
 
 class Terms(NamedTuple):
-    """The terms of some users' scores. Each joins a rating to a weight and belongs to a cell."""
+    """The terms of some users' scores. Each joins a rating to a weight and belongs to a cell.
+
+    The ``x_of_y`` arrays hold positions. A cell's rating and weight are any of its user's ratings
+    and of its target's weights, for reading the columns that all of them share.
+    """
 
     ratings: Columns
     weights: Columns
@@ -46,6 +50,7 @@ class Terms(NamedTuple):
     weight_of_term: np.ndarray
     cell_of_term: np.ndarray
     user_of_cell: np.ndarray
+    rating_of_cell: np.ndarray
     weight_of_cell: np.ndarray
     n_terms: np.ndarray
 
@@ -56,8 +61,14 @@ class Terms(NamedTuple):
         return np.bincount(self.cell_of_term, weighted), np.bincount(self.cell_of_term, weight)
 
 
-# Gives one score per cell; NaN means that the cell has none.
-Formula = Callable[[Terms], np.ndarray]
+class Scores(NamedTuple):
+    """Per cell: the score, or NaN if it has none, and the number of terms behind it."""
+
+    values: np.ndarray
+    n_terms: np.ndarray
+
+
+Formula = Callable[[Terms], Scores]
 
 
 def weighted_mean_formula(
@@ -65,10 +76,10 @@ def weighted_mean_formula(
 ) -> Formula:
     """The weighted mean of at least ``min_terms`` ratings, clamped to ``bounds``."""
 
-    def formula(terms: Terms) -> np.ndarray:
+    def formula(terms: Terms) -> Scores:
         total, mass = terms.sums()
         has_score = (terms.n_terms >= min_terms) & (mass != 0)
-        return np.clip(total / np.where(has_score, mass, np.nan), *bounds)
+        return Scores(np.clip(total / np.where(has_score, mass, np.nan), *bounds), terms.n_terms)
 
     return formula
 
@@ -78,13 +89,13 @@ def reachable_scores(
     weights: DataFrame,
     formula: Formula,
     exclude_rated: bool = True,
-    shortlist: int | None = None,
+    shortlist: Column | None = None,
 ) -> DataFrame:
     """``user_id``, ``item_id``, rounded ``score`` and ``n_terms`` of every reachable cell.
 
     ``weights`` is a stored table of ``item_id`` (rated), ``target_id`` (scored) and ``weight``.
-    Further numeric columns of either input are passed on to the formula. With ``shortlist``,
-    cells that cannot be among their user's best ``shortlist`` may be left out.
+    Further numeric columns of either input are passed on to the formula. ``shortlist`` tells, from
+    a user's ratings, how many of their best cells are needed; the others may then be left out.
     """
 
     def score_lane(lane_ratings: pa.Table, lane_weights: pa.Table) -> pa.Table:
@@ -93,10 +104,12 @@ def reachable_scores(
         for terms, is_rated in _lane_terms(lane_ratings, lane_weights):
             scores = formula(terms)
             if exclude_rated:
-                scores[is_rated] = np.nan
-            parts.append(_score_table(terms, scores, shortlist))
+                scores.values[is_rated] = np.nan
+            parts.append(_score_table(terms, scores))
         return pa.concat_tables(parts)
 
+    if shortlist is not None:
+        ratings = ratings.withColumn("shortlist", shortlist)
     width = shuffle_width(ratings)
     left, right = (
         rows.repartitionById(width, "task").groupBy("task") for rows in _route(ratings, weights)
@@ -110,10 +123,13 @@ def top_n_recommendations(scores: DataFrame, n: int = 10) -> DataFrame:
 
 
 def recommend_reachable(
-    ratings: DataFrame, weights: DataFrame, formula: Formula, n: int
+    ratings: DataFrame, weights: DataFrame, formula: Formula, users: DataFrame | None, n: int
 ) -> DataFrame:
-    """Each user's ``n`` best reachable items that they have not rated."""
-    return top_n_recommendations(reachable_scores(ratings, weights, formula, shortlist=n), n)
+    """The ``n`` best reachable, unrated items of each of ``users``; see ``list_lengths``."""
+    shortlist = F.lit(n)
+    if users is not None:
+        ratings, shortlist = lookup(ratings, list_lengths(users, n), "user_id"), F.col("wanted")
+    return top_n_recommendations(reachable_scores(ratings, weights, formula, True, shortlist), n)
 
 
 def _route(ratings: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -127,22 +143,30 @@ def _route(ratings: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame
     width = shuffle_width(ratings)
     n_lanes = width * max(1, math.ceil(n_ratings / RATINGS_PER_LANE / width))
     ratings = ratings.withColumn("task", bucket_of(n_lanes, "user_id"))
-    # Naming the columns anew tells them apart from the ratings' own, which cogroup insists on.
-    need = ("task", "item_id")
-    needs = spread(ratings.select(*need).distinct().toDF(*need), *need)
+    needs = ratings.select("task", "item_id").distinct()
     if n_weights <= WEIGHTS_PER_TASK:
-        return ratings, lookup(needs, weights, "item_id")
+        return ratings, _deliver(needs, weights, n_weights)
 
-    loads = needs.join(weights.groupBy("item_id").count(), "item_id").groupBy("task")
+    needs = materialize(needs)
+    loads = lookup(needs, weights.groupBy("item_id").count(), "item_id").groupBy("task")
     loads = materialize(loads.agg(F.ceil(F.sum("count") / WEIGHTS_PER_TASK).alias("n_parts")))
     copied = lookup(ratings, loads, "task").withColumn("part", each_bucket(F.col("n_parts")))
-    routed = lookup(lookup(needs, loads, "task"), weights, "item_id")
+    routed = _deliver(lookup(needs, loads, "task"), weights, n_weights)
     routed = routed.withColumn("part", bucket_of(F.col("n_parts"), "target_id"))
     # With this stride, the parts of a lane fall into successive partitions.
     task = F.col("task") + F.col("part") * (n_lanes + 1)
     return tuple(rows.withColumn("task", task).drop("part", "n_parts") for rows in (copied, routed))
 
 
+def _deliver(needs: DataFrame, weights: DataFrame, n_weights: int) -> DataFrame:
+    """Each lane's need for an item, with all the weights of that item."""
+    # Naming the columns anew tells them apart from the ratings' own, which cogroup insists on.
+    needs = needs.toDF(*needs.columns)
+    if n_weights <= BROADCAST_WEIGHTS and fits_broadcast(weights):
+        return spread(needs, "task", "item_id").join(F.broadcast(weights), "item_id")
+    return tiled_join(needs, weights, "item_id", ("task", "target_id"))
+
+
 def _lane_terms(
     lane_ratings: pa.Table, lane_weights: pa.Table
 ) -> Iterator[tuple[Terms, np.ndarray]]:
@@ -159,7 +183,9 @@ def _lane_terms(
 
     for chunk in _user_chunks(ratings["user_id"], n_weights):
         own = {name: values[chunk] for name, values in ratings.items()}
-        user_of_rating = np.unique(own["user_id"], return_inverse=True)[1]
+        _, rating_of_user, user_of_rating = np.unique(
+            own["user_id"], return_index=True, return_inverse=True
+        )
         fan_out = n_weights[chunk]
         rating_of_term = np.repeat(np.arange(len(fan_out)), fan_out)
         shift = first_weight[chunk] - (np.cumsum(fan_out) - fan_out)
@@ -182,6 +208,7 @@ def _lane_terms(
             weight_of_term,
             cell_of_term,
             user_of_cell,
+            rating_of_user[user_of_cell],
             weight_of_target[target_of_cell],
             n_terms,
         )
@@ -202,26 +229,26 @@ def _user_chunks(user_ids: np.ndarray, n_terms: np.ndarray) -> list[slice]:
     return [slice(start, end) for start, end in zip(cuts, [*cuts[1:], len(user_ids)])]
 
 
-def _score_table(terms: Terms, scores: np.ndarray, shortlist: int | None) -> pa.Table:
+def _score_table(terms: Terms, scores: Scores) -> pa.Table:
     scale = 10.0**RANKING_DECIMALS
-    scores = np.rint(scores * (scale * HALF_UP)) / scale + 0.0
-    kept = np.flatnonzero(~np.isnan(scores))
-    if shortlist is not None:
+    values = np.rint(scores.values * (scale * HALF_UP)) / scale + 0.0
+    kept = np.flatnonzero(~np.isnan(values))
+    if "shortlist" in terms.ratings and len(kept):
+        lengths = terms.ratings["shortlist"][terms.rating_of_cell]
         per_user = np.split(kept, np.flatnonzero(np.diff(terms.user_of_cell[kept])) + 1)
-        kept = np.concatenate([_best_cells(cells, scores[cells], shortlist) for cells in per_user])
-    user_ids = np.unique(terms.ratings["user_id"])
+        kept = np.concatenate([_best(own, values[own], lengths[own[0]]) for own in per_user])
     return pa.table(
         {
-            "user_id": user_ids[terms.user_of_cell[kept]].astype(np.int64),
+            "user_id": terms.ratings["user_id"][terms.rating_of_cell[kept]].astype(np.int64),
             "item_id": terms.weights["target_id"][terms.weight_of_cell[kept]].astype(np.int64),
-            "score": scores[kept],
-            "n_terms": terms.n_terms[kept],
+            "score": values[kept],
+            "n_terms": scores.n_terms[kept],
         }
     )
 
 
-def _best_cells(cells: np.ndarray, scores: np.ndarray, n: int) -> np.ndarray:
-    """The best ``n`` of one user's cells, which lie in item order, so that ties go to the first."""
+def _best(cells: np.ndarray, scores: np.ndarray, n: int) -> np.ndarray:
+    """The best ``n`` of one user's cells, which lie in target order, so ties go to the first."""
     if len(cells) <= n:
         return cells
     cutoff = np.partition(scores, -n)[-n]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.numeric import RANKING_DECIMALS, finite_or_null, rounded
 from tastemill.operators.ratings import center_ratings, distinct_items, item_popularity
 from tastemill.plans.grid import empty_cells
-from tastemill.plans.joins import lookup, tiled_join
+from tastemill.plans.joins import hot_keys, lookup, tiled_join
 from tastemill.plans.scratch import materialize
 
 PAIR = ["id_a", "id_b"]
@@ -24,7 +24,7 @@ PAIR = ["id_a", "id_b"]
 MIN_NORM = 1e-9
 MIN_VARIANCE = 1e-12
 
-# From this many ratings, the busiest shared key is kept out of the join for correlations.
+# Above this many ratings, the busiest shared key is kept out of the join for correlations.
 BLOCKBUSTER_RATINGS = 1_000
 
 
@@ -152,18 +152,28 @@ def user_pearson_similarity(ratings: DataFrame, decimals: int = 9) -> DataFrame:
     return pearson_of(co_rated_pairs(ratings, USERS, value="rating"), decimals)
 
 
-def pearson_edges(ratings: DataFrame, axis: Axis, sources: DataFrame | None = None) -> DataFrame:
-    """All defined correlations as directed edges, or just those that start at ``sources``.
+def set_blockbuster_aside(ratings: DataFrame, axis: Axis) -> DataFrame:
+    """Take out the busiest shared key, if any is busy, and keep its ratings as ``aside``.
 
-    A defined correlation needs two shared keys, so the join can skip the busiest key and still
-    find every such pair. That key's ratings travel with their subjects and are added to each
-    pair's moments afterwards. The result is exact, and a blockbuster costs linear time.
+    A defined correlation needs two shared keys, so pairing the remaining rows still finds every
+    such pair, and ``aside`` completes its sums. The result is exact, and the key costs linear time.
     """
-    rows, values = _set_blockbuster_aside(ratings, axis)
+    busiest = hot_keys(ratings, axis.shared, BLOCKBUSTER_RATINGS)
+    if not busiest:
+        return ratings
+    is_busiest = F.col(axis.shared) == busiest[0]
+    aside = ratings.where(is_busiest).select(axis.subject, F.col("rating").alias("aside"))
+    return materialize(lookup(ratings.where(~is_busiest), aside, axis.subject, "left"))
+
+
+def pearson_edges(ratings: DataFrame, axis: Axis, sources: DataFrame | None = None) -> DataFrame:
+    """All defined correlations as directed edges, or just those that start at ``sources``."""
+    rows = set_blockbuster_aside(ratings, axis)
+    values = {"value": "rating"} | ({"aside": "aside"} if "aside" in rows.columns else {})
     if sources is None:
         pairs = co_rated_pairs(rows, axis, **values)
     else:
-        starts = rows.join(sources, axis.subject, "left_semi")
+        starts = lookup(rows, sources.select(axis.subject), axis.subject, "left_semi")
         pairs = meetings(starts, rows, axis, **values).where(F.col("id_a") != F.col("id_b"))
     moments = _moments_with_aside(pairs) if "aside" in values else _moments(pairs)
     similarity = _correlate(moments, RANKING_DECIMALS).where(F.isnotnull("similarity"))
@@ -214,18 +224,6 @@ def _correlate(moments: DataFrame, decimals: int) -> DataFrame:
     return moments.select(*PAIR, "n_common", finite_or_null(correlation).alias("similarity"))
 
 
-def _set_blockbuster_aside(ratings: DataFrame, axis: Axis) -> tuple[DataFrame, dict[str, str]]:
-    """The rows to pair up, and the columns that they carry."""
-    sizes = ratings.groupBy(axis.shared).count().where(F.col("count") >= BLOCKBUSTER_RATINGS)
-    busiest = sizes.orderBy(F.desc("count"), axis.shared).first()
-    if busiest is None:
-        return ratings, {"value": "rating"}
-    is_busiest = F.col(axis.shared) == busiest[axis.shared]
-    aside = ratings.where(is_busiest).select(axis.subject, F.col("rating").alias("aside"))
-    rows = lookup(ratings.where(~is_busiest), aside, axis.subject, "left")
-    return rows, {"value": "rating", "aside": "aside"}
-
-
 def _moments_with_aside(pairs: DataFrame) -> DataFrame:
     """Moments, updated by one more observation where both sides have an ``aside`` rating."""
     n = F.col("n_common")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.pairs import ordered_pair
 from tastemill.plans.joins import lookup
 from tastemill.plans.scratch import materialize
 
@@ -59,11 +60,7 @@ def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     for end in ("id_a", "id_b"):
         links = lookup(links, labels.withColumnRenamed("id", end), end, demand="degree")
         links = links.drop(end, "degree").withColumnRenamed("label", end)
-    return (
-        links.where(F.col("id_a") != F.col("id_b"))
-        .select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
-        .distinct()
-    )
+    return links.where("id_a <> id_b").select(*ordered_pair("id_a", "id_b")).distinct()
 
 
 def _pass_down(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -37,6 +37,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
+def hot_keys(rows: DataFrame, key: str, max_rows: int) -> list:
+    """The values of ``key`` with more than ``max_rows`` rows: the largest few, largest first."""
+    sizes = rows.groupBy(key).count().where(F.col("count") > max_rows)
+    return [row[key] for row in _largest(sizes, [key], F.col("count")).collect()]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -57,7 +63,9 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     if demand is None:
-        return rows.join(table.hint("merge"), key, how)
+        # Spark splits a skewed partition only if both sides come straight from a shuffle. An
+        # aggregated table would keep its partitioning, so it is given another one.
+        return rows.join(spread(table, F.xxhash64(*key)).hint("merge"), key, how)
 
     n_salts = F.least(F.ceil(F.max(demand) / ROWS_PER_SALT), F.lit(4 * shuffle_width(rows)))
     hot = table.where(F.col(demand) > ROWS_PER_SALT).groupBy(*key).agg(n_salts.alias("n_salts"))
@@ -111,8 +119,8 @@ def tiled_join(
 ) -> DataFrame:
     """A many-to-many inner join whose large keys are worked off tile by tile, in many tasks.
 
-    Follow it with an aggregation: the matches are then summed in the task that finds them and
-    never reach a shuffle. The inputs share no column but ``key`` and ``size``; see ``tile_sides``.
+    Follow it with an aggregation, so that each task sums the matches that it finds before they
+    are shuffled. The inputs share no column but ``key`` and ``size``; see ``tile_sides``.
     """
     tile = [key, *TILE]
     sides = tile_sides(left, right, key, members, TILE_SIDE, size)

@@ -22,9 +22,9 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as a column of ``array<float>``."""
+    """The rows of a matrix as a column of arrays."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32).ravel())
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
 ship_with_tasks(__name__)

@@ -4,7 +4,8 @@ from tastemill.queries import common_sql as sql
 
 _MINED = f"{sql.BASKETS}, {sql.frequent()}"
 _PAIRS = f"{sql.BASKETS}, {sql.frequent(max_size=2)}"
-_ITEMSET = "array_to_string(f.itemset, ',') AS itemset, len(f.itemset)::INT AS n_products, f.support"
+_ITEMSET = """array_to_string(f.itemset, ',') AS itemset,
+    len(f.itemset)::INT AS n_products, f.support"""
 _PLAIN_RULES = "SELECT antecedent, consequent, support, confidence FROM rules"
 
 BASKET_SETS = sql.statement(
@@ -18,7 +19,8 @@ PRUNED_BASKETS = sql.statement(
     sql.BASKETS,
     "flagged AS (SELECT *, count(*) OVER (PARTITION BY item) >= 3 AS stays FROM sales)",
     """SELECT b AS line_no, string_agg(item, ',' ORDER BY item) FILTER (stays) AS products,
-        (count(*) FILTER (stays))::INT AS n_products, (count(*) FILTER (NOT stays))::INT AS n_removed
+        (count(*) FILTER (stays))::INT AS n_products,
+        (count(*) FILTER (NOT stays))::INT AS n_removed
     FROM flagged GROUP BY b HAVING bool_or(stays)""",
 )
 
@@ -116,8 +118,8 @@ BOUGHT_TOGETHER = sql.statement(
     _PAIRS,
     sql.RULES,
     """SELECT antecedent AS product,
-        (row_number() OVER (PARTITION BY antecedent ORDER BY support DESC, consequent))::INT AS rank,
-        consequent AS partner, support, confidence
+        (row_number() OVER (PARTITION BY antecedent ORDER BY support DESC, consequent))::INT
+        AS rank, consequent AS partner, support, confidence
     FROM candidates QUALIFY rank <= 10""",
 )
 
@@ -137,7 +139,8 @@ PRODUCT_FAMILIES = sql.statement(
     _PAIRS,
     sql.RULES,
     """links AS (
-        SELECT antecedent, consequent FROM rules INTERSECT SELECT consequent, antecedent FROM rules)""",
+        SELECT antecedent, consequent FROM rules
+        INTERSECT SELECT consequent, antecedent FROM rules)""",
     """reached AS (
         SELECT DISTINCT item AS member, item AS origin FROM kept
         UNION

@@ -31,7 +31,8 @@ def integer(field: str) -> str:
 def finite(field: str) -> str:
     """A field as a finite number, or null."""
     text = trimmed(field)
-    return f"""CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+    number = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+    return f"""CASE WHEN regexp_full_match({text}, '{number}')
         AND isfinite(try_cast({text} AS DOUBLE)) THEN try_cast({text} AS DOUBLE) END"""
 
 
@@ -47,7 +48,8 @@ CLAMPED_MEAN = f"""least(
 HAS_SIGNED_MEAN = f"count(*) >= 2 AND sum({WEIGHT}) <> 0"
 
 LOG = """log AS (
-    SELECT * FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND isfinite(rating))"""
+    SELECT * FROM ratings
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND isfinite(rating))"""
 
 FROM_LOG = f"""{LOG},
 r AS (SELECT user_id AS u, movie_id AS i, avg(rating) AS rating FROM log GROUP BY ALL)"""
@@ -69,7 +71,8 @@ MOVIE_LINES = f"""listed AS (
     FROM movie_lines WHERE contains(line, ',') AND movie_id IS NOT NULL)"""
 
 FROM_FILES = f"""{RATING_LINES}, {MOVIE_LINES},
-r AS (SELECT user_id AS u, movie_id AS i, avg(rating) AS rating FROM checked WHERE good GROUP BY ALL),
+r AS (
+    SELECT user_id AS u, movie_id AS i, avg(rating) AS rating FROM checked WHERE good GROUP BY ALL),
 catalog AS (SELECT DISTINCT movie_id AS i FROM listed)"""
 
 TITLES = "catalog AS (SELECT movie_id AS i, min(title) AS title FROM movies GROUP BY ALL)"
@@ -130,7 +133,8 @@ def pearson(subject: str, shared: str, decimals: int = 6) -> str:
 def nearest(k: int, condition: str = "similarity IS NOT NULL") -> str:
     """``neighbors``: the ``k`` best of the ``pairs`` that meet a condition, for each ``id_a``."""
     return f"""neighbors AS (
-        SELECT *, (row_number() OVER (PARTITION BY id_a ORDER BY similarity DESC, id_b))::INT AS rank
+        SELECT *,
+            (row_number() OVER (PARTITION BY id_a ORDER BY similarity DESC, id_b))::INT AS rank
         FROM pairs WHERE {condition} QUALIFY rank <= {k})"""
 
 

@@ -9,7 +9,8 @@ _FLAGGED = f"""flagged AS (
 _SPLIT = f"""{_FLAGGED},
 r AS (SELECT user_id AS u, item_id AS i, rating FROM flagged WHERE is_train),
 cells AS (SELECT user_id AS u, item_id AS i, rating AS actual FROM flagged WHERE NOT is_train)"""
-_MEASURES = "count(actual) AS n_test, count(score) AS n_scored, sqrt(avg((score - actual) ^ 2)) AS rmse"
+_MEASURES = """count(actual) AS n_test, count(score) AS n_scored,
+    sqrt(avg((score - actual) ^ 2)) AS rmse"""
 _ESTIMATE_ERROR = f"SELECT {_MEASURES} FROM cells LEFT JOIN estimates USING (u, i)"
 _SCORE_ERROR = f"SELECT {_MEASURES} FROM cells LEFT JOIN scores USING (u, i)"
 

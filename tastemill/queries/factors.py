@@ -69,7 +69,8 @@ def als_resumable_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's ten closest movies in the factor space, with its own vector."""
     model = train_als(inputs.movie_ratings(spark, data_dir))
-    nearest = lookup(similar_items(model).withColumnRenamed("id", "item_id"), model.items, "item_id")
+    nearest = similar_items(model).withColumnRenamed("id", "item_id")
+    nearest = lookup(nearest, model.items, "item_id")
     return as_movies(nearest, "movie_id", "rank", "neighbor_id", "similarity", "features")
 
 

@@ -42,8 +42,8 @@ class StreamJob(ABC):
 class UpsertJob(StreamJob):
     """A job that turns each batch of a stateful stream into commits to keyed tables.
 
-    Batch ``n`` commits version ``n + 1`` of each table, leaving version 0 for a starting state. When
-    Spark repeats a batch after a stop, the tables that already have its version ignore it.
+    Batch ``n`` commits version ``n + 1`` of each table, leaving version 0 for a starting state.
+    When Spark repeats a batch after a stop, the tables that already have its version ignore it.
     """
 
     def _table(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.operators.als import AlsSettings, FactorModel
-from tastemill.operators.least_squares import fit_side, normal_equations, solve, starting_vectors
+from tastemill.operators.least_squares import solve, starting_vectors
 from tastemill.operators.ratings import (
     CELL,
     dedupe_ratings,
@@ -34,7 +34,9 @@ class FactorUpdates(UpsertJob):
         vector = "features array<float>, n_ratings long"
         self.ratings = self._table("ratings", "user_id long, item_id long, rating double", CELL)
         self.users = self._table("users", f"user_id long, {vector}", ["user_id"])
-        self.items = self._table("items", f"item_id long, {vector}, gram array<double>", ["item_id"])
+        self.items = self._table(
+            "items", f"item_id long, {vector}, gram array<double>", ["item_id"]
+        )
 
     def model(self) -> FactorModel:
         """The model as of the last finished batch."""
@@ -48,26 +50,25 @@ class FactorUpdates(UpsertJob):
         return dedupe_ratings(usable_ratings(stream))
 
     def _commit(self, changes: DataFrame, version: int) -> None:
-        rank, penalty = self.settings.rank, self.settings.penalty
         self.ratings.commit(changes, version)
         active = distinct_users(changes)
         ratings = materialize(of_users(self.ratings.read(version), active))
+        user_step, item_step = (self.settings.half_step(ratings, side) for side in CELL)
         items = resting = materialize(self._resting_items(ratings, active, version - 1))
 
         def fit_items(users: DataFrame) -> DataFrame:
-            equations = _combine(normal_equations(ratings, users, "item_id", rank), resting, +1)
-            return solve(equations, rank, penalty)
+            equations = _combine(item_step.equations(users), resting, +1)
+            return solve(equations, self.settings.rank, self.settings.penalty)
 
         for _ in range(1, self.settings.iterations):
-            users = materialize(fit_side(ratings, items, "user_id", rank, penalty))
+            users = materialize(user_step.fit(items))
             items = materialize(fit_items(users).drop("gram"))
-        self.users.commit(fit_side(ratings, items, "user_id", rank, penalty), version)
+        self.users.commit(user_step.fit(items), version)
         self.items.commit(fit_items(self.users.read(version)), version)
 
     def _resting_items(self, ratings: DataFrame, active: DataFrame, version: int) -> DataFrame:
         """The items of ``ratings``: a vector to start from, and the terms of inactive raters."""
-        rank = self.settings.rank
-        fresh = starting_vectors(ratings, rank, self.settings.seed)
+        fresh = starting_vectors(ratings, self.settings.rank, self.settings.seed)
         stored = (
             fresh.select("item_id", F.col("features").alias("start"))
             .join(self.items.read(version), "item_id", "left")
@@ -75,13 +76,13 @@ class FactorUpdates(UpsertJob):
             .drop("start")
         )
         outdated = of_users(self.ratings.read(version), active)
-        terms = normal_equations(outdated, self.users.read(version), "item_id", rank)
+        terms = self.settings.half_step(outdated, "item_id").equations(self.users.read(version))
         return _combine(stored, terms, -1)
 
 
 def _combine(equations: DataFrame, terms: DataFrame, sign: int) -> DataFrame:
     """Add or subtract ``terms`` from the normal equations of the items that have any."""
-    terms = terms.select("item_id", F.col("n_ratings").alias("n_terms"), F.col("gram").alias("terms"))
+    terms = terms.select("item_id", "n_ratings", "gram").toDF("item_id", "n_terms", "terms")
     gram = F.zip_with("gram", "terms", lambda total, term: total + sign * term)
     return (
         equations.join(terms, "item_id", "left")

@@ -36,7 +36,8 @@ class PairRules(UpsertJob):
         return self.rules.read()
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        basket_id = F.xxhash64("file_name", "line_no", "line").alias("basket_id")
+        # Text lines have no number. The id only has to spread baskets over tasks, even equal ones.
+        basket_id = F.xxhash64("line", "line_no", F.spark_partition_id()).alias("basket_id")
         itemsets = basket_itemsets(parse_baskets(stream).select(basket_id, "items"), max_size=2)
         return itemsets.groupBy("itemset").agg(F.count("*").alias("support"))
 

@@ -9,14 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.dates import week_start
-from tastemill.operators.ratings import (
-    CELL,
-    best_first,
-    distinct_users,
-    latest_ratings,
-    of_users,
-    usable_ratings,
-)
+from tastemill.functions.pairs import ordered_pair
+from tastemill.operators.ratings import CELL, best_first, latest_ratings, of_users, usable_ratings
 from tastemill.operators.similarity import ITEMS, PAIR, city_block_of, meetings
 from tastemill.plans.joins import lookup
 from tastemill.plans.ranking import top_k
@@ -118,7 +112,9 @@ class ItemSimilarity(UpsertJob):
         super().__init__(spark, folder)
         self.rated = self._table("rated", "user_id long, item_id long", CELL)
         self.items = self._table("items", "item_id long, n_raters long", ["item_id"], additive=True)
-        self.pairs = self._table("pairs", "id_a long, id_b long, n_common long", PAIR, additive=True)
+        self.pairs = self._table(
+            "pairs", "id_a long, id_b long, n_common long", PAIR, additive=True
+        )
 
     def result(self) -> DataFrame:
         similarity = city_block_of(self.pairs.read(), self.items.read())
@@ -128,13 +124,13 @@ class ItemSimilarity(UpsertJob):
         return usable_ratings(stream).select(*CELL).dropDuplicates()
 
     def _commit(self, changes: DataFrame, version: int) -> None:
-        earlier = of_users(self.rated.read(version - 1), distinct_users(changes))
+        earlier = of_users(self.rated.read(version - 1), changes)
         new = changes.withColumn("is_earlier", F.lit(False))
         known = new.unionByName(earlier.withColumn("is_earlier", F.lit(True)))
         added = (
             meetings(new, known, ITEMS, is_earlier="is_earlier")
             .where("is_earlier_b OR id_a < id_b")
-            .groupBy(F.least(*PAIR).alias("id_a"), F.greatest(*PAIR).alias("id_b"))
+            .groupBy(*ordered_pair(*PAIR))
             .agg(F.count("*").alias("n_common"))
         )
         self.pairs.commit(added, version)

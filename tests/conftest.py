@@ -6,7 +6,15 @@ import os
 
 import pytest
 
-from tastemill.operators import approximate, baskets, itemsets, scoring, vector_search
+from tastemill.operators import (
+    approximate,
+    baskets,
+    itemsets,
+    least_squares,
+    scoring,
+    similarity,
+    vector_search,
+)
 from tastemill.plans import components, grid, joins
 from tastemill.session import local_session
 from tests.awkward_rows import write_with_awkward_rows
@@ -55,6 +63,8 @@ def as_if_huge(spark, monkeypatch):
         (scoring, "RATINGS_PER_LANE", 200),
         (scoring, "WEIGHTS_PER_TASK", 500),
         (scoring, "TERMS_PER_CHUNK", 100),
+        (similarity, "BLOCKBUSTER_RATINGS", 2),
+        (least_squares, "MAX_RATINGS_PER_TASK", 40),
         (baskets, "FIRST_ITEMS_PER_TASK", 2),
         (itemsets, "FEW_CANDIDATES", 0),
         (approximate, "ITEMS_PER_PIECE", 8),
@@ -62,8 +72,10 @@ def as_if_huge(spark, monkeypatch):
         (vector_search, "VECTORS_PER_TILE", 40),
     ]:
         monkeypatch.setattr(module, name, value)
-    monkeypatch.setattr("tastemill.operators.similarity.BLOCKBUSTER_RATINGS", 2)
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "16"),
+    ):
         yield
 
 

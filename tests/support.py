@@ -64,9 +64,8 @@ def random_baskets(n, n_products=14, seed=0):
     generator = random.Random(seed)
     products = [f"p{number:02d}" for number in range(n_products)]
     weights = [1 / (place + 1) for place in range(n_products)]
-    return [
-        sorted(set(generator.choices(products, weights, k=generator.randrange(9)))) for _ in range(n)
-    ]
+    sizes = (generator.randrange(9) for _ in range(n))
+    return [sorted(set(generator.choices(products, weights, k=size))) for size in sizes]
 
 
 def write_lines(path: Path, lines) -> str:

@@ -69,7 +69,8 @@ def test_a_very_long_basket_counts_in_full_without_being_enumerated(spark):
 
 
 def test_rules_may_have_several_items_on_either_side(spark):
-    rules = tuples(association_rules(as_table(spark, SHOP)), "antecedent", "consequent", "confidence")
+    mined = association_rules(as_table(spark, SHOP))
+    rules = tuples(mined, "antecedent", "consequent", "confidence")
     confidence = {("".join(left), "".join(right)): value for left, right, value in rules}
     assert len(confidence) == 12
     assert [confidence[rule] for rule in [("A", "BC"), ("BC", "A"), ("B", "A")]] == [0.4, 1, 0.75]

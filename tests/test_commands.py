@@ -83,7 +83,8 @@ def test_each_matrix_run_writes_new_folders(run, as_text, awkward_data, tmp_path
 
 
 def test_the_personal_matrix_is_written_as_returned(run, as_text, tmp_path):
-    matrix = run("personal-matrix", as_text("rating_lines"), as_text("movie_lines"), tmp_path / "out")
+    files = as_text("rating_lines"), as_text("movie_lines")
+    matrix = run("personal-matrix", *files, tmp_path / "out")
     (folder,) = (tmp_path / "out").iterdir()
     returned = [tuple(row.values()) for row in matrix.to_pylist()]
     assert sorted(map(literal_eval, output_lines(folder))) == sorted(returned)

@@ -124,7 +124,8 @@ def test_the_training_objective_falls_at_every_iteration(spark, small_data):
 
 
 def test_fold_in_lists_the_model_items_and_only_the_new_users(spark, awkward_data):
-    found = result(factors.als_fold_in_new_users, spark, awkward_data).groupby("side").id.agg(sorted)
+    entries = result(factors.als_fold_in_new_users, spark, awkward_data)
+    found = entries.groupby("side").id.agg(sorted)
     stored = table("FROM preferences WHERE isfinite(rating)", awkward_data)
     arrived = table(loading_sql.STANDING_PREFERENCES, awkward_data)
     usable = arrived[arrived.item_id.isin(stored.item_id)]

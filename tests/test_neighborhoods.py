@@ -76,7 +76,11 @@ def test_the_threshold_is_strict_and_rejects_undefined_values(spark):
     assert tuples(similarity.filter_similarity(values, 0.3)) == [(0.300001,)]
 
 
-def test_nearest_users_include_negative_ones_and_break_ties_by_id(spark, ratings, either_route):
+@pytest.mark.parametrize("lane_size", [100, 4])
+def test_nearest_users_include_negative_ones_and_break_ties_by_id(
+    spark, ratings, either_route, monkeypatch, lane_size
+):
+    monkeypatch.setattr("tastemill.operators.neighbors.RATINGS_PER_LANE", lane_size)
     expected = {1: [3, 2, 4], 2: [3, 1, 4], 3: [1, 2, 5], 4: [5, 2, 3], 5: [4, 3, 2]}
     assert ranked(nearest_users(ratings), "id", "neighbor_id") == expected
     chosen = nearest_users(ratings, users=users(spark, 5, 6, 404))

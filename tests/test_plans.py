@@ -36,9 +36,20 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(spark, as_if_huge):
         assert largest_share(lookup(rows, table, "key", demand="n")) < 0.6
 
 
+def test_lookup_without_counts_lets_spark_split_a_skewed_partition(spark, as_if_huge):
+    rows = spark.range(0, 30_000, numPartitions=6).selectExpr("id", "if(id % 9 = 0, id, 0) AS key")
+    joined = lookup(rows, rows.groupBy("key").count(), "key")
+    with (
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
+    ):
+        assert len(joined.collect()) == 30_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_tiled_join_equals_a_plain_join_even_beyond_the_split_keys(spark, as_if_huge):
-    left = frame(spark, [(key, a) for key in range(9) for a in range(4 * key)], "key long, a long")
-    right = frame(spark, [(key, b) for key in range(9) for b in range(20 - key)], "key long, b long")
+    left = frame(spark, [(k, a) for k in range(9) for a in range(4 * k)], "key long, a long")
+    right = frame(spark, [(k, b) for k in range(9) for b in range(20 - k)], "key long, b long")
     assert tuples(tiled_join(left, right, "key", "ab")) == tuples(left.join(right, "key"))
 
 

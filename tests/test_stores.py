@@ -60,7 +60,7 @@ def test_the_newest_rating_wins_in_any_file_order(spark, tmp_path, order):
     assert tuples(merged, "item_id", "rating", "source") == expected
 
 
-def test_a_stopped_refresh_is_completed_and_equals_a_fresh_computation(spark, tmp_path, monkeypatch):
+def test_a_resumed_refresh_equals_a_fresh_computation(spark, tmp_path, monkeypatch):
     untouched = [(2, 1, 5.0), (2, 2, 4.0), (2, 9, 1.0), (3, 7, 1.0), (3, 8, 2.0)]
     before = [(1, 1, 1.0), (1, 2, 2.0), (1, 3, 5.0), *untouched]
     after = [(1, 1, 1.0), (1, 2, 2.0), (1, 4, 1.0), *untouched]
@@ -79,4 +79,5 @@ def test_a_stopped_refresh_is_completed_and_equals_a_fresh_computation(spark, tm
 
     expected = tuples(adjusted_cosine_similarity(frame(spark, after)))
     for _ in range(2):
-        assert tuples(stores.SimilarityStore(spark, f"{tmp_path}/store").apply_file(path)) == expected
+        resumed = stores.SimilarityStore(spark, f"{tmp_path}/store")
+        assert tuples(resumed.apply_file(path)) == expected

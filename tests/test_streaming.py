@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tastemill.operators.als import AlsSettings
-from tastemill.operators.least_squares import fit_side
 from tastemill.queries import inputs, streams_sql
 from tastemill.sources.keyed_table import KeyedTable
 from tastemill.sources.tables import RATING_LOG, REQUESTS, as_movies
@@ -89,7 +88,7 @@ def test_streamed_item_vectors_stay_optimal_for_all_raters(spark, run_with_a_sto
     settings = AlsSettings(rank=3, iterations=1, penalty=0.1)
     model = run_with_a_stop(lambda *place: FactorUpdates(*place, settings), "ratings").model()
     ratings = inputs.movie_ratings(spark, awkward_data)
-    optimal = vectors(fit_side(ratings, model.users, "item_id", 3, 0.1), "item_id")
+    optimal = vectors(settings.half_step(ratings, "item_id").fit(model.users), "item_id")
     streamed = vectors(model.items, "item_id")
     assert model.score(ratings).count() == ratings.count()
     for item, traits in optimal.items():

@@ -29,7 +29,8 @@ def test_the_search_is_exact(spark, either_route, offset):
     targets[:20], targets[20:60] = 0, targets[60]
     queries = np.vstack([generator.normal(size=(98, 4)), np.zeros(4), -np.ones(4)])
     wanted = [700, *generator.integers(1, 30, size=99).tolist()]
-    for found, scores, n in zip(search(spark, queries, targets, wanted), queries @ targets.T, wanted):
+    results = search(spark, queries, targets, wanted)
+    for found, scores, n in zip(results, queries @ targets.T, wanted):
         assert found == pytest.approx(sorted(scores, reverse=True)[:n])
 
 
