@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.numeric import is_finite
 from tastemill.operators.item_knn import recommend_item_knn, score_cells
+from tastemill.operators.matrix import flag_unrated
 from tastemill.operators.pooled import recommend_pooled
 from tastemill.operators.ratings import CELL
 from tastemill.plans.joins import lookup
@@ -16,6 +17,11 @@ from tastemill.plans.scratch import materialize
 DEFAULT_LIST_LENGTH = 10
 
 
+def requested_cells(requests: DataFrame) -> DataFrame:
+    """The distinct cells that requests ask about."""
+    return requests.select(*CELL).dropna().distinct()
+
+
 def serve_lists(
     requests: DataFrame, ratings: DataFrame, neighbors: DataFrame, chart: DataFrame
 ) -> DataFrame:
@@ -63,10 +69,9 @@ def serve_ratings(requests: DataFrame, ratings: DataFrame, neighbors: DataFrame)
 
     ``source`` is "rated" for the user's own rating, "model" for a prediction, else "none".
     """
-    cells = requests.select(*CELL).dropna().distinct()
-    asked = lookup(cells, ratings.select(*CELL, "rating"), CELL, "left")
-    scores = score_cells(ratings, neighbors, asked.where(F.isnull("rating")))
-    known = asked.where(F.isnotnull("rating")).withColumn("source", F.lit("rated"))
+    cells = flag_unrated(requested_cells(requests), ratings)
+    scores = score_cells(ratings, neighbors, cells.where("is_predicted = 1"))
+    known = cells.where("is_predicted = 0").select(*CELL, "rating", F.lit("rated").alias("source"))
     predicted = scores.withColumnRenamed("score", "rating").withColumn("source", F.lit("model"))
     answers = lookup(requests, materialize(known.unionByName(predicted)), CELL, "left")
     return answers.select("request_id", "rating", "source").fillna({"source": "none"})

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.numeric import rounded
 from tastemill.jobs.item_cf import read_ratings_and_catalog
-from tastemill.operators import ratings
+from tastemill.operators import preview, ratings
 from tastemill.operators.catalog import catalog_activity
 from tastemill.operators.matrix import user_item_grid
 from tastemill.queries import inputs
+from tastemill.sources.readers import read_ratings
 from tastemill.sources.tables import as_movies
 
 DECIMALS = 9
@@ -54,12 +55,27 @@ def center_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_rating_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item of the preference store as a sparse vector of user-centred ratings."""
-    centered = ratings.center_ratings(inputs.preferences(spark, data_dir))
-    values = {name: rounded(F.col(name), DECIMALS) for name in ("centered", "user_mean")}
-    return ratings.item_rating_vectors(centered.withColumns(values))
+    return ratings.item_rating_vectors(_centered_preferences(spark, data_dir))
+
+
+def item_rating_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same vectors in segments of bounded length, which holds for an item of any popularity."""
+    return ratings.item_rating_segments(_centered_preferences(spark, data_dir))
+
+
+def sql_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the rating files as the view ``movie_ratings``, and select its first ten rows."""
+    lines = read_ratings(spark, inputs.path(data_dir, "rating_lines"))
+    return as_movies(preview.sql_preview(ratings.prepare_ratings(lines), "movie_ratings"))
 
 
 def user_movie_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user of the rating files by every catalogue movie, flagged where unrated."""
     rated, catalog = read_ratings_and_catalog(spark, *inputs.rating_files(data_dir))
     return as_movies(user_item_grid(rated, catalog))
+
+
+def _centered_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    centered = ratings.center_ratings(inputs.preferences(spark, data_dir))
+    values = {name: rounded(F.col(name), DECIMALS) for name in ("centered", "user_mean")}
+    return centered.withColumns(values)

@@ -39,6 +39,10 @@ ITEM_VECTORS = sql.statement(
     FROM centered GROUP BY i""",
 )
 
+FIRST_RATINGS = sql.statement(
+    sql.FROM_FILES, "SELECT u AS user_id, i AS movie_id, rating FROM r ORDER BY ALL LIMIT 10"
+)
+
 USER_MOVIE_GRID = sql.statement(
     sql.FROM_FILES,
     "cells AS (SELECT u, unnest((SELECT list(i) FROM catalog)) AS i FROM r GROUP BY u)",

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.jobs import item_cf, preference_lists
-from tastemill.operators import item_knn
+from tastemill.operators import item_knn, matrix
 from tastemill.operators.catalog import catalog_coverage, catalog_titles
 from tastemill.operators.hybrid import fit_hybrid
 from tastemill.operators.item_based import recommend_item_based
 from tastemill.operators.neighbors import item_neighbors
 from tastemill.operators.pooled import pooled_item_scores
-from tastemill.operators.ratings import CELL
-from tastemill.operators.serving import serve_lists
+from tastemill.operators.serving import requested_cells, serve_lists
 from tastemill.plans.joins import lookup
 from tastemill.plans.scratch import scratch_path
 from tastemill.queries import inputs
@@ -45,10 +44,27 @@ def pooled_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_movies(pooled_item_scores(ratings, item_neighbors(ratings)))
 
 
+def predictions_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted part of the rating matrix, for just the users who call the recommender."""
+    ratings, movies = inputs.movie_ratings(spark, data_dir), inputs.movies(spark, data_dir)
+    callers = inputs.requests(spark, data_dir)
+    scores = item_knn.predict_item_knn(ratings, item_knn.fit_item_knn(ratings), movies, callers)
+    completed = matrix.complete_rating_matrix(ratings, scores, movies)
+    return as_movies(matrix.predictions_for_users(completed, callers))
+
+
+def candidate_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each requested prediction, the similar movies that it could draw on."""
+    neighbors = item_knn.fit_item_knn(inputs.movie_ratings(spark, data_dir))
+    cells = requested_cells(inputs.requests(spark, data_dir))
+    candidates = item_knn.candidate_neighbors(cells, neighbors)
+    return as_movies(candidates, "user_id", "movie_id", "neighbor_id", "similarity")
+
+
 def running_weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested prediction, explained neighbour by neighbour."""
     ratings = inputs.movie_ratings(spark, data_dir)
-    cells = inputs.requests(spark, data_dir).select(*CELL).dropna().distinct()
+    cells = requested_cells(inputs.requests(spark, data_dir))
     steps = item_knn.running_weighted_score(ratings, item_knn.fit_item_knn(ratings), cells)
     return as_movies(steps)
 

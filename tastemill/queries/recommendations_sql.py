@@ -41,6 +41,20 @@ POOLED_SCORES = sql.statement(
     "SELECT i AS movie_id, score, n_neighbors, n_ratings FROM pooled",
 )
 
+CALLER_PREDICTIONS = sql.statement(
+    _LOG_SCORES,
+    sql.TITLES,
+    f"""SELECT u AS user_id, i AS movie_id, score FROM scores ANTI JOIN r USING (u, i)
+    WHERE {_LISTED} AND u IN (SELECT user_id FROM rec_requests)""",
+)
+
+REQUESTED_NEIGHBORS = sql.statement(
+    sql.FROM_LOG,
+    sql.ITEM_NEIGHBORS,
+    """SELECT DISTINCT user_id, movie_id, id_b AS neighbor_id, similarity
+    FROM rec_requests JOIN neighbors ON id_a = movie_id WHERE user_id IS NOT NULL""",
+)
+
 RUNNING_SCORES = sql.statement(
     sql.FROM_LOG,
     sql.ITEM_NEIGHBORS,

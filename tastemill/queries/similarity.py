@@ -49,6 +49,13 @@ def user_pearson_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.user_pearson_similarity(inputs.preferences(spark, data_dir))
 
 
+def symmetrize_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graph of clearly similar movies, with an edge in each direction."""
+    pairs = similarity.adjusted_cosine_similarity(inputs.movie_ratings(spark, data_dir))
+    strong = similarity.filter_similarity(pairs, neighbors.MIN_ITEM_SIMILARITY)
+    return similarity.symmetrize_similarity(strong).withColumnRenamed("id", "movie_id")
+
+
 def top_k_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's fifty most similar movies."""
     nearest = neighbors.item_neighbors(inputs.movie_ratings(spark, data_dir))

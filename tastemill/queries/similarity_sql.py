@@ -37,6 +37,13 @@ ITEM_PEARSON = sql.statement(sql.FROM_LOG, sql.pearson("i", "u", 9), _TRIANGLE)
 
 USER_PEARSON = sql.statement(sql.FROM_PREFERENCES, sql.pearson("u", "i", 9), _TRIANGLE)
 
+SIMILARITY_GRAPH = sql.statement(
+    sql.FROM_LOG,
+    sql.cosine(),
+    """SELECT id_a AS movie_id, id_b AS neighbor_id, n_common, similarity
+    FROM pairs WHERE similarity > 0.3""",
+)
+
 MOVIE_NEIGHBORS = sql.statement(
     sql.FROM_LOG,
     sql.ITEM_NEIGHBORS,

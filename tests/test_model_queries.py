@@ -160,6 +160,11 @@ def test_monthly_rater_estimates_are_close(spark, medium_data):
     assert (abs(both.n_raters - both.exact) <= np.maximum(2, both.exact / 20)).all()
 
 
+def test_short_vectors_make_a_single_segment(spark, awkward_data):
+    segments = ratings.item_rating_segments(spark, awkward_data).drop("segment")
+    assert_same_table(segments.toArrow(), run_sql(ratings_sql.ITEM_VECTORS, awkward_data))
+
+
 def test_item_similarity_is_exact_while_no_pair_is_worth_sampling(spark, medium_data):
     exact = f"""SELECT id_a, id_b, similarity FROM ({similarity_sql.ADJUSTED_COSINE})
         WHERE n_common >= 10 AND similarity IS NOT NULL"""

@@ -35,6 +35,7 @@ STATEMENTS = {
     ratings.movie_rater_counts: ratings_sql.MOVIE_RATER_COUNTS,
     ratings.center_ratings: ratings_sql.CENTERED_RATINGS,
     ratings.item_rating_vectors: ratings_sql.ITEM_VECTORS,
+    ratings.sql_preview: ratings_sql.FIRST_RATINGS,
     ratings.user_movie_grid: ratings_sql.USER_MOVIE_GRID,
     similarity.movie_pair_statistics: similarity_sql.PAIR_STATISTICS,
     similarity.adjusted_cosine_similarity: similarity_sql.ADJUSTED_COSINE,
@@ -42,6 +43,7 @@ STATEMENTS = {
     similarity.city_block_similarity: similarity_sql.CITY_BLOCK,
     similarity.item_pearson_similarity: similarity_sql.ITEM_PEARSON,
     similarity.user_pearson_similarity: similarity_sql.USER_PEARSON,
+    similarity.symmetrize_similarity: similarity_sql.SIMILARITY_GRAPH,
     similarity.top_k_neighbors: similarity_sql.MOVIE_NEIGHBORS,
     similarity.nearest_users: similarity_sql.NEAREST_USERS,
     similarity.similar_movies_with_titles: similarity_sql.SIMILAR_TITLES,
@@ -53,6 +55,8 @@ STATEMENTS = {
     recommendations.recommendation_coverage: recommendations_sql.CATALOG_COVERAGE,
     recommendations.predict_item_knn: recommendations_sql.NEIGHBORHOOD_PREDICTIONS,
     recommendations.pooled_movie_scores: recommendations_sql.POOLED_SCORES,
+    recommendations.predictions_for_users: recommendations_sql.CALLER_PREDICTIONS,
+    recommendations.candidate_neighbors: recommendations_sql.REQUESTED_NEIGHBORS,
     recommendations.running_weighted_score: recommendations_sql.RUNNING_SCORES,
     recommendations.serve_requests: recommendations_sql.SERVED_LISTS,
     recommendations.recommend_item_pearson: recommendations_sql.ITEM_PEARSON_LISTS,
