@@ -11,9 +11,10 @@ from tastemill.jobs import baskets, factor_models, item_cf, named_als, preferenc
 from tastemill.jobs.evaluation import evaluate_recommender
 from tastemill.operators.als import CLOSE_FIT, AlsSettings
 from tastemill.operators.evaluation import ALL_USERS, Holdout, split_at_random
-from tastemill.operators.neighbors import ITEM_NEIGHBORS, MIN_ITEM_SIMILARITY, USER_NEIGHBORS
+from tastemill.operators.neighbors import ITEM_NEIGHBORS, MIN_ITEM_SIMILARITY
 from tastemill.operators.ratings import usable_ratings
 from tastemill.operators.rules import Thresholds
+from tastemill.operators.user_neighbors import USER_NEIGHBORS
 from tastemill.queries.catalog import find_query
 from tastemill.sources import synthetic
 from tastemill.sources.readers import read_preferences

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.operators.als import AlsSettings, FactorModel, fold_in_users, train_als
 from tastemill.operators.evaluation import Split, evaluate_factors
 from tastemill.operators.least_squares import starting_vectors
 from tastemill.operators.ratings import CELL
+from tastemill.plans.concurrency import run_together
 from tastemill.plans.scratch import materialize
 from tastemill.sources.keyed_table import KeyedTable
 
@@ -52,15 +53,20 @@ def search_penalty(
     settings: AlsSettings = AlsSettings(),
 ) -> DataFrame:
     """List one trial per penalty, and save the model of lowest test RMSE at ``path``."""
-    models = [train_als(split.train, replace(settings, penalty=penalty)) for penalty in penalties]
-    errors = [evaluate_factors(split, model).first() for model in models]
+
+    def trial(penalty: float) -> tuple[FactorModel, Row]:
+        model = train_als(split.train, replace(settings, penalty=penalty))
+        return model, evaluate_factors(split, model).first()
+
+    spark = split.train.sparkSession
+    models, errors = zip(*run_together(spark, *(partial(trial, penalty) for penalty in penalties)))
     best = min(range(len(models)), key=lambda index: errors[index].rmse or 0.0)
     save_model(models[best], path)
     trials = [
         (index + 1, float(penalty), error.n_scored, error.train_rmse, error.rmse, index == best)
         for index, (penalty, error) in enumerate(zip(penalties, errors))
     ]
-    return split.train.sparkSession.createDataFrame(trials, TRIALS)
+    return spark.createDataFrame(trials, TRIALS)
 
 
 class ResumableTraining:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill.operators.als import AlsSettings, train_als
 from tastemill.operators.als_lists import recommend_items
 from tastemill.operators.item_based import recommend_item_based
-from tastemill.operators.neighbors import USER_NEIGHBORS
 from tastemill.operators.user_based import recommend_user_based
+from tastemill.operators.user_neighbors import USER_NEIGHBORS
 from tastemill.plans.scratch import materialize
 from tastemill.sources.readers import read_preferences
 

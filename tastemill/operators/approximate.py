@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.pairs import ordered_pair
 from tastemill.functions.sampling import bucket_of, quick_draw
-from tastemill.operators.neighbors import USER_NEIGHBORS, nearest_users, top_k_neighbors
+from tastemill.operators.neighbors import top_k_neighbors
 from tastemill.operators.ratings import (
     attach_rater_counts,
     best_first,
@@ -29,6 +29,7 @@ from tastemill.operators.similarity import (
     pair_statistics,
     pearson_of,
 )
+from tastemill.operators.user_neighbors import USER_NEIGHBORS, nearest_users
 from tastemill.plans.joins import lookup, spread
 from tastemill.plans.ranking import top_k
 from tastemill.plans.scratch import materialize

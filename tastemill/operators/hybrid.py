@@ -16,6 +16,7 @@ from tastemill.operators.evaluation import Holdout, split_at_random
 from tastemill.operators.item_knn import fit_item_knn, recommend_item_knn, score_cells
 from tastemill.operators.ratings import CELL
 from tastemill.operators.scoring import top_n_recommendations
+from tastemill.plans.concurrency import run_together
 from tastemill.plans.scratch import materialize
 
 BLENDING_HOLDOUT = Holdout(train_share=0.9, user_share=1.0)
@@ -79,7 +80,11 @@ def fit_hybrid(
     User vectors are then fitted again on all ratings, so that no user's history goes unused.
     """
     split = split_at_random(ratings, holdout)
-    neighbors, factors = fit_item_knn(split.train), train_als(split.train, settings)
+    neighbors, factors = run_together(
+        ratings.sparkSession,
+        lambda: fit_item_knn(split.train),
+        lambda: train_als(split.train, settings),
+    )
     blend = fit_blend(HybridModel(split.train, neighbors, factors).score(split.test))
     users = settings.half_step(ratings, "user_id").fit(factors.items)
     return HybridModel(ratings, neighbors, FactorModel(materialize(users), factors.items), blend)

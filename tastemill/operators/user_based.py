@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.numeric import rounded, whole_weight
 from tastemill.operators.item_based import mean_of_terms
-from tastemill.operators.neighbors import USER_NEIGHBORS, nearest_users
 from tastemill.operators.ratings import CELL, rating_range
 from tastemill.operators.scoring import top_n_recommendations
+from tastemill.operators.user_neighbors import USER_NEIGHBORS, nearest_users
 from tastemill.plans.joins import lookup, tiled_join
 from tastemill.plans.scratch import materialize
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.numeric import rounded
 from tastemill.jobs.stores import SimilarityStore
-from tastemill.operators import approximate, neighbors, similarity
+from tastemill.operators import approximate, neighbors, similarity, user_neighbors
 from tastemill.operators.catalog import catalog_titles
 from tastemill.operators.ratings import center_ratings
 from tastemill.plans.joins import lookup
@@ -64,7 +64,7 @@ def top_k_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's three most like-minded users in the preference store."""
-    nearest = neighbors.nearest_users(inputs.preferences(spark, data_dir))
+    nearest = user_neighbors.nearest_users(inputs.preferences(spark, data_dir))
     return _listed(nearest, "user_id", "n_common")
 
 
@@ -92,7 +92,7 @@ def refresh_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_taste_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments of users who are connected through their nearest like-minded users."""
-    return neighbors.taste_groups(inputs.preferences(spark, data_dir))
+    return user_neighbors.taste_groups(inputs.preferences(spark, data_dir))
 
 
 def approx_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

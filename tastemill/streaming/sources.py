@@ -9,6 +9,9 @@ from tastemill.folders import is_file
 from tastemill.sources.lines import is_line_table, scan_lines
 from tastemill.sources.tables import as_items
 
+# A backlog is worked off in batches of this size, so that a stop loses little work.
+BYTES_PER_BATCH = 64 * 2**30
+
 
 def stream_table(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
@@ -24,8 +27,9 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def _watched(spark: SparkSession, path: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tastemill.operators import item_knn, similarity
 from tastemill.operators.item_based import recommend_item_based, score_city_block
 from tastemill.operators.matrix import predictions_for_users, user_item_grid
-from tastemill.operators.neighbors import nearest_users
+from tastemill.operators.neighbors import neighbors_above
 from tastemill.operators.pooled import pooled_item_scores, predict_pooled, recommend_pooled
 from tastemill.operators.ratings import (
     CELL,
@@ -19,7 +19,8 @@ from tastemill.operators.ratings import (
 )
 from tastemill.operators.similarity import PAIR
 from tastemill.operators.user_based import recommend_user_based
-from tests.support import frame, keyed, ranked, tuples
+from tastemill.operators.user_neighbors import nearest_users
+from tests.support import frame, keyed, planted_ratings, ranked, tuples
 
 MATRIX = {
     1: {10: 5, 20: 4, 30: 1},
@@ -80,13 +81,24 @@ def test_the_threshold_is_strict_and_rejects_undefined_values(spark):
 def test_nearest_users_include_negative_ones_and_break_ties_by_id(
     spark, ratings, either_route, monkeypatch, lane_size
 ):
-    monkeypatch.setattr("tastemill.operators.neighbors.RATINGS_PER_LANE", lane_size)
+    monkeypatch.setattr("tastemill.operators.user_neighbors.RATINGS_PER_LANE", lane_size)
     expected = {1: [3, 2, 4], 2: [3, 1, 4], 3: [1, 2, 5], 4: [5, 2, 3], 5: [4, 3, 2]}
     assert ranked(nearest_users(ratings), "id", "neighbor_id") == expected
     chosen = nearest_users(ratings, users=users(spark, 5, 6, 404))
     assert ranked(chosen, "id", "neighbor_id") == {5: expected[5]}
 
 
+def test_a_crowd_of_twins_and_a_blockbuster_leave_neighbourhoods_exact(spark, as_if_huge):
+    people = planted_ratings(40, 12, density=0.4)
+    model = [row for row in people if row[0] == people[0][0]]
+    twins = [(twin, item, rating) for twin in range(120) for _, item, rating in model]
+    everyone = {user for user, _, _ in people + twins}
+    blockbuster = [(user, 1, 1.0 + (user % 3) * (user > 120)) for user in everyone]
+    rows = frame(spark, people + twins + blockbuster)
+    expected = neighbors_above(similarity.user_pearson_similarity(rows, 6), 3, min_similarity=-2)
+    assert tuples(nearest_users(rows)) == tuples(expected)
+
+
 def test_personal_scores_use_only_the_users_own_ratings(ratings, neighbors):
     scores = item_knn.predict_item_knn(ratings, neighbors)
     assert keyed(scores, "score", *CELL) == PERSONAL_SCORES
