@@ -163,5 +163,5 @@ def _train_in_blocks(
         vectors.select(F.lit(side).alias("side"), F.col("id").alias("index"), "features")
         for side, vectors in (("user", fitted.userFactors), ("item", fitted.itemFactors))
     )
-    factors = lookup(users.unionByName(items), ids, ["side", "index"])
+    factors = users.unionByName(items).join(ids, ["side", "index"])
     return FactorModel.from_factors(materialize(factors.drop("index")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.numeric import clamped, weighted_mean, whole_weight
 from tastemill.operators.ratings import CELL, attach_rater_counts, item_popularity, rating_range
-from tastemill.operators.scoring import Scores, Terms, recommend_reachable, weighted_mean_formula
+from tastemill.operators.scoring import recommend_reachable
 from tastemill.operators.similarity import (
     ITEMS,
     PAIR,
@@ -20,6 +20,7 @@ from tastemill.operators.similarity import (
     co_rating_counts,
     pearson_edges,
 )
+from tastemill.operators.terms import Scores, Terms, weighted_mean_formula
 from tastemill.plans.joins import tiled_join
 from tastemill.plans.scratch import materialize
 from tastemill.plans.tasks import ship_with_tasks

@@ -13,7 +13,8 @@ from tastemill.functions.numeric import rounded, weighted_mean, whole_weight
 from tastemill.operators.catalog import in_catalog
 from tastemill.operators.neighbors import ITEM_NEIGHBORS, MIN_ITEM_SIMILARITY, item_neighbors
 from tastemill.operators.ratings import CELL, of_users
-from tastemill.operators.scoring import reachable_scores, recommend_reachable, weighted_mean_formula
+from tastemill.operators.scoring import reachable_scores, recommend_reachable
+from tastemill.operators.terms import unrated_only, weighted_mean_formula
 from tastemill.plans.joins import fits_broadcast, lookup, tiled_join
 from tastemill.plans.scratch import materialize
 
@@ -33,12 +34,9 @@ def predict_item_knn(
     exclude_rated: bool = True,
 ) -> DataFrame:
     """Every score of ``users`` for ``catalog`` items, with the ``n_neighbors`` behind it."""
-    scores = reachable_scores(
-        of_users(ratings, users).select(*CELL, "rating"),
-        _weights(neighbors, catalog),
-        weighted_mean_formula(),
-        exclude_rated,
-    )
+    own = of_users(ratings, users).select(*CELL, "rating")
+    formula = unrated_only(weighted_mean_formula()) if exclude_rated else weighted_mean_formula()
+    scores = reachable_scores(own, _weights(neighbors, catalog), formula)
     return scores.select(*CELL, "score", F.col("n_terms").cast("int").alias("n_neighbors"))
 
 
@@ -105,7 +103,7 @@ def _evidence(ratings: DataFrame, neighbors: DataFrame, cells: DataFrame) -> Dat
     """
     own = ratings.select("user_id", F.col("item_id").alias("neighbor_id"), "rating")
     if fits_broadcast(own) or not fits_broadcast(neighbors):
-        return lookup(candidate_neighbors(cells, neighbors), own, ["user_id", "neighbor_id"])
+        return candidate_neighbors(cells, neighbors).join(own, ["user_id", "neighbor_id"])
     items = ["item_id", "neighbor_id"]
     with_history = tiled_join(cells.select(*CELL), own, "user_id", items)
     return lookup(with_history, neighbors.withColumnRenamed("id", "item_id"), items)

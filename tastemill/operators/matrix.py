@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tastemill.operators.catalog import in_catalog
 from tastemill.operators.ratings import CELL, distinct_items, distinct_users, of_users
 from tastemill.plans.grid import empty_cells
-from tastemill.plans.joins import lookup
 
 
 def complete_rating_matrix(ratings: DataFrame, scores: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def user_item_grid(
 
 def flag_unrated(cells: DataFrame, ratings: DataFrame) -> DataFrame:
     """Any set of cells as part of the grid: each with its rating, or else 0 and flagged."""
-    found = lookup(cells.select(*CELL), ratings.select(*CELL, "rating"), CELL, "left")
+    found = cells.select(*CELL).join(ratings.select(*CELL, "rating"), CELL, "left")
     return found.withColumn("is_predicted", F.isnull("rating").cast("int")).fillna({"rating": 0.0})
 
 

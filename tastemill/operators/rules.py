@@ -172,7 +172,7 @@ def complete_baskets(
     lists = best.groupBy("basket_id").agg(
         F.collect_list(F.struct("rank", "item", "confidence")).alias("suggestions")
     )
-    lists = materialize(lookup(lists, kinds, "basket_id").drop("basket_id"))
+    lists = materialize(lists.join(kinds, "basket_id").drop("basket_id"))
     completed = lookup(baskets, lists, "items", demand="weight")
     return completed.select("basket_id", F.inline("suggestions"))
 

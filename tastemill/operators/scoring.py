@@ -9,112 +9,40 @@ summed and cut to the best few inside the task. The weight table may be of any s
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tastemill.functions.numeric import HALF_UP, RANKING_DECIMALS
 from tastemill.functions.sampling import bucket_of, each_bucket
 from tastemill.operators.ratings import best_first, list_lengths
+from tastemill.operators.terms import SCORED_CELLS, Formula, score_lane, unrated_only
 from tastemill.plans.joins import fits_broadcast, lookup, shuffle_width, spread, tiled_join
 from tastemill.plans.ranking import top_k
 from tastemill.plans.scratch import materialize
-from tastemill.plans.tasks import ship_with_tasks
 
 RATINGS_PER_LANE = 150_000
-WEIGHTS_PER_TASK = 4_000_000
+ROWS_PER_TASK = 4_000_000
 BROADCAST_WEIGHTS = 500_000
-TERMS_PER_CHUNK = 100_000
-USERS_PER_CHUNK = 1_000
 
-SCORES = "user_id long, item_id long, score double, n_terms long"
 
-Columns = dict[str, np.ndarray]
-
-
-class Terms(NamedTuple):
-    """The terms of some users' scores. Each joins a rating to a weight and belongs to a cell.
-
-    The ``x_of_y`` arrays hold positions. A cell's rating and weight are any of its user's ratings
-    and of its target's weights, for reading the columns that all of them share.
-    """
-
-    ratings: Columns
-    weights: Columns
-    user_of_rating: np.ndarray
-    rating_of_term: np.ndarray
-    weight_of_term: np.ndarray
-    cell_of_term: np.ndarray
-    user_of_cell: np.ndarray
-    rating_of_cell: np.ndarray
-    weight_of_cell: np.ndarray
-    n_terms: np.ndarray
-
-    def sums(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per cell: the sum of weight times rating, and the sum of weights."""
-        weight = self.weights["weight"][self.weight_of_term]
-        weighted = weight * self.ratings["rating"][self.rating_of_term]
-        return np.bincount(self.cell_of_term, weighted), np.bincount(self.cell_of_term, weight)
-
-
-class Scores(NamedTuple):
-    """Per cell: the score, or NaN if it has none, and the number of terms behind it."""
-
-    values: np.ndarray
-    n_terms: np.ndarray
-
-
-Formula = Callable[[Terms], Scores]
-
-
-def weighted_mean_formula(
-    min_terms: int = 1, bounds: tuple[float, float] = (-math.inf, math.inf)
-) -> Formula:
-    """The weighted mean of at least ``min_terms`` ratings, clamped to ``bounds``."""
-
-    def formula(terms: Terms) -> Scores:
-        total, mass = terms.sums()
-        has_score = (terms.n_terms >= min_terms) & (mass != 0)
-        return Scores(np.clip(total / np.where(has_score, mass, np.nan), *bounds), terms.n_terms)
-
-    return formula
-
-
-def reachable_scores(
-    ratings: DataFrame,
-    weights: DataFrame,
-    formula: Formula,
-    exclude_rated: bool = True,
-    shortlist: Column | None = None,
-) -> DataFrame:
+def reachable_scores(ratings: DataFrame, weights: DataFrame, formula: Formula) -> DataFrame:
     """``user_id``, ``item_id``, rounded ``score`` and ``n_terms`` of every reachable cell.
 
     ``weights`` is a stored table of ``item_id`` (rated), ``target_id`` (scored) and ``weight``.
-    Further numeric columns of either input are passed on to the formula. ``shortlist`` tells, from
-    a user's ratings, how many of their best cells are needed; the others may then be left out.
+    Further numeric columns of either input are passed on to the formula. If the ratings say how
+    many cells are ``wanted`` for their user, those that cannot be among the best may be left out.
     """
 
-    def score_lane(lane_ratings: pa.Table, lane_weights: pa.Table) -> pa.Table:
-        ids = np.empty(0, np.int64)
-        parts = [pa.table({"user_id": ids, "item_id": ids, "score": np.empty(0), "n_terms": ids})]
-        for terms, is_rated in _lane_terms(lane_ratings, lane_weights):
-            scores = formula(terms)
-            if exclude_rated:
-                scores.values[is_rated] = np.nan
-            parts.append(_score_table(terms, scores))
-        return pa.concat_tables(parts)
+    def score_task(own_ratings: pa.Table, own_weights: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(score_lane(own_ratings, own_weights, formula), SCORED_CELLS)
 
-    if shortlist is not None:
-        ratings = ratings.withColumn("shortlist", shortlist)
     width = shuffle_width(ratings)
     left, right = (
         rows.repartitionById(width, "task").groupBy("task") for rows in _route(ratings, weights)
     )
-    return left.cogroup(right).applyInArrow(score_lane, SCORES)
+    return left.cogroup(right).applyInArrow(score_task, from_arrow_schema(SCORED_CELLS))
 
 
 def top_n_recommendations(scores: DataFrame, n: int = 10) -> DataFrame:
@@ -126,32 +54,36 @@ def recommend_reachable(
     ratings: DataFrame, weights: DataFrame, formula: Formula, users: DataFrame | None, n: int
 ) -> DataFrame:
     """The ``n`` best reachable, unrated items of each of ``users``; see ``list_lengths``."""
-    shortlist = F.lit(n)
-    if users is not None:
-        ratings, shortlist = lookup(ratings, list_lengths(users, n), "user_id"), F.col("wanted")
-    return top_n_recommendations(reachable_scores(ratings, weights, formula, True, shortlist), n)
+    if users is None:
+        asking = ratings.withColumn("wanted", F.lit(n))
+    else:
+        asking = lookup(ratings, list_lengths(users, n), "user_id")
+    return top_n_recommendations(reachable_scores(asking, weights, unrated_only(formula)), n)
 
 
 def _route(ratings: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give both inputs a ``task`` number, such that every group fits in memory.
+    """Give both inputs a ``task`` number, such that every task's input and output fit in memory.
 
-    A lane is one task, unless it needs too many weights because of a hub item or a very active
-    user. It is then cut into parts by target, each of which sees all of the lane's ratings.
+    A lane is one task, unless a hub item or a very active user makes it too large. It is then cut
+    into parts by target, each of which sees all of the lane's ratings.
     """
-    both = ratings.select("user_id").unionByName(weights.select("target_id"), True)
+    both = ratings.unionByName(weights, allowMissingColumns=True)
     n_ratings, n_weights = both.agg(F.count("user_id"), F.count("target_id")).first()
     width = shuffle_width(ratings)
     n_lanes = width * max(1, math.ceil(n_ratings / RATINGS_PER_LANE / width))
     ratings = ratings.withColumn("task", bucket_of(n_lanes, "user_id"))
-    needs = ratings.select("task", "item_id").distinct()
-    if n_weights <= WEIGHTS_PER_TASK:
-        return ratings, _deliver(needs, weights, n_weights)
-
-    needs = materialize(needs)
-    loads = lookup(needs, weights.groupBy("item_id").count(), "item_id").groupBy("task")
-    loads = materialize(loads.agg(F.ceil(F.sum("count") / WEIGHTS_PER_TASK).alias("n_parts")))
-    copied = lookup(ratings, loads, "task").withColumn("part", each_bucket(F.col("n_parts")))
-    routed = _deliver(lookup(needs, loads, "task"), weights, n_weights)
+    keeps_few = "wanted" in ratings.columns
+    if keeps_few and n_weights <= ROWS_PER_TASK:
+        return ratings, _deliver(ratings.select("task", "item_id"), weights, n_weights)
+
+    # A task takes in an item's weights once, but may put out a cell for each rating and weight.
+    uses = ratings.select("task", "item_id").distinct() if keeps_few else ratings
+    fan_out = weights.groupBy("item_id").count()
+    n_parts = F.ceil(F.sum("count") / ROWS_PER_TASK).alias("n_parts")
+    loads = materialize(lookup(uses, fan_out, "item_id").groupBy("task").agg(n_parts))
+    ratings = lookup(ratings, loads, "task")
+    copied = ratings.withColumn("part", each_bucket(F.col("n_parts")))
+    routed = _deliver(ratings.select("task", "item_id", "n_parts"), weights, n_weights)
     routed = routed.withColumn("part", bucket_of(F.col("n_parts"), "target_id"))
     # With this stride, the parts of a lane fall into successive partitions.
     task = F.col("task") + F.col("part") * (n_lanes + 1)
@@ -159,100 +91,9 @@ def _route(ratings: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def _deliver(needs: DataFrame, weights: DataFrame, n_weights: int) -> DataFrame:
-    """Each lane's need for an item, with all the weights of that item."""
+    """Each distinct need of a lane for an item, with all the weights of that item."""
     # Naming the columns anew tells them apart from the ratings' own, which cogroup insists on.
-    needs = needs.toDF(*needs.columns)
+    needs = needs.distinct().toDF(*needs.columns)
     if n_weights <= BROADCAST_WEIGHTS and fits_broadcast(weights):
         return spread(needs, "task", "item_id").join(F.broadcast(weights), "item_id")
-    return tiled_join(needs, weights, "item_id", ("task", "target_id"))
-
-
-def _lane_terms(
-    lane_ratings: pa.Table, lane_weights: pa.Table
-) -> Iterator[tuple[Terms, np.ndarray]]:
-    """The lane's terms, a chunk of users at a time, and which of their cells are rated."""
-    if not (lane_ratings.num_rows and lane_weights.num_rows):
-        return
-    ratings = _sorted_columns(lane_ratings, "user_id", "item_id")
-    weights = _sorted_columns(lane_weights, "item_id")
-    targets, weight_of_target, target_of_weight = np.unique(
-        weights["target_id"], return_index=True, return_inverse=True
-    )
-    first_weight = np.searchsorted(weights["item_id"], ratings["item_id"], "left")
-    n_weights = np.searchsorted(weights["item_id"], ratings["item_id"], "right") - first_weight
-
-    for chunk in _user_chunks(ratings["user_id"], n_weights):
-        own = {name: values[chunk] for name, values in ratings.items()}
-        _, rating_of_user, user_of_rating = np.unique(
-            own["user_id"], return_index=True, return_inverse=True
-        )
-        fan_out = n_weights[chunk]
-        rating_of_term = np.repeat(np.arange(len(fan_out)), fan_out)
-        shift = first_weight[chunk] - (np.cumsum(fan_out) - fan_out)
-        weight_of_term = np.arange(len(rating_of_term)) + shift[rating_of_term]
-
-        row_start = user_of_rating * len(targets)
-        cells, cell_of_term, n_terms = np.unique(
-            row_start[rating_of_term] + target_of_weight[weight_of_term],
-            return_inverse=True,
-            return_counts=True,
-        )
-        user_of_cell, target_of_cell = np.divmod(cells, len(targets))
-        own_target = np.searchsorted(targets, own["item_id"]).clip(max=len(targets) - 1)
-        rated_cells = (row_start + own_target)[targets[own_target] == own["item_id"]]
-        terms = Terms(
-            own,
-            weights,
-            user_of_rating,
-            rating_of_term,
-            weight_of_term,
-            cell_of_term,
-            user_of_cell,
-            rating_of_user[user_of_cell],
-            weight_of_target[target_of_cell],
-            n_terms,
-        )
-        if len(cells):
-            yield terms, np.isin(cells, rated_cells)
-
-
-def _sorted_columns(table: pa.Table, *key: str) -> Columns:
-    order = np.lexsort([table[name].to_numpy() for name in reversed(key)])
-    return {name: table[name].to_numpy()[order] for name in table.column_names}
-
-
-def _user_chunks(user_ids: np.ndarray, n_terms: np.ndarray) -> list[slice]:
-    """Cut sorted ratings, between users, into runs with a limited number of terms and users."""
-    starts = np.unique(user_ids, return_index=True)[1]
-    cost = np.add.reduceat(n_terms, starts).clip(min=TERMS_PER_CHUNK // USERS_PER_CHUNK)
-    cuts = starts[np.unique(np.cumsum(cost) // TERMS_PER_CHUNK, return_index=True)[1]]
-    return [slice(start, end) for start, end in zip(cuts, [*cuts[1:], len(user_ids)])]
-
-
-def _score_table(terms: Terms, scores: Scores) -> pa.Table:
-    scale = 10.0**RANKING_DECIMALS
-    values = np.rint(scores.values * (scale * HALF_UP)) / scale + 0.0
-    kept = np.flatnonzero(~np.isnan(values))
-    if "shortlist" in terms.ratings and len(kept):
-        lengths = terms.ratings["shortlist"][terms.rating_of_cell]
-        per_user = np.split(kept, np.flatnonzero(np.diff(terms.user_of_cell[kept])) + 1)
-        kept = np.concatenate([_best(own, values[own], lengths[own[0]]) for own in per_user])
-    return pa.table(
-        {
-            "user_id": terms.ratings["user_id"][terms.rating_of_cell[kept]].astype(np.int64),
-            "item_id": terms.weights["target_id"][terms.weight_of_cell[kept]].astype(np.int64),
-            "score": values[kept],
-            "n_terms": scores.n_terms[kept],
-        }
-    )
-
-
-def _best(cells: np.ndarray, scores: np.ndarray, n: int) -> np.ndarray:
-    """The best ``n`` of one user's cells, which lie in target order, so ties go to the first."""
-    if len(cells) <= n:
-        return cells
-    cutoff = np.partition(scores, -n)[-n]
-    return np.concatenate([cells[scores > cutoff], cells[scores == cutoff]])[:n]
-
-
-ship_with_tasks(__name__)
+    return tiled_join(materialize(needs), weights, "item_id", ("task", "target_id"))

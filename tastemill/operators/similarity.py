@@ -2,7 +2,7 @@
 
 A similarity table has ``id_a`` below ``id_b``, ``n_common`` and ``similarity``, which is null,
 never NaN, where it is undefined. Every measure is a sparse matrix product: a tiled join on the
-shared user or item, summed per pair in the task that finds it. No rating is left out.
+shared user or item, summed per pair in each task and then across tasks. No rating is left out.
 """
 
 from __future__ import annotations

@@ -42,7 +42,7 @@ def score_by_neighborhood_size(
     """``score_user_based`` for each ``k`` in ``sizes``, from a single search for neighbours."""
     asked = lookup(cells.select(*CELL), _stored_neighbors(ratings, max(sizes)), "user_id")
     terms = (
-        lookup(asked, _by_neighbor(ratings), ["neighbor_id", "item_id"])
+        asked.join(_by_neighbor(ratings), ["neighbor_id", "item_id"])
         .withColumn("k", F.explode(F.lit(sorted(set(sizes)))))
         .where(F.col("rank") <= F.col("k"))
     )

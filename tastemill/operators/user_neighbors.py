@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.neighbors import top_k_neighbors
 from tastemill.operators.ratings import CELL, distinct_users, of_users
-from tastemill.operators.scoring import RATINGS_PER_LANE, Scores, Terms, reachable_scores
+from tastemill.operators.scoring import RATINGS_PER_LANE, reachable_scores
 from tastemill.operators.similarity import (
     MIN_VARIANCE,
     USERS,
@@ -16,6 +16,7 @@ from tastemill.operators.similarity import (
     pearson_edges,
     set_blockbuster_aside,
 )
+from tastemill.operators.terms import Scores, Terms
 from tastemill.plans.components import connected_components
 from tastemill.plans.ranking import top_k
 from tastemill.plans.scratch import materialize
@@ -48,10 +49,8 @@ def nearest_users(
     raters = candidates.withColumnsRenamed(
         {"user_id": "target_id", "rating": "weight", "aside": "target_aside"}
     )
-    scores = reachable_scores(
-        of_users(rows, users), raters, _pearson_formula, exclude_rated=False, shortlist=F.lit(n)
-    )
-    edges = scores.select(*CELL, "n_terms", "score")
+    asking = of_users(rows, users).withColumn("wanted", F.lit(n))
+    edges = reachable_scores(asking, raters, _pearson_formula).select(*CELL, "n_terms", "score")
     return top_k_neighbors(edges.toDF("id", "neighbor_id", "n_common", "similarity"), n)
 
 

@@ -13,6 +13,7 @@ from tastemill.operators import (
     least_squares,
     scoring,
     similarity,
+    terms,
     vector_search,
 )
 from tastemill.plans import components, grid, joins
@@ -61,8 +62,8 @@ def as_if_huge(spark, monkeypatch):
         (grid, "COLUMNS_PER_STRIP", 16),
         (components, "MAX_REMAINDER", 2),
         (scoring, "RATINGS_PER_LANE", 200),
-        (scoring, "WEIGHTS_PER_TASK", 500),
-        (scoring, "TERMS_PER_CHUNK", 100),
+        (scoring, "ROWS_PER_TASK", 500),
+        (terms, "TERMS_PER_CHUNK", 100),
         (similarity, "BLOCKBUSTER_RATINGS", 2),
         (least_squares, "MAX_RATINGS_PER_TASK", 40),
         (baskets, "FIRST_ITEMS_PER_TASK", 2),

@@ -147,3 +147,30 @@ def test_queries_are_found_by_name(run, small_data, capsys):
     with pytest.raises(SystemExit, match="1"):
         run("query", "no_such_query", small_data)
     assert "choose from" in capsys.readouterr().err
+
+
+def test_a_trained_model_takes_in_new_users(run, as_text, awkward_data, tmp_path):
+    preferences = inputs.path(awkward_data, "preferences")
+    assert run("train-factors", preferences, tmp_path, "--rank", 2, "--iterations", 1).num_rows == 1
+    newcomers = run("fold-in", tmp_path / "model", as_text("preference_lines"))
+    assert {len(features) for features in newcomers["features"].to_pylist()} == {2}
+
+
+@pytest.mark.parametrize(
+    ("command", "n_rows"),
+    [
+        (["merge-ratings"], 3),
+        (["apply-preferences", "preferences"], 3),
+        (["apply-preferences", "dictionary"], 2),
+        (["apply-preferences", "similarity"], 1),
+    ],
+)
+def test_a_store_may_start_from_a_file_alone(run, tmp_path, command, n_rows):
+    lines = write_lines(tmp_path / "lines.csv", ["1,1,2", "1,2,4", "2,1,5"])
+    assert run(*command, tmp_path / "store", lines).num_rows == n_rows
+
+
+def test_generated_baskets_feed_the_rule_stream(run, tmp_path):
+    run("generate-baskets", tmp_path / "baskets", "--n", 400, "--files", 2)
+    assert len(output_lines(tmp_path / "baskets")) == 400
+    assert run("stream-rules", tmp_path / "baskets", tmp_path / "job").num_rows

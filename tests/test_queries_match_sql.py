@@ -107,6 +107,7 @@ SIZE_DEPENDENT = [
     similarity.user_taste_groups,
     similarity.approx_overlapping_users,
     recommendations.recommend_item_knn,
+    recommendations.predict_item_knn,
     recommendations.recommend_item_pearson,
     recommendations.item_based_job,
     recommendations.user_based_job,
