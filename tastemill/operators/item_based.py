@@ -6,12 +6,18 @@ A score is the similarity-weighted mean of the user's ratings, and needs at leas
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.numeric import clamped, weighted_mean, whole_weight
+from tastemill.functions.numeric import whole_weight
 from tastemill.operators.ratings import CELL, attach_rater_counts, item_popularity, rating_range
-from tastemill.operators.scoring import recommend_reachable
+from tastemill.operators.scoring import (
+    asking_for,
+    mean_of_terms,
+    reachable_scores,
+    top_n_recommendations,
+    weighted_mean_scores,
+)
 from tastemill.operators.similarity import (
     ITEMS,
     PAIR,
@@ -20,12 +26,13 @@ from tastemill.operators.similarity import (
     co_rating_counts,
     pearson_edges,
 )
-from tastemill.operators.terms import Scores, Terms, weighted_mean_formula
+from tastemill.operators.terms import Scores, Terms
 from tastemill.plans.joins import tiled_join
 from tastemill.plans.scratch import materialize
 from tastemill.plans.tasks import ship_with_tasks
 
 MIN_TERMS = 2
+DENSE_TERMS_PER_BLOCK = 100_000
 
 
 def recommend_city_block(
@@ -49,8 +56,15 @@ def recommend_city_block(
     )
     pairs = city_block_of(co_rating_counts(ratings), popularity)
     weights = materialize(pairs.select(F.inline(F.array(*directions)), excess.alias("weight")))
-    counted = attach_rater_counts(ratings.select(*CELL, "rating"), popularity)
-    return recommend_reachable(counted, weights, _city_block_formula, users, n)
+
+    def by_joins(rows: DataFrame) -> DataFrame:
+        cell = ("user_id", "target_id")
+        candidates = tiled_join(rows, weights, "item_id", cell).select(*cell).distinct()
+        return score_city_block(ratings, materialize(candidates.toDF(*CELL)))
+
+    asking = attach_rater_counts(asking_for(ratings.select(*CELL, "rating"), n, users), popularity)
+    scores = reachable_scores(asking, weights, _city_block_formula, by_joins)
+    return top_n_recommendations(scores, n)
 
 
 def recommend_item_pearson(
@@ -65,9 +79,9 @@ def recommend_item_pearson(
         F.col("neighbor_id").alias("target_id"),
         whole_weight(F.col("similarity")).alias("weight"),
     )
-    formula = weighted_mean_formula(MIN_TERMS, rating_range(ratings))
-    own = ratings.select(*CELL, "rating")
-    return recommend_reachable(own, materialize(weights), formula, users, n)
+    asking = asking_for(ratings.select(*CELL, "rating"), n, users)
+    scores = weighted_mean_scores(asking, materialize(weights), MIN_TERMS, rating_range(ratings))
+    return top_n_recommendations(scores, n)
 
 
 RECOMMENDERS = {"city_block": recommend_city_block, "pearson": recommend_item_pearson}
@@ -95,8 +109,8 @@ def score_city_block(ratings: DataFrame, cells: DataFrame) -> DataFrame:
         .withColumns({"id_a": F.least(*items), "id_b": F.greatest(*items)})
         .join(co_rating_counts(ratings), PAIR, "left")
     )
-    n_common = F.coalesce("n_common", F.lit(0))
-    return mean_of_terms(terms, city_block(F.col("n_raters"), F.col("others"), n_common))
+    weight = city_block(F.col("n_raters"), F.col("others"), F.coalesce("n_common", F.lit(0)))
+    return mean_of_terms(terms.withColumn("weight", weight), MIN_TERMS)
 
 
 def score_item_pearson(ratings: DataFrame, cells: DataFrame) -> DataFrame:
@@ -105,38 +119,27 @@ def score_item_pearson(ratings: DataFrame, cells: DataFrame) -> DataFrame:
     items = ("item_id", "neighbor_id")
     edges = pearson_edges(ratings, ITEMS).withColumnRenamed("id", "item_id")
     terms = tiled_join(cells.select(*CELL), own, "user_id", items).join(edges, list(items))
-    return mean_of_terms(terms, whole_weight(F.col("similarity")), rating_range(ratings))
-
-
-def mean_of_terms(
-    terms: DataFrame,
-    weight: Column,
-    bounds: tuple[float | None, float | None] = (None, None),
-    per: tuple[str, ...] = (),
-) -> DataFrame:
-    """Per cell, and ``per`` further columns: the clamped weighted mean of the terms' ratings.
-
-    Cells with fewer than two terms, or whose weights cancel, get no row.
-    """
-    mean = F.when(F.count("*") >= MIN_TERMS, weighted_mean(F.col("rating"), weight))
-    scores = terms.groupBy(*CELL, *per).agg(mean.alias("score")).where(F.isnotnull("score"))
-    return scores.withColumn("score", clamped(F.col("score"), *bounds))
+    terms = terms.withColumn("weight", whole_weight(F.col("similarity")))
+    return mean_of_terms(terms, MIN_TERMS, rating_range(ratings))
 
 
 def _city_block_formula(terms: Terms) -> Scores:
-    users, ratings = terms.user_of_rating, terms.ratings
+    ratings = terms.ratings
+    _, starts, n_rated = np.unique(terms.user_of_rating, return_index=True, return_counts=True)
     counts, count_of_cell = np.unique(
         terms.weights["target_raters"][terms.weight_of_cell], return_inverse=True
     )
-    dense_total, dense_mass = np.empty((2, len(counts), users[-1] + 1))
-    for row, target_raters in enumerate(counts):
-        weight = 1.0 / (1 + target_raters + ratings["n_raters"])
-        dense_total[row] = np.bincount(users, weight * ratings["rating"])
-        dense_mass[row] = np.bincount(users, weight)
+    dense_total, dense_mass = np.empty((2, len(counts), len(starts)))
+    step = max(1, DENSE_TERMS_PER_BLOCK // n_rated.sum())
+    for first in range(0, len(counts), step):
+        block = slice(first, first + step)
+        weight = 1.0 / (1 + counts[block, None] + ratings["n_raters"])
+        dense_total[block] = np.add.reduceat(weight * ratings["rating"], starts, axis=1)
+        dense_mass[block] = np.add.reduceat(weight, starts, axis=1)
 
     total, mass = terms.sums()
     cell = (count_of_cell, terms.user_of_cell)
-    has_score = np.bincount(users)[terms.user_of_cell] >= MIN_TERMS
+    has_score = n_rated[terms.user_of_cell] >= MIN_TERMS
     means = (total + dense_total[cell]) / (mass + dense_mass[cell])
     return Scores(np.where(has_score, means, np.nan), terms.n_terms)
 

@@ -13,8 +13,7 @@ from tastemill.functions.numeric import rounded, weighted_mean, whole_weight
 from tastemill.operators.catalog import in_catalog
 from tastemill.operators.neighbors import ITEM_NEIGHBORS, MIN_ITEM_SIMILARITY, item_neighbors
 from tastemill.operators.ratings import CELL, of_users
-from tastemill.operators.scoring import reachable_scores, recommend_reachable
-from tastemill.operators.terms import unrated_only, weighted_mean_formula
+from tastemill.operators.scoring import asking_for, top_n_recommendations, weighted_mean_scores
 from tastemill.plans.joins import fits_broadcast, lookup, tiled_join
 from tastemill.plans.scratch import materialize
 
@@ -35,8 +34,7 @@ def predict_item_knn(
 ) -> DataFrame:
     """Every score of ``users`` for ``catalog`` items, with the ``n_neighbors`` behind it."""
     own = of_users(ratings, users).select(*CELL, "rating")
-    formula = unrated_only(weighted_mean_formula()) if exclude_rated else weighted_mean_formula()
-    scores = reachable_scores(own, _weights(neighbors, catalog), formula)
+    scores = weighted_mean_scores(own, _weights(neighbors, catalog), exclude_rated=exclude_rated)
     return scores.select(*CELL, "score", F.col("n_terms").cast("int").alias("n_neighbors"))
 
 
@@ -48,8 +46,8 @@ def recommend_item_knn(
     n: int = 10,
 ) -> DataFrame:
     """The ``n`` best unrated ``catalog`` items of each of ``users``."""
-    weights, formula = _weights(neighbors, catalog), weighted_mean_formula()
-    return recommend_reachable(ratings.select(*CELL, "rating"), weights, formula, users, n)
+    asking = asking_for(ratings.select(*CELL, "rating"), n, users)
+    return top_n_recommendations(weighted_mean_scores(asking, _weights(neighbors, catalog)), n)
 
 
 def candidate_neighbors(cells: DataFrame, neighbors: DataFrame) -> DataFrame:

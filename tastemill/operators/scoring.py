@@ -9,15 +9,18 @@ summed and cut to the best few inside the task. The weight table may be of any s
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tastemill.functions.numeric import clamped, rounded, weighted_mean
 from tastemill.functions.sampling import bucket_of, each_bucket
-from tastemill.operators.ratings import best_first, list_lengths
-from tastemill.operators.terms import SCORED_CELLS, Formula, score_lane, unrated_only
+from tastemill.operators.lanes import SCORED_CELLS, score_lane
+from tastemill.operators.ratings import CELL, best_first, list_lengths
+from tastemill.operators.terms import Formula, weighted_mean_formula
 from tastemill.plans.joins import fits_broadcast, lookup, shuffle_width, spread, tiled_join
 from tastemill.plans.ranking import top_k
 from tastemill.plans.scratch import materialize
@@ -27,22 +30,89 @@ ROWS_PER_TASK = 4_000_000
 BROADCAST_WEIGHTS = 500_000
 
 
-def reachable_scores(ratings: DataFrame, weights: DataFrame, formula: Formula) -> DataFrame:
+def reachable_scores(
+    ratings: DataFrame,
+    weights: DataFrame,
+    formula: Formula,
+    by_joins: Callable[[DataFrame], DataFrame],
+    exclude_rated: bool = True,
+) -> DataFrame:
     """``user_id``, ``item_id``, rounded ``score`` and ``n_terms`` of every reachable cell.
 
     ``weights`` is a stored table of ``item_id`` (rated), ``target_id`` (scored) and ``weight``.
     Further numeric columns of either input are passed on to the formula. If the ratings say how
     many cells are ``wanted`` for their user, those that cannot be among the best may be left out.
+
+    Users with too many ratings for a lane are left to ``by_joins``, which takes their ratings and
+    gives the same scores without gathering a user in one task.
     """
 
     def score_task(own_ratings: pa.Table, own_weights: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(score_lane(own_ratings, own_weights, formula), SCORED_CELLS)
+        batches = score_lane(own_ratings, own_weights, formula, exclude_rated)
+        return pa.Table.from_batches(batches, SCORED_CELLS)
+
+    def by_lanes(rows: DataFrame) -> DataFrame:
+        left, right = (
+            side.repartitionById(shuffle_width(rows), "task").groupBy("task")
+            for side in _route(rows, weights, n_ratings, n_weights)
+        )
+        return left.cogroup(right).applyInArrow(score_task, from_arrow_schema(SCORED_CELLS))
+
+    histories = ratings.groupBy("user_id").count()
+    sizes = histories.unionByName(weights, allowMissingColumns=True)
+    sizes = sizes.agg(F.sum("count"), F.max("count"), F.count("target_id"))
+    n_ratings, longest, n_weights = sizes.fillna(0).first()
+    if longest <= RATINGS_PER_LANE:
+        return by_lanes(ratings)
+
+    prolific = materialize(histories.where(F.col("count") > RATINGS_PER_LANE))
+    joined = by_joins(lookup(ratings, prolific, "user_id", "left_semi", demand="count"))
+    if exclude_rated:
+        joined = joined.join(ratings, CELL, "left_anti")
+    others = materialize(lookup(ratings, prolific, "user_id", "left_anti", demand="count"))
+    return by_lanes(others).unionByName(joined.withColumn("score", rounded(F.col("score"))))
+
+
+def weighted_mean_scores(
+    ratings: DataFrame,
+    weights: DataFrame,
+    min_terms: int = 1,
+    bounds: tuple[float, float] = (-math.inf, math.inf),
+    exclude_rated: bool = True,
+) -> DataFrame:
+    """``reachable_scores`` as weighted means of at least ``min_terms`` ratings, within bounds."""
 
-    width = shuffle_width(ratings)
-    left, right = (
-        rows.repartitionById(width, "task").groupBy("task") for rows in _route(ratings, weights)
+    def by_joins(rows: DataFrame) -> DataFrame:
+        terms = tiled_join(rows, weights, "item_id", ("user_id", "target_id"))
+        return mean_of_terms(terms.withColumn("item_id", F.col("target_id")), min_terms, bounds)
+
+    formula = weighted_mean_formula(min_terms, bounds)
+    return reachable_scores(ratings, weights, formula, by_joins, exclude_rated)
+
+
+def mean_of_terms(
+    terms: DataFrame,
+    min_terms: int,
+    bounds: tuple[float, float] = (-math.inf, math.inf),
+    per: tuple[str, ...] = (),
+) -> DataFrame:
+    """Per cell, and ``per`` further columns: the clamped mean of ``rating`` by ``weight``.
+
+    Cells with fewer than ``min_terms`` rows, or whose weights cancel, get no ``score`` and no row.
+    """
+    mean = weighted_mean(F.col("rating"), F.col("weight"))
+    return (
+        terms.groupBy(*CELL, *per)
+        .agg(clamped(mean, *bounds).alias("score"), F.count("*").alias("n_terms"))
+        .where(F.isnotnull("score") & (F.col("n_terms") >= min_terms))
     )
-    return left.cogroup(right).applyInArrow(score_task, from_arrow_schema(SCORED_CELLS))
+
+
+def asking_for(ratings: DataFrame, n: int, users: DataFrame | None = None) -> DataFrame:
+    """The ratings of ``users``, or all, with the list length ``wanted``; see ``list_lengths``."""
+    if users is None:
+        return ratings.withColumn("wanted", F.lit(n))
+    return lookup(ratings, list_lengths(users, n), "user_id")
 
 
 def top_n_recommendations(scores: DataFrame, n: int = 10) -> DataFrame:
@@ -50,25 +120,14 @@ def top_n_recommendations(scores: DataFrame, n: int = 10) -> DataFrame:
     return top_k(scores, "user_id", best_first(), n).select("user_id", "rank", "item_id", "score")
 
 
-def recommend_reachable(
-    ratings: DataFrame, weights: DataFrame, formula: Formula, users: DataFrame | None, n: int
-) -> DataFrame:
-    """The ``n`` best reachable, unrated items of each of ``users``; see ``list_lengths``."""
-    if users is None:
-        asking = ratings.withColumn("wanted", F.lit(n))
-    else:
-        asking = lookup(ratings, list_lengths(users, n), "user_id")
-    return top_n_recommendations(reachable_scores(asking, weights, unrated_only(formula)), n)
-
-
-def _route(ratings: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _route(
+    ratings: DataFrame, weights: DataFrame, n_ratings: int, n_weights: int
+) -> tuple[DataFrame, DataFrame]:
     """Give both inputs a ``task`` number, such that every task's input and output fit in memory.
 
-    A lane is one task, unless a hub item or a very active user makes it too large. It is then cut
-    into parts by target, each of which sees all of the lane's ratings.
+    A lane is one task, unless its items have too many weights. It is then cut into parts by
+    target, each of which sees all of the lane's ratings.
     """
-    both = ratings.unionByName(weights, allowMissingColumns=True)
-    n_ratings, n_weights = both.agg(F.count("user_id"), F.count("target_id")).first()
     width = shuffle_width(ratings)
     n_lanes = width * max(1, math.ceil(n_ratings / RATINGS_PER_LANE / width))
     ratings = ratings.withColumn("task", bucket_of(n_lanes, "user_id"))

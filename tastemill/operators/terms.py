@@ -1,34 +1,26 @@
-"""What a scoring task does with its lane: multiply out, sum per cell and keep the best."""
+"""The terms of a sparse product as a scoring task sees them, and formulas over them."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from tastemill.functions.numeric import HALF_UP, RANKING_DECIMALS
 from tastemill.plans.tasks import ship_with_tasks
 
-TERMS_PER_CHUNK = 100_000
-USERS_PER_CHUNK = 1_000
-
-SCORED_CELLS = pa.schema(
-    {"user_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64(), "n_terms": pa.int64()}
-)
-
 Columns = dict[str, np.ndarray]
 
 
 class Weights:
-    """A lane's weights in order of item, with their targets numbered in order of id."""
+    """Weights in order of item, with their targets numbered in order of id."""
 
-    def __init__(self, table: pa.Table) -> None:
-        self.columns = _sorted_columns(table, "item_id")
+    def __init__(self, columns: Columns) -> None:
+        self.columns = columns
         self.targets, self.weight_of_target, self.target_of_weight = np.unique(
-            self.columns["target_id"], return_index=True, return_inverse=True
+            columns["target_id"], return_index=True, return_inverse=True
         )
 
     def spans(self, item_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,23 +37,23 @@ class Terms:
     the position of its ``x``; where it has several, of one of them.
     """
 
-    def __init__(self, ratings: Columns, weights: Weights) -> None:
+    def __init__(
+        self,
+        ratings: Columns,
+        weights: Weights,
+        rating_of_term: np.ndarray,
+        weight_of_term: np.ndarray,
+    ) -> None:
         self.ratings, self.weights, self._targets = ratings, weights.columns, weights.targets
+        self.rating_of_term, self.weight_of_term = rating_of_term, weight_of_term
         _, rating_of_user, self.user_of_rating = np.unique(
             ratings["user_id"], return_index=True, return_inverse=True
         )
-
-        first_weight, fan_out = weights.spans(ratings["item_id"])
-        first_term = np.cumsum(fan_out) - fan_out
-        self.rating_of_term = np.repeat(np.arange(len(fan_out)), fan_out)
-        shift = (first_weight - first_term)[self.rating_of_term]
-        self.weight_of_term = np.arange(len(shift)) + shift
-
         self._row_of_rating = self.user_of_rating * len(self._targets)
-        keys = self._row_of_rating[self.rating_of_term]
-        keys += weights.target_of_weight[self.weight_of_term]
         self._cells, self.cell_of_term, self.n_terms = np.unique(
-            keys, return_inverse=True, return_counts=True
+            self._row_of_rating[rating_of_term] + weights.target_of_weight[weight_of_term],
+            return_inverse=True,
+            return_counts=True,
         )
         self.user_of_cell, target_of_cell = np.divmod(self._cells, len(self._targets))
         self.rating_of_cell = rating_of_user[self.user_of_cell]
@@ -86,7 +78,13 @@ class Scores(NamedTuple):
     values: np.ndarray
     n_terms: np.ndarray
 
+    def rounded(self) -> np.ndarray:
+        """The values as ``functions.numeric.rounded`` gives them."""
+        scale = 10.0**RANKING_DECIMALS
+        return np.rint(self.values * (scale * HALF_UP)) / scale + 0.0
+
 
+# A formula may use any column but ``target_id``: targets that are otherwise alike score alike.
 Formula = Callable[[Terms], Scores]
 
 
@@ -103,62 +101,10 @@ def weighted_mean_formula(
     return formula
 
 
-def unrated_only(formula: Formula) -> Formula:
-    """The same formula, without scores for the items that a user has rated."""
-
-    def restricted(terms: Terms) -> Scores:
-        values, n_terms = formula(terms)
-        return Scores(np.where(terms.is_rated(), np.nan, values), n_terms)
-
-    return restricted
-
-
-def score_lane(ratings: pa.Table, weights: pa.Table, formula: Formula) -> Iterator[pa.RecordBatch]:
-    """The lane's rounded scores, a chunk of users at a time.
-
-    If the ratings have a ``wanted`` column, only that many of each user's best are kept.
-    """
-    if not (len(ratings) and len(weights)):
-        return
-    columns, indexed = _sorted_columns(ratings, "user_id", "item_id"), Weights(weights)
-    for chunk in _user_chunks(columns["user_id"], indexed.spans(columns["item_id"])[1]):
-        terms = Terms({name: values[chunk] for name, values in columns.items()}, indexed)
-        if len(terms.n_terms):
-            yield _scored_cells(terms, formula(terms))
-
-
-def _sorted_columns(table: pa.Table, *key: str) -> Columns:
-    order = np.lexsort([table[name].to_numpy() for name in reversed(key)])
-    return {name: table[name].to_numpy()[order] for name in table.column_names}
-
-
-def _user_chunks(user_ids: np.ndarray, n_terms: np.ndarray) -> list[slice]:
-    """Cut sorted ratings, between users, into runs with a limited number of terms and users."""
-    starts = np.unique(user_ids, return_index=True)[1]
-    cost = np.add.reduceat(n_terms, starts).clip(min=TERMS_PER_CHUNK // USERS_PER_CHUNK)
-    cuts = starts[np.unique(np.cumsum(cost) // TERMS_PER_CHUNK, return_index=True)[1]]
-    return [slice(start, end) for start, end in zip(cuts, [*cuts[1:], len(user_ids)])]
-
-
-def _scored_cells(terms: Terms, scores: Scores) -> pa.RecordBatch:
-    scale = 10.0**RANKING_DECIMALS
-    values = np.rint(scores.values * (scale * HALF_UP)) / scale + 0.0
-    kept = np.flatnonzero(~np.isnan(values))
-    if "wanted" in terms.ratings and len(kept):
-        wanted = terms.ratings["wanted"][terms.rating_of_cell]
-        per_user = np.split(kept, np.flatnonzero(np.diff(terms.user_of_cell[kept])) + 1)
-        kept = np.concatenate([_best(own, values[own], wanted[own[0]]) for own in per_user])
-    user_ids = terms.ratings["user_id"][terms.rating_of_cell[kept]]
-    target_ids = terms.weights["target_id"][terms.weight_of_cell[kept]]
-    return pa.record_batch([user_ids, target_ids, values[kept], scores.n_terms[kept]], SCORED_CELLS)
-
-
-def _best(cells: np.ndarray, scores: np.ndarray, n: int) -> np.ndarray:
-    """The best ``n`` of one user's cells, which lie in target order, so ties go to the first."""
-    if len(cells) <= n:
-        return cells
-    cutoff = np.partition(scores, -n)[-n]
-    return np.concatenate([cells[scores > cutoff], cells[scores == cutoff]])[:n]
+def unroll(first: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every position in some spans: the number of its span, and the position."""
+    span = np.repeat(np.arange(len(lengths)), lengths)
+    return span, np.arange(len(span)) + (first + lengths - np.cumsum(lengths))[span]
 
 
 ship_with_tasks(__name__)

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.numeric import rounded, whole_weight
-from tastemill.operators.item_based import mean_of_terms
 from tastemill.operators.ratings import CELL, rating_range
-from tastemill.operators.scoring import top_n_recommendations
+from tastemill.operators.scoring import mean_of_terms, top_n_recommendations
 from tastemill.operators.user_neighbors import USER_NEIGHBORS, nearest_users
 from tastemill.plans.joins import lookup, tiled_join
 from tastemill.plans.scratch import materialize
 
+MIN_RATINGS = 2
+
 
 def recommend_user_based(
     ratings: DataFrame, users: DataFrame | None = None, k: int = USER_NEIGHBORS, n: int = 10
@@ -26,7 +27,7 @@ def recommend_user_based(
     """The ``n`` best unrated items of each of ``users``, from their ``k`` nearest users."""
     neighbors = _stored_neighbors(ratings, k, users)
     terms = tiled_join(neighbors, _by_neighbor(ratings), "neighbor_id", CELL)
-    scores = mean_of_terms(terms, F.col("weight"), rating_range(ratings))
+    scores = mean_of_terms(terms, MIN_RATINGS, rating_range(ratings))
     unrated = scores.join(ratings, CELL, "left_anti")
     return top_n_recommendations(unrated.withColumn("score", rounded(F.col("score"))), n)
 
@@ -46,7 +47,7 @@ def score_by_neighborhood_size(
         .withColumn("k", F.explode(F.lit(sorted(set(sizes)))))
         .where(F.col("rank") <= F.col("k"))
     )
-    return mean_of_terms(terms, F.col("weight"), rating_range(ratings), per=("k",))
+    return mean_of_terms(terms, MIN_RATINGS, rating_range(ratings), per=("k",))
 
 
 def _stored_neighbors(ratings: DataFrame, k: int, users: DataFrame | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.neighbors import top_k_neighbors
 from tastemill.operators.ratings import CELL, distinct_users, of_users
-from tastemill.operators.scoring import RATINGS_PER_LANE, reachable_scores
+from tastemill.operators.scoring import asking_for, reachable_scores
 from tastemill.operators.similarity import (
     MIN_VARIANCE,
     USERS,
@@ -18,6 +18,8 @@ from tastemill.operators.similarity import (
 )
 from tastemill.operators.terms import Scores, Terms
 from tastemill.plans.components import connected_components
+from tastemill.plans.concurrency import run_together
+from tastemill.plans.joins import hot_keys
 from tastemill.plans.ranking import top_k
 from tastemill.plans.scratch import materialize
 from tastemill.plans.tasks import ship_with_tasks
@@ -34,23 +36,29 @@ def nearest_users(
     """The ``n`` best-correlated other users of each of ``users``, negative ones included.
 
     Correlations are completed and cut to the best ``n`` inside scoring lanes, so pairs of users are
-    never shuffled. Should a user's ratings be too many for a lane, the tiled join does the work.
+    never shuffled. Neither a blockbuster nor a crowd of identical users makes the work quadratic.
     """
     profiles = _profiles(ratings)
-    twins = profiles.groupBy("profile").count()
-    longest, most_twins = twins.agg(F.max("profile.n_items"), F.max("count")).fillna(0).first()
-    if longest > RATINGS_PER_LANE:
-        return top_k_neighbors(pearson_edges(ratings, USERS, users), n)
-
-    rows = candidates = set_blockbuster_aside(ratings.select(*CELL, "rating"), USERS)
-    if most_twins > MANY_TWINS:
+    rows, crowds = run_together(
+        ratings.sparkSession,
+        lambda: set_blockbuster_aside(ratings.select(*CELL, "rating"), USERS),
+        lambda: hot_keys(profiles, "profile", MANY_TWINS),
+    )
+    candidates = rows
+    if crowds:
         # Twins tie, and ties go to the lower id, so no list reaches beyond their first n + 1.
         candidates = materialize(of_users(rows, top_k(profiles, "profile", ["user_id"], n + 1)))
     raters = candidates.withColumnsRenamed(
         {"user_id": "target_id", "rating": "weight", "aside": "target_aside"}
     )
-    asking = of_users(rows, users).withColumn("wanted", F.lit(n))
-    edges = reachable_scores(asking, raters, _pearson_formula).select(*CELL, "n_terms", "score")
+
+    def by_joins(own: DataFrame) -> DataFrame:
+        return pearson_edges(ratings, USERS, distinct_users(own)).toDF(*CELL, "n_terms", "score")
+
+    # Each user also finds themselves, and so asks for one more.
+    asking = asking_for(rows, n + 1, users)
+    scores = reachable_scores(asking, raters, _pearson_formula, by_joins, exclude_rated=False)
+    edges = scores.where("user_id <> item_id").select(*CELL, "n_terms", "score")
     return top_k_neighbors(edges.toDF("id", "neighbor_id", "n_common", "similarity"), n)
 
 
@@ -88,10 +96,7 @@ def _pearson_formula(terms: Terms) -> Scores:
 
     own, other = own - mean(own)[cell], other - mean(other)[cell]
     variances = np.array([mean(own * own), mean(other * other)])
-    user_id = terms.ratings["user_id"][terms.rating_of_cell]
-    is_other = user_id != terms.weights["target_id"][terms.weight_of_cell]
-    is_defined = is_other & (variances.min(axis=0) >= MIN_VARIANCE)
-    spread = np.sqrt(np.where(is_defined, variances.prod(axis=0), np.nan))
+    spread = np.sqrt(np.where(variances >= MIN_VARIANCE, variances, np.nan).prod(axis=0))
     return Scores(mean(own * other) / spread, n_common)
 
 

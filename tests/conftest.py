@@ -10,10 +10,11 @@ from tastemill.operators import (
     approximate,
     baskets,
     itemsets,
+    lanes,
     least_squares,
+    neighbors,
     scoring,
     similarity,
-    terms,
     vector_search,
 )
 from tastemill.plans import components, grid, joins
@@ -61,9 +62,11 @@ def as_if_huge(spark, monkeypatch):
         (joins, "MAX_SPLIT_KEYS", 5),
         (grid, "COLUMNS_PER_STRIP", 16),
         (components, "MAX_REMAINDER", 2),
-        (scoring, "RATINGS_PER_LANE", 200),
+        (scoring, "RATINGS_PER_LANE", 35),
         (scoring, "ROWS_PER_TASK", 500),
-        (terms, "TERMS_PER_CHUNK", 100),
+        (lanes, "TERMS_PER_CHUNK", 100),
+        (lanes, "HUB_TARGETS", 3),
+        (neighbors, "PROLIFIC_RATINGS", 30),
         (similarity, "BLOCKBUSTER_RATINGS", 2),
         (least_squares, "MAX_RATINGS_PER_TASK", 40),
         (baskets, "FIRST_ITEMS_PER_TASK", 2),

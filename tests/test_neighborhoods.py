@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tastemill.operators import item_knn, similarity
 from tastemill.operators.item_based import recommend_item_based, score_city_block
 from tastemill.operators.matrix import predictions_for_users, user_item_grid
-from tastemill.operators.neighbors import neighbors_above
+from tastemill.operators.neighbors import item_neighbors, neighbors_above
 from tastemill.operators.pooled import pooled_item_scores, predict_pooled, recommend_pooled
 from tastemill.operators.ratings import (
     CELL,
@@ -81,7 +81,7 @@ def test_the_threshold_is_strict_and_rejects_undefined_values(spark):
 def test_nearest_users_include_negative_ones_and_break_ties_by_id(
     spark, ratings, either_route, monkeypatch, lane_size
 ):
-    monkeypatch.setattr("tastemill.operators.user_neighbors.RATINGS_PER_LANE", lane_size)
+    monkeypatch.setattr("tastemill.operators.scoring.RATINGS_PER_LANE", lane_size)
     expected = {1: [3, 2, 4], 2: [3, 1, 4], 3: [1, 2, 5], 4: [5, 2, 3], 5: [4, 3, 2]}
     assert ranked(nearest_users(ratings), "id", "neighbor_id") == expected
     chosen = nearest_users(ratings, users=users(spark, 5, 6, 404))
@@ -99,6 +99,15 @@ def test_a_crowd_of_twins_and_a_blockbuster_leave_neighbourhoods_exact(spark, as
     assert tuples(nearest_users(rows)) == tuples(expected)
 
 
+def test_a_user_who_rated_everything_leaves_item_neighbourhoods_exact(spark, monkeypatch):
+    monkeypatch.setattr("tastemill.operators.neighbors.PROLIFIC_RATINGS", 50)
+    people = planted_ratings(30, 60, density=0.1)
+    robot = [(1, -(2**35) + item, 1.0 + item % 5) for item in range(100)]
+    rows = frame(spark, people + robot)
+    expected = neighbors_above(similarity.adjusted_cosine_similarity(rows), k=7)
+    assert tuples(item_neighbors(rows, k=7)) == tuples(expected)
+
+
 def test_personal_scores_use_only_the_users_own_ratings(ratings, neighbors):
     scores = item_knn.predict_item_knn(ratings, neighbors)
     assert keyed(scores, "score", *CELL) == PERSONAL_SCORES
