@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tastemill.functions.arrays import dot
 from tastemill.operators.least_squares import HalfStep, starting_vectors
 from tastemill.operators.ratings import CELL
-from tastemill.plans.joins import lookup, shuffle_width, spread
+from tastemill.plans.joins import lookup
 from tastemill.plans.scratch import enable_checkpoints, materialize
+from tastemill.plans.sizing import shuffle_width
 
 # Spark's ALS holds a block of ratings in memory, never splits an id, and needs 32-bit ids.
 MAX_BLOCK_RATINGS = 2_000_000
@@ -135,10 +136,11 @@ def _index_ids(ratings: DataFrame) -> DataFrame:
     )
     ids = ratings.select(F.inline(F.array(*sides)))
     ids = ids.groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
-    ids = spread(ids, "id").sortWithinPartitions("side", "id")
+    width = shuffle_width(ids)
+    ids = ids.repartition(width, "id").sortWithinPartitions("side", "id")
     partition = F.spark_partition_id().cast("long")
     within_partition = F.monotonically_increasing_id() - F.shiftleft(partition, 33)
-    return ids.withColumn("index", within_partition * shuffle_width(ratings) + partition)
+    return ids.withColumn("index", within_partition * width + partition)
 
 
 def _train_in_blocks(

@@ -30,9 +30,10 @@ from tastemill.operators.similarity import (
     pearson_of,
 )
 from tastemill.operators.user_neighbors import USER_NEIGHBORS, nearest_users
-from tastemill.plans.joins import lookup, spread
+from tastemill.plans.joins import lookup
 from tastemill.plans.ranking import top_k
 from tastemill.plans.scratch import materialize
+from tastemill.plans.sizing import spread
 
 # A cosine over this many raters has a standard error of about 0.03.
 SETTLED_RATERS = 1_000

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.arrays import after
 from tastemill.functions.sampling import each_bucket
-from tastemill.plans.joins import lookup, spread
+from tastemill.plans.joins import lookup
 from tastemill.plans.scratch import materialize
+from tastemill.plans.sizing import spread
 
 MIN_ITEM_COUNT = 3
 MAX_ITEMSET_SIZE = 5

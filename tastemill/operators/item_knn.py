@@ -14,8 +14,9 @@ from tastemill.operators.catalog import in_catalog
 from tastemill.operators.neighbors import ITEM_NEIGHBORS, MIN_ITEM_SIMILARITY, item_neighbors
 from tastemill.operators.ratings import CELL, of_users
 from tastemill.operators.scoring import asking_for, top_n_recommendations, weighted_mean_scores
-from tastemill.plans.joins import fits_broadcast, lookup, tiled_join
+from tastemill.plans.joins import lookup, tiled_join
 from tastemill.plans.scratch import materialize
+from tastemill.plans.sizing import fits_broadcast
 
 
 def fit_item_knn(

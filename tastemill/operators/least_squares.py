@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.sampling import bucket_of, quick_draw
-from tastemill.plans.joins import hot_keys, lookup, shuffle_width, spread
+from tastemill.plans.joins import hot_keys, lookup
+from tastemill.plans.sizing import shuffle_width, spread
 from tastemill.plans.tasks import ship_with_tasks, to_matrix, to_vectors
 
 MAX_RATINGS_PER_TASK = 100_000

@@ -25,9 +25,10 @@ from tastemill.operators.itemsets import (
 )
 from tastemill.operators.ratings import best_first
 from tastemill.plans.components import connected_components
-from tastemill.plans.joins import lookup, spread
+from tastemill.plans.joins import lookup
 from tastemill.plans.ranking import top_k
 from tastemill.plans.scratch import materialize
+from tastemill.plans.sizing import spread
 
 MIN_CONFIDENCE = 0.1
 

@@ -21,9 +21,10 @@ from tastemill.functions.sampling import bucket_of, each_bucket
 from tastemill.operators.lanes import SCORED_CELLS, score_lane
 from tastemill.operators.ratings import CELL, best_first, list_lengths
 from tastemill.operators.terms import Formula, weighted_mean_formula
-from tastemill.plans.joins import fits_broadcast, lookup, shuffle_width, spread, tiled_join
+from tastemill.plans.joins import lookup, tiled_join
 from tastemill.plans.ranking import top_k
 from tastemill.plans.scratch import materialize
+from tastemill.plans.sizing import fits_broadcast, shuffle_width, spread
 
 RATINGS_PER_LANE = 150_000
 ROWS_PER_TASK = 4_000_000

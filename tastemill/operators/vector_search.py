@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.arrays import length
-from tastemill.plans.joins import TILE, spread, tile_sides
+from tastemill.plans.joins import TILE, tile_sides
 from tastemill.plans.scratch import materialize
+from tastemill.plans.sizing import spread, spread_alike
 from tastemill.plans.tasks import ship_with_tasks, to_matrix
 
 BROADCAST_TARGETS = 8_192
@@ -101,7 +102,7 @@ def _search_cones(
     visits = spread(queries, "query_id").mapInArrow(route, f"{queries.schema.toDDL()}, cone int")
     tile = ["cone", *TILE]
     sides = tile_sides(visits, members, "cone", ("query_id", "target_id"), VECTORS_PER_TILE)
-    left, right = (spread(side, *tile).groupBy(*tile) for side in sides)
+    left, right = (side.groupBy(*tile) for side in spread_alike(sides, *tile))
     return left.cogroup(right).applyInArrow(_best_matches, MATCHES)
 
 

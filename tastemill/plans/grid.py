@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.sampling import bucket_of, each_bucket
-from tastemill.plans.joins import shuffle_width, spread
+from tastemill.plans.sizing import shuffle_width, spread_alike
 
 COLUMNS_PER_STRIP = 1024
 
@@ -23,7 +23,7 @@ def empty_cells(rows: DataFrame, columns: DataFrame, filled: DataFrame) -> DataF
     """
     (row,), (column,) = rows.columns, columns.columns
     n_strips = max(1, math.ceil(columns.count() / COLUMNS_PER_STRIP))
-    n_lanes = math.ceil(8 * shuffle_width(rows) / n_strips)
+    n_lanes = math.ceil(8 * shuffle_width(rows, columns, filled) / n_strips)
     strip = bucket_of(n_strips, column).alias("strip")
 
     strips = (
@@ -39,8 +39,6 @@ def empty_cells(rows: DataFrame, columns: DataFrame, filled: DataFrame) -> DataF
         .withColumn("lane", bucket_of(n_lanes, row))
     )
     tile = ["strip", "lane"]
-    return (
-        spread(taken, *tile)
-        .join(spread(strips, *tile).hint("merge"), tile)
-        .select(row, F.explode(F.array_except("in_strip", "taken")).alias(column))
-    )
+    taken, strips = spread_alike((taken, strips), *tile)
+    cells = F.explode(F.array_except("in_strip", "taken")).alias(column)
+    return taken.join(strips.hint("merge"), tile).select(row, cells)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.sampling import bucket_of, each_bucket
+from tastemill.plans.sizing import fits_broadcast, shuffle_width, spread, spread_alike
 
 # Only this many keys are split, largest first. That bounds the broadcast list of them, and a
 # key that misses the list holds less than a ten-thousandth of the work. No row is left out.
@@ -17,26 +18,6 @@ TILE_SIDE = 256
 TILE = ("tile_row", "tile_column")
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
-    """Hash rows over the full shuffle width, ahead of a step that multiplies them.
-
-    Adaptive execution sizes partitions by their input, so it would merge the partitions of a
-    small input with a large output. An explicit count keeps them apart.
-    """
-    return rows.repartition(shuffle_width(rows), *key)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
 def hot_keys(rows: DataFrame, key: str, max_rows: int) -> list:
     """The values of ``key`` with more than ``max_rows`` rows: the largest few, largest first."""
     sizes = rows.groupBy(key).count().where(F.col("count") > max_rows)
@@ -124,7 +105,7 @@ def tiled_join(
     """
     tile = [key, *TILE]
     sides = tile_sides(left, right, key, members, TILE_SIDE, size)
-    left, right = (spread(rows, *tile) for rows in sides)
+    left, right = spread_alike(sides, *tile)
     return left.join(right.hint("merge"), tile).drop(*TILE)
 
 

@@ -7,8 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from tastemill.operators import itemsets
 from tastemill.operators.baskets import basket_itemsets, itemsets_of_size
 from tastemill.operators.rules import Thresholds, association_rules
-from tastemill.queries import baskets as queries
-from tastemill.queries import inputs
+from tastemill.queries import baskets as queries, inputs
 from tests.support import frame, keyed, random_baskets, tuples
 
 SHOP = ["ABC", "ABC", "ABD", "ACD", "B", "AE"]

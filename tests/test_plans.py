@@ -13,6 +13,7 @@ from tastemill.plans.grid import empty_cells
 from tastemill.plans.joins import lookup, tiled_join
 from tastemill.plans.ranking import number_rows, top_k
 from tastemill.plans.scratch import materialize, scratch_scope, shared_folder
+from tastemill.plans.sizing import shuffle_width
 from tests.support import frame, physical_plan, setting, tuples
 
 
@@ -60,6 +61,12 @@ def test_tiled_join_spreads_a_single_key(spark, as_if_huge):
     assert largest_share(pairs) < 0.5
 
 
+def test_small_inputs_get_one_task_per_core_and_large_ones_the_full_width(spark):
+    with setting(spark, "spark.sql.shuffle.partitions", "500"):
+        assert shuffle_width(spark.range(10)) == spark.sparkContext.defaultParallelism
+        assert shuffle_width(spark.range(10), spark.range(10**12)) == 500
+
+
 def test_top_k_limits_groups_before_the_shuffle(spark):
     rows = spark.range(0, 100, numPartitions=4).withColumn("group", F.col("id") % 2)
     best = top_k(rows, "group", [F.desc("id")], 2)
