@@ -14,8 +14,8 @@ from tastemill.functions.arrays import comma_joined
 
 RULES_PER_FILE = 50_000_000
 
-# What Spark leaves in a folder of text output, whether the write finished or was stopped.
-TEXT_OUTPUT_NAME = re.compile(r"part-.*\.txt|_SUCCESS|_temporary|\..*\.crc")
+# What Spark leaves beside its output files, whether the write finished or was stopped.
+BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|\..*\.crc")
 
 
 def new_run_id() -> str:
@@ -25,7 +25,7 @@ def new_run_id() -> str:
 
 def write_baskets(baskets: DataFrame, path: str) -> None:
     """Write one comma-joined line per basket, in place of the output of an earlier run."""
-    _replace_text(baskets.select(comma_joined(F.col("items"))), path)
+    _replace_text(baskets.select(comma_joined(F.col("items"))), path, "baskets")
 
 
 def write_rules(rules: DataFrame, path: str, rules_per_file: int = RULES_PER_FILE) -> None:
@@ -44,7 +44,7 @@ def write_rules(rules: DataFrame, path: str, rules_per_file: int = RULES_PER_FIL
         F.lit(")"),
     )
     n_files = max(1, math.ceil(rules.count() / rules_per_file))
-    _replace_text(rules.select(line.alias("line")).repartition(n_files, "line"), path)
+    _replace_text(rules.select(line.alias("line")).repartition(n_files, "line"), path, "rules")
 
 
 def write_similarity(similarity: DataFrame, base: str, run_id: str | None = None) -> str:
@@ -68,10 +68,10 @@ def _write_run(lines: DataFrame, base: str, run_id: str | None) -> str:
     return path
 
 
-def _replace_text(lines: DataFrame, path: str) -> None:
-    """Write over earlier text output, but refuse a path that holds anything else."""
-    names = names_in(lines.sparkSession, path)
-    foreign = [name for name in names if not TEXT_OUTPUT_NAME.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not output of an earlier run")
-    lines.write.mode("overwrite").text(path)
+def _replace_text(lines: DataFrame, path: str, kind: str) -> None:
+    """Write over earlier output of the same ``kind``, but refuse a path with anything else."""
+    prefix = f"part-{kind}"
+    for name in names_in(lines.sparkSession, path):
+        if not (name.startswith(f"{prefix}-") or BOOKKEEPING.fullmatch(name)):
+            raise FileExistsError(f"{path} holds {name}, which is not earlier output of {kind}")
+    lines.write.mode("overwrite").option("mapreduce.output.basename", prefix).text(path)

@@ -72,7 +72,8 @@ def test_too_many_rules_for_one_file_are_shared_out(spark, tmp_path):
 
 def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
     precious = write_lines(tmp_path / "notes.md", ["keep me"])
-    for path in (str(tmp_path), precious):
+    writers.write_baskets(generate_baskets(spark, 5), f"{tmp_path}/baskets")
+    for path in (str(tmp_path), precious, f"{tmp_path}/baskets"):
         with pytest.raises(FileExistsError):
             writers.write_rules(frame(spark, [], RULES), path)
     assert (tmp_path / "notes.md").exists()
