@@ -30,7 +30,7 @@ from tastemill.plans.joins import lookup
 from tastemill.plans.scratch import materialize
 from tastemill.sources.formats import parse_ratings
 from tastemill.sources.keyed_table import DELETED, KeyedTable
-from tastemill.sources.lines import is_well_formed, malformed_lines, read_lines
+from tastemill.sources.lines import is_line_table, is_well_formed, malformed_lines, read_lines
 from tastemill.sources.readers import read_preference_changes, read_ratings
 
 SEED_VERSION = 0
@@ -51,6 +51,7 @@ def load_whole_files(spark: SparkSession, path: str, output: str) -> StrictLoad:
     """Load rating files all or nothing: a single bad line, even a header, rejects its file.
 
     Writes the Parquet tables ``output/ratings`` and ``output/bad_lines``, which must not exist.
+    Bad lines of text files also get ``line_in_file``, the number that an editor would show.
     """
     parsed = parse_ratings(read_lines(spark, path))
     is_bad = ~is_well_formed()
@@ -58,18 +59,24 @@ def load_whole_files(spark: SparkSession, path: str, output: str) -> StrictLoad:
         F.count("*").alias("n_lines"),
         F.count_if(is_bad).alias("n_bad"),
         F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line_no"),
+        (F.min("line_no") - 1).alias("lines_before"),
     )
     files = materialize(files.withColumn("accepted", F.col("n_bad") == 0))
     accepted = lookup(parsed, files.where("accepted"), "file_name", "left_semi", demand="n_lines")
+    bad_lines = malformed_lines(parsed)
+    if not is_line_table(path):
+        line_in_file = (F.col("line_no") - F.col("lines_before")).alias("line_in_file")
+        located = lookup(bad_lines, files, "file_name", demand="n_bad")
+        bad_lines = located.select(*bad_lines.columns, line_in_file)
 
     def publish(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{output}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{output}/{name}")
 
     return StrictLoad(
-        files,
+        files.drop("lines_before"),
         publish(accepted.drop("line", "status"), "ratings"),
-        publish(malformed_lines(parsed), "bad_lines"),
+        publish(bad_lines, "bad_lines"),
     )
 
 

@@ -22,18 +22,19 @@ from tastemill.session import local_session
 from tests.awkward_rows import write_with_awkward_rows
 from tests.support import setting
 
-# On tables this small, compiling each plan takes longer than interpreting it.
 TEST_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
     "spark.log.level": "ERROR",
+    # On tables this small, compiling each stage takes longer than it saves.
     "spark.sql.codegen.wholeStage": "false",
-    "spark.sql.shuffle.partitions": "3",
 }
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(4, TEST_SETTINGS)
+    session = local_session(settings=TEST_SETTINGS)
     yield session
     session.stop()
 

@@ -15,7 +15,7 @@ def test_a_bad_line_keeps_its_whole_file_out(spark, tmp_path):
     assert [row[1:] for row in tuples(load.files)] == [(2, 0, None, True), (2, 1, 4, False)]
     assert tuples(spark.read.parquet(f"{tmp_path}/out/ratings"), "user_id") == [(1,), (2,)]
     ((file_name, *report),) = tuples(load.bad_lines)
-    assert file_name.endswith("b.csv") and report == [4, "3,x,4", "bad_movie"]
+    assert file_name.endswith("b.csv") and report == [4, "3,x,4", "bad_movie", 2]
 
 
 def test_the_dictionary_only_ever_grows(spark, tmp_path):
