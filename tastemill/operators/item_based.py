@@ -5,143 +5,53 @@ A score is the similarity-weighted mean of the user's ratings, and needs at leas
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.numeric import whole_weight
-from tastemill.operators.ratings import CELL, attach_rater_counts, item_popularity, rating_range
+from tastemill.operators.city_block import MIN_RATINGS, CityBlockModel
+from tastemill.operators.ratings import CELL, prolific_users, rating_range
 from tastemill.operators.scoring import (
     asking_for,
+    cell_terms,
     mean_of_terms,
-    reachable_scores,
     top_n_recommendations,
     weighted_mean_scores,
 )
-from tastemill.operators.similarity import (
-    ITEMS,
-    PAIR,
-    city_block,
-    city_block_of,
-    co_rating_counts,
-    pearson_edges,
-)
-from tastemill.operators.terms import Scores, Terms
-from tastemill.plans.joins import tiled_join
+from tastemill.operators.similarity import ITEMS, pearson_edges
 from tastemill.plans.scratch import materialize
-from tastemill.plans.tasks import ship_with_tasks
-
-MIN_TERMS = 2
-DENSE_TERMS_PER_BLOCK = 100_000
-
 
-def recommend_city_block(
-    ratings: DataFrame, users: DataFrame | None = None, n: int = 10
-) -> DataFrame:
-    """Each user's ``n`` best unrated items among those co-rated with any of their own.
-
-    City-block similarity is positive even without a common rater, so every rating weighs in on
-    every candidate. That dense part depends only on the two items' rater counts. It is summed
-    once per user and distinct count, and only the excess of co-rated pairs is stored.
-    """
-    popularity = item_popularity(ratings)
-    excess = F.col("similarity") - city_block(F.col("raters_a"), F.col("raters_b"), 0)
-    directions = (
-        F.struct(
-            F.col(f"id_{rated}").alias("item_id"),
-            F.col(f"id_{target}").alias("target_id"),
-            F.col(f"raters_{target}").alias("target_raters"),
-        )
-        for rated, target in ("ab", "ba")
-    )
-    pairs = city_block_of(co_rating_counts(ratings), popularity)
-    weights = materialize(pairs.select(F.inline(F.array(*directions)), excess.alias("weight")))
 
-    def by_joins(rows: DataFrame) -> DataFrame:
-        cell = ("user_id", "target_id")
-        candidates = tiled_join(rows, weights, "item_id", cell).select(*cell).distinct()
-        return score_city_block(ratings, materialize(candidates.toDF(*CELL)))
-
-    asking = attach_rater_counts(asking_for(ratings.select(*CELL, "rating"), n, users), popularity)
-    scores = reachable_scores(asking, weights, _city_block_formula, by_joins)
-    return top_n_recommendations(scores, n)
-
-
-def recommend_item_pearson(
-    ratings: DataFrame, users: DataFrame | None = None, n: int = 10
+def recommend_item_based(
+    ratings: DataFrame, users: DataFrame | None = None, n: int = 10, similarity: str = "city_block"
 ) -> DataFrame:
-    """Each user's ``n`` best unrated items, weighted by signed Pearson similarity.
+    """The ``n`` best unrated items of each of ``users``, by ``city_block`` or ``pearson``.
 
-    Negative weights can push a mean anywhere, so scores are clamped to the range of the ratings.
+    Pearson weights are signed and can push a mean anywhere, so those scores are clamped to the
+    range of the ratings.
     """
-    weights = pearson_edges(ratings, ITEMS).select(
-        F.col("id").alias("item_id"),
-        F.col("neighbor_id").alias("target_id"),
-        whole_weight(F.col("similarity")).alias("weight"),
-    )
+    if similarity == "city_block":
+        return CityBlockModel(ratings).recommend(users, n)
+    if similarity != "pearson":
+        raise ValueError(f"similarity must be 'city_block' or 'pearson', not {similarity!r}")
     asking = asking_for(ratings.select(*CELL, "rating"), n, users)
-    scores = weighted_mean_scores(asking, materialize(weights), MIN_TERMS, rating_range(ratings))
+    weights = _pearson_weights(ratings)
+    scores = weighted_mean_scores(asking, weights, MIN_RATINGS, rating_range(ratings))
     return top_n_recommendations(scores, n)
 
 
-RECOMMENDERS = {"city_block": recommend_city_block, "pearson": recommend_item_pearson}
-
-
-def recommend_item_based(
-    ratings: DataFrame, users: DataFrame | None = None, n: int = 10, similarity: str = "city_block"
-) -> DataFrame:
-    """Recommend by the named similarity: ``city_block`` or ``pearson``."""
-    if similarity not in RECOMMENDERS:
-        raise ValueError(f"similarity must be one of {sorted(RECOMMENDERS)}, not {similarity!r}")
-    return RECOMMENDERS[similarity](ratings, users, n)
-
-
 def score_city_block(ratings: DataFrame, cells: DataFrame) -> DataFrame:
-    """The unrounded ``score`` of distinct unrated ``cells`` whose item occurs in ``ratings``."""
-    popularity = item_popularity(ratings)
-    own = attach_rater_counts(ratings, popularity).select(
-        "user_id", F.col("item_id").alias("rated_id"), "rating", F.col("n_raters").alias("others")
-    )
-    wanted = attach_rater_counts(cells.select(*CELL), popularity)
-    items = ("item_id", "rated_id")
-    terms = (
-        tiled_join(wanted, own, "user_id", items)
-        .withColumns({"id_a": F.least(*items), "id_b": F.greatest(*items)})
-        .join(co_rating_counts(ratings), PAIR, "left")
-    )
-    weight = city_block(F.col("n_raters"), F.col("others"), F.coalesce("n_common", F.lit(0)))
-    return mean_of_terms(terms.withColumn("weight", weight), MIN_TERMS)
+    """The unrounded ``score`` of distinct unrated ``cells`` by city-block item similarity."""
+    return CityBlockModel(ratings).score(cells)
 
 
 def score_item_pearson(ratings: DataFrame, cells: DataFrame) -> DataFrame:
     """The clamped, unrounded ``score`` of distinct ``cells`` by Pearson item similarity."""
-    own = ratings.select("user_id", F.col("item_id").alias("neighbor_id"), "rating")
-    items = ("item_id", "neighbor_id")
-    edges = pearson_edges(ratings, ITEMS).withColumnRenamed("id", "item_id")
-    terms = tiled_join(cells.select(*CELL), own, "user_id", items).join(edges, list(items))
-    terms = terms.withColumn("weight", whole_weight(F.col("similarity")))
-    return mean_of_terms(terms, MIN_TERMS, rating_range(ratings))
-
-
-def _city_block_formula(terms: Terms) -> Scores:
-    ratings = terms.ratings
-    _, starts, n_rated = np.unique(terms.user_of_rating, return_index=True, return_counts=True)
-    counts, count_of_cell = np.unique(
-        terms.weights["target_raters"][terms.weight_of_cell], return_inverse=True
-    )
-    dense_total, dense_mass = np.empty((2, len(counts), len(starts)))
-    step = max(1, DENSE_TERMS_PER_BLOCK // n_rated.sum())
-    for first in range(0, len(counts), step):
-        block = slice(first, first + step)
-        weight = 1.0 / (1 + counts[block, None] + ratings["n_raters"])
-        dense_total[block] = np.add.reduceat(weight * ratings["rating"], starts, axis=1)
-        dense_mass[block] = np.add.reduceat(weight, starts, axis=1)
-
-    total, mass = terms.sums()
-    cell = (count_of_cell, terms.user_of_cell)
-    has_score = n_rated[terms.user_of_cell] >= MIN_TERMS
-    means = (total + dense_total[cell]) / (mass + dense_mass[cell])
-    return Scores(np.where(has_score, means, np.nan), terms.n_terms)
+    terms = cell_terms(cells, ratings, _pearson_weights(ratings), prolific_users(ratings))
+    return mean_of_terms(terms, MIN_RATINGS, rating_range(ratings))
 
 
-ship_with_tasks(__name__)
+def _pearson_weights(ratings: DataFrame) -> DataFrame:
+    weight = whole_weight(F.col("similarity"))
+    edges = pearson_edges(ratings, ITEMS).select("id", "neighbor_id", weight)
+    return materialize(edges.toDF("item_id", "target_id", "weight"))

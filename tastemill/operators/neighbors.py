@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.catalog import in_catalog
 from tastemill.operators.pooled import recommend_pooled
-from tastemill.operators.ratings import CELL, best_first, center_ratings
+from tastemill.operators.ratings import CELL, best_first, center_ratings, prolific_users
 from tastemill.operators.similarity import (
     MIN_NORM,
     PAIR,
@@ -19,16 +19,13 @@ from tastemill.operators.similarity import (
     symmetrize_similarity,
 )
 from tastemill.plans.concurrency import run_together
-from tastemill.plans.joins import hot_keys, lookup
+from tastemill.plans.joins import lookup
 from tastemill.plans.ranking import top_k
 from tastemill.plans.scratch import materialize
 
 ITEM_NEIGHBORS = 50
 MIN_ITEM_SIMILARITY = 0.3
 
-# Above this many ratings, the most active user is kept out of the join.
-PROLIFIC_RATINGS = 5_000
-
 
 def top_k_neighbors(edges: DataFrame, k: int = ITEM_NEIGHBORS) -> DataFrame:
     """The ``k`` strongest edges of each ``id``. Ties favour the lower neighbour."""
@@ -47,9 +44,7 @@ def item_neighbors(
 ) -> DataFrame:
     """Each item's neighbourhood by adjusted cosine: the model of item-based recommending."""
     centered, prolific = run_together(
-        ratings.sparkSession,
-        lambda: center_ratings(ratings),
-        lambda: hot_keys(ratings, "user_id", PROLIFIC_RATINGS),
+        ratings.sparkSession, lambda: center_ratings(ratings), lambda: prolific_users(ratings)
     )
     if prolific and min_similarity >= -1:
         edges = _edges_around_user(centered, prolific[0], k)

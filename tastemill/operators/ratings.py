@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tastemill.functions.dates import month_start
 from tastemill.functions.numeric import is_finite
 from tastemill.functions.sampling import bucket_of
-from tastemill.plans.joins import lookup
+from tastemill.plans.joins import hot_keys, lookup
 from tastemill.plans.scratch import materialize
 
 CELL = ["user_id", "item_id"]
 
+PROLIFIC_RATINGS = 5_000
+
 # Sketches of 2^13 registers have a standard error of about 1.1%.
 SKETCH_BITS = 13
 
@@ -56,6 +58,11 @@ def of_users(rows: DataFrame, users: DataFrame | None) -> DataFrame:
     return rows if users is None else lookup(rows, distinct_users(users), "user_id", "left_semi")
 
 
+def prolific_users(ratings: DataFrame) -> list[int]:
+    """The users whose ratings are too many to pair up, most active first."""
+    return hot_keys(ratings, "user_id", PROLIFIC_RATINGS)
+
+
 def list_lengths(users: DataFrame, n: int) -> DataFrame:
     """Each distinct user with the number of items ``wanted``.
 

@@ -91,6 +91,24 @@ def weighted_mean_scores(
     return reachable_scores(ratings, weights, formula, by_joins, exclude_rated)
 
 
+def cell_terms(
+    cells: DataFrame, ratings: DataFrame, weights: DataFrame, prolific: list[int]
+) -> DataFrame:
+    """Each given cell with the ``rating`` and ``weight`` of every rated item that leads to it.
+
+    Most cells go through their user's ratings and look the weights up. Those of ``prolific`` users
+    go through their item's weights and look the ratings up.
+    """
+    asked = cells.select(*CELL).toDF("user_id", "target_id")
+    own, links = ratings.select(*CELL, "rating"), weights.select("item_id", "target_id", "weight")
+    is_prolific, ends = F.col("user_id").isin(prolific), ["target_id", "item_id"]
+    terms = lookup(tiled_join(asked.where(~is_prolific), own, "user_id", ends), links, ends)
+    if prolific:
+        led_to = tiled_join(asked.where(is_prolific), links, "target_id", CELL)
+        terms = terms.unionByName(led_to.join(own, CELL))
+    return terms.select("user_id", F.col("target_id").alias("item_id"), "rating", "weight")
+
+
 def mean_of_terms(
     terms: DataFrame,
     min_terms: int,

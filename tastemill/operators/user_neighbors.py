@@ -57,7 +57,7 @@ def nearest_users(
 
     # Each user also finds themselves, and so asks for one more.
     asking = asking_for(rows, n + 1, users)
-    scores = reachable_scores(asking, raters, _pearson_formula, by_joins, exclude_rated=False)
+    scores = reachable_scores(asking, raters, pearson_formula, by_joins, exclude_rated=False)
     edges = scores.where("user_id <> item_id").select(*CELL, "n_terms", "score")
     return top_k_neighbors(edges.toDF("id", "neighbor_id", "n_common", "similarity"), n)
 
@@ -79,7 +79,7 @@ def _profiles(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id").agg(profile.alias("profile"))
 
 
-def _pearson_formula(terms: Terms) -> Scores:
+def pearson_formula(terms: Terms) -> Scores:
     """Correlate users with targets who are users too, and whose weights are their ratings."""
     cell, n_common = terms.cell_of_term, terms.n_terms
     own = terms.ratings["rating"][terms.rating_of_term]

@@ -12,7 +12,7 @@ from tastemill.operators import (
     itemsets,
     lanes,
     least_squares,
-    neighbors,
+    ratings,
     scoring,
     similarity,
     vector_search,
@@ -67,7 +67,7 @@ def as_if_huge(spark, monkeypatch):
         (scoring, "ROWS_PER_TASK", 500),
         (lanes, "TERMS_PER_CHUNK", 100),
         (lanes, "HUB_TARGETS", 3),
-        (neighbors, "PROLIFIC_RATINGS", 30),
+        (ratings, "PROLIFIC_RATINGS", 30),
         (similarity, "BLOCKBUSTER_RATINGS", 2),
         (least_squares, "MAX_RATINGS_PER_TASK", 40),
         (baskets, "FIRST_ITEMS_PER_TASK", 2),

@@ -4,18 +4,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tastemill.operators import lanes
-from tastemill.operators.item_based import _city_block_formula
+from tastemill.operators import city_block, lanes
 from tastemill.operators.terms import weighted_mean_formula
-from tastemill.operators.user_neighbors import _pearson_formula
+from tastemill.operators.user_neighbors import pearson_formula
 
 N_USERS, N_ITEMS = 40, 600
 
 FORMULAS = {
     "mean": weighted_mean_formula(),
     "clamped mean of two": weighted_mean_formula(2, (1, 4)),
-    "city block": _city_block_formula,
-    "pearson": _pearson_formula,
+    "city block": city_block.formula,
+    "pearson": pearson_formula,
 }
 
 
@@ -32,6 +31,7 @@ def random_lane(seed):
         "item_id": rated,
         "rating": np.where(users < 5, 3.0, generator.integers(1, 6, len(users))),
         "n_raters": raters[rated],
+        "flag": raters[rated] // 4,
         "aside": aside[users],
         "wanted": np.where(users == 7, 1_000, 1 + users % 12),
     }
@@ -40,6 +40,7 @@ def random_lane(seed):
         "target_id": targets,
         "weight": generator.integers(1, 4, len(sources)) / 4,
         "target_raters": raters[targets],
+        "target_flag": raters[targets] // 4,
         "target_aside": aside[targets],
     }
     return pa.table(ratings), pa.table(weights).take(generator.permutation(len(sources)))

@@ -134,7 +134,9 @@ def test_pooled_scores_are_the_same_for_everyone(spark, ratings, neighbors):
     assert ranked(lists, "user_id", "item_id") == {1: [40, 50], 404: [20, 10]}
 
 
-def test_city_block_weighs_ratings_without_a_common_rater(spark, ratings):
+@pytest.mark.parametrize("many", [100, 4])
+def test_city_block_weighs_ratings_without_a_common_rater(spark, ratings, monkeypatch, many):
+    monkeypatch.setattr("tastemill.operators.ratings.PROLIFIC_RATINGS", many)
     scores = keyed(recommend_item_based(ratings, users(spark, 1, 5)), "score", *CELL)
     assert scores == {
         (1, 40): 3.333333,

@@ -113,6 +113,8 @@ SIZE_DEPENDENT = [
     recommendations.user_based_job,
     recommendations.serve_requests,
     baskets.basket_completion,
+    evaluation.evaluate_item_based,
+    evaluation.evaluate_item_pearson,
 ]
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
