@@ -100,7 +100,7 @@ def test_a_crowd_of_twins_and_a_blockbuster_leave_neighbourhoods_exact(spark, as
 
 
 def test_a_user_who_rated_everything_leaves_item_neighbourhoods_exact(spark, monkeypatch):
-    monkeypatch.setattr("tastemill.operators.neighbors.PROLIFIC_RATINGS", 50)
+    monkeypatch.setattr("tastemill.operators.ratings.PROLIFIC_RATINGS", 50)
     people = planted_ratings(30, 60, density=0.1)
     robot = [(1, -(2**35) + item, 1.0 + item % 5) for item in range(100)]
     rows = frame(spark, people + robot)
