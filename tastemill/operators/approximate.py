@@ -16,6 +16,7 @@ from tastemill.operators.ratings import (
     best_first,
     center_ratings,
     item_popularity,
+    of_often_rated_items,
 )
 from tastemill.operators.similarity import (
     ITEMS,
@@ -52,11 +53,11 @@ def sampled_cosine_similarity(
 ) -> DataFrame:
     """The adjusted cosine of item pairs with at least ``min_common`` raters, where defined.
 
-    Popular items account for most co-ratings, and have far more than an estimate needs. Pairs
-    among the items that a sample of users already settles are estimated from that sample, and
-    the other users skip them. All other pairs are exact. The saving grows with the data.
+    Items with too few raters are never paired. Popular ones account for most co-ratings, and have
+    far more than an estimate needs: pairs among the items that a sample of users already settles
+    are estimated from that sample, and the other users skip them. All other pairs are exact.
     """
-    centered = center_ratings(ratings)
+    centered = of_often_rated_items(center_ratings(ratings), ratings, min_common)
     in_sample = quick_draw(seed, "user_id") < sample_share
     settled = _mutually_settled_items(centered.where(in_sample))
     rows = centered.withColumn("is_open", ~F.col("item_id").isin(settled) | in_sample)

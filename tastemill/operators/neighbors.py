@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.catalog import in_catalog
 from tastemill.operators.pooled import recommend_pooled
-from tastemill.operators.ratings import CELL, best_first, center_ratings, prolific_users
+from tastemill.operators.ratings import (
+    CELL,
+    best_first,
+    center_ratings,
+    of_often_rated_items,
+    prolific_users,
+)
 from tastemill.operators.similarity import (
     MIN_NORM,
     PAIR,
-    adjusted_cosine_similarity,
     centered_pair_statistics,
     cosine_of,
     filter_similarity,
@@ -60,9 +65,9 @@ def similar_catalog_items(
     min_similarity: float = MIN_ITEM_SIMILARITY,
 ) -> DataFrame:
     """A "more like this" list within the catalogue, without the chance matches of tiny overlaps."""
-    similarity = adjusted_cosine_similarity(ratings).where(F.col("n_common") >= min_common)
-    listed = in_catalog(in_catalog(similarity, catalog, "id_a"), catalog, "id_b")
-    return neighbors_above(listed, n, min_similarity)
+    listed = of_often_rated_items(in_catalog(center_ratings(ratings), catalog), ratings, min_common)
+    similarity = cosine_of(centered_pair_statistics(listed)).where(F.col("n_common") >= min_common)
+    return neighbors_above(similarity, n, min_similarity)
 
 
 def _edges_around_user(centered: DataFrame, user_id: int, k: int) -> DataFrame:

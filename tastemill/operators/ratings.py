@@ -101,6 +101,12 @@ def item_popularity(ratings: DataFrame) -> DataFrame:
     return materialize(ratings.groupBy("item_id").agg(F.count("*").alias("n_raters")))
 
 
+def of_often_rated_items(rows: DataFrame, ratings: DataFrame, min_raters: int) -> DataFrame:
+    """The rows whose item has at least ``min_raters`` in ``ratings``."""
+    often_rated = item_popularity(ratings).where(F.col("n_raters") >= min_raters)
+    return lookup(rows, often_rated, "item_id", "left_semi", demand="n_raters")
+
+
 def attach_rater_counts(ratings: DataFrame, popularity: DataFrame | None = None) -> DataFrame:
     """Add ``n_raters``, the number of rows of each rating's item."""
     popularity = item_popularity(ratings) if popularity is None else popularity
