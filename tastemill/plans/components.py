@@ -18,10 +18,22 @@ MAX_REMAINDER = 50_000
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Label each of ``nodes`` (``id``) by the undirected ``links`` (``id_a``, ``id_b``).
+    """Label each of ``nodes`` (``id``) by the undirected ``links`` (``id_a``, ``id_b``) among them.
 
-    Returns ``id``, ``component`` (its smallest id) and ``component_size``. Each pass shrinks the
-    graph by a constant factor on average, so long chains cost logarithmically many passes.
+    Returns ``id``, ``component`` (its smallest id) and ``component_size``.
+    """
+    return nodes.join(linked_components(links), "id", "left").select(
+        "id",
+        F.coalesce("component", "id").alias("component"),
+        F.coalesce("component_size", F.lit(1)).alias("component_size"),
+    )
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """Like ``connected_components``, for just the ids that occur in ``links``.
+
+    Each pass shrinks the graph by a constant factor on average, so long chains cost
+    logarithmically many passes.
     """
     links = materialize(links.select("id_a", "id_b"))
     merges = []
@@ -31,8 +43,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         if links.count() <= MAX_REMAINDER:
             break
 
-    labels = reduce(_pass_down, reversed(merges), _label_remainder(links))
-    members = materialize(_pass_down(labels, nodes.select("id", F.col("id").alias("label"))))
+    members = materialize(reduce(_pass_down, reversed(merges), _label_remainder(links)))
     components = members.groupBy("label").agg(
         F.min("id").alias("component"), F.count("*").alias("component_size")
     )
@@ -66,7 +77,8 @@ def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
 def _pass_down(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Replace each label of an earlier pass by the label that it ended up with."""
     final = later.select(F.col("id").alias("label"), F.col("label").alias("final"))
-    return earlier.join(final, "label", "left").select(
+    final = materialize(earlier.groupBy("label").count().join(final, "label"))
+    return lookup(earlier, final, "label", "left", demand="count").select(
         "id", F.coalesce("final", "label").alias("label")
     )
 

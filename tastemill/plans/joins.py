@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
 
 from tastemill.functions.sampling import bucket_of, each_bucket
 from tastemill.plans.sizing import fits_broadcast, shuffle_width, spread, spread_alike
@@ -17,6 +18,8 @@ ROWS_PER_SALT = 20_000
 TILE_SIDE = 256
 TILE = ("tile_row", "tile_column")
 
+_HASHABLE = (NumericType, StringType, DateType, TimestampType)
+
 
 def hot_keys(rows: DataFrame, key: str, max_rows: int) -> list:
     """The values of ``key`` with more than ``max_rows`` rows: the largest few, largest first."""
@@ -52,8 +55,10 @@ def lookup(
     hot = table.where(F.col(demand) > ROWS_PER_SALT).groupBy(*key).agg(n_salts.alias("n_salts"))
     hot = F.broadcast(_largest(hot, key, F.col("n_salts")))
     salts = F.coalesce("n_salts", F.lit(1))
-    # Salting by partition number parts even identical rows, and is the same in a retried task.
-    own_salt = (F.spark_partition_id() % salts).cast("int")
+    # The values part the rows of one partition, the partition number parts identical rows, and
+    # both are the same in a retried task.
+    values = [field.name for field in rows.schema if isinstance(field.dataType, _HASHABLE)]
+    own_salt = F.when(salts > 1, bucket_of(salts, F.spark_partition_id(), *values)).otherwise(0)
     salted = rows.join(hot, key, "left").select(*rows.columns, own_salt.alias("salt"))
     copied = table.join(hot, key, "left").select(*table.columns, each_bucket(salts).alias("salt"))
     return salted.join(copied.hint("merge"), [*key, "salt"], how).drop("salt")

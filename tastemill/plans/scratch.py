@@ -7,7 +7,6 @@ has a true size for Spark to base its join choices on.
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -16,29 +15,25 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.folders import locate
+from tastemill.session import setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder named by the session. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tastemill-"))
-    return context.getCheckpointDir()
+    """The checkpoint folder named by the session, or else a folder in its warehouse."""
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let Spark's own iterative algorithms checkpoint into the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+        spark.sparkContext.setCheckpointDir(_application_folder(spark))
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
@@ -57,6 +52,16 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees a step's shuffle files as soon as its result is stored.
+
+    Otherwise they wait for a garbage collection, and the disk holds those of all steps at once.
+    """
+    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        yield
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on exit, the scratch tables made inside the block.

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 STORED_BYTES_PER_TASK = 2**20
 
 
-def shuffle_width(*inputs: DataFrame) -> int:
+def shuffle_width(*inputs: DataFrame, bytes_per_task: int = STORED_BYTES_PER_TASK) -> int:
     """The session's number of shuffle partitions, or fewer, down to one per core, if small."""
     spark = inputs[0].sparkSession
     cores = spark.sparkContext.defaultParallelism
-    waves = math.ceil(sum(map(_stored_bytes, inputs)) / (cores * STORED_BYTES_PER_TASK))
+    waves = math.ceil(sum(map(_stored_bytes, inputs)) / (cores * bytes_per_task))
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), cores * max(1, waves))
 
 

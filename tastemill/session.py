@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +52,14 @@ def local_session(
     cores = cores or os.cpu_count()
     placement = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
     return build_session(settings={**LOCAL_SETTINGS, **placement, **(settings or {})})
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

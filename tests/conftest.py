@@ -18,9 +18,8 @@ from tastemill.operators import (
     vector_search,
 )
 from tastemill.plans import components, grid, joins
-from tastemill.session import local_session
+from tastemill.session import local_session, setting
 from tests.awkward_rows import write_with_awkward_rows
-from tests.support import setting
 
 TEST_SETTINGS = {
     "spark.master": "local[*]",
@@ -33,20 +32,28 @@ TEST_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = local_session(settings=TEST_SETTINGS)
+def spark(tmp_path_factory):
+    checkpoints = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))}
+    session = local_session(settings={**TEST_SETTINGS, **checkpoints})
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_data(data_root):
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_root):
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")

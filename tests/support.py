@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -84,14 +83,3 @@ def output_lines(folder) -> list[str]:
 def physical_plan(rows) -> str:
     """The plan that Spark would run, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def setting(spark, name, value):
-    """Change a session setting for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)

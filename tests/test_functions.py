@@ -9,7 +9,7 @@ from tastemill.functions.dates import month_start, week_start
 from tastemill.functions.fields import as_finite, as_integer, leading_text
 from tastemill.functions.numeric import clamped, finite_or_null, rounded
 from tastemill.functions.sampling import draw
-from tests.support import setting
+from tastemill.session import setting
 
 
 @pytest.fixture

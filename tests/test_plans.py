@@ -14,7 +14,8 @@ from tastemill.plans.joins import lookup, tiled_join
 from tastemill.plans.ranking import number_rows, top_k
 from tastemill.plans.scratch import materialize, scratch_scope, shared_folder
 from tastemill.plans.sizing import shuffle_width
-from tests.support import frame, physical_plan, setting, tuples
+from tastemill.session import setting
+from tests.support import frame, physical_plan, tuples
 
 
 def largest_share(rows):

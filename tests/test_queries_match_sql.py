@@ -18,8 +18,9 @@ from tastemill.queries import (
     streams,
     streams_sql,
 )
+from tastemill.session import setting
 from tests.comparison import assert_same_table, run_sql
-from tests.support import physical_plan, setting
+from tests.support import physical_plan
 
 STATEMENTS = {
     loading.read_ratings: loading_sql.READABLE_RATINGS,

@@ -4,10 +4,11 @@ from collections import Counter
 import pytest
 
 from tastemill.operators.similarity import sort_similarity
+from tastemill.session import setting
 from tastemill.sources import readers, writers
 from tastemill.sources.lines import MalformedLinesError, read_lines
 from tastemill.sources.synthetic import generate_baskets
-from tests.support import frame, output_lines, setting, tuples, write_lines
+from tests.support import frame, output_lines, tuples, write_lines
 
 RULES = "antecedent array<string>, consequent array<string>, confidence double"
 
