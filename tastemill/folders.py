@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+COPY_BUFFER_BYTES = 2**20
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a path or URI."""
@@ -30,3 +36,47 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, which means the same on every machine."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse an output folder that is the job's input, or holds it."""
+    source_path, output_path = (full_path(spark, path).rstrip("/") for path in (source, output))
+    if f"{source_path}/".startswith(f"{output_path}/"):
+        raise ValueError(f"the output folder {output} holds the input {source}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to fill, which takes the place of the folder ``path`` when the block ends.
+
+    Until then readers see the old content. It is not deleted but moved to a hidden sibling,
+    ``_NAME.replaced-ID``, so a mistyped path loses nothing. A path that is a file is refused.
+    """
+    file_system, location = locate(spark, full_path(spark, path))
+    if file_system.isFile(location):
+        raise FileExistsError(f"{path} is a file, not a folder")
+    sibling, run = f"{location.getParent()}/_{location.getName()}", uuid4().hex
+    new, old = (locate(spark, f"{sibling}.{state}-{run}")[1] for state in ("new", "replaced"))
+    yield new.toString()
+    moves = [(location, old)] if file_system.exists(location) else []
+    for source, target in [*moves, (new, location)]:
+        if not file_system.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
+
+
+def join_parts(spark: SparkSession, folder: str, file: str) -> None:
+    """Stream the bytes of a folder's part files, in name order, into one new file."""
+    copy = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    file_system, location = locate(spark, file)
+    with closing(file_system.create(location, False)) as joined:
+        for name in names_in(spark, folder):
+            if name.startswith("part-"):
+                source, part = locate(spark, f"{folder}/{name}")
+                with closing(source.open(part)) as stream:
+                    copy(stream, joined, COPY_BUFFER_BYTES, False)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.folders import require_apart
 from tastemill.operators.baskets import MIN_ITEM_COUNT, prune_rare_items
 from tastemill.operators.rules import Thresholds, association_rules
 from tastemill.plans.scratch import materialize
@@ -12,11 +13,17 @@ from tastemill.sources.writers import write_baskets, write_rules
 
 
 def publish_rules(
-    spark: SparkSession, baskets_path: str, output: str, thresholds: Thresholds = Thresholds()
+    spark: SparkSession,
+    baskets_path: str,
+    output: str,
+    thresholds: Thresholds = Thresholds(),
+    single_file: bool = True,
 ) -> DataFrame:
-    """Mine association rules and publish them as the rule file in ``output``."""
-    rules = materialize(association_rules(read_baskets(spark, baskets_path), thresholds))
-    write_rules(rules, output)
+    """Mine association rules and publish them as the rule file, or files, in ``output``."""
+    require_apart(spark, baskets_path, output)
+    baskets = read_baskets(spark, baskets_path, numbered=False)
+    rules = materialize(association_rules(baskets, thresholds))
+    write_rules(rules, output, single_file)
     return rules
 
 
@@ -24,6 +31,7 @@ def publish_pruned_baskets(
     spark: SparkSession, baskets_path: str, output: str, min_item_count: int = MIN_ITEM_COUNT
 ) -> DataFrame:
     """Write the baskets to ``output`` without their rare products."""
+    require_apart(spark, baskets_path, output)
     pruned = materialize(prune_rare_items(read_baskets(spark, baskets_path), min_item_count))
     write_baskets(pruned, output)
     return pruned

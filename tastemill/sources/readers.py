@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.sources import formats
-from tastemill.sources.lines import is_well_formed, read_lines, report_malformed
+from tastemill.sources.lines import is_line_table, is_well_formed, read_lines, report_malformed
 
 
-def read_baskets(spark: SparkSession, path: str) -> DataFrame:
-    """One basket per line: ``basket_id`` (the line number) and ``items``."""
-    parsed = formats.parse_baskets(read_lines(spark, path))
-    return parsed.select(F.col("line_no").alias("basket_id"), "items")
+def read_baskets(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """One basket per line: ``basket_id`` (the line number) and ``items``.
+
+    Unless ``numbered``, text lines get ids that are merely unique, which saves a copy of them.
+    """
+    parsed = formats.parse_baskets(read_lines(spark, path, numbered))
+    has_number = numbered or is_line_table(path)
+    basket_id = F.col("line_no") if has_number else F.monotonically_increasing_id()
+    return parsed.select(basket_id.alias("basket_id"), "items")
 
 
 def read_ratings(

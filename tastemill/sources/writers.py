@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import math
-import re
 import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.folders import names_in
+from tastemill.folders import join_parts, replacing
 from tastemill.functions.arrays import comma_joined
+from tastemill.plans.scratch import scratch_path
 
-RULES_PER_FILE = 50_000_000
-
-# What Spark leaves beside its output files, whether the write finished or was stopped.
-BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|\..*\.crc")
+RULE_FILE = "part-00000"
 
 
 def new_run_id() -> str:
@@ -24,15 +20,16 @@ def new_run_id() -> str:
 
 
 def write_baskets(baskets: DataFrame, path: str) -> None:
-    """Write one comma-joined line per basket, in place of the output of an earlier run."""
-    _replace_text(baskets.select(comma_joined(F.col("items"))), path, "baskets")
+    """Replace the folder ``path`` by one comma-joined line per basket; see ``replacing``."""
+    with replacing(baskets.sparkSession, path) as folder:
+        baskets.select(comma_joined(F.col("items"))).write.text(folder)
 
 
-def write_rules(rules: DataFrame, path: str, rules_per_file: int = RULES_PER_FILE) -> None:
-    """Write lines like ``(<A>,<C,B>,0.4)``, in place of the output of an earlier run.
+def write_rules(rules: DataFrame, path: str, single_file: bool = True) -> None:
+    """Replace the folder ``path`` by lines like ``(<A>,<C,B>,0.4)``; see ``replacing``.
 
-    Antecedents ascend and consequents descend. The rules are counted first: up to
-    ``rules_per_file`` make a single file, and more are shared out over as many as it takes.
+    Antecedents ascend and consequents descend. The lines are written by many tasks. With
+    ``single_file``, their parts are then joined into one file.
     """
     line = F.concat(
         F.lit("(<"),
@@ -43,8 +40,12 @@ def write_rules(rules: DataFrame, path: str, rules_per_file: int = RULES_PER_FIL
         F.col("confidence").cast("string"),
         F.lit(")"),
     )
-    n_files = max(1, math.ceil(rules.count() / rules_per_file))
-    _replace_text(rules.select(line.alias("line")).repartition(n_files, "line"), path, "rules")
+    spark = rules.sparkSession
+    with replacing(spark, path) as folder:
+        parts = scratch_path(spark, "rules") if single_file else folder
+        rules.select(line).write.text(parts)
+        if single_file:
+            join_parts(spark, parts, f"{folder}/{RULE_FILE}")
 
 
 def write_similarity(similarity: DataFrame, base: str, run_id: str | None = None) -> str:
@@ -66,12 +67,3 @@ def _write_run(lines: DataFrame, base: str, run_id: str | None) -> str:
     path = f"{base}/{run_id or new_run_id()}"
     lines.write.mode("errorifexists").text(path)
     return path
-
-
-def _replace_text(lines: DataFrame, path: str, kind: str) -> None:
-    """Write over earlier output of the same ``kind``, but refuse a path with anything else."""
-    prefix = f"part-{kind}"
-    for name in names_in(lines.sparkSession, path):
-        if not (name.startswith(f"{prefix}-") or BOOKKEEPING.fullmatch(name)):
-            raise FileExistsError(f"{path} holds {name}, which is not earlier output of {kind}")
-    lines.write.mode("overwrite").option("mapreduce.output.basename", prefix).text(path)

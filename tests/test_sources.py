@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from tastemill.jobs.baskets import publish_pruned_baskets, publish_rules
 from tastemill.operators.similarity import sort_similarity
 from tastemill.session import setting
 from tastemill.sources import readers, writers
@@ -56,28 +57,31 @@ def test_later_preference_lines_replace_and_delete(spark, tmp_path):
     assert tuples(readers.read_preferences(spark, path)) == [(1, 1, 3.0), (1, 3, 5.0)]
 
 
-def test_rules_go_to_one_file_that_a_second_run_replaces(spark, tmp_path):
+def test_rules_replace_a_folder_and_leave_its_content_beside_it(spark, tmp_path):
+    write_lines(tmp_path / "rules/part-00000", ["from another tool"])
     rules = frame(spark, [(["A"], ["B", "C"], 0.4), (["A", "B"], ["C"], 1.0)], RULES)
-    writers.write_rules(rules.limit(1), str(tmp_path))
-    writers.write_rules(rules, str(tmp_path))
-    assert len(list(tmp_path.glob("part-*"))) == 1
-    assert sorted(output_lines(tmp_path)) == ["(<A,B>,<C>,1.0)", "(<A>,<C,B>,0.4)"]
+    writers.write_rules(rules, f"{tmp_path}/rules")
+    assert sorted(output_lines(tmp_path / "rules")) == ["(<A,B>,<C>,1.0)", "(<A>,<C,B>,0.4)"]
+    (replaced,) = tmp_path.glob("_rules.*")
+    assert output_lines(replaced) == ["from another tool"]
 
 
-def test_too_many_rules_for_one_file_are_shared_out(spark, tmp_path):
+@pytest.mark.parametrize(("single_file", "n_files"), [(True, 1), (False, 3)])
+def test_the_caller_chooses_whether_parts_are_joined(spark, tmp_path, single_file, n_files):
     rules = frame(spark, [([f"A{number}"], ["B"], 0.5) for number in range(60)], RULES)
-    writers.write_rules(rules, str(tmp_path), rules_per_file=20)
-    assert len(list(tmp_path.glob("part-*"))) == 3
-    assert len(set(output_lines(tmp_path))) == 60
-
-
-def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
-    precious = write_lines(tmp_path / "notes.md", ["keep me"])
-    writers.write_baskets(generate_baskets(spark, 5), f"{tmp_path}/baskets")
-    for path in (str(tmp_path), precious, f"{tmp_path}/baskets"):
-        with pytest.raises(FileExistsError):
-            writers.write_rules(frame(spark, [], RULES), path)
-    assert (tmp_path / "notes.md").exists()
+    writers.write_rules(rules.repartition(3), f"{tmp_path}/rules", single_file)
+    assert len(list(tmp_path.glob("rules/part-*"))) == n_files
+    assert len(output_lines(tmp_path / "rules")) == len(set(output_lines(tmp_path / "rules"))) == 60
+
+
+def test_neither_a_file_nor_the_input_is_replaced(spark, tmp_path):
+    baskets = write_lines(tmp_path / "in/baskets.csv", ["A,B"])
+    with pytest.raises(FileExistsError):
+        writers.write_rules(frame(spark, [], RULES), baskets)
+    for publish in (publish_rules, publish_pruned_baskets):
+        with pytest.raises(ValueError, match="holds the input"):
+            publish(spark, baskets, f"file://{tmp_path}/in/")
+    assert (tmp_path / "in/baskets.csv").exists()
 
 
 def test_similarities_load_back_in_order_and_are_never_overwritten(spark, tmp_path):
