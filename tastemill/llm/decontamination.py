@@ -23,8 +23,6 @@ from tastemill.plans.scratch import materialize
 SHARD_BYTES = 4 * 2**20
 # Window sizes are item lengths rounded down to this many leading binary digits.
 SIZE_DIGITS = 3
-# From this size on windows are hashed by word pairs, since frequent words make long ones alike.
-LONG_WINDOW = 128
 WINDOWS_PER_STEP = 2**14
 
 MATCH = "doc_id long, item_id long, first_word long, n_words long, similarity double"
@@ -35,7 +33,7 @@ def find_contamination(
     benchmark: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    radius: int = 7,
+    radius: int = 9,
 ) -> DataFrame:
     """Tell for each document which items of ``benchmark`` (``item_id``, ``text``) it contains.
 
@@ -51,8 +49,8 @@ def find_contamination(
     documents are clean, as all are against an empty benchmark. Documents without an id are left
     out, rows that share one count once, other columns are ignored, and no documents give no rows.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1 or radius < 0:
-        raise ValueError("shingle_words must be positive, threshold in (0, 1] and radius from 0")
+    if shingle_words < 2 or not 0 < threshold <= 1 or radius < 0:
+        raise ValueError("shingle_words must be 2 or more, threshold in (0, 1] and radius from 0")
     texts = document_texts(docs)
     passes = [
         materialize(map_texts(texts, partial(_match, shard, threshold, radius), MATCH))
@@ -84,18 +82,15 @@ def window_size(n_words: int) -> int:
 def window_fingerprints(
     words: np.ndarray, sizes: list[int]
 ) -> Iterator[tuple[int, int, np.ndarray]]:
-    """A size, a position, and the fingerprints of the windows from there on, until all are out."""
-    short = [size for size in sizes if size < LONG_WINDOW]
-    long = [size for size in sizes if size >= LONG_WINDOW]
-    for tier, overlap in ((short, 0), (long, 1)):
-        if not tier:
-            continue
-        features = mix(words[:-1] * GOLDEN + words[1:]) if overlap else words
-        step = max(WINDOWS_PER_STEP, *tier)
-        for start in range(0, len(features), step):
-            windows = WindowFingerprints(features[start : start + step + max(tier)], max(tier))
-            for size in tier:
-                yield size, start, windows.of_size(size - overlap, step)
+    """A size, a position, and the fingerprints of the windows from there on, until all are out.
+
+    A window is hashed by its pairs of words, since frequent single words would make all alike.
+    """
+    pairs, step = mix(words[:-1] * GOLDEN + words[1:]), max([WINDOWS_PER_STEP, *sizes])
+    for start in range(0, len(pairs) if sizes else 0, step):
+        windows = WindowFingerprints(pairs[start : start + step + max(sizes)], max(sizes))
+        for size in sizes:
+            yield size, start, windows.of_size(size - 1, step)
 
 
 @dataclass(frozen=True)

@@ -53,8 +53,9 @@ class WindowFingerprints:
 class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012).
 
-    Fingerprints within ``radius`` bits differ by at most ``radius // 4`` bits in one of their four
-    blocks. Each entry is filed under all such variants of its blocks, so four lookups find it.
+    Share ``radius + 1`` bits out among four blocks: fingerprints within the radius differ by less
+    than its share in one of them. Each entry is filed under all such variants of its blocks, so
+    four lookups find it.
     """
 
     entries: np.ndarray
@@ -65,12 +66,12 @@ class HammingIndex:
     @classmethod
     def build(cls, entries: np.ndarray, radius: int) -> HammingIndex:
         """Index the fingerprints ``entries``."""
-        flips = np.arange(BLOCK_VALUES).astype(np.uint16)
-        flips = flips[np.bitwise_count(flips) <= radius // INDEX_BLOCKS]
-        tables = []
-        for block in _blocks(entries):
+        values, tables = np.arange(BLOCK_VALUES).astype(np.uint16), []
+        for place, block in enumerate(_blocks(entries)):
+            flips = values[np.bitwise_count(values) < (radius + 1 + place) // INDEX_BLOCKS]
             variants = (block[:, None] ^ flips).ravel()
-            filed = (np.argsort(variants, kind="stable") // len(flips)).astype(np.int32)
+            owners = np.arange(len(entries), dtype=np.int32).repeat(len(flips))
+            filed = owners[np.argsort(variants, kind="stable")]
             tables.append(Ragged.of_sizes(filed, np.bincount(variants, minlength=BLOCK_VALUES)))
         return cls(entries, radius, tables, np.array([table.sizes > 0 for table in tables]))
 

@@ -68,7 +68,7 @@ def test_edited_items_get_the_similarity_of_their_best_window(spark, tiny_limits
         for doc_id, item_id in sources.items()
     }
     benchmark = frame(spark, ITEMS.items(), BENCHMARK)
-    result = find_contamination(documents(spark, texts.items()), benchmark, radius=11)
+    result = find_contamination(documents(spark, texts.items()), benchmark, radius=12)
     best = {doc_id: best_window(texts[doc_id], ITEMS[item]) for doc_id, item in sources.items()}
     expected = {doc_id: value for doc_id, value in best.items() if value >= 0.8}
     assert len(expected) == 18

@@ -63,7 +63,7 @@ def test_window_fingerprints_outlast_overflowing_counts(size):
         assert found[start] == majority(features[start : start + size].tolist())
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 9])
+@pytest.mark.parametrize("radius", [0, 2, 7, 9, 10])
 def test_the_hamming_index_finds_exactly_the_pairs_within_the_radius(radius):
     entries = random_hashes(300)
     probes = np.concatenate([with_flips(entries, radius), with_flips(entries, radius + 1)])
