@@ -53,7 +53,7 @@ def find_contamination(
         raise ValueError("shingle_words must be 2 or more, threshold in (0, 1] and radius from 0")
     texts = document_texts(docs)
     passes = [
-        materialize(map_texts(texts, partial(_match, shard, threshold, radius), MATCH))
+        map_texts(texts, partial(_match, shard, threshold, radius), MATCH)
         for shard in _shards(benchmark, shingle_words)
     ]
     found = reduce(DataFrame.union, passes)

@@ -14,7 +14,10 @@ from pyspark.sql.types import StructType
 from tastemill.llm.ragged import bounded_slices, offsets_of
 from tastemill.plans.ranking import top_k
 from tastemill.plans.scratch import materialize
+from tastemill.session import setting
 
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 5 * 2**20
 CHUNK_BYTES = 2**20
 
 Chunk = tuple[pa.Array, pa.Array]
@@ -64,7 +67,8 @@ def map_texts(
 ) -> DataFrame:
     """Run ``task`` on each partition of a table of two columns, a key and a text.
 
-    It gets chunks of keys and whole texts, and yields the columns of ``schema`` for any rows.
+    It gets chunks of keys and whole texts, and yields the columns of ``schema`` for any rows. The
+    result is stored, since a pass over all text is not to be repeated.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -77,7 +81,8 @@ def map_texts(
         for columns in task(chunks):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
-    return texts.mapInArrow(run, schema)
+    with setting(texts.sparkSession, BATCH_SIZE_SETTING, str(BATCH_BYTES)):
+        return materialize(texts.mapInArrow(run, schema))
 
 
 def sample_passages(labelled: DataFrame, per_label: int, length: int) -> DataFrame:

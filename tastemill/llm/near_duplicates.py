@@ -46,7 +46,7 @@ def near_duplicate_groups(
     rule = _Resemblance(shingle_words, threshold, band_height(threshold, miss_rate))
     with releasing_shuffles(docs.sparkSession):
         texts = document_texts(docs)
-        sketches = materialize(map_texts(texts, rule.sketch, SKETCH))
+        sketches = map_texts(texts, rule.sketch, SKETCH)
         # Documents with the same set go through the search as one, however many they are.
         copies = sketches.where("n_shingles > 0").groupBy(*SET_DIGEST)
         copies = materialize(copies.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))

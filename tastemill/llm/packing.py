@@ -54,7 +54,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 20
 
     texts = document_texts(docs)
     texts = texts.coalesce(tokenizing_tasks(texts))
-    return materialize(map_texts(texts, cut, PIECE, TEXT_BYTES_PER_CALL))
+    return map_texts(texts, cut, PIECE, TEXT_BYTES_PER_CALL)
 
 
 def place_pieces(pieces: DataFrame, window: int = 2048, depth: int = 3) -> DataFrame:

@@ -39,8 +39,9 @@ class Ragged:
     @classmethod
     def concatenate(cls, parts: Sequence[Ragged]) -> Ragged:
         """The rows of all ``parts``, in order."""
-        values = np.concatenate([part.values for part in parts])
-        return cls.of_sizes(values, np.concatenate([part.sizes for part in parts]))
+        starts = offsets_of([len(part.values) for part in parts])
+        ends = (part.offsets[1:] + start for part, start in zip(parts, starts))
+        return cls(np.concatenate([part.values for part in parts]), np.concatenate([[0], *ends]))
 
     def __len__(self) -> int:
         return len(self.offsets) - 1

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastemill.folders import locate
+from tastemill.folders import full_path, locate
 from tastemill.llm.documents import Chunk, document_texts, map_texts
 from tastemill.llm.ragged import Ragged, bounded_slices
 from tastemill.llm.simple8b import Packed, encode
@@ -97,9 +97,8 @@ def write_token_files(
 
     texts = document_texts(docs)
     ordered = texts.repartitionByRange(tokenizing_tasks(texts), "doc_id")
-    write = partial(_write_shards, _full_path(spark, path), definition, end_id, shard_tokens)
+    write = partial(_write_shards, full_path(spark, path), definition, end_id, shard_tokens)
     shards = map_texts(ordered.sortWithinPartitions("doc_id"), write, _WRITTEN, TEXT_BYTES_PER_CALL)
-    shards = materialize(shards)
 
     # One row for each task is enough to tell where its first shard starts.
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("size"))
@@ -120,7 +119,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     manifest = spark.read.parquet(f"{path}/{MANIFEST}").select("file", "start")
     n_tasks = max(spark.sparkContext.defaultParallelism, manifest.count() // SHARDS_PER_READ_TASK)
     return manifest.repartitionByRange(n_tasks, "start").mapInArrow(
-        partial(_read_shards, _full_path(spark, path)),
+        partial(_read_shards, full_path(spark, path)),
         "doc_id long, start long, n_tokens long, ids binary",
     )
 
@@ -179,12 +178,6 @@ def _read_shards(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             )
 
 
-def _full_path(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and authority, which means the same on every executor."""
-    file_system, location = locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
 def _open_folder(path: str) -> tuple[fs.FileSystem, str]:
     if urlsplit(path).scheme == "file":
         return fs.LocalFileSystem(), path.removeprefix("file:")

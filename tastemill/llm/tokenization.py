@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tastemill.llm.ragged import Ragged, bounded_slices
+from tastemill.llm.words import word_hashes
 from tastemill.plans.sizing import shuffle_width
 
 # In binary columns, ids are little-endian unsigned 32-bit integers.
@@ -20,7 +21,7 @@ ID_TYPE = "<u4"
 
 # Tasks are large, because each has to learn the common words for itself.
 STORED_BYTES_PER_TASK = 128 * 2**20
-TEXT_BYTES_PER_CALL = 8 * 2**20
+TEXT_BYTES_PER_CALL = 6 * 2**20
 MAX_KNOWN_WORDS = 2_000_000
 WORDS_PER_CALL = 128
 WORDS_PER_LOOKUP = 2**16
@@ -61,7 +62,11 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self._tokenizer = load_tokenizer(definition)
-        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[id_ for token, id_ in vocabulary.items() if token.endswith(suffix)]] = True
+        self._id_type = np.min_scalar_type(len(self._ends_word) - 1)
         self._separator = self._encode_each([SEPARATOR]).values
         self.is_wordwise = self._encodes_words_apart()
         self._forget()
@@ -82,31 +87,61 @@ class TextEncoder:
         )
 
     def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), self._encode_each([])
+        self._words, self._word_ids = pa.array([""]), self._encode_each([""])
+        self._sorted_hashes, self._row_of_hash = np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
         if len(self._words) > MAX_KNOWN_WORDS or self._words.nbytes > 32 * MAX_KNOWN_WORDS:
             self._forget()
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        n_known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words.flatten()]))
-        self._words = coded.dictionary
-        learned = [
-            self._encode_together(self._words[start : start + WORDS_PER_CALL])
-            for start in range(n_known, len(self._words), WORDS_PER_CALL)
-        ]
-        self._word_ids = Ragged.concatenate([self._word_ids, *learned])
-
-        codes = Ragged.of_sizes(coded.indices[n_known:].to_numpy(), words.value_lengths())
-        parts = []
+        coded = pc.dictionary_encode(words.flatten())
+        rows = self._rows_of(coded.dictionary)
+        ids_of_code = self._word_ids.take(rows)
+
+        codes, parts = Ragged.of_sizes(coded.indices.to_numpy(), words.value_lengths()), []
         for part in map(codes.rows, bounded_slices(codes.offsets, WORDS_PER_LOOKUP)):
-            ids = self._word_ids.take(part.values)
+            ids = ids_of_code.take(part.values)
             parts.append(Ragged(ids.values, ids.offsets[part.offsets]))
         return Ragged.concatenate(parts)
 
-    def _encode_together(self, words: pa.Array) -> Ragged:
-        """Encode words in one call, with a separator after each, unless they hold it themselves."""
-        words = words.to_numpy(zero_copy_only=False).tolist()
+    def _rows_of(self, words: pa.Array) -> np.ndarray:
+        """Where distinct words are remembered. A hash only suggests a row; the word confirms it."""
+        hashes = word_hashes(words).sums()
+        order = np.argsort(hashes)
+        hashes, words = hashes[order], words.take(order)
+        places = np.searchsorted(self._sorted_hashes, hashes)
+        rows = self._row_of_hash.take(places, mode="clip")
+        new = np.flatnonzero(pc.not_equal(self._words.take(rows), words))
+
+        rows[new] = len(self._words) + np.arange(len(new))
+        self._sorted_hashes = np.insert(self._sorted_hashes, places[new], hashes[new])
+        self._row_of_hash = np.insert(self._row_of_hash, places[new], rows[new])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._word_ids = Ragged.concatenate([self._word_ids, self._learn(words.take(new))])
+        rows[order] = rows.copy()
+        return rows
+
+    def _learn(self, words: pa.Array) -> Ragged:
+        """The ids of new words. A call costs as much as a word, so many words share one."""
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        parts = [self._encode_each([])]
+        for chosen, encode in ((~is_plain, self._encode_separated), (is_plain, self._encode_plain)):
+            own = words.filter(chosen).to_numpy(zero_copy_only=False).tolist()
+            starts = range(0, len(own), WORDS_PER_CALL)
+            parts += [encode(own[start : start + WORDS_PER_CALL]) for start in starts]
+        return Ragged.concatenate(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_plain(self, words: list[str]) -> Ragged:
+        """Tell words of letters apart by their final tokens, if the vocabulary marks those."""
+        if self._ends_word.any():
+            ids = self._encode_each([" ".join(words)]).values
+            ends = np.flatnonzero(self._ends_word[ids])
+            if len(ends) == len(words):
+                return Ragged(ids, np.append(0, ends + 1))
+        return self._encode_separated(words)
+
+    def _encode_separated(self, words: list[str]) -> Ragged:
+        """Tell words apart by a separator after each, unless they hold it themselves."""
         ids = self._encode_each([f" {SEPARATOR} ".join([*words, ""])]).values
         is_separator = ids == self._separator
         ends = np.flatnonzero(is_separator)
