@@ -4,8 +4,8 @@ The similarity is positive even without a common rater, so every rating weighs i
 But that base weight depends only on the two items' rater counts. It is summed once per user and
 distinct count, and only the excess of co-rated pairs is stored.
 
-A user who rated nearly everything would make all pairs co-rated. Their part moves into the base
-too, through a flag on each of their items.
+Users who rated nearly everything would make all pairs co-rated. Their part moves into the base
+too: each of them has a bit in the ``flag`` of the items that they rated.
 """
 
 from __future__ import annotations
@@ -14,14 +14,29 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.ratings import CELL, prolific_users
+from tastemill.operators.catalog import in_catalog
+from tastemill.operators.ratings import (
+    CELL,
+    FLAG_BITS,
+    distinct_items,
+    of_users,
+    prolific_users,
+    user_bit,
+)
 from tastemill.operators.scoring import (
     asking_for,
     cell_terms,
     reachable_scores,
     top_n_recommendations,
 )
-from tastemill.operators.similarity import city_block, co_rating_counts, symmetrize_similarity
+from tastemill.operators.similarity import (
+    ITEMS,
+    PAIR,
+    city_block,
+    co_rating_counts,
+    meetings,
+    symmetrize_similarity,
+)
 from tastemill.operators.terms import Scores, Terms
 from tastemill.plans.joins import lookup, tiled_join
 from tastemill.plans.scratch import materialize
@@ -35,16 +50,22 @@ TARGET = ("target_id", "target_raters", "target_flag")
 
 
 class CityBlockModel:
-    """The stored rater counts and excess weights of a table of ratings."""
+    """The stored rater counts and excess weights that the scores of ``users``, or all, need."""
 
-    def __init__(self, ratings: DataFrame) -> None:
-        self.prolific = prolific_users(ratings)
-        is_aside = F.col("user_id").isin(self.prolific[:1])
-        counts = ratings.groupBy("item_id").agg(F.count("*"), F.count_if(is_aside))
+    def __init__(self, ratings: DataFrame, users: DataFrame | None = None) -> None:
+        self.users, self.prolific = users, prolific_users(ratings)
+        bit = user_bit(self.prolific[:FLAG_BITS])
+        counts = ratings.groupBy("item_id").agg(F.count("*"), F.bit_or(bit))
         self.items = materialize(counts.toDF(*RATED))
-        self.ratings = self._describe(ratings.select(*CELL, "rating"), RATED)
-
-        edges = symmetrize_similarity(co_rating_counts(ratings.where(~is_aside)))
+        own = of_users(ratings, users).select(*CELL, "rating")
+        self.ratings = self._describe(own, RATED)
+
+        paired = ratings.where(bit == 0)
+        if users is None:
+            edges = symmetrize_similarity(co_rating_counts(paired))
+        else:
+            starts = in_catalog(paired, materialize(distinct_items(own)))
+            edges = meetings(starts, paired, ITEMS).where("id_a <> id_b").groupBy(*PAIR).count()
         edges = edges.toDF("item_id", "target_id", "n_common")
         excess = (_similarity(F.col("n_common")) - _similarity(0)).alias("weight")
         described = self._describe(self._describe(edges, RATED), TARGET)
@@ -63,7 +84,7 @@ class CityBlockModel:
         sums = self._base_sums(cells).join(excess, CELL, "left").fillna(0)
         return sums.select(*CELL, score.alias("score"), "n_terms")
 
-    def recommend(self, users: DataFrame | None = None, n: int = 10) -> DataFrame:
+    def recommend(self, n: int = 10) -> DataFrame:
         """Each user's ``n`` best unrated items among those co-rated with any of their own."""
         ratings, weights = self._link_flagged() if self.prolific else (self.ratings, self.weights)
 
@@ -72,7 +93,7 @@ class CityBlockModel:
             candidates = tiled_join(rows, weights, "item_id", cell).select(*cell).distinct()
             return self.score(materialize(candidates.toDF(*CELL)))
 
-        scores = reachable_scores(asking_for(ratings, n, users), weights, formula, by_joins)
+        scores = reachable_scores(asking_for(ratings, n, self.users), weights, formula, by_joins)
         return top_n_recommendations(scores, n)
 
     def _describe(self, rows: DataFrame, names: tuple[str, str, str]) -> DataFrame:
@@ -97,19 +118,22 @@ class CityBlockModel:
         return lookup(asked, sums, kind).withColumnRenamed("target_id", "item_id")
 
     def _link_flagged(self) -> tuple[DataFrame, DataFrame]:
-        """Make all flagged items candidates of whoever rated one.
+        """Make all items with a flag bit candidates of whoever rated one of them.
 
-        Those users get a rating of a made-up item that leads to every flagged one. It has
+        Those users get a rating of a made-up item that leads to every item with that bit. It has
         infinitely many raters, and so no weight.
         """
-        ids = self.items.select("item_id")
-        (unused_id,) = ids.select(F.xxhash64("item_id")).subtract(ids).first()
-        link, zero = F.lit(unused_id).cast("long").alias("item_id"), F.lit(0.0)
-        holders = self.ratings.where("flag = 1").select("user_id").distinct()
-        rated = holders.select("user_id", link).withColumns(
+        ids, n_bits = self.items.select("item_id"), len(self.prolific[:FLAG_BITS])
+        hashes = F.explode(F.array(*(F.xxhash64("item_id", F.lit(bit)) for bit in range(n_bits))))
+        unused = [row[0] for row in ids.select(hashes).subtract(ids).limit(n_bits).collect()]
+        links = F.filter(F.lit(unused), lambda _, bit: F.bit_get("flag", bit) == 1)
+        link, zero = F.explode(links.cast("array<long>")).alias("item_id"), F.lit(0.0)
+        holders = self.ratings.select("user_id", link).distinct()
+        rated = holders.withColumns(
             {"rating": zero, "n_raters": F.lit(float("inf")), "flag": F.lit(0)}
         )
-        leads = self.items.where("flag = 1").toDF(*TARGET).select(link, "*", zero.alias("weight"))
+        targets = (F.col(old).alias(new) for old, new in zip(RATED, TARGET))
+        leads = self.items.select(link, *targets, zero.alias("weight"))
         return self.ratings.unionByName(rated), self.weights.unionByName(leads)
 
 
@@ -118,14 +142,16 @@ def formula(terms: Terms) -> Scores:
     ratings = terms.ratings
     _, starts, n_rated = np.unique(terms.user_of_rating, return_index=True, return_counts=True)
     raters, flags = (terms.weights[name][terms.weight_of_cell] for name in TARGET[1:])
-    kinds, kind_of_cell = np.unique(2 * raters + flags, return_inverse=True)
+    patterns, flag_of_cell = np.unique(flags, return_inverse=True)
+    kinds, kind_of_cell = np.unique(raters * len(patterns) + flag_of_cell, return_inverse=True)
 
     base_total, base_mass = np.empty((2, len(kinds), len(starts)))
     step = max(1, BASE_TERMS_PER_BLOCK // n_rated.sum())
     for first in range(0, len(kinds), step):
         block = slice(first, first + step)
-        raters, flags = np.divmod(kinds[block, None], 2)
-        base = 1.0 / (1 + raters + ratings["n_raters"] - 2 * flags * ratings["flag"])
+        raters, pattern = np.divmod(kinds[block, None], len(patterns))
+        n_aside = np.bitwise_count(patterns[pattern] & ratings["flag"])
+        base = 1.0 / (1 + raters + ratings["n_raters"] - 2 * n_aside)
         base_total[block] = np.add.reduceat(base * ratings["rating"], starts, axis=1)
         base_mass[block] = np.add.reduceat(base, starts, axis=1)
 
@@ -137,7 +163,7 @@ def formula(terms: Terms) -> Scores:
 
 
 def _similarity(n_common: Column | int) -> Column:
-    aside = F.col("flag") * F.col("target_flag")
+    aside = F.bit_count(F.col("flag").bitwiseAND(F.col("target_flag")))
     return city_block(F.col("n_raters"), F.col("target_raters"), n_common + aside)
 
 

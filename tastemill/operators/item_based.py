@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.numeric import whole_weight
 from tastemill.operators.city_block import MIN_RATINGS, CityBlockModel
+from tastemill.operators.edges import pearson_edges
 from tastemill.operators.ratings import CELL, prolific_users, rating_range
 from tastemill.operators.scoring import (
     asking_for,
@@ -18,7 +19,7 @@ from tastemill.operators.scoring import (
     top_n_recommendations,
     weighted_mean_scores,
 )
-from tastemill.operators.similarity import ITEMS, pearson_edges
+from tastemill.operators.similarity import ITEMS
 from tastemill.plans.scratch import materialize
 
 
@@ -27,15 +28,15 @@ def recommend_item_based(
 ) -> DataFrame:
     """The ``n`` best unrated items of each of ``users``, by ``city_block`` or ``pearson``.
 
-    Pearson weights are signed and can push a mean anywhere, so those scores are clamped to the
-    range of the ratings.
+    Only the items that ``users`` rated are paired with others. Pearson weights are signed and can
+    push a mean anywhere, so those scores are clamped to the range of the ratings.
     """
     if similarity == "city_block":
-        return CityBlockModel(ratings).recommend(users, n)
+        return CityBlockModel(ratings, users).recommend(n)
     if similarity != "pearson":
         raise ValueError(f"similarity must be 'city_block' or 'pearson', not {similarity!r}")
     asking = asking_for(ratings.select(*CELL, "rating"), n, users)
-    weights = _pearson_weights(ratings)
+    weights = _pearson_weights(ratings, None if users is None else asking)
     scores = weighted_mean_scores(asking, weights, MIN_RATINGS, rating_range(ratings))
     return top_n_recommendations(scores, n)
 
@@ -51,7 +52,7 @@ def score_item_pearson(ratings: DataFrame, cells: DataFrame) -> DataFrame:
     return mean_of_terms(terms, MIN_RATINGS, rating_range(ratings))
 
 
-def _pearson_weights(ratings: DataFrame) -> DataFrame:
+def _pearson_weights(ratings: DataFrame, rated: DataFrame | None = None) -> DataFrame:
     weight = whole_weight(F.col("similarity"))
-    edges = pearson_edges(ratings, ITEMS).select("id", "neighbor_id", weight)
+    edges = pearson_edges(ratings, ITEMS, sources=rated).select("id", "neighbor_id", weight)
     return materialize(edges.toDF("item_id", "target_id", "weight"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.catalog import in_catalog
+from tastemill.operators.catalog import catalog_titles, in_catalog
 from tastemill.operators.ratings import CELL, distinct_items, distinct_users, of_users
 from tastemill.plans.grid import empty_cells
+from tastemill.plans.joins import lookup
 
 
 def complete_rating_matrix(ratings: DataFrame, scores: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -18,12 +19,16 @@ def complete_rating_matrix(ratings: DataFrame, scores: DataFrame, catalog: DataF
 
 
 def user_item_grid(
-    ratings: DataFrame, catalog: DataFrame, users: DataFrame | None = None
+    ratings: DataFrame, catalog: DataFrame, users: DataFrame | None = None, titled: bool = False
 ) -> DataFrame:
-    """A cell for every user and catalogue item. Unrated ones have rating 0 and are flagged."""
+    """A cell for every user and catalogue item, with its ``title`` if ``titled``.
+
+    Unrated cells have rating 0 and are flagged.
+    """
     own = of_users(ratings, users)
     unrated = empty_cells(distinct_users(own), distinct_items(catalog), own)
-    return complete_rating_matrix(own, unrated.withColumn("score", F.lit(0.0)), catalog)
+    grid = complete_rating_matrix(own, unrated.withColumn("score", F.lit(0.0)), catalog)
+    return lookup(grid, catalog_titles(catalog), "item_id") if titled else grid
 
 
 def flag_unrated(cells: DataFrame, ratings: DataFrame) -> DataFrame:

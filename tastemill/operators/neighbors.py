@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.operators.catalog import in_catalog
-from tastemill.operators.pooled import recommend_pooled
+from tastemill.operators.edges import similarity_edges
 from tastemill.operators.ratings import (
     CELL,
     best_first,
@@ -15,18 +15,15 @@ from tastemill.operators.ratings import (
     prolific_users,
 )
 from tastemill.operators.similarity import (
-    MIN_NORM,
-    PAIR,
+    COSINE,
+    ITEMS,
     centered_pair_statistics,
     cosine_of,
     filter_similarity,
-    pair_statistics,
     symmetrize_similarity,
 )
 from tastemill.plans.concurrency import run_together
-from tastemill.plans.joins import lookup
 from tastemill.plans.ranking import top_k
-from tastemill.plans.scratch import materialize
 
 ITEM_NEIGHBORS = 50
 MIN_ITEM_SIMILARITY = 0.3
@@ -51,10 +48,9 @@ def item_neighbors(
     centered, prolific = run_together(
         ratings.sparkSession, lambda: center_ratings(ratings), lambda: prolific_users(ratings)
     )
-    if prolific and min_similarity >= -1:
-        edges = _edges_around_user(centered, prolific[0], k)
-        return top_k_neighbors(filter_similarity(edges, min_similarity), k)
-    return neighbors_above(cosine_of(centered_pair_statistics(centered)), k, min_similarity)
+    rows = centered.select(*CELL, "centered", "n_ratings").toDF(*CELL, "value", "size")
+    edges = similarity_edges(rows, ITEMS, COSINE, prolific, k)
+    return top_k_neighbors(filter_similarity(edges, min_similarity), k)
 
 
 def similar_catalog_items(
@@ -68,28 +64,3 @@ def similar_catalog_items(
     listed = of_often_rated_items(in_catalog(center_ratings(ratings), catalog), ratings, min_common)
     similarity = cosine_of(centered_pair_statistics(listed)).where(F.col("n_common") >= min_common)
     return neighbors_above(similarity, n, min_similarity)
-
-
-def _edges_around_user(centered: DataFrame, user_id: int, k: int) -> DataFrame:
-    """Edges that include each item's ``k`` best, without pairing up one user's many ratings.
-
-    The user's terms are added to the pairs that others co-rated. Any other two of their items have
-    cosine 1 if both lie on the same side of the user's mean, and -1 if not. As ties go to the lower
-    id, an item needs only the first ``k`` of those on its own side.
-    """
-    is_own = F.col("user_id") == user_id
-    own = materialize(centered.where(is_own).select("item_id", "centered"))
-    others = terms = materialize(centered_pair_statistics(centered.where(~is_own)))
-    for side in "ab":
-        terms = lookup(terms, own.toDF(f"id_{side}", f"value_{side}"), f"id_{side}")
-    sums = (F.sum(name).alias(name) for name in others.drop(*PAIR).columns)
-    statistics = others.unionByName(pair_statistics(terms)).groupBy(*PAIR).agg(*sums)
-    edges = symmetrize_similarity(materialize(cosine_of(statistics)))
-
-    taken = edges.select("id", "neighbor_id").union(own.select("item_id", "item_id")).toDF(*CELL)
-    for sign in (1, -1):
-        alike = own.where(sign * F.col("centered") >= MIN_NORM).select("item_id")
-        tied = alike.withColumn("score", F.lit(1.0))
-        first = recommend_pooled(taken, tied, alike.toDF("user_id"), k)
-        edges = edges.union(first.select(*CELL, F.lit(1), "score"))
-    return edges

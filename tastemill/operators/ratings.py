@@ -14,6 +14,8 @@ from tastemill.plans.scratch import materialize
 CELL = ["user_id", "item_id"]
 
 PROLIFIC_RATINGS = 5_000
+# So many users can be told apart by the bits of one long.
+FLAG_BITS = 63
 
 # Sketches of 2^13 registers have a standard error of about 1.1%.
 SKETCH_BITS = 13
@@ -63,14 +65,21 @@ def prolific_users(ratings: DataFrame) -> list[int]:
     return hot_keys(ratings, "user_id", PROLIFIC_RATINGS)
 
 
-def list_lengths(users: DataFrame, n: int) -> DataFrame:
-    """Each distinct user with the number of items ``wanted``.
+def user_bit(user_ids: list[int]) -> Column:
+    """A different power of two for each of at most ``FLAG_BITS`` users, and 0 for all others."""
+    place = F.array_position(F.lit(user_ids).cast("array<long>"), F.col("user_id"))
+    one = F.lit(1).cast("long")
+    return F.when(place > 0, F.call_function("shiftleft", one, place.cast("int") - 1)).otherwise(0)
+
+
+def list_lengths(users: DataFrame, n: int, key: str = "user_id") -> DataFrame:
+    """Each distinct user, or other ``key``, with the number of entries ``wanted``.
 
     That is ``n``, unless ``users`` has a ``wanted`` column of its own that asks for fewer. A list
     is right up to that length; whatever follows is to be cut off.
     """
     wanted = F.least(F.max("wanted"), F.lit(n)) if "wanted" in users.columns else F.lit(n)
-    return users.groupBy("user_id").agg(wanted.alias("wanted"))
+    return users.groupBy(key).agg(wanted.alias("wanted"))
 
 
 def rating_range(ratings: DataFrame) -> tuple[float | None, float | None]:

@@ -7,6 +7,7 @@ shared user or item, summed per pair in each task and then across tasks. No rati
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.numeric import RANKING_DECIMALS, finite_or_null, rounded
 from tastemill.operators.ratings import center_ratings, distinct_items, item_popularity
-from tastemill.plans.grid import empty_cells
-from tastemill.plans.joins import hot_keys, lookup, tiled_join
+from tastemill.plans.grid import empty_pairs
+from tastemill.plans.joins import lookup, tiled_join, tiled_pairs
 from tastemill.plans.scratch import materialize
 
 PAIR = ["id_a", "id_b"]
@@ -24,9 +25,6 @@ PAIR = ["id_a", "id_b"]
 MIN_NORM = 1e-9
 MIN_VARIANCE = 1e-12
 
-# Above this many ratings, the busiest shared key is kept out of the join for correlations.
-BLOCKBUSTER_RATINGS = 1_000
-
 
 class Axis(NamedTuple):
     """What is compared, and what two of them must share to be comparable."""
@@ -39,6 +37,18 @@ ITEMS = Axis("item_id", "user_id")
 USERS = Axis("user_id", "item_id")
 
 
+class Measure(NamedTuple):
+    """A similarity in three steps, so that a pair's terms may be summed in separate parts.
+
+    ``summarize`` aggregates ``value_a`` and ``value_b`` per pair. ``merge`` takes the summaries of
+    two parts, as structs, and gives each column for both together. ``finish`` gives the similarity.
+    """
+
+    summarize: Callable[[DataFrame], DataFrame]
+    merge: Callable[[Column, Column], dict[str, Column]]
+    finish: Callable[[DataFrame], DataFrame]
+
+
 def meetings(
     left: DataFrame, right: DataFrame, axis: Axis, size: str | None = None, **values: str
 ) -> DataFrame:
@@ -61,7 +71,9 @@ def co_rated_pairs(
     rows: DataFrame, axis: Axis = ITEMS, size: str | None = None, **values: str
 ) -> DataFrame:
     """The ``meetings`` of ``rows`` among themselves, with ``id_a`` below ``id_b``."""
-    return meetings(rows, rows, axis, size, **values).where(F.col("id_a") < F.col("id_b"))
+    kept = [axis.shared] if size is None else [axis.shared, size]
+    columns = (F.col(old).alias(new) for new, old in {"id": axis.subject, **values}.items())
+    return tiled_pairs(rows.select(*kept, *columns), axis.shared, "id", size)
 
 
 def pair_statistics(pairs: DataFrame) -> DataFrame:
@@ -80,12 +92,16 @@ def centered_pair_statistics(centered: DataFrame) -> DataFrame:
     return pair_statistics(co_rated_pairs(centered, size="n_ratings", value="centered"))
 
 
-def cosine_of(statistics: DataFrame, scale: float = 1.0) -> DataFrame:
-    """Turn pair statistics into a similarity table, multiplied by ``scale`` and rounded."""
+def cosine(scale: float = 1.0) -> Column:
+    """The cosine of a row of pair statistics, multiplied by ``scale`` and rounded."""
     norm_a, norm_b = F.sqrt("norm_sq_a"), F.sqrt("norm_sq_b")
-    cosine = F.when(F.least(norm_a, norm_b) >= MIN_NORM, F.try_divide("dot", norm_a * norm_b))
-    similarity = finite_or_null(rounded(cosine * scale))
-    return statistics.select(*PAIR, "n_common", similarity.alias("similarity"))
+    ratio = F.when(F.least(norm_a, norm_b) >= MIN_NORM, F.try_divide("dot", norm_a * norm_b))
+    return finite_or_null(rounded(ratio * scale))
+
+
+def cosine_of(statistics: DataFrame, scale: float = 1.0) -> DataFrame:
+    """Turn pair statistics into a similarity table."""
+    return statistics.select(*PAIR, "n_common", cosine(scale).alias("similarity"))
 
 
 def adjusted_cosine_similarity(ratings: DataFrame, scale: float = 1.0) -> DataFrame:
@@ -102,8 +118,7 @@ def all_item_pairs(ratings: DataFrame, sparse: DataFrame) -> DataFrame:
     The added pairs have ``n_common`` 0 and nulls elsewhere. The result is quadratic in the items.
     """
     sparse, items = materialize(sparse), materialize(distinct_items(ratings))
-    apart = empty_cells(items.toDF("id_a"), items.toDF("id_b"), sparse)
-    apart = apart.where(F.col("id_a") < F.col("id_b")).withColumn("n_common", F.lit(0))
+    apart = empty_pairs(items, sparse).withColumn("n_common", F.lit(0))
     return sparse.unionByName(apart, allowMissingColumns=True)
 
 
@@ -152,34 +167,6 @@ def user_pearson_similarity(ratings: DataFrame, decimals: int = 9) -> DataFrame:
     return pearson_of(co_rated_pairs(ratings, USERS, value="rating"), decimals)
 
 
-def set_blockbuster_aside(ratings: DataFrame, axis: Axis) -> DataFrame:
-    """Take out the busiest shared key, if any is busy, and keep its ratings as ``aside``.
-
-    A defined correlation needs two shared keys, so pairing the remaining rows still finds every
-    such pair, and ``aside`` completes its sums. The result is exact, and the key costs linear time.
-    """
-    busiest = hot_keys(ratings, axis.shared, BLOCKBUSTER_RATINGS)
-    if not busiest:
-        return ratings
-    is_busiest = F.col(axis.shared) == busiest[0]
-    aside = ratings.where(is_busiest).select(axis.subject, F.col("rating").alias("aside"))
-    return materialize(lookup(ratings.where(~is_busiest), aside, axis.subject, "left"))
-
-
-def pearson_edges(ratings: DataFrame, axis: Axis, sources: DataFrame | None = None) -> DataFrame:
-    """All defined correlations as directed edges, or just those that start at ``sources``."""
-    rows = set_blockbuster_aside(ratings, axis)
-    values = {"value": "rating"} | ({"aside": "aside"} if "aside" in rows.columns else {})
-    if sources is None:
-        pairs = co_rated_pairs(rows, axis, **values)
-    else:
-        starts = lookup(rows, sources.select(axis.subject), axis.subject, "left_semi")
-        pairs = meetings(starts, rows, axis, **values).where(F.col("id_a") != F.col("id_b"))
-    moments = _moments_with_aside(pairs) if "aside" in values else _moments(pairs)
-    similarity = _correlate(moments, RANKING_DECIMALS).where(F.isnotnull("similarity"))
-    return symmetrize_similarity(similarity) if sources is None else as_edges(similarity)
-
-
 def filter_similarity(similarity: DataFrame, min_similarity: float) -> DataFrame:
     """The rows strictly above ``min_similarity``. Undefined values never qualify."""
     value = F.col("similarity")
@@ -205,9 +192,9 @@ def sort_similarity(similarity: DataFrame) -> DataFrame:
     return similarity.orderBy(F.asc_nulls_last("similarity"), *PAIR)
 
 
-def _moments(pairs: DataFrame, *constants: str) -> DataFrame:
+def _moments(pairs: DataFrame) -> DataFrame:
     """Spark's central moments, which unlike raw sums of squares do not cancel."""
-    return pairs.groupBy(*PAIR, *constants).agg(
+    return pairs.groupBy(*PAIR).agg(
         F.count("*").alias("n_common"),
         F.avg("value_a").alias("mean_a"),
         F.avg("value_b").alias("mean_b"),
@@ -217,28 +204,33 @@ def _moments(pairs: DataFrame, *constants: str) -> DataFrame:
     )
 
 
-def _correlate(moments: DataFrame, decimals: int) -> DataFrame:
+def _correlate(moments: DataFrame, decimals: int = RANKING_DECIMALS) -> DataFrame:
     spread = F.sqrt(F.col("variance_a") * F.col("variance_b"))
     varies = F.least("variance_a", "variance_b") >= MIN_VARIANCE
     correlation = rounded(F.when(varies, F.try_divide("covariance", spread)), decimals)
     return moments.select(*PAIR, "n_common", finite_or_null(correlation).alias("similarity"))
 
 
-def _moments_with_aside(pairs: DataFrame) -> DataFrame:
-    """Moments, updated by one more observation where both sides have an ``aside`` rating."""
-    n = F.col("n_common")
-    delta_a, delta_b = (F.col(f"aside_{side}") - F.col(f"mean_{side}") for side in "ab")
-    has_both = F.isnotnull("aside_a") & F.isnotnull("aside_b")
-    products = {
-        "variance_a": delta_a * delta_a,
-        "variance_b": delta_b * delta_b,
-        "covariance": delta_a * delta_b,
-    }
-    updated = {
-        name: F.when(has_both, (F.col(name) + product / (n + 1)) * n / (n + 1)).otherwise(
-            F.col(name)
-        )
-        for name, product in products.items()
+def _merge_sums(one: Column, other: Column) -> dict[str, Column]:
+    return {name: one[name] + other[name] for name in ("n_common", "dot", "norm_sq_a", "norm_sq_b")}
+
+
+def _merge_moments(one: Column, other: Column) -> dict[str, Column]:
+    """The pairwise update of Chan, Golub and LeVeque (1979)."""
+    n_common = one["n_common"] + other["n_common"]
+    share = other["n_common"] / n_common
+    gap_a, gap_b = (other[mean] - one[mean] for mean in ("mean_a", "mean_b"))
+    gaps = {"variance_a": gap_a * gap_a, "variance_b": gap_b * gap_b, "covariance": gap_a * gap_b}
+    return {
+        "n_common": n_common,
+        "mean_a": one["mean_a"] + share * gap_a,
+        "mean_b": one["mean_b"] + share * gap_b,
+        **{
+            name: (1 - share) * (one[name] + share * product) + share * other[name]
+            for name, product in gaps.items()
+        },
     }
-    moments = _moments(pairs, "aside_a", "aside_b")
-    return moments.withColumns({**updated, "n_common": n + has_both.cast("long")})
+
+
+COSINE = Measure(pair_statistics, _merge_sums, cosine_of)
+PEARSON = Measure(_moments, _merge_moments, _correlate)

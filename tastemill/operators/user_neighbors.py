@@ -2,27 +2,16 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tastemill.operators.edges import pearson_edges, profiles
 from tastemill.operators.neighbors import top_k_neighbors
-from tastemill.operators.ratings import CELL, distinct_users, of_users
-from tastemill.operators.scoring import asking_for, reachable_scores
-from tastemill.operators.similarity import (
-    MIN_VARIANCE,
-    USERS,
-    filter_similarity,
-    pearson_edges,
-    set_blockbuster_aside,
-)
-from tastemill.operators.terms import Scores, Terms
+from tastemill.operators.ratings import distinct_users
+from tastemill.operators.similarity import USERS, filter_similarity
 from tastemill.plans.components import connected_components
-from tastemill.plans.concurrency import run_together
 from tastemill.plans.joins import hot_keys
 from tastemill.plans.ranking import top_k
 from tastemill.plans.scratch import materialize
-from tastemill.plans.tasks import ship_with_tasks
 
 USER_NEIGHBORS = 3
 
@@ -35,31 +24,14 @@ def nearest_users(
 ) -> DataFrame:
     """The ``n`` best-correlated other users of each of ``users``, negative ones included.
 
-    Correlations are completed and cut to the best ``n`` inside scoring lanes, so pairs of users are
-    never shuffled. Neither a blockbuster nor a crowd of identical users makes the work quadratic.
+    Each pair of ratings is met once and summed in its task. Neither blockbusters nor a crowd of
+    identical users make the work quadratic.
     """
-    profiles = _profiles(ratings)
-    rows, crowds = run_together(
-        ratings.sparkSession,
-        lambda: set_blockbuster_aside(ratings.select(*CELL, "rating"), USERS),
-        lambda: hot_keys(profiles, "profile", MANY_TWINS),
-    )
-    candidates = rows
-    if crowds:
+    described, candidates = profiles(ratings, USERS, "rating"), None
+    if hot_keys(described, "profile", MANY_TWINS):
         # Twins tie, and ties go to the lower id, so no list reaches beyond their first n + 1.
-        candidates = materialize(of_users(rows, top_k(profiles, "profile", ["user_id"], n + 1)))
-    raters = candidates.withColumnsRenamed(
-        {"user_id": "target_id", "rating": "weight", "aside": "target_aside"}
-    )
-
-    def by_joins(own: DataFrame) -> DataFrame:
-        return pearson_edges(ratings, USERS, distinct_users(own)).toDF(*CELL, "n_terms", "score")
-
-    # Each user also finds themselves, and so asks for one more.
-    asking = asking_for(rows, n + 1, users)
-    scores = reachable_scores(asking, raters, pearson_formula, by_joins, exclude_rated=False)
-    edges = scores.where("user_id <> item_id").select(*CELL, "n_terms", "score")
-    return top_k_neighbors(edges.toDF("id", "neighbor_id", "n_common", "similarity"), n)
+        candidates = materialize(top_k(described, "profile", ["user_id"], n + 1))
+    return top_k_neighbors(pearson_edges(ratings, USERS, n, users, candidates), n)
 
 
 def taste_groups(ratings: DataFrame, n: int = USER_NEIGHBORS) -> DataFrame:
@@ -70,34 +42,3 @@ def taste_groups(ratings: DataFrame, n: int = USER_NEIGHBORS) -> DataFrame:
     links = filter_similarity(nearest_users(ratings, n), 0.0).select("id", "neighbor_id")
     groups = connected_components(distinct_users(ratings).toDF("id"), links.toDF("id_a", "id_b"))
     return groups.toDF("user_id", "group_id", "group_size")
-
-
-def _profiles(ratings: DataFrame) -> DataFrame:
-    """Each user's ``profile``: the number of their ratings, and 128 bits of hash over them."""
-    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "item_id", "rating")) for seed in range(2))
-    profile = F.struct(F.count("*").alias("n_items"), *hashes)
-    return ratings.groupBy("user_id").agg(profile.alias("profile"))
-
-
-def pearson_formula(terms: Terms) -> Scores:
-    """Correlate users with targets who are users too, and whose weights are their ratings."""
-    cell, n_common = terms.cell_of_term, terms.n_terms
-    own = terms.ratings["rating"][terms.rating_of_term]
-    other = terms.weights["weight"][terms.weight_of_term]
-    if "aside" in terms.ratings:
-        own_aside = terms.ratings["aside"][terms.rating_of_cell]
-        other_aside = terms.weights["target_aside"][terms.weight_of_cell]
-        has_both = ~np.isnan(own_aside + other_aside)
-        cell, n_common = np.append(cell, np.flatnonzero(has_both)), n_common + has_both
-        own, other = np.append(own, own_aside[has_both]), np.append(other, other_aside[has_both])
-
-    def mean(values: np.ndarray) -> np.ndarray:
-        return np.bincount(cell, values) / n_common
-
-    own, other = own - mean(own)[cell], other - mean(other)[cell]
-    variances = np.array([mean(own * own), mean(other * other)])
-    spread = np.sqrt(np.where(variances >= MIN_VARIANCE, variances, np.nan).prod(axis=0))
-    return Scores(mean(own * other) / spread, n_common)
-
-
-ship_with_tasks(__name__)

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.pairs import ordered_pair
 from tastemill.functions.sampling import bucket_of, each_bucket
 from tastemill.plans.sizing import shuffle_width, spread_alike
 
@@ -21,6 +22,22 @@ def empty_cells(rows: DataFrame, columns: DataFrame, filled: DataFrame) -> DataF
     from each strip. Only sparse data is shuffled; the dense result appears in the last stage,
     evenly spread.
     """
+    return _empty_cells(rows, columns, filled, upper_half=False).drop("is_own_strip")
+
+
+def empty_pairs(ids: DataFrame, filled: DataFrame) -> DataFrame:
+    """Every two of the distinct ``ids`` that ``filled`` lacks, as ``id_a`` below ``id_b``.
+
+    An id meets only its own strip and the later ones, so each pair is built once.
+    """
+    both_ways = filled.select("id_a", "id_b").union(filled.select("id_b", "id_a"))
+    cells = _empty_cells(ids.toDF("id_a"), ids.toDF("id_b"), both_ways, upper_half=True)
+    return cells.where("id_a < id_b OR NOT is_own_strip").select(*ordered_pair("id_a", "id_b"))
+
+
+def _empty_cells(
+    rows: DataFrame, columns: DataFrame, filled: DataFrame, upper_half: bool
+) -> DataFrame:
     (row,), (column,) = rows.columns, columns.columns
     n_strips = max(1, math.ceil(columns.count() / COLUMNS_PER_STRIP))
     n_lanes = math.ceil(8 * shuffle_width(rows, columns, filled) / n_strips)
@@ -34,6 +51,7 @@ def empty_cells(rows: DataFrame, columns: DataFrame, filled: DataFrame) -> DataF
     taken = (
         rows.withColumn("strip", each_bucket(n_strips))
         .unionByName(filled.select(row, strip, column), allowMissingColumns=True)
+        .where(F.col("strip") >= (bucket_of(n_strips, row) if upper_half else 0))
         .groupBy(row, "strip")
         .agg(F.collect_list(column).alias("taken"))
         .withColumn("lane", bucket_of(n_lanes, row))
@@ -41,4 +59,5 @@ def empty_cells(rows: DataFrame, columns: DataFrame, filled: DataFrame) -> DataF
     tile = ["strip", "lane"]
     taken, strips = spread_alike((taken, strips), *tile)
     cells = F.explode(F.array_except("in_strip", "taken")).alias(column)
-    return taken.join(strips.hint("merge"), tile).select(row, cells)
+    is_own_strip = (F.col("strip") == bucket_of(n_strips, row)).alias("is_own_strip")
+    return taken.join(strips.hint("merge"), tile).select(row, cells, is_own_strip)

@@ -15,6 +15,7 @@ from tastemill.plans.sizing import fits_broadcast, shuffle_width, spread, spread
 # key that misses the list holds less than a ten-thousandth of the work. No row is left out.
 MAX_SPLIT_KEYS = 10_000
 ROWS_PER_SALT = 20_000
+MAX_FILTER_KEYS = 500
 TILE_SIDE = 256
 TILE = ("tile_row", "tile_column")
 
@@ -64,6 +65,19 @@ def lookup(
     return salted.join(copied.hint("merge"), [*key, "salt"], how).drop("salt")
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``keys``.
+
+    A few keys become a filter, which lets Parquet skip the pages of a table that is sorted by the
+    key. More are joined.
+    """
+    keys = keys.select(key).dropna().distinct()
+    few = [row[key] for row in keys.limit(MAX_FILTER_KEYS + 1).collect()]
+    if len(few) <= MAX_FILTER_KEYS:
+        return rows.where(F.col(key).isin(few))
+    return lookup(rows, keys, key, "left_semi")
+
+
 def tile_sides(
     left: DataFrame,
     right: DataFrame,
@@ -114,6 +128,29 @@ def tiled_join(
     return left.join(right.hint("merge"), tile).drop(*TILE)
 
 
+def tiled_pairs(rows: DataFrame, key: str, member: str, size: str | None = None) -> DataFrame:
+    """Like a ``tiled_join`` of ``rows`` with themselves, but every two members of a key meet once.
+
+    Only the tiles on and above the diagonal are built. Each other column comes back with the
+    suffix ``_a`` for the lower ``member``, and ``_b`` for the higher.
+    """
+    names = [name for name in rows.columns if name not in (key, size)]
+    left, right = (rows.withColumnsRenamed({n: f"{n}_{side}" for n in names}) for side in "ab")
+    members, tile = [f"{member}_{side}" for side in "ab"], [key, *TILE]
+    sides = tile_sides(left, right, key, members, TILE_SIDE, size)
+    left, right = spread_alike([side.where("tile_row <= tile_column") for side in sides], *tile)
+
+    ascending = F.col(members[0]) < F.col(members[1])
+    is_above_diagonal = F.col("tile_row") < F.col("tile_column")
+    in_order = (
+        F.when(ascending, F.col(f"{n}_{own}")).otherwise(F.col(f"{n}_{other}")).alias(f"{n}_{own}")
+        for own, other in ("ab", "ba")
+        for n in names
+    )
+    pairs = left.join(right.hint("merge"), tile).where(ascending | is_above_diagonal)
+    return pairs.select(key, *in_order)
+
+
 def _large_keys(left: DataFrame, right: DataFrame, key: str, side: int) -> DataFrame:
     sizes = (
         left.select(key, F.lit(True).alias("is_left"))

@@ -9,12 +9,12 @@ import pytest
 from tastemill.operators import (
     approximate,
     baskets,
+    edges,
     itemsets,
     lanes,
     least_squares,
     ratings,
     scoring,
-    similarity,
     vector_search,
 )
 from tastemill.plans import components, grid, joins
@@ -68,6 +68,7 @@ def as_if_huge(spark, monkeypatch):
         (joins, "ROWS_PER_SALT", 10),
         (joins, "TILE_SIDE", 8),
         (joins, "MAX_SPLIT_KEYS", 5),
+        (joins, "MAX_FILTER_KEYS", 3),
         (grid, "COLUMNS_PER_STRIP", 16),
         (components, "MAX_REMAINDER", 2),
         (scoring, "RATINGS_PER_LANE", 35),
@@ -75,7 +76,7 @@ def as_if_huge(spark, monkeypatch):
         (lanes, "TERMS_PER_CHUNK", 100),
         (lanes, "HUB_TARGETS", 3),
         (ratings, "PROLIFIC_RATINGS", 30),
-        (similarity, "BLOCKBUSTER_RATINGS", 2),
+        (edges, "BLOCKBUSTER_RATINGS", 12),
         (least_squares, "MAX_RATINGS_PER_TASK", 40),
         (baskets, "FIRST_ITEMS_PER_TASK", 2),
         (itemsets, "FEW_CANDIDATES", 0),

@@ -1,15 +1,17 @@
 """Similarities and neighbourhood scores on a matrix small enough to work out by hand."""
 
+import random
 from itertools import combinations
 from math import nan
 
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.operators import item_knn, similarity
+from tastemill.operators import edges, item_knn, similarity
+from tastemill.operators.city_block import CityBlockModel
 from tastemill.operators.item_based import recommend_item_based, score_city_block
 from tastemill.operators.matrix import predictions_for_users, user_item_grid
-from tastemill.operators.neighbors import item_neighbors, neighbors_above
+from tastemill.operators.neighbors import item_neighbors
 from tastemill.operators.pooled import pooled_item_scores, predict_pooled, recommend_pooled
 from tastemill.operators.ratings import (
     CELL,
@@ -20,6 +22,7 @@ from tastemill.operators.ratings import (
 from tastemill.operators.similarity import PAIR
 from tastemill.operators.user_based import recommend_user_based
 from tastemill.operators.user_neighbors import nearest_users
+from tests import textbook
 from tests.support import frame, keyed, planted_ratings, ranked, tuples
 
 MATRIX = {
@@ -48,6 +51,13 @@ def users(spark, *ids):
     return frame(spark, [(id_,) for id_ in ids], "user_id long")
 
 
+def rated_by_three(others):
+    """Rows in which each of the ids 1 to 3 meets most of ``others``, with few distinct values."""
+    draw = random.Random(0)
+    pairs = [(own, other) for own in (1, 2, 3) for other in others if draw.random() < 0.85]
+    return [(*pair, draw.choice([1.0, 2.0, 5.0])) for pair in pairs]
+
+
 def test_adjusted_cosine_takes_norms_over_common_raters_only(ratings):
     values = keyed(similarity.adjusted_cosine_similarity(ratings), "similarity", *PAIR)
     assert len(values) == 11
@@ -77,35 +87,57 @@ def test_the_threshold_is_strict_and_rejects_undefined_values(spark):
     assert tuples(similarity.filter_similarity(values, 0.3)) == [(0.300001,)]
 
 
-@pytest.mark.parametrize("lane_size", [100, 4])
+@pytest.mark.parametrize("many", [100, 4, 1])
 def test_nearest_users_include_negative_ones_and_break_ties_by_id(
-    spark, ratings, either_route, monkeypatch, lane_size
+    spark, ratings, monkeypatch, many
 ):
-    monkeypatch.setattr("tastemill.operators.scoring.RATINGS_PER_LANE", lane_size)
+    monkeypatch.setattr(edges, "BLOCKBUSTER_RATINGS", many)
     expected = {1: [3, 2, 4], 2: [3, 1, 4], 3: [1, 2, 5], 4: [5, 2, 3], 5: [4, 3, 2]}
     assert ranked(nearest_users(ratings), "id", "neighbor_id") == expected
     chosen = nearest_users(ratings, users=users(spark, 5, 6, 404))
     assert ranked(chosen, "id", "neighbor_id") == {5: expected[5]}
 
 
-def test_a_crowd_of_twins_and_a_blockbuster_leave_neighbourhoods_exact(spark, as_if_huge):
-    people = planted_ratings(40, 12, density=0.4)
-    model = [row for row in people if row[0] == people[0][0]]
-    twins = [(twin, item, rating) for twin in range(120) for _, item, rating in model]
-    everyone = {user for user, _, _ in people + twins}
-    blockbuster = [(user, 1, 1.0 + (user % 3) * (user > 120)) for user in everyone]
-    rows = frame(spark, people + twins + blockbuster)
-    expected = neighbors_above(similarity.user_pearson_similarity(rows, 6), 3, min_similarity=-2)
-    assert tuples(nearest_users(rows)) == tuples(expected)
+def test_a_crowd_of_twins_and_three_blockbusters_leave_neighbourhoods_exact(
+    spark, as_if_huge, monkeypatch
+):
+    monkeypatch.setattr(edges, "BLOCKBUSTER_RATINGS", 150)
+    rows = planted_ratings(60, 30, density=0.1)
+    everyone = sorted({user for user, _, _ in rows})
+    rows += [(user, item, rating) for item, user, rating in rated_by_three(everyone)]
+    rows += [(twin, *row[1:]) for twin in range(120) for row in rows if row[0] == everyone[0]]
+    expected = textbook.nearest(textbook.pearson(textbook.by_user(rows)), 3)
+    assert ranked(nearest_users(frame(spark, rows)), "id", "neighbor_id") == expected
 
 
-def test_a_user_who_rated_everything_leaves_item_neighbourhoods_exact(spark, monkeypatch):
+@pytest.fixture
+def with_prolific_users(monkeypatch):
     monkeypatch.setattr("tastemill.operators.ratings.PROLIFIC_RATINGS", 50)
-    people = planted_ratings(30, 60, density=0.1)
-    robot = [(1, -(2**35) + item, 1.0 + item % 5) for item in range(100)]
-    rows = frame(spark, people + robot)
-    expected = neighbors_above(similarity.adjusted_cosine_similarity(rows), k=7)
-    assert tuples(item_neighbors(rows, k=7)) == tuples(expected)
+    return planted_ratings(30, 60, density=0.1) + rated_by_three(range(-(2**35), -(2**35) + 100))
+
+
+def test_three_prolific_users_leave_item_neighbourhoods_exact(spark, with_prolific_users):
+    cosines = textbook.adjusted_cosine(textbook.by_user(with_prolific_users))
+    found = item_neighbors(frame(spark, with_prolific_users), k=7)
+    assert ranked(found, "id", "neighbor_id") == textbook.nearest(cosines, 7, above=0.3)
+
+
+def test_three_prolific_users_leave_all_correlations_exact(spark, with_prolific_users, monkeypatch):
+    monkeypatch.setattr(edges, "BLOCKBUSTER_RATINGS", 50)
+    found = edges.pearson_edges(frame(spark, with_prolific_users), similarity.ITEMS)
+    expected = textbook.pearson(textbook.transposed(textbook.by_user(with_prolific_users)))
+    assert keyed(found, "similarity", "id", "neighbor_id") == pytest.approx(expected, abs=2e-6)
+
+
+def test_three_prolific_users_leave_city_block_lists_exact(spark, with_prolific_users, as_if_huge):
+    expected = textbook.city_block_lists(textbook.by_user(with_prolific_users), 10)
+    found = recommend_item_based(frame(spark, with_prolific_users))
+    assert ranked(found, "user_id", "item_id") == expected
+
+
+def test_one_user_needs_only_the_similarities_of_their_own_items(spark, ratings):
+    weights = CityBlockModel(ratings, users(spark, 6)).weights
+    assert {item for (item,) in tuples(weights, "item_id")} == set(MATRIX[6])
 
 
 def test_personal_scores_use_only_the_users_own_ratings(ratings, neighbors):
@@ -160,6 +192,12 @@ def test_the_grid_flags_the_cells_to_predict(spark, ratings):
     assert tuples(predictions_for_users(grid, users(spark, 6))) == [(6, 70, 0)]
 
 
+def test_the_grid_can_carry_titles(spark, ratings):
+    catalog = frame(spark, [(10, "B"), (10, "A"), (70, None)], "item_id long, title string")
+    grid = user_item_grid(ratings, catalog, users(spark, 6), titled=True)
+    assert tuples(grid, "item_id", "title", "is_predicted") == [(10, "A", 0), (70, None, 1)]
+
+
 def test_segments_add_up_to_the_whole_vectors(ratings):
     centered = center_ratings(ratings)
     segments = item_rating_segments(centered, segment_size=2)

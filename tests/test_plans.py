@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.plans.components import connected_components
-from tastemill.plans.grid import empty_cells
-from tastemill.plans.joins import lookup, tiled_join
+from tastemill.plans.grid import empty_cells, empty_pairs
+from tastemill.plans.joins import having_keys, lookup, tiled_join, tiled_pairs
 from tastemill.plans.ranking import number_rows, top_k
 from tastemill.plans.scratch import materialize, scratch_scope, shared_folder
 from tastemill.plans.sizing import shuffle_width
@@ -38,6 +38,32 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(spark, as_if_huge):
         assert largest_share(lookup(rows, table, "key", demand="n")) < 0.6
 
 
+def test_lookup_spreads_a_hot_key_that_arrives_in_one_partition(spark, as_if_huge):
+    rows = spark.range(0, 2_400, numPartitions=1).selectExpr("id", "id div 2400 AS key")
+    table = frame(spark, [(0, 2_400)], "key long, n long")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert largest_share(lookup(rows, table, "key", demand="n")) < 0.6
+
+
+def test_a_few_keys_reach_the_scan_as_a_filter(spark):
+    keys = frame(spark, [(7,), (None,)], "id long")
+    found = having_keys(materialize(spark.range(100)), keys, "id")
+    assert tuples(found) == [(7,)]
+    assert "EqualTo(id,7)" in physical_plan(found)
+
+
+def test_tiled_pairs_meet_once_and_in_order(spark, as_if_huge):
+    rows = frame(spark, [(0, n, -n) for n in range(40)], "key long, id long, value long")
+    expected = [(0, a, -a, b, -b) for a, b in combinations(range(40), 2)]
+    assert tuples(tiled_pairs(rows, "key", "id")) == expected
+
+
+def test_empty_pairs_are_each_built_once(spark, as_if_huge):
+    filled = [(0, other) for other in range(1, 40)] + [(3, 17)]
+    pairs = empty_pairs(spark.range(40), frame(spark, filled, "id_a long, id_b long"))
+    assert tuples(pairs) == sorted(set(combinations(range(40), 2)) - set(filled))
+
+
 def test_lookup_without_counts_lets_spark_split_a_skewed_partition(spark, as_if_huge):
     rows = spark.range(0, 30_000, numPartitions=6).selectExpr("id", "if(id % 9 = 0, id, 0) AS key")
     joined = lookup(rows, rows.groupBy("key").count(), "key")
@@ -115,7 +141,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert outside.is_relative_to(urlparse(shared_folder(spark)).path)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_checkpoint_folder_scratch_tables_go_to_the_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/w/"})
+    assert shared_folder(session) == "hdfs:/w/_checkpoints"
