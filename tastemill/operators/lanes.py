@@ -26,81 +26,96 @@ def score_lane(
     if not (len(ratings) and len(weights)):
         return
     columns = _sorted_columns(ratings, "user_id", "item_id")
-    for terms in _all_terms(columns, Weights(_sorted_columns(weights, "item_id")), formula):
+    index = Weights(_sorted_columns(weights, "item_id", "target_id"))
+    for terms in _all_terms(columns, index, formula):
         if len(terms.n_terms):
             yield _scored_cells(terms, formula, exclude_rated)
 
 
-class Hub:
-    """An item with so many targets that multiplying it out for each rater would be quadratic.
+class Hubs:
+    """The items with so many targets that multiplying them out for each rater would be quadratic.
 
-    A target that a user reaches through the hub alone is scored by its one weight row, and equal
-    rows score alike. So one row of each kind is tried, and only the first targets of the best kinds
-    join those that the user reaches anyway. No target that could make their list is left out.
+    Targets with equal weight rows under every hub are of one *kind*, and score alike for a user
+    who reaches them through hubs alone. So the first target of each kind is tried, and only the
+    first targets of the best kinds join those that the user reaches anyway. No target that could
+    make their list is left out.
     """
 
-    def __init__(self, weights: Weights, item_id: int, formula: Formula) -> None:
-        self.weights, self.item_id, self.formula = weights, item_id, formula
-        rows = np.flatnonzero(weights.columns["item_id"] == item_id)
-        self.row_of_target = np.full(len(weights.targets), -1)
-        self.row_of_target[weights.target_of_weight[rows]] = rows
-
-        traits = [values[rows] for name, values in weights.columns.items() if name != "target_id"]
-        bits = np.column_stack(traits).astype(np.float64).view(np.int64)
-        _, kind, self.sizes = np.unique(bits, axis=0, return_inverse=True, return_counts=True)
-        targets = weights.target_of_weight[rows]
-        self.targets_by_kind = targets[np.lexsort((targets, kind.ravel()))]
+    def __init__(self, weights: Weights, hub_ids: np.ndarray, formula: Formula) -> None:
+        self.weights, self.formula = weights, formula
+        targets, n_targets = weights.target_of_weight, len(weights.targets)
+        traits = [values for name, values in weights.columns.items() if name != "target_id"]
+        kinds = np.zeros(n_targets, np.int64)
+        for first, length in zip(*weights.spans(hub_ids)):
+            rows = slice(first, first + length)
+            table = np.column_stack([kinds[targets[rows]], *(values[rows] for values in traits)])
+            finer = np.unique(table, axis=0, return_inverse=True)[1].ravel()
+            kinds[targets[rows]] = kinds.max() + 1 + finer
+        _, firsts, self.kind_of_target, self.sizes = np.unique(kinds, True, True, True)
+        self.targets_by_kind = np.argsort(kinds, kind="stable")
         self.starts = np.cumsum(self.sizes) - self.sizes
-
-    def terms(self, ratings: Columns) -> Terms:
-        """The terms that matter for one user who rated the hub."""
-        (at_hub,) = np.flatnonzero(ratings["item_id"] == self.item_id)
-        first, lengths = self.weights.spans(ratings["item_id"])
-        lengths[at_hub] = 0
-        rating_of_term, weight_of_term = unroll(first, lengths)
-
-        reached = np.unique(self.weights.target_of_weight[weight_of_term])
-        n_needed = ratings["wanted"][0] + len(reached) + len(first)
-        rows = self.row_of_target[np.union1d(reached, self._best_alone(ratings, at_hub, n_needed))]
-        rows = rows[rows >= 0]
-        rating_of_term = np.append(rating_of_term, np.full(len(rows), at_hub))
-        return Terms(ratings, self.weights, rating_of_term, np.append(weight_of_term, rows))
-
-    def _best_alone(self, ratings: Columns, at_hub: int, n: int) -> np.ndarray:
-        """The ``n`` targets that would score best if only the hub led to them."""
-        examples = self.row_of_target[self.targets_by_kind[self.starts]]
-        trial = Terms(ratings, self.weights, np.full(len(examples), at_hub), examples)
-        scores = self.formula(trial).rounded()[trial.cell_of_term]
-        order = np.argsort(-scores)
-        filling = scores[order][np.cumsum(self.sizes[order]) >= n]
-        cutoff = np.nanmax(filling, initial=-np.inf)
-        above, tied = (
-            self.targets_by_kind[unroll(self.starts[kinds], self.sizes[kinds].clip(max=n))[1]]
-            for kinds in (scores > cutoff, scores == cutoff)
-        )
-        return np.append(above, np.sort(tied))[:n]
+        self.examples = np.flatnonzero(np.isin(targets, firsts))
+        self.keys = weights.spans(weights.columns["item_id"])[0] * n_targets + targets
+
+    def terms(self, ratings: Columns, needed: np.ndarray) -> Terms:
+        """The terms that matter, given how many targets each rating's user may need from hubs."""
+        weights, n_targets = self.weights, len(self.weights.targets)
+        first, lengths = weights.spans(ratings["item_id"])
+        at_hub = lengths > HUB_TARGETS
+        user = np.unique(ratings["user_id"], return_inverse=True)[1]
+        rating_of_term, weight_of_term = unroll(first, lengths * ~at_hub)
+        cells = user[rating_of_term] * n_targets + weights.target_of_weight[weight_of_term]
+        if at_hub.any():
+            low, high = np.searchsorted(self.examples, [first, first + lengths * at_hub])
+            rating_of_trial, example = unroll(low, high - low)
+            trial = Terms(ratings, weights, rating_of_trial, self.examples[example])
+            cells = np.union1d(cells, self._best_alone(trial, needed[trial.rating_of_cell]))
+
+            low, high = np.searchsorted(cells, [user * n_targets, (user + at_hub) * n_targets])
+            rating, cell = unroll(low, high - low)
+            keys = first[rating] * n_targets + cells[cell] % n_targets
+            rows = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
+            exists = self.keys[rows] == keys
+            rating_of_term = np.append(rating_of_term, rating[exists])
+            weight_of_term = np.append(weight_of_term, rows[exists])
+        return Terms(ratings, weights, rating_of_term, weight_of_term)
+
+    def _best_alone(self, trial: Terms, needed: np.ndarray) -> np.ndarray:
+        """The cells that would be each user's best if only hubs led to them."""
+        scores = self.formula(trial).rounded()
+        best = _best_cells(trial.user_of_cell, scores, needed)
+        users, scores, needed = trial.user_of_cell[best], scores[best], needed[best]
+        kinds = self.kind_of_target[self.weights.target_of_weight[trial.weight_of_cell[best]]]
+
+        # A kind gets the room that the user's strictly better kinds leave.
+        ahead = np.cumsum(self.sizes[kinds]) - self.sizes[kinds]
+        new_user = np.diff(users, prepend=-1) != 0
+        new_score = new_user | (np.diff(scores, prepend=np.nan) != 0)
+        better = np.maximum.accumulate(ahead * new_score) - np.maximum.accumulate(ahead * new_user)
+        entry, place = unroll(self.starts[kinds], (needed - better).clip(0, self.sizes[kinds]))
+        cells = users[entry] * len(self.weights.targets) + self.targets_by_kind[place]
+        entry, cells = entry[np.argsort(cells)], np.sort(cells)
+        return cells[_best_cells(users[entry], scores[entry], needed[entry])]
 
 
 def _all_terms(ratings: Columns, weights: Weights, formula: Formula) -> Iterator[Terms]:
-    """The terms of a hub's raters one user at a time, and those of all others in chunks."""
-    user_ids = ratings["user_id"]
+    """The terms in chunks, each with whole users and not too many terms or users."""
+    user = np.unique(ratings["user_id"], return_inverse=True)[1]
     first, lengths = weights.spans(ratings["item_id"])
-    rest = np.arange(len(user_ids))
-    if "wanted" in ratings and lengths.max() > HUB_TARGETS:
-        hub = Hub(weights, ratings["item_id"][lengths.argmax()], formula)
-        rated_hub = np.isin(user_ids, user_ids[ratings["item_id"] == hub.item_id])
-        for own in _runs(rest[rated_hub], user_ids[rated_hub]):
-            yield hub.terms(_take(ratings, own))
-        rest = rest[~rated_hub]
-    for chunk in _runs(rest, _chunk_numbers(user_ids[rest], lengths[rest])):
-        yield Terms(_take(ratings, chunk), weights, *unroll(first[chunk], lengths[chunk]))
-
-
-def _chunk_numbers(user_ids: np.ndarray, n_terms: np.ndarray) -> np.ndarray:
-    """Number sorted ratings by chunk. A chunk has whole users, and not too many terms or users."""
-    user = np.unique(user_ids, return_inverse=True)[1]
-    cost = np.bincount(user, n_terms).clip(min=TERMS_PER_CHUNK // USERS_PER_CHUNK)
-    return (np.cumsum(cost) // TERMS_PER_CHUNK)[user]
+    at_hub, hubs = lengths > HUB_TARGETS, None
+    if "wanted" in ratings and at_hub.any():
+        hubs = Hubs(weights, np.unique(ratings["item_id"][at_hub]), formula)
+        # The targets that a user rated or reaches otherwise may stand among the hubs' best.
+        needed = ratings["wanted"] + np.bincount(user, 1 + lengths * ~at_hub).astype(np.int64)[user]
+        lengths = np.where(at_hub, np.minimum(lengths, needed * len(hubs.sizes)), lengths)
+
+    cost = np.bincount(user, lengths).clip(min=TERMS_PER_CHUNK // USERS_PER_CHUNK)
+    numbers = (np.cumsum(cost) // TERMS_PER_CHUNK)[user]
+    for chunk in np.split(np.arange(len(user)), np.flatnonzero(np.diff(numbers)) + 1):
+        if hubs:
+            yield hubs.terms(_take(ratings, chunk), needed[chunk])
+        else:
+            yield Terms(_take(ratings, chunk), weights, *unroll(first[chunk], lengths[chunk]))
 
 
 def _scored_cells(terms: Terms, formula: Formula, exclude_rated: bool) -> pa.RecordBatch:
@@ -108,27 +123,22 @@ def _scored_cells(terms: Terms, formula: Formula, exclude_rated: bool) -> pa.Rec
     values = scores.rounded()
     if exclude_rated:
         values[terms.is_rated()] = np.nan
-    kept = np.flatnonzero(~np.isnan(values))
-    if "wanted" in terms.ratings and len(kept):
+    if "wanted" in terms.ratings:
         wanted = terms.ratings["wanted"][terms.rating_of_cell]
-        per_user = _runs(kept, terms.user_of_cell[kept])
-        kept = np.concatenate([_best(own, values[own], wanted[own[0]]) for own in per_user])
+        kept = _best_cells(terms.user_of_cell, values, wanted)
+    else:
+        kept = np.flatnonzero(~np.isnan(values))
     user_ids = terms.ratings["user_id"][terms.rating_of_cell[kept]]
     target_ids = terms.weights["target_id"][terms.weight_of_cell[kept]]
     return pa.record_batch([user_ids, target_ids, values[kept], scores.n_terms[kept]], SCORED_CELLS)
 
 
-def _best(cells: np.ndarray, scores: np.ndarray, n: int) -> np.ndarray:
-    """The best ``n`` of one user's cells, which lie in target order, so ties go to the first."""
-    if len(cells) <= n:
-        return cells
-    cutoff = np.partition(scores, -n)[-n]
-    return np.concatenate([cells[scores > cutoff], cells[scores == cutoff]])[:n]
-
-
-def _runs(positions: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-    """Cut ``positions`` wherever their label changes."""
-    return np.split(positions, np.flatnonzero(labels[1:] != labels[:-1]) + 1)
+def _best_cells(users: np.ndarray, scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Each user's ``wanted`` best scored cells, best first. Ties go to the earlier cell."""
+    order = np.lexsort((-scores, users))
+    counts = np.bincount(users)
+    places = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return order[(places < wanted[order]) & ~np.isnan(scores[order])]
 
 
 def _take(columns: Columns, positions: np.ndarray) -> Columns:

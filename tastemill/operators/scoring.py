@@ -3,7 +3,8 @@
 This is the sparse product of the rating matrix and the weight matrix. It has fifty or more terms
 per rating, which a join and an aggregation would have to shuffle. Instead users are dealt into
 lanes, each lane is sent the weights of the items that its users rated, once, and the terms are
-summed and cut to the best few inside the task. The weight table may be of any size.
+summed and cut to the best few inside the task. Users with the same min-hash of their items share a
+lane, so the weights sent per rating stay level as lanes multiply. They may be of any number.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from tastemill.plans.scratch import materialize
 from tastemill.plans.sizing import fits_broadcast, shuffle_width, spread
 
 RATINGS_PER_LANE = 150_000
+# Lanes come out about even if each is made up of at least this many groups of users.
+GROUPS_PER_LANE = 16
 ROWS_PER_TASK = 4_000_000
 BROADCAST_WEIGHTS = 500_000
 
@@ -53,16 +56,19 @@ def reachable_scores(
         return pa.Table.from_batches(batches, SCORED_CELLS)
 
     def by_lanes(rows: DataFrame) -> DataFrame:
+        dealt = deal_lanes(rows, histories, n_ratings, n_lanes)
         left, right = (
-            side.repartitionById(shuffle_width(rows), "task").groupBy("task")
-            for side in _route(rows, weights, n_ratings, n_weights)
+            side.repartitionById(width, "task").groupBy("task")
+            for side in _route(dealt, weights, n_lanes, n_weights)
         )
         return left.cogroup(right).applyInArrow(score_task, from_arrow_schema(SCORED_CELLS))
 
-    histories = ratings.groupBy("user_id").count()
+    histories = user_histories(ratings)
     sizes = histories.unionByName(weights, allowMissingColumns=True)
     sizes = sizes.agg(F.sum("count"), F.max("count"), F.count("target_id"))
     n_ratings, longest, n_weights = sizes.fillna(0).first()
+    width = shuffle_width(ratings)
+    n_lanes = width * max(1, math.ceil(n_ratings / RATINGS_PER_LANE / width))
     if longest <= RATINGS_PER_LANE:
         return by_lanes(ratings)
 
@@ -74,6 +80,22 @@ def reachable_scores(
     return by_lanes(others).unionByName(joined.withColumn("score", rounded(F.col("score"))))
 
 
+def user_histories(ratings: DataFrame) -> DataFrame:
+    """A stored table of each user's ``count`` of ratings and ``anchor``, their items' min-hash."""
+    anchor = F.min(F.xxhash64("item_id")).alias("anchor")
+    return materialize(ratings.groupBy("user_id").agg(F.count("*").alias("count"), anchor))
+
+
+def deal_lanes(ratings: DataFrame, histories: DataFrame, n_ratings: int, n_lanes: int) -> DataFrame:
+    """Add each rating's lane as ``task``. The users of a popular anchor are split into groups."""
+    n_groups = F.ceil(F.sum("count") * (GROUPS_PER_LANE * n_lanes / max(n_ratings, 1)))
+    anchors = histories.groupBy("anchor").agg(n_groups.alias("n_groups"), F.count("*").alias("n"))
+    lane = bucket_of(n_lanes, "anchor", bucket_of(F.col("n_groups"), "user_id"))
+    lanes = lookup(histories, anchors, "anchor", demand="n")
+    lanes = materialize(lanes.select("user_id", "count", lane.alias("task")))
+    return lookup(ratings, lanes, "user_id", demand="count").drop("count")
+
+
 def weighted_mean_scores(
     ratings: DataFrame,
     weights: DataFrame,
@@ -140,16 +162,13 @@ def top_n_recommendations(scores: DataFrame, n: int = 10) -> DataFrame:
 
 
 def _route(
-    ratings: DataFrame, weights: DataFrame, n_ratings: int, n_weights: int
+    ratings: DataFrame, weights: DataFrame, n_lanes: int, n_weights: int
 ) -> tuple[DataFrame, DataFrame]:
     """Give both inputs a ``task`` number, such that every task's input and output fit in memory.
 
     A lane is one task, unless its items have too many weights. It is then cut into parts by
     target, each of which sees all of the lane's ratings.
     """
-    width = shuffle_width(ratings)
-    n_lanes = width * max(1, math.ceil(n_ratings / RATINGS_PER_LANE / width))
-    ratings = ratings.withColumn("task", bucket_of(n_lanes, "user_id"))
     keeps_few = "wanted" in ratings.columns
     if keeps_few and n_weights <= ROWS_PER_TASK:
         return ratings, _deliver(ratings.select("task", "item_id"), weights, n_weights)

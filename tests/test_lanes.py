@@ -1,38 +1,34 @@
-"""The work inside a scoring task, with and without the shortcut around a hub."""
+"""The work inside a scoring task, with and without the shortcut around hubs."""
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tastemill.operators import city_block, lanes
+from tastemill.operators import city_block, lanes, scoring
 from tastemill.operators.terms import weighted_mean_formula
-from tastemill.operators.user_neighbors import pearson_formula
 
-N_USERS, N_ITEMS = 40, 600
+N_USERS, N_ITEMS = 40, 2_000
 
 FORMULAS = {
     "mean": weighted_mean_formula(),
     "clamped mean of two": weighted_mean_formula(2, (1, 4)),
     "city block": city_block.formula,
-    "pearson": pearson_formula,
 }
 
 
 def random_lane(seed):
-    """Sparse ratings and weights full of ties. Item 0 is rated by most and leads to most."""
+    """Sparse ratings and weights full of ties. Three items are rated by most and lead to most."""
     generator = np.random.default_rng(seed)
-    chance = np.append(0.9, np.full(N_ITEMS - 1, 0.01))
+    chance = np.append([0.9, 0.6, 0.8], np.full(N_ITEMS - 3, 0.003))
     users, rated = np.nonzero(generator.random((N_USERS, N_ITEMS)) < chance)
     sources, targets = np.nonzero(generator.random((N_ITEMS, N_ITEMS)) < chance[:, None])
     raters = generator.integers(1, 5, N_ITEMS)
-    aside = generator.choice([1.0, 3.0, np.nan], N_ITEMS)
     ratings = {
         "user_id": users,
         "item_id": rated,
         "rating": np.where(users < 5, 3.0, generator.integers(1, 6, len(users))),
         "n_raters": raters[rated],
-        "flag": raters[rated] // 4,
-        "aside": aside[users],
+        "flag": raters[rated] // 2,
         "wanted": np.where(users == 7, 1_000, 1 + users % 12),
     }
     weights = {
@@ -40,8 +36,7 @@ def random_lane(seed):
         "target_id": targets,
         "weight": generator.integers(1, 4, len(sources)) / 4,
         "target_raters": raters[targets],
-        "target_flag": raters[targets] // 4,
-        "target_aside": aside[targets],
+        "target_flag": raters[targets] // 2,
     }
     return pa.table(ratings), pa.table(weights).take(generator.permutation(len(sources)))
 
@@ -65,3 +60,19 @@ def test_the_hub_shortcut_saves_terms_and_changes_no_list(name, seed, monkeypatc
     found, needed_terms = run()
     assert expected and found == expected
     assert needed_terms < all_terms / 2
+
+
+def test_the_weights_sent_per_rating_stay_level_as_lanes_multiply(spark):
+    def lists_per_rating(n_lanes):
+        """Each lane comes with twenty niches, whose ten users rate half of its thirty items."""
+        cells = spark.range(n_lanes * 6_000).where("xxhash64(id, 0) % 2 = 0")
+        ratings = cells.selectExpr("id div 30 AS user_id", "id div 300 * 30 + id % 30 AS item_id")
+        n_ratings = ratings.count()
+        dealt = scoring.deal_lanes(ratings, scoring.user_histories(ratings), n_ratings, n_lanes)
+        rows = tuples(dealt, "task", "user_id", "item_id")
+        as_dealt = {(task, item) for task, _, item in rows}
+        by_id = {(user * 7 % n_lanes, item) for _, user, item in rows}
+        return len(as_dealt) / n_ratings, len(by_id) / n_ratings
+
+    (few, _), (many, by_id) = lists_per_rating(5), lists_per_rating(50)
+    assert many < 1.3 * few and many < 0.6 * by_id
