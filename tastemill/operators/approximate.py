@@ -1,7 +1,4 @@
-"""Similarity searches that avoid most of the pairs that the exact operators visit.
-
-Each one takes a cheap route where that is provably good enough, and does the rest exactly.
-"""
+"""Similarity searches that avoid many of the pairs that the exact operators visit."""
 
 from __future__ import annotations
 
@@ -12,15 +9,14 @@ from tastemill.functions.pairs import ordered_pair
 from tastemill.functions.sampling import bucket_of, quick_draw
 from tastemill.operators.neighbors import top_k_neighbors
 from tastemill.operators.ratings import (
+    FLAG_BITS,
     attach_rater_counts,
     best_first,
-    center_ratings,
     item_popularity,
-    of_often_rated_items,
+    user_bit,
 )
 from tastemill.operators.similarity import (
     ITEMS,
-    MIN_NORM,
     PAIR,
     USERS,
     as_edges,
@@ -30,84 +26,110 @@ from tastemill.operators.similarity import (
     pair_statistics,
     pearson_of,
 )
-from tastemill.operators.user_neighbors import USER_NEIGHBORS, nearest_users
+from tastemill.operators.user_neighbors import USER_NEIGHBORS
 from tastemill.plans.joins import lookup
-from tastemill.plans.ranking import top_k
+from tastemill.plans.ranking import number_rows, top_k
 from tastemill.plans.scratch import materialize
 from tastemill.plans.sizing import spread
 
-# A cosine over this many raters has a standard error of about 0.03.
-SETTLED_RATERS = 1_000
-MAX_SAMPLED_ITEMS = 4_096
+COSINE_ERROR = 0.05
+# Items are sampled as if they overlapped this many times less than independent ones would.
+OVERLAP_MARGIN = 4
 
 SIGNATURE_ITEMS = 8
 SIGNATURES_PER_USER = 4
 ITEMS_PER_PIECE = 1_024
+RARE_ITEMS = 32
+RATERS_PER_ITEM = 64
 
 # Keeps rounding from pruning a pair that sits exactly on the threshold.
 SLACK = 1e-9
 
 
 def sampled_cosine_similarity(
-    ratings: DataFrame, min_common: int = 10, sample_share: float = 0.1, seed: int = 42
+    ratings: DataFrame, min_common: int = 10, error: float = COSINE_ERROR, seed: int = 42
 ) -> DataFrame:
-    """The adjusted cosine of item pairs with at least ``min_common`` raters, where defined.
+    """The adjusted cosine of item pairs with about ``min_common`` raters or more, where defined.
 
-    Items with too few raters are never paired. Popular ones account for most co-ratings, and have
-    far more than an estimate needs: pairs among the items that a sample of users already settles
-    are estimated from that sample, and the other users skip them. All other pairs are exact.
+    Each user gets one draw, and each item a rate that falls with its rater count. Two ratings are
+    paired if the draw is below the rate of the less popular item, so the work on a popular pair
+    levels off. An item whose sample leaves a standard error above ``error`` in any of its pairs is
+    completed exactly. Items with too few raters are never paired, and the busiest users who never
+    vary, and so add only to the counts, are counted through a bit each instead.
     """
-    centered = of_often_rated_items(center_ratings(ratings), ratings, min_common)
-    in_sample = quick_draw(seed, "user_id") < sample_share
-    settled = _mutually_settled_items(centered.where(in_sample))
-    rows = centered.withColumn("is_open", ~F.col("item_id").isin(settled) | in_sample)
-
-    ascending = F.col("id_a") < F.col("id_b")
-    pairs = meetings(
-        rows.where("is_open"), rows, ITEMS, size="n_ratings", value="centered", is_open="is_open"
-    ).where(ascending | ~F.col("is_open_b"))
-    ordered = pairs.withColumns(
-        {
-            f"{name}_{side}": F.when(ascending, pairs[f"{name}_{side}"]).otherwise(
-                pairs[f"{name}_{other}"]
-            )
-            for name in ("id", "value")
-            for side, other in ("ab", "ba")
-        }
+    users = ratings.groupBy("user_id").agg(
+        F.count("*").alias("n_ratings"),
+        F.avg("rating").alias("user_mean"),
+        (F.min("rating") == F.max("rating")).alias("is_flat"),
     )
-    is_estimate = F.col("id_a").isin(settled) & F.col("id_b").isin(settled)
-    similarity = cosine_of(pair_statistics(ordered)).where(F.isnotnull("similarity"))
-    return similarity.where((F.col("n_common") >= min_common) | is_estimate).drop("n_common")
+    users = materialize(users)
+    flat = users.where("is_flat").orderBy(*best_first("n_ratings", "user_id")).limit(FLAG_BITS)
+    bit = user_bit([row.user_id for row in flat.collect()])
+
+    n_raters = F.count_if(bit == 0).alias("n_raters")
+    items = ratings.groupBy("item_id").agg(n_raters, F.bit_or(bit).alias("flag"))
+    items = items.where(F.col("n_raters") + F.bit_count("flag") >= min_common)
+    overlap = F.pow("n_raters", 2) / (OVERLAP_MARGIN * max(users.count(), 1))
+    items = items.withColumn("rate", 1 / (1 + overlap * error**2))
+    items = materialize(number_rows(items, best_first("n_raters"), "place", start=0))
+
+    rows = lookup(ratings.where(bit == 0), users, "user_id", demand="n_ratings")
+    rows = lookup(rows, items, "item_id", demand="n_raters").select(
+        "user_id",
+        F.col("place").alias("item_id"),
+        "n_ratings",
+        (F.col("rating") - F.col("user_mean")).alias("centered"),
+        (quick_draw(seed, "user_id") < F.col("rate")).alias("is_drawn"),
+    )
+    sums, rates = _sampled_sums(materialize(rows), items, error)
+
+    found = lookup(cosine_of(sums).dropna(), rates, "id_b")
+    for side in "ab":
+        names = items.select("place", "item_id", "flag").toDF(f"id_{side}", side, f"flag_{side}")
+        found = lookup(found, names, f"id_{side}")
+    found = found.where(F.expr("n_common / rate + bit_count(flag_a & flag_b)") >= min_common)
+    return found.select(*ordered_pair("a", "b"), "similarity")
 
 
 def near_best_users(
     ratings: DataFrame, n: int = USER_NEIGHBORS, tolerance: float = 0.05
 ) -> DataFrame:
-    """User neighbourhoods whose true similarities lie within ``tolerance`` of the best ones.
+    """User neighbourhoods with true similarities, nearly all within ``tolerance`` of the best ones.
 
     Two users who order two items alike correlate well, above all if they share little else. So
     each user is first compared with a few such users with short histories. Whoever finds ``n``
-    neighbours within ``tolerance`` of a perfect correlation is done; the rest are searched exactly.
+    neighbours within ``tolerance`` of a perfect correlation is done. The rest try all their
+    signatures, and some raters of their rarest items. Either way a user costs bounded work.
     """
     histories = ratings.groupBy("user_id").agg(
         F.count("*").alias("n_items"), (F.min("rating") < F.max("rating")).alias("varies")
     )
     histories = materialize(histories.where("varies").drop("varies"))
     rows = lookup(ratings, histories, "user_id", demand="n_items")
+    rows, pieces = attach_rater_counts(rows, item_popularity(ratings)), _history_pieces(rows)
+
+    def best_among(pairs: DataFrame) -> DataFrame:
+        shared = (
+            _with_histories(pairs.where("id_a <> id_b").distinct(), pieces)
+            .select(*PAIR, "history_a", F.explode("history_b").alias("item_id", "value_b"))
+            .withColumn("value_a", F.try_element_at("history_a", "item_id"))
+            .where(F.isnotnull("value_a"))
+        )
+        return top_k_neighbors(as_edges(pearson_of(shared).dropna()), n)
 
-    pairs = _concordant_users(attach_rater_counts(rows, item_popularity(ratings)), n)
-    shared = (
-        _with_histories(pairs, rows)
-        .select(*PAIR, "history_a", F.explode("history_b").alias("item_id", "value_b"))
-        .withColumn("value_a", F.try_element_at("history_a", "item_id"))
-        .where(F.isnotnull("value_a"))
-    )
-    close = pearson_of(shared).where(F.col("similarity") > 1 - tolerance)
-    found = materialize(top_k_neighbors(as_edges(close), n))
-    done = found.where(F.col("rank") == n).select("id")
-    rest = histories.join(done.toDF("user_id"), "user_id", "left_anti").select("user_id")
-    exact = nearest_users(ratings, n, materialize(rest))
-    return found.join(done, "id", "left_semi").unionByName(exact)
+    signed = _signatures(rows)
+    concordant = _first_holders(signed, "signature", ["n_items"], n + 1)
+    first = signed.where(F.col("turn") < SIGNATURES_PER_USER)
+    found = materialize(best_among(_meet(first, concordant, "signature")))
+    done = found.where((F.col("rank") == n) & (F.col("similarity") > 1 - tolerance)).select("id")
+
+    def of_the_rest(table: DataFrame) -> DataFrame:
+        return table.join(done.toDF("user_id"), "user_id", "left_anti")
+
+    rare = top_k(of_the_rest(rows), "user_id", ["n_raters", "item_id"], RARE_ITEMS)
+    raters = _first_holders(rows, "item_id", [F.xxhash64("user_id", "item_id")], RATERS_PER_ITEM)
+    more = _meet(of_the_rest(signed), concordant, "signature").union(_meet(rare, raters, "item_id"))
+    return found.join(done, "id", "left_semi").unionByName(best_among(more))
 
 
 def overlapping_users(ratings: DataFrame, min_overlap: float = 0.5) -> DataFrame:
@@ -146,7 +168,7 @@ def overlapping_users(ratings: DataFrame, min_overlap: float = 0.5) -> DataFrame
     )
     n_common = F.sum(F.size(F.array_intersect(F.map_keys("history_a"), F.map_keys("history_b"))))
     return (
-        _with_histories(candidates, rows)
+        _with_histories(candidates, _history_pieces(rows))
         .groupBy(*PAIR, "both_sizes")
         .agg(n_common.alias("n_common"))
         .withColumn("overlap", F.col("n_common") / (F.col("both_sizes") - F.col("n_common")))
@@ -155,31 +177,32 @@ def overlapping_users(ratings: DataFrame, min_overlap: float = 0.5) -> DataFrame
     )
 
 
-def _mutually_settled_items(sample: DataFrame) -> list[int]:
-    """Popular items, any two of which have enough common raters in the sample."""
-    informative = sample.where(F.abs("centered") >= MIN_NORM)
-    counts = informative.groupBy("item_id").count().where(F.col("count") >= SETTLED_RATERS)
-    ranked = counts.orderBy(*best_first("count")).limit(MAX_SAMPLED_ITEMS)
-    popular = [row.item_id for row in ranked.collect()]
-    if len(popular) < 2:
-        return []
-    places = sample.sparkSession.range(1).select(
-        F.posexplode(F.lit(popular)).alias("place", "item_id")
-    )
-    placed = informative.join(F.broadcast(places), "item_id")
-    complete = (
-        co_rated_pairs(placed.select("user_id", F.col("place").alias("item_id")))
-        .groupBy(*PAIR)
-        .count()
-        .groupBy("id_b")
-        .agg(F.count_if(F.col("count") >= SETTLED_RATERS).alias("n_settled"))
-        .where(F.col("n_settled") == F.col("id_b"))
-    )
-    return [popular[0], *(popular[row.id_b] for row in complete.collect())]
+def _sampled_sums(rows: DataFrame, items: DataFrame, error: float) -> tuple[DataFrame, DataFrame]:
+    """Pair statistics of items numbered by popularity, and the ``rate`` behind each ``id_b``."""
 
+    def among(own: DataFrame) -> DataFrame:
+        return co_rated_pairs(own, size="n_ratings", value="centered")
 
-def _concordant_users(rows: DataFrame, n: int) -> DataFrame:
-    """Pair each user (``id_a``) with a few others who order two popular items the same way."""
+    # A user's undrawn items are their most popular ones, so they come first in any pair.
+    drawn, undrawn = rows.where("is_drawn"), rows.where("NOT is_drawn")
+    terms = among(drawn).unionByName(meetings(undrawn, drawn, ITEMS, "n_ratings", value="centered"))
+    sample = materialize(pair_statistics(terms))
+
+    needed = F.floor((1 - F.col("rate")) / (2 * error**2)).alias("needed")
+    rates = items.select(F.col("place").alias("id_b"), "rate", needed)
+    met = lookup(sample, rates, "id_b").where("n_common >= needed").groupBy("id_b").count()
+    rate = F.expr("if(needed = 0 OR coalesce(count, 0) = id_b, rate, 1.0) AS rate")
+    rates = materialize(rates.join(met, "id_b", "left").select("id_b", rate))
+
+    unsettled = rates.where("rate = 1").select(F.col("id_b").alias("item_id"))
+    rest = lookup(undrawn, unsettled, "item_id", "left_semi")
+    rest = meetings(undrawn, rest, ITEMS, "n_ratings", value="centered").where("id_a < id_b")
+    totals = (F.sum(name).alias(name) for name in sample.drop(*PAIR).columns)
+    return sample.union(pair_statistics(rest)).groupBy(*PAIR).agg(*totals), rates
+
+
+def _signatures(rows: DataFrame) -> DataFrame:
+    """For each user, a ``signature`` of how they order each two of their most popular items."""
     favourites = (
         top_k(rows, "user_id", best_first("n_raters"), SIGNATURE_ITEMS)
         .groupBy("user_id", "n_items")
@@ -194,23 +217,29 @@ def _concordant_users(rows: DataFrame, n: int) -> DataFrame:
 
     signatures = F.flatten(F.transform("items", signatures_ending_in)).alias("signatures")
     users = materialize(favourites.select("user_id", "n_items", signatures))
-    holders = users.select(F.explode("signatures").alias("signature"), "n_items", "user_id")
-    offered = top_k(holders, "signature", ["n_items", "user_id"], n + 1)
-    offered = materialize(offered.select("signature", F.col("user_id").alias("id_b")))
-    asked = F.explode(F.slice("signatures", 1, SIGNATURES_PER_USER)).alias("signature")
-    asking = spread(users.withColumnRenamed("user_id", "id_a"), "id_a").select("id_a", asked)
-    pairs = lookup(asking, offered, "signature").where(F.col("id_a") != F.col("id_b"))
-    return pairs.select(*PAIR).distinct()
+    return users.select("user_id", "n_items", F.posexplode("signatures").alias("turn", "signature"))
 
 
-def _with_histories(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add both users' ratings as the maps ``history_a`` and ``history_b``.
+def _first_holders(rows: DataFrame, key: str, order: list[Column | str], n: int) -> DataFrame:
+    """A stored table of the first ``n`` users (``id_b``) of each ``key``."""
+    firsts = top_k(rows, key, [*order, "user_id"], n)
+    return materialize(firsts.select(key, F.col("user_id").alias("id_b")))
 
-    A long history is cut into pieces, and a pair gets a row for every two of their pieces.
-    """
+
+def _meet(asking: DataFrame, holders: DataFrame, key: str) -> DataFrame:
+    asking = spread(asking.select(F.col("user_id").alias("id_a"), key), "id_a")
+    return lookup(asking, holders, key).select(*PAIR)
+
+
+def _history_pieces(rows: DataFrame) -> DataFrame:
+    """A stored table of each user's ratings as a map, or as several if they are many."""
     piece = bucket_of(F.ceil(F.col("n_items") / ITEMS_PER_PIECE), "item_id").alias("piece")
     history = F.map_from_entries(F.collect_list(F.struct("item_id", "rating"))).alias("history")
-    pieces = materialize(rows.groupBy("user_id", piece).agg(history).drop("piece"))
+    return materialize(rows.groupBy("user_id", piece).agg(history).drop("piece"))
+
+
+def _with_histories(pairs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Add the maps ``history_a`` and ``history_b``: a row for every two pieces of a pair."""
     for side in "ba":
         pairs = lookup(pairs, pieces.toDF(f"id_{side}", f"history_{side}"), f"id_{side}")
     return pairs

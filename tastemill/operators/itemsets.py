@@ -34,9 +34,10 @@ MIN_SUPPORT = 2
 COMBINED_PASS_GROWTH = 3
 FEW_CANDIDATES = 500_000
 
-# A sample holds this many of the baskets of a set that just reaches the threshold. By Chernoff's
-# bound, such a set falls a quarter short with a chance below one in ten million.
-SAMPLED_SUPPORT = 600
+# At this standard error, a set at the threshold is eight errors from being missed, and a set at
+# half of it is six from being reported.
+SUPPORT_ERROR = 0.04
+SAMPLE_THRESHOLD = 2 / 3
 
 
 def frequent_itemsets(
@@ -93,19 +94,22 @@ def relative_support(n_baskets: int, one_in: int, at_least: int = MIN_ITEM_COUNT
 
 
 def sampled_itemsets(
-    baskets: DataFrame, min_support: int, max_size: int | None = MAX_ITEMSET_SIZE, seed: int = 42
+    baskets: DataFrame,
+    min_support: int,
+    max_size: int | None = MAX_ITEMSET_SIZE,
+    error: float = SUPPORT_ERROR,
+    seed: int = 42,
 ) -> DataFrame:
     """Frequent itemsets from a sample of the baskets, with estimated supports (Toivonen, 1996).
 
-    The sample is mined at three quarters of the threshold, so sets that reach it are all but
-    certainly found, and sets below half of it are not. For a relative threshold the sample does
-    not grow with the data. Inputs too small to sample are mined exactly.
+    The rate is the one at which a support of ``min_support`` has the relative standard ``error``,
+    so for a relative threshold the sample levels off however the data grows. It is mined at two
+    thirds of the threshold: sets that reach it are found, and sets below half of it are not.
     """
-    rate = SAMPLED_SUPPORT / min_support
-    if rate >= 1:
-        return frequent_itemsets(baskets, min_support, 1, max_size)
+    rate = 1 / (1 + min_support * error**2)
     sample = materialize(baskets.where(quick_draw(seed, "basket_id") < rate))
-    found = frequent_itemsets(sample, math.ceil(0.75 * SAMPLED_SUPPORT), 1, max_size)
+    in_sample = max(1, math.floor(SAMPLE_THRESHOLD * min_support * rate))
+    found = frequent_itemsets(sample, in_sample, 1, max_size)
     return found.withColumn("support", F.rint(F.col("support") / rate).cast("long"))
 
 

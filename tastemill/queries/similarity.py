@@ -96,7 +96,7 @@ def user_taste_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The adjusted cosine of well co-rated movies, sampled among the most popular ones."""
+    """The adjusted cosine of well co-rated movies, from samples that thin out with popularity."""
     return approximate.sampled_cosine_similarity(inputs.movie_ratings(spark, data_dir))
 
 

@@ -3,13 +3,19 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tastemill.operators import approximate
 from tastemill.operators.approximate import overlapping_users, sampled_cosine_similarity
-from tastemill.operators.similarity import PAIR, adjusted_cosine_similarity
+from tastemill.operators.similarity import (
+    PAIR,
+    adjusted_cosine_similarity,
+    co_rated_pairs,
+    pair_statistics,
+)
 from tastemill.plans.scratch import materialize
 from tests.support import frame, keyed, planted_ratings, random_baskets
 
 
-def test_popular_pairs_are_estimated_and_all_others_exact(spark):
+def test_sampling_saves_work_and_pairs_with_little_overlap_are_completed(spark, monkeypatch):
     popularity = np.array([0.95] * 4 + [0.02] * 4)
     # Items 1 and 2 are popular too, but only twelve users rated both.
     rivals = [(2**40 + user, 1, 1.0 + user % 4) for user in range(3_012)]
@@ -17,10 +23,17 @@ def test_popular_pairs_are_estimated_and_all_others_exact(spark):
     ratings = materialize(frame(spark, planted_ratings(6_000, 8, popularity, 0.5) + rivals))
 
     exact = keyed(adjusted_cosine_similarity(ratings).where("n_common >= 10"), "similarity", *PAIR)
-    found = keyed(sampled_cosine_similarity(ratings, sample_share=0.4), "similarity", *PAIR)
+    visited = []
+
+    def counting(terms):
+        visited.append(terms.count())
+        return pair_statistics(terms)
+
+    monkeypatch.setattr(approximate, "pair_statistics", counting)
+    found = keyed(sampled_cosine_similarity(ratings), "similarity", *PAIR)
     assert found == pytest.approx(exact, abs=0.1)
     assert found[1, 2] == exact[1, 2]
-    assert 6 <= sum(found[pair] != exact[pair] for pair in exact) <= 14
+    assert sum(visited) < 0.6 * co_rated_pairs(ratings).count()
 
 
 @pytest.mark.parametrize("threshold", [0.2, 2 / 3, 1.0])

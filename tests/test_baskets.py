@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 from itertools import combinations
 
@@ -92,7 +93,13 @@ def test_sampled_supports_keep_their_error_bounds(spark):
         assert abs(estimate - exact[itemset]) <= max(threshold / 2, exact[itemset] / 10)
 
 
-def test_few_baskets_are_mined_exactly_instead_of_sampled(spark, small_data):
-    baskets = [items for _, items in tuples(inputs.baskets(spark, small_data))]
-    found = keyed(queries.approx_frequent_itemsets(spark, small_data), "support", "itemset")
-    assert found == {",".join(subset): n for subset, n in count_subsets(baskets, 5, 4).items()}
+def test_the_sampled_query_keeps_the_same_bounds(spark, medium_data):
+    baskets = [items for _, items in tuples(inputs.baskets(spark, medium_data))]
+    threshold = max(4, len(baskets) / 500)
+    frequent = itemsets.frequent_itemsets(as_table(spark, baskets), math.ceil(threshold / 2), 1)
+    exact = {",".join(itemset): n for itemset, n in supports(frequent).items()}
+    found = keyed(queries.approx_frequent_itemsets(spark, medium_data), "support", "itemset")
+    assert {itemset for itemset, n in exact.items() if n >= threshold} <= set(found) <= set(exact)
+    errors = {itemset: abs(estimate - exact[itemset]) for itemset, estimate in found.items()}
+    assert any(errors.values())
+    assert all(error <= max(threshold / 2, exact[key] / 10) for key, error in errors.items())
