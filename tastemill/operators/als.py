@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.arrays import dot
+from tastemill.functions.sampling import bucket_of, each_bucket
 from tastemill.operators.least_squares import HalfStep, starting_vectors
 from tastemill.operators.ratings import CELL
 from tastemill.plans.joins import lookup
 from tastemill.plans.scratch import enable_checkpoints, materialize
 from tastemill.plans.sizing import shuffle_width
 
-# Spark's ALS holds a block of ratings in memory, never splits an id, and needs 32-bit ids.
+# Spark's ALS holds a block of ratings in memory, never splits an index, and needs 32-bit ones.
 MAX_BLOCK_RATINGS = 2_000_000
 MIN_BLOCK_RATINGS = 25_000
 MAX_INDEX = 2**31 - 1
@@ -24,26 +25,41 @@ MAX_INDEX = 2**31 - 1
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """Each vector's squared length is penalised by ``penalty`` times its number of ratings."""
+    """Each vector's squared length is penalised by ``penalty`` times its number of ratings.
+
+    With a ``confidence``, feedback is implicit: each row counts as a 1 that weighs that much more
+    than the 0 of every other cell, and rating values play no part.
+    """
 
     rank: int = 10
     iterations: int = 10
     penalty: float = 0.01
     seed: int = 42
+    confidence: float | None = None
 
     def __post_init__(self) -> None:
         if min(self.rank, self.iterations) < 1 or self.penalty <= 0:
             raise ValueError("rank, iterations and penalty must be positive")
+        if self.confidence is not None and self.confidence <= 0:
+            raise ValueError("confidence must be positive")
 
     def half_step(self, ratings: DataFrame, side: str) -> HalfStep:
         """The step that fits the vectors of ``user_id`` or of ``item_id``."""
         return HalfStep(ratings, side, self.rank, self.penalty)
 
+    def refit(self, step: HalfStep, fixed: DataFrame) -> DataFrame:
+        """Take a half-step for explicit or implicit feedback, and store its vectors."""
+        if self.confidence is None:
+            return materialize(step.fit(fixed))
+        return materialize(step.fit_implicit(fixed, self.confidence))
+
 
 # Reproduces the training ratings closely, at the price of overfitting.
 CLOSE_FIT = AlsSettings(iterations=20, penalty=0.001)
 # Penalised enough to predict unseen ratings better than their mean does.
 GENERALIZING = AlsSettings(penalty=0.1)
+# Learns from who rated what, and ranks unseen items better than their popularity does.
+IMPLICIT = AlsSettings(penalty=0.1, confidence=10.0)
 
 
 @dataclass(frozen=True)
@@ -85,31 +101,31 @@ class FactorModel:
 def train_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Learn a vector for every user and item. Ids keep their 64 bits, and repeats all count.
 
-    Spark's block-wise ALS does the work if every id's ratings fit one block and the ids can be
-    numbered in 32 bits. Otherwise ``train_by_aggregation`` minimises the same objective.
+    Spark's ALS shuffles the ratings into blocks once and then moves only vectors. An id with more
+    ratings than a block holds trains as several, and a closing step over all its ratings makes
+    them one again. Beyond two billion ids, use ``train_by_aggregation``.
     """
-    ids = materialize(_index_ids(ratings))
-    total, busiest, last_index = ids.agg(
-        F.sum("n_ratings") / 2, F.max("n_ratings"), F.max("index")
+    ratings, width = _feedback(ratings, settings), shuffle_width(ratings)
+    ids = materialize(_index_ids(ratings, width))
+    total, most_parts, last_index = ids.agg(
+        F.sum(F.col("n_ratings") / F.col("n_parts")) / 2, F.max("n_parts"), F.max("index")
     ).first()
     if not total:
         nothing = F.array().cast("array<float>").alias("features")
         return FactorModel.from_factors(ids.select("side", "id", nothing, "n_ratings"))
-    if busiest > MAX_BLOCK_RATINGS or last_index > MAX_INDEX:
-        return train_by_aggregation(ratings, settings)
-    n_busy = min(shuffle_width(ratings), math.ceil(total / MIN_BLOCK_RATINGS))
+    if last_index > MAX_INDEX:
+        raise ValueError("there are too many ids to number in 32 bits; use train_by_aggregation")
+    n_busy = min(width, math.ceil(total / MIN_BLOCK_RATINGS))
     n_blocks = max(2, n_busy, math.ceil(total / MAX_BLOCK_RATINGS))
-    return _train_in_blocks(ratings, ids, settings, n_blocks)
+    model = _train_in_blocks(_with_indexes(ratings, ids, width), ids, settings, n_blocks)
+    return model if most_parts == 1 else _alternate(ratings, model.items, settings, iterations=1)
 
 
 def train_by_aggregation(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
-    """Alternate the half-steps of ``least_squares``: slower, but indifferent to skew."""
-    user_step, item_step = (settings.half_step(ratings, side) for side in CELL)
+    """Alternate the half-steps of ``least_squares``: slower, but for any number of ids."""
+    ratings = _feedback(ratings, settings)
     items = materialize(starting_vectors(ratings, settings.rank, settings.seed))
-    for _ in range(settings.iterations):
-        users = materialize(user_step.fit(items))
-        items = materialize(item_step.fit(users))
-    return FactorModel(users, items)
+    return _alternate(ratings, items, settings, settings.iterations)
 
 
 def fold_in_users(
@@ -128,34 +144,60 @@ def _one_side(rows: DataFrame, side: str) -> DataFrame:
     return rows.where(F.col("side") == side).drop("side").withColumnRenamed("id", f"{side}_id")
 
 
-def _index_ids(ratings: DataFrame) -> DataFrame:
-    """Give every user and item a small ``index``, unique and repeatable but not gapless."""
+def _feedback(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
+    rating = F.col("rating") if settings.confidence is None else F.lit(1.0)
+    return ratings.select(*CELL, rating.alias("rating"))
+
+
+def _alternate(
+    ratings: DataFrame, items: DataFrame, settings: AlsSettings, iterations: int
+) -> FactorModel:
+    user_step, item_step = (settings.half_step(ratings, side) for side in CELL)
+    for _ in range(iterations):
+        users = settings.refit(user_step, items)
+        items = settings.refit(item_step, users)
+    return FactorModel(users, items)
+
+
+def _index_ids(ratings: DataFrame, width: int) -> DataFrame:
+    """Give every ``part`` of every user and item a small ``index``, repeatable but not gapless.
+
+    The indexes of an id's parts lie ``width`` apart.
+    """
     sides = (
         F.struct(F.lit(key.removesuffix("_id")).alias("side"), F.col(key).cast("long").alias("id"))
         for key in CELL
     )
     ids = ratings.select(F.inline(F.array(*sides)))
     ids = ids.groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
-    width = shuffle_width(ids)
-    ids = ids.repartition(width, "id").sortWithinPartitions("side", "id")
+    ids = ids.withColumn("n_parts", F.ceil(F.col("n_ratings") / MAX_BLOCK_RATINGS))
+    ids = ids.withColumn("part", each_bucket(F.col("n_parts")))
+    ids = ids.repartition(width, "id").sortWithinPartitions("side", "id", "part")
     partition = F.spark_partition_id().cast("long")
     within_partition = F.monotonically_increasing_id() - F.shiftleft(partition, 33)
     return ids.withColumn("index", within_partition * width + partition)
 
 
+def _with_indexes(ratings: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """Add ``user`` and ``item``: the indexes of the parts that each rating falls to."""
+    for side, other in (("user", "item_id"), ("item", "user_id")):
+        firsts = _one_side(ids.where("part = 0"), side)
+        index = F.col("index") + width * bucket_of(F.col("n_parts"), other)
+        found = lookup(ratings, firsts, f"{side}_id", demand="n_ratings")
+        ratings = found.select(*ratings.columns, index.alias(side))
+    return ratings
+
+
 def _train_in_blocks(
-    ratings: DataFrame, ids: DataFrame, settings: AlsSettings, n_blocks: int
+    indexed: DataFrame, ids: DataFrame, settings: AlsSettings, n_blocks: int
 ) -> FactorModel:
-    indexed = ratings.select(*CELL, "rating")
-    for side in ("user", "item"):
-        index = _one_side(ids, side).withColumnRenamed("index", side)
-        indexed = lookup(indexed, index, f"{side}_id", demand="n_ratings").drop("n_ratings")
-
-    enable_checkpoints(ratings.sparkSession)
+    enable_checkpoints(indexed.sparkSession)
     fitted = ALS(
         rank=settings.rank,
         maxIter=settings.iterations,
         regParam=settings.penalty,
+        implicitPrefs=settings.confidence is not None,
+        alpha=settings.confidence or 1.0,
         seed=settings.seed,
         numUserBlocks=n_blocks,
         numItemBlocks=n_blocks,
@@ -165,5 +207,5 @@ def _train_in_blocks(
         vectors.select(F.lit(side).alias("side"), F.col("id").alias("index"), "features")
         for side, vectors in (("user", fitted.userFactors), ("item", fitted.itemFactors))
     )
-    factors = users.unionByName(items).join(ids, ["side", "index"])
-    return FactorModel.from_factors(materialize(factors.drop("index")))
+    factors = users.unionByName(items).join(ids.where("part = 0"), ["side", "index"])
+    return FactorModel.from_factors(materialize(factors.drop("index", "part", "n_parts")))

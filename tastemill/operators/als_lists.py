@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.arrays import length
 from tastemill.operators.als import FactorModel
-from tastemill.operators.catalog import in_catalog
 from tastemill.operators.neighbors import top_k_neighbors
-from tastemill.operators.ratings import CELL, best_first, of_users
+from tastemill.operators.ratings import CELL, best_first, list_lengths
 from tastemill.operators.scoring import top_n_recommendations
 from tastemill.operators.vector_search import candidate_matches
+from tastemill.plans.joins import lookup
 from tastemill.plans.ranking import top_k
 
 
@@ -24,23 +24,18 @@ def recommend_items(
 ) -> DataFrame:
     """The ``n`` highest-scoring items of each of ``users``, except for the cells in ``exclude``.
 
-    The search is exact unless ``probes`` limits it; see ``vector_search``. Each user asks for as
-    many spare matches as they have excluded cells, so no list of rated items is ever gathered.
+    The search is exact unless ``probes`` limits it; see ``vector_search``. Users may ask for
+    shorter lists, as ``list_lengths`` describes.
     """
-    queries = of_users(model.users, users).select("user_id", "features", F.lit(n).alias("wanted"))
-    if exclude is not None:
-        spare = exclude.groupBy("user_id").agg(F.count("*").alias("spare"))
-        wanted = F.col("wanted") + F.coalesce("spare", F.lit(0))
-        queries = queries.join(spare, "user_id", "left").withColumn("wanted", wanted)
-    scores = _search(queries, "user_id", model.items, "item_id", probes)
-    if exclude is not None:
-        scores = scores.join(exclude.select(*CELL), CELL, "left_anti")
+    queries = _asking(model.users, "user_id", n, users)
+    barred = None if exclude is None else exclude.select(*CELL).toDF("query_id", "target_id")
+    scores = _search(queries, "user_id", model.items, "item_id", probes, barred)
     return top_n_recommendations(scores, n)
 
 
 def recommend_users(model: FactorModel, n: int = 3, items: DataFrame | None = None) -> DataFrame:
     """The ``n`` highest-scoring users of each of ``items``, whether or not they rated it."""
-    queries = in_catalog(model.items, items).withColumn("wanted", F.lit(n))
+    queries = _asking(model.items, "item_id", n, items)
     scores = _search(queries, "item_id", model.users, "user_id")
     ranked = top_k(scores, "item_id", best_first(tie="user_id"), n)
     return ranked.select("item_id", "rank", "user_id", "score")
@@ -58,12 +53,24 @@ def similar_items(model: FactorModel, n: int = 10) -> DataFrame:
     return top_k_neighbors(others.withColumnRenamed("score", "similarity"), n)
 
 
+def _asking(vectors: DataFrame, key: str, n: int, chosen: DataFrame | None) -> DataFrame:
+    if chosen is None:
+        return vectors.withColumn("wanted", F.lit(n))
+    return lookup(vectors, list_lengths(chosen, n, key), key)
+
+
 def _search(
-    queries: DataFrame, query_id: str, targets: DataFrame, target_id: str, probes: int | None = None
+    queries: DataFrame,
+    query_id: str,
+    targets: DataFrame,
+    target_id: str,
+    probes: int | None = None,
+    exclude: DataFrame | None = None,
 ) -> DataFrame:
     matches = candidate_matches(
         queries.select(F.col(query_id).alias("query_id"), "features", "wanted"),
         targets.select(F.col(target_id).alias("target_id"), "features"),
         probes,
+        exclude,
     )
     return matches.toDF(query_id, target_id, "score")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,14 +13,16 @@ from tastemill.operators.als import GENERALIZING, AlsSettings, FactorModel, trai
 from tastemill.operators.als_lists import recommend_items
 from tastemill.operators.catalog import in_catalog
 from tastemill.operators.evaluation import Holdout, split_at_random
-from tastemill.operators.item_knn import fit_item_knn, recommend_item_knn, score_cells
+from tastemill.operators.item_knn import fit_item_knn, predict_item_knn, score_cells
 from tastemill.operators.ratings import CELL
 from tastemill.operators.scoring import top_n_recommendations
 from tastemill.plans.concurrency import run_together
+from tastemill.plans.joins import lookup
 from tastemill.plans.scratch import materialize
 
 BLENDING_HOLDOUT = Holdout(train_share=0.9, user_share=1.0)
-MIN_BLENDING_RATINGS = 30
+# The plain average of both models counts as much as this many held-out ratings.
+PRIOR_RATINGS = 30
 
 SIGNALS = ("factor_score", "neighbor_score")
 
@@ -33,10 +35,10 @@ class Blend:
     factor_weight: float = 0.5
     neighbor_weight: float = 0.5
 
-    def score(self) -> Column:
-        """The blend of the columns ``factor_score`` and ``neighbor_score``."""
-        factor, neighbor = map(F.col, SIGNALS)
-        return self.intercept + self.factor_weight * factor + self.neighbor_weight * neighbor
+    def score(self, neighbor: str = "neighbor_score") -> Column:
+        """The rounded blend of the columns ``factor_score`` and ``neighbor``."""
+        weighted = self.factor_weight * F.col(SIGNALS[0]) + self.neighbor_weight * F.col(neighbor)
+        return rounded(self.intercept + weighted)
 
 
 @dataclass(frozen=True)
@@ -59,47 +61,64 @@ class HybridModel:
             .withColumnRenamed("score", "factor_score")
             .join(nearby, CELL, "left")
             .withColumn("neighbor_score", F.coalesce("score", "factor_score"))
-            .withColumn("score", rounded(self.blend.score()))
+            .withColumn("score", self.blend.score())
         )
 
     def recommend(self, catalog: DataFrame | None = None, n: int = 10) -> DataFrame:
-        """Pool each model's ``n`` best unrated items and keep the ``n`` best by blended score."""
-        listed = FactorModel(self.factors.users, in_catalog(self.factors.items, catalog))
-        candidates = recommend_items(listed, n, exclude=self.ratings).unionByName(
-            recommend_item_knn(self.ratings, self.neighbors, catalog, n=n)
-        )
-        cells = materialize(candidates.select(*CELL).distinct())
-        return top_n_recommendations(self.score(cells), n)
+        """Each user's ``n`` best unrated ``catalog`` items by the blended score.
+
+        The cells with a neighbour score are few, and are all blended. For any other cell the blend
+        is a multiple of the factor score, so a vector search finds the best of those.
+        """
+        nearby = predict_item_knn(self.ratings, self.neighbors, catalog)
+        nearby = nearby.select(*CELL, F.col("score").alias("neighbor_score"))
+        scores = self.blend.score().alias("score"), self.blend.score("factor_score").alias("alone")
+        blended = materialize(self.factors.score(nearby).select(*CELL, *scores))
+        best = materialize(top_n_recommendations(blended, n))
+
+        # The search has to pass over a blended cell only if its factor score alone would rank.
+        floors = best.where(F.col("rank") == n).select("user_id", F.col("score").alias("floor"))
+        in_the_way = lookup(blended, floors, "user_id", "left")
+        in_the_way = in_the_way.where("floor IS NULL OR alone >= floor - 1e-5").select(*CELL)
+        exclude = in_the_way.union(best.select(*CELL)).union(self.ratings.select(*CELL))
+
+        slope = self.blend.factor_weight + self.blend.neighbor_weight
+        scaled = F.transform("features", lambda value: value * slope)
+        users = self.factors.users.withColumn("features", scaled)
+        linear = FactorModel(users, in_catalog(self.factors.items, catalog))
+        others = recommend_items(linear, n, exclude=materialize(exclude))
+        others = others.withColumn("score", rounded(F.col("score") + self.blend.intercept))
+        return top_n_recommendations(best.unionByName(others), n)
 
 
 def fit_hybrid(
     ratings: DataFrame, settings: AlsSettings = GENERALIZING, holdout: Holdout = BLENDING_HOLDOUT
 ) -> HybridModel:
-    """Fit both models on the training ratings and their blend on the held-out ones.
-
-    User vectors are then fitted again on all ratings, so that no user's history goes unused.
-    """
-    split = split_at_random(ratings, holdout)
-    neighbors, factors = run_together(
-        ratings.sparkSession,
-        lambda: fit_item_knn(split.train),
-        lambda: train_als(split.train, settings),
-    )
-    blend = fit_blend(HybridModel(split.train, neighbors, factors).score(split.test))
-    users = settings.half_step(ratings, "user_id").fit(factors.items)
-    return HybridModel(ratings, neighbors, FactorModel(materialize(users), factors.items), blend)
-
-
-def fit_blend(scored: DataFrame) -> Blend:
-    """Regress ``rating`` on both models' scores. With too few ratings, just average them."""
+    """Fit both models on all ratings, and their blend on ratings held out from a second fit."""
+
+    def fit_both(rows: DataFrame) -> HybridModel:
+        steps = lambda: fit_item_knn(rows), lambda: train_als(rows, settings)
+        return HybridModel(rows, *run_together(rows.sparkSession, *steps))
+
+    def learn_blend() -> Blend:
+        split = split_at_random(ratings, holdout)
+        return fit_blend(fit_both(split.train).score(split.test))
+
+    model, blend = run_together(ratings.sparkSession, lambda: fit_both(ratings), learn_blend)
+    return replace(model, blend=blend)
+
+
+def fit_blend(scored: DataFrame, prior_ratings: float = PRIOR_RATINGS) -> Blend:
+    """A ridge regression of ``rating`` on both models' scores, shrunk towards their average."""
     columns = (*SIGNALS, "rating")
     n, means, covariances = scored.agg(
         F.count("*"),
         F.array(*map(F.avg, columns)),
         F.array(*(F.covar_pop(signal, column) for signal in SIGNALS for column in columns)),
     ).first()
-    if n < MIN_BLENDING_RATINGS:
-        return Blend()
-    system = np.reshape(covariances, (len(SIGNALS), len(columns)))
-    weights = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-9)[0]
-    return Blend(float(means[-1] - weights @ means[:-1]), *weights.tolist())
+    means, covariances = (np.nan_to_num(np.array(part, float)) for part in (means, covariances))
+    prior = np.array([[1, 0, Blend.factor_weight], [0, 1, Blend.neighbor_weight]])
+    system = n * covariances.reshape(prior.shape) + prior_ratings * prior
+    weights = np.linalg.solve(system[:, :-1], system[:, -1])
+    intercept = n / (n + prior_ratings) * (means[-1] - weights @ means[:-1])
+    return Blend(float(intercept), *weights.tolist())

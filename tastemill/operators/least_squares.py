@@ -38,6 +38,21 @@ class HalfStep:
         self.penalty = penalty
         self.hot_ids = hot_keys(ratings, side, MAX_RATINGS_PER_TASK)
 
+    def fit_implicit(self, fixed: DataFrame, confidence: float) -> DataFrame:
+        """The best vectors if every rating is a 1 of that ``confidence`` and every gap a 0.
+
+        All fixed vectors count once, so their outer products are summed once for all ids (Hu,
+        Koren and Volinsky, 2008). The ratings' own equations then only need weighting.
+        """
+        rows, columns = (indices.tolist() for indices in np.triu_indices(self.rank + 1))
+        features, entries = F.col("features").cast("array<double>"), list(zip(rows, columns))
+        sums = (F.sum(F.get(features, row) * F.get(features, column)) for row, column in entries)
+        everywhere = [total or 0.0 for total in fixed.agg(F.array(*sums)).first()[0]]
+        weights = [float(confidence) + (column == self.rank) for column in columns]
+        gram = F.transform("gram", lambda own, at: own * F.lit(weights)[at] + F.lit(everywhere)[at])
+        solved = solve(self.equations(fixed).withColumn("gram", gram), self.rank, self.penalty)
+        return solved.select(self.side, "n_ratings", "features")
+
     def fit(self, fixed: DataFrame) -> DataFrame:
         """The best vectors given the other side's ``fixed`` ones, as described by ``solve``."""
         side, rank, penalty = self.side, self.rank, self.penalty

@@ -2,21 +2,23 @@
 
 Every query is first scored against the longest targets, a fixed number of which are broadcast.
 That settles small target sets, and otherwise gives each query a floor that a match must beat.
-The other targets are grouped into cones by direction. A cone's width and its longest vector bound
-the scores inside it (Ram and Gray, 2012), so a query is sent only to the cones that might beat its
-floor, where it is scored tile by tile. Visiting all of those is exact; visiting only the closest
-few is an approximation whose cost per query barely grows with the targets.
+The other targets follow in bands of falling length, and the floors rise after each band. A band is
+grouped into cones by direction. A cone's width and its longest vector bound the scores inside it
+(Ram and Gray, 2012), so a query is sent only to the cones that might beat its floor, where it is
+scored tile by tile. Visiting all of those is exact; visiting only the closest few is an
+approximation whose cost per query barely grows with the targets.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.arrays import length
@@ -27,6 +29,7 @@ from tastemill.plans.tasks import ship_with_tasks, to_matrix
 
 BROADCAST_TARGETS = 8_192
 BROADCAST_TARGETS_IF_PROBING = 256
+BAND_GROWTH = 8
 MAX_CONES = 4_096
 # Enough to find about 95% of the ten best among vectors of ten factors.
 USUAL_PROBES = 16
@@ -49,41 +52,77 @@ class Cones(NamedTuple):
 
 
 def candidate_matches(
-    queries: DataFrame, targets: DataFrame, probes: int | None = None
+    queries: DataFrame,
+    targets: DataFrame,
+    probes: int | None = None,
+    exclude: DataFrame | None = None,
 ) -> DataFrame:
     """Scored pairs that include the ``wanted`` best targets of each query, each pair once.
 
     ``queries`` has ``query_id``, ``features`` and ``wanted``; the stored ``targets`` have
-    ``target_id`` and ``features``. With ``probes``, a query visits at most that many cones and
-    may miss some of its best targets.
+    ``target_id`` and ``features``. The pairs in ``exclude`` do not count: tasks find as many spare
+    matches, so no list of them is ever gathered. With ``probes``, a query visits at most that many
+    cones and may miss some of its best targets.
     """
+    queries = queries.withColumns({"needed": F.col("wanted"), "floor": F.lit(-math.inf)})
+    if exclude is not None:
+        queries = queries.join(exclude.groupBy("query_id").count(), "query_id", "left")
+        spare = F.coalesce("count", F.lit(0))
+        queries = queries.withColumn("wanted", F.col("wanted") + spare).drop("count")
+    queries = spread(queries, "query_id")
+
+    def allowed(matches: DataFrame) -> DataFrame:
+        return matches if exclude is None else matches.join(exclude, exclude.columns, "left_anti")
+
     n_broadcast = BROADCAST_TARGETS if probes is None else BROADCAST_TARGETS_IF_PROBING
-    queries = spread(queries.withColumn("floor", F.lit(-math.inf)), "query_id")
     targets = targets.select("target_id", "features", length(F.col("features")).alias("length"))
-    longest = targets.orderBy(F.desc("length"), F.desc("target_id")).limit(n_broadcast).toArrow()
+    longest = targets.orderBy(F.desc("length"), "target_id").limit(n_broadcast).toArrow()
     shared = queries.sparkSession.sparkContext.broadcast(longest.combine_chunks())
 
     def match_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _best_matches(batch, shared.value).to_batches()
 
-    matches = queries.mapInArrow(match_longest, MATCHES)
-    n_others = targets.count() - n_broadcast if len(longest) == n_broadcast else 0
-    if not n_others:
+    matches = allowed(queries.mapInArrow(match_longest, MATCHES))
+    if len(longest) < n_broadcast:
         return matches
 
-    matches = materialize(matches)
     last_length, last_id = (longest[name][-1].as_py() for name in ("length", "target_id"))
-    is_tied = (F.col("length") == last_length) & (F.col("target_id") < last_id)
+    is_tied = (F.col("length") == last_length) & (F.col("target_id") > last_id)
     others = targets.where((F.col("length") < last_length) | is_tied)
-    return matches.union(_search_cones(_raise_floors(queries, matches), others, n_others, probes))
+    first_band = BAND_GROWTH * n_broadcast if probes is None else math.inf
+    for band, size in _bands(others, first_band):
+        matches = materialize(_best_so_far(queries, matches))
+        found = _search_cones(_raise_floors(queries, matches), band, size, probes)
+        matches = matches.drop("is_last").union(allowed(found))
+    return matches
+
+
+def _bands(targets: DataFrame, first_size: float) -> Iterator[tuple[DataFrame, int]]:
+    """The targets by falling length, in ever larger bands, each with its size."""
+    n_targets, shares, reached = targets.count(), [], first_size
+    while reached < n_targets:
+        shares.append(1 - reached / n_targets)
+        reached *= BAND_GROWTH
+    cuts = targets.approxQuantile("length", shares, 1e-4) if shares else []
+    for high, low in pairwise([math.inf, *cuts, 0.0]):
+        band = targets.where((F.col("length") >= low) & (F.col("length") < high))
+        if size := band.count() if cuts else n_targets:
+            yield band, size
+
+
+def _best_so_far(queries: DataFrame, matches: DataFrame) -> DataFrame:
+    """The matches that each query needs; ``is_last`` marks the one that fills its list."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "target_id")
+    ranked = matches.withColumn("place", F.row_number().over(order)).join(queries, "query_id")
+    return ranked.where("place <= needed").selectExpr(*matches.columns, "place = needed AS is_last")
 
 
 def _raise_floors(queries: DataFrame, matches: DataFrame) -> DataFrame:
-    """A query that has all the matches it wants needs only ones that beat its worst."""
-    found = matches.groupBy("query_id").agg(F.min("score").alias("worst"), F.count("*").alias("n"))
-    floor = F.when(F.col("n") >= F.col("wanted"), F.col("worst")).otherwise(F.col("floor"))
-    return queries.join(found, "query_id").withColumn("floor", floor).drop("worst", "n")
+    """A query that has all the matches it needs looks only for ones that beat its worst."""
+    worst = matches.where("is_last").select("query_id", "score")
+    raised = queries.join(worst, "query_id", "left")
+    return raised.withColumn("floor", F.coalesce("score", "floor")).drop("score")
 
 
 def _search_cones(
@@ -175,15 +214,15 @@ def _best_matches(queries: pa.Table, targets: pa.Table) -> pa.Table:
 def _best_per_row(
     scores: np.ndarray, wanted: np.ndarray, floor: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of each row's ``wanted`` highest scores above its ``floor``."""
+    """Where each row's ``wanted`` highest scores above its ``floor`` are; the first on ties."""
     hopeful = np.flatnonzero(scores.max(axis=1) > floor)
     scores, wanted, floor = scores[hopeful], wanted[hopeful], floor[hopeful]
     most = min(wanted.max(initial=1), scores.shape[1])
-    best = np.argpartition(scores, -most, axis=1)[:, -most:]
-    best = np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, 1), axis=1), 1)
-    is_wanted = np.arange(most) < wanted[:, None]
-    rows, places = np.nonzero(is_wanted & (np.take_along_axis(scores, best, 1) > floor[:, None]))
-    return hopeful[rows], best[rows, places]
+    cutoff = np.maximum(np.partition(scores, -most, axis=1)[:, -most], np.nextafter(floor, np.inf))
+    rows, columns = np.nonzero(scores >= cutoff[:, None])
+    columns = columns[np.lexsort((-scores[rows, columns], rows))]
+    is_wanted = np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted[rows]
+    return hopeful[rows[is_wanted]], columns[is_wanted]
 
 
 def _closest(directions: np.ndarray, axes: np.ndarray) -> np.ndarray:

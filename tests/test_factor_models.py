@@ -1,5 +1,6 @@
 from collections import defaultdict
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tastemill.jobs import factor_models
 from tastemill.operators import als, als_lists
 from tastemill.operators.als import AlsSettings, train_als
-from tastemill.operators.evaluation import ALL_USERS, evaluate_factors, split_at_random
+from tastemill.operators.evaluation import ALL_USERS, Split, evaluate_factors, split_at_random
 from tastemill.operators.hybrid import Blend, fit_blend, fit_hybrid
 from tastemill.operators.least_squares import starting_vectors
 from tastemill.operators.ratings import CELL
@@ -49,10 +50,22 @@ def test_a_planted_matrix_is_recovered_under_its_64_bit_ids(split, model):
     assert evaluate_factors(split, model).first().rmse < 0.25
 
 
-def test_an_id_too_busy_for_one_block_is_trained_by_aggregation(split, monkeypatch):
-    monkeypatch.setattr(als, "MAX_BLOCK_RATINGS", 10)
-    monkeypatch.delattr(als, "ALS")
-    assert evaluate_factors(split, train_als(split.train, PLANTED)).first().rmse < 0.25
+def test_ids_too_busy_for_one_block_are_split_and_come_back_whole(spark, monkeypatch):
+    monkeypatch.setattr(als, "MAX_BLOCK_RATINGS", 1_200)
+    rows = frame(spark, planted_ratings(1_500, 8, np.array([1.0] * 3 + [0.4] * 5)))
+    trained = train_als(rows, PLANTED)
+    assert sorted(keyed(trained.items, "n_ratings", "item_id").values())[-3:] == [1_500] * 3
+    assert evaluate_factors(Split(rows, rows), trained).first().rmse < 0.15
+
+
+def test_an_implicit_half_step_solves_the_weighted_regression(ratings, model):
+    users, rated = vectors(model.users, "user_id"), {row[:2] for row in ROWS}
+    fitted = PLANTED.half_step(ratings.withColumn("rating", F.lit(1.0)), "item_id")
+    fixed = np.array(list(users.values()))
+    for item, traits in vectors(fitted.fit_implicit(model.users, 7), "item_id").items():
+        met = np.array([(user, item) in rated for user in users])
+        system = fixed.T * (1 + 7 * met) @ fixed + PLANTED.penalty * met.sum() * np.eye(3)
+        assert traits == pytest.approx(np.linalg.solve(system, fixed.T @ (8 * met)), abs=1e-5)
 
 
 def test_training_by_aggregation_takes_the_textbook_steps(ratings, as_if_huge):
@@ -156,18 +169,42 @@ def test_stopped_training_resumes_and_reaches_the_same_model(ratings, tmp_path,
     )
 
 
-def test_the_blend_is_the_least_squares_fit(spark):
+def test_the_blend_moves_from_the_average_to_the_least_squares_fit(spark):
     signals = np.random.default_rng(0).normal(3, size=(100, 2)).tolist()
     rows = [(factor, nearby, 0.5 + 0.6 * factor + 0.2 * nearby) for factor, nearby in signals]
     scored = frame(spark, rows, "factor_score double, neighbor_score double, rating double")
-    assert list(vars(fit_blend(scored)).values()) == pytest.approx([0.5, 0.6, 0.2])
-    assert fit_blend(scored.limit(3)) == Blend()
+    assert list(vars(fit_blend(scored, 1e-9)).values()) == pytest.approx([0.5, 0.6, 0.2])
+    assert 0.2 < fit_blend(scored).neighbor_weight < fit_blend(scored.limit(9)).neighbor_weight
+    assert fit_blend(scored.limit(0)) == Blend()
+
+
+@pytest.fixture(scope="module")
+def noisy_split(spark):
+    rows = planted_ratings(400, 60, density=0.3, noise=0.5)
+    rows += [(2**40 + user, user, 5.0 - user % 2) for user in range(60)]
+    rows += [(1, 1, 4.0), (2, 99, 5.0)]
+    return split_at_random(frame(spark, rows), replace(ALL_USERS, train_share=0.8, seed=7))
 
 
-def test_the_blend_beats_both_of_its_parts_on_ratings_that_it_never_saw(spark):
-    rows = frame(spark, planted_ratings(400, 60, density=0.3, noise=0.5))
-    train, test = split_at_random(rows, replace(ALL_USERS, train_share=0.8, seed=7))
+@pytest.fixture(scope="module")
+def hybrid(noisy_split):
+    return fit_hybrid(noisy_split.train)
+
+
+def test_the_blend_beats_both_of_its_parts_on_ratings_that_it_never_saw(noisy_split, hybrid):
     scores = ("score", "factor_score", "neighbor_score")
     errors = (F.avg(F.pow(F.col(name) - F.col("rating"), 2)) for name in scores)
-    blended, *parts = fit_hybrid(train).score(test).agg(*errors).first()
+    blended, *parts = hybrid.score(noisy_split.test).agg(*errors).first()
     assert blended < min(parts)
+
+
+def test_hybrid_lists_are_the_best_of_all_unrated_cells(spark, noisy_split, hybrid):
+    rated = set(tuples(noisy_split.train, *CELL))
+    users, items = map(set, zip(*rated))
+    assert sum(keyed(hybrid.factors.items, "n_ratings", "item_id").values()) == len(rated)
+    cells = frame(spark, set(product(users, items)) - rated, "user_id long, item_id long")
+    scores = defaultdict(list)
+    for user, score in tuples(hybrid.score(cells), "user_id", "score"):
+        scores[user].insert(0, score)
+    found = ranked(hybrid.recommend(), "user_id", "score")
+    assert found == {user: pytest.approx(own[:10], abs=2e-6) for user, own in scores.items()}
