@@ -11,22 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.folders import replacing, require_apart
 from tastemill.operators.dictionary import new_dictionary_entries, user_dictionary
-from tastemill.operators.ratings import (
-    CELL,
-    center_ratings,
-    distinct_items,
-    latest_ratings,
-    of_users,
-    usable_ratings,
-)
-from tastemill.operators.similarity import (
-    PAIR,
-    adjusted_cosine_similarity,
-    centered_pair_statistics,
-    cosine_of,
-)
-from tastemill.plans.joins import lookup
+from tastemill.operators.ratings import CELL, center_ratings, latest_ratings, usable_ratings
+from tastemill.operators.similarity import MIN_NORM, PAIR, co_rated_pairs, cosine
+from tastemill.plans.joins import having_keys, lookup
 from tastemill.plans.scratch import materialize
 from tastemill.sources.formats import parse_ratings
 from tastemill.sources.keyed_table import DELETED, KeyedTable
@@ -36,6 +25,10 @@ from tastemill.sources.readers import read_preference_changes, read_ratings
 SEED_VERSION = 0
 
 RATING = "user_id long, item_id long, rating double"
+SIMILARITY = (
+    "id_a long, id_b long, n_common long, similarity double,"
+    " dot double, norm_sq_a double, norm_sq_b double, n_off_mean_a long, n_off_mean_b long"
+)
 
 
 @dataclass(frozen=True)
@@ -50,9 +43,11 @@ class StrictLoad:
 def load_whole_files(spark: SparkSession, path: str, output: str) -> StrictLoad:
     """Load rating files all or nothing: a single bad line, even a header, rejects its file.
 
-    Writes the Parquet tables ``output/ratings`` and ``output/bad_lines``, which must not exist.
+    Writes the Parquet tables ``output/ratings`` and ``output/bad_lines`` in place of earlier ones.
     Bad lines of text files also get ``line_in_file``, the number that an editor would show.
     """
+    for name in ("ratings", "bad_lines"):
+        require_apart(spark, path, f"{output}/{name}")
     parsed = parse_ratings(read_lines(spark, path))
     is_bad = ~is_well_formed()
     files = parsed.groupBy("file_name").agg(
@@ -70,7 +65,8 @@ def load_whole_files(spark: SparkSession, path: str, output: str) -> StrictLoad:
         bad_lines = located.select(*bad_lines.columns, line_in_file)
 
     def publish(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{output}/{name}")
+        with replacing(spark, f"{output}/{name}") as folder:
+            rows.write.parquet(folder)
         return spark.read.schema(rows.schema).parquet(f"{output}/{name}")
 
     return StrictLoad(
@@ -161,45 +157,56 @@ class CurrentRatings:
 
 
 class SimilarityStore:
-    """A preference store together with its adjusted-cosine item similarities."""
+    """A preference store together with its adjusted-cosine item similarities and their sums."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.preferences = PreferenceStore(spark, f"{folder}/preferences")
-        schema = "id_a long, id_b long, n_common long, similarity double"
-        self.table = KeyedTable(spark, f"{folder}/similarity", schema, PAIR)
+        self.table = KeyedTable(spark, f"{folder}/similarity", SIMILARITY, PAIR)
 
     def seed(self, preferences: DataFrame) -> None:
         """Store the finite ``preferences`` and their similarities, unless they exist."""
         self.preferences.seed(usable_ratings(preferences))
-        if not self.table.exists():
-            self.table.commit(adjusted_cosine_similarity(self.preferences.table.read()))
+        self._catch_up()
 
     def apply_file(self, path: str) -> DataFrame:
-        """Apply a preference file, and return the similarities, as if computed from scratch.
+        """Apply a preference file, and return the similarities, as if computed from scratch."""
+        self.preferences.table.commit(self.preferences.pending_changes(path))
+        self._catch_up()
+        return self.table.read().select(*PAIR, "n_common", "similarity")
 
-        A change moves its user's mean, and so touches every pair among that user's items. Those
-        pairs are computed anew rather than adjusted, which keeps rounding from building up. The
-        preferences are committed last, so a stopped run is completed by applying the file again.
+    def _catch_up(self) -> None:
+        """Follow each commit of preferences with one of similarities, also after a stop.
+
+        A change moves its user's mean, and so all of that user's terms. Their old terms are taken
+        out of the sums and their new ones put in; no other user is paired.
         """
-        changes = self.preferences.pending_changes(path)
-        before = self.preferences.table.read()
-        after = materialize(
-            before.join(changes, CELL, "left_anti").unionByName(
-                changes.where(~F.col(DELETED)).select(*CELL, "rating")
+        ratings = self.preferences.table
+        for version in range(self.table.version() + 1, ratings.version() + 1):
+            changed = ratings.keys_of(version)
+            old, new = (
+                _signed_terms(having_keys(ratings.read(as_of), changed, "user_id"), sign)
+                for as_of, sign in ((version - 1, -1), (version, 1))
             )
-        )
-        moved = of_users(before, changes).select("item_id")
-        touched = materialize(distinct_items(moved.union(changes.select("item_id"))))
-
-        centered = lookup(center_ratings(after), touched, "item_id", "left_semi")
-        fresh = cosine_of(centered_pair_statistics(centered))
-        stale = self.table.read().toDF(*PAIR, "old_common", "old_similarity")
-        for end in PAIR:
-            stale = lookup(stale, touched.toDF(end), end, "left_semi")
-        self.table.commit(
-            fresh.join(stale, PAIR, "full")
-            .where("NOT (n_common <=> old_common AND similarity <=> old_similarity)")
-            .withColumn(DELETED, F.isnull("n_common"))
-        )
-        self.preferences.table.commit(changes)
-        return self.table.read()
+            totals = [F.sum(name).alias(name) for name in new.drop(*PAIR).columns]
+            moves = materialize(old.union(new).groupBy(*PAIR).agg(*totals))
+            stored = lookup(having_keys(self.table.read(), moves, "id_a"), moves, PAIR, "left_semi")
+            sums = moves.union(stored.select(moves.columns)).groupBy(*PAIR).agg(*totals)
+            # Rounding leaves a trace of removed terms, so counts decide whether a norm is zero.
+            similarity = F.when(F.least("n_off_mean_a", "n_off_mean_b") > 0, cosine())
+            verdicts = {"similarity": similarity, DELETED: F.col("n_common") == 0}
+            self.table.commit(sums.withColumns(verdicts), version)
+
+
+def _signed_terms(ratings: DataFrame, sign: int) -> DataFrame:
+    """What each two ratings of a user add to the sums of their pair, times ``sign``."""
+    a, b = F.col("value_a"), F.col("value_b")
+    terms = {
+        "n_common": F.lit(1),
+        "dot": a * b,
+        "norm_sq_a": a * a,
+        "norm_sq_b": b * b,
+        "n_off_mean_a": (F.abs(a) >= MIN_NORM).cast("int"),
+        "n_off_mean_b": (F.abs(b) >= MIN_NORM).cast("int"),
+    }
+    pairs = co_rated_pairs(center_ratings(ratings), size="n_ratings", value="centered")
+    return pairs.select(*PAIR, *((sign * term).alias(name) for name, term in terms.items()))

@@ -28,6 +28,8 @@ class KeyedTable:
 
     A committed row replaces its key's row, or deletes it if ``is_deleted`` is true. In an
     ``additive`` table its values are added to the key's values instead.
+
+    Files are sorted by key, so a filter on its first column reads only the pages that it needs.
     """
 
     def __init__(
@@ -79,6 +81,11 @@ class KeyedTable:
         rows = parts[0] if len(parts) == 1 else self._merge(parts[0], parts[1:])
         return rows.where(~F.col(DELETED)).select(*self.schema.names)
 
+    def keys_of(self, version: int) -> DataFrame:
+        """The keys that the commit of ``version`` wrote."""
+        name = next(found.string for found in self._folders() if int(found["version"]) == version)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}").select(*self.key)
+
     def superseded_folders(self) -> list[str]:
         """Folders that neither the current nor the previous version needs."""
         needed = {*self._live_folders(), *self._live_folders(self.version() - 1)}
@@ -107,7 +114,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
-        writer = rows.select(*columns, deleted).write
+        writer = rows.select(*columns, deleted).sortWithinPartitions(self.key[0]).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
             f"{self.path}/{version:012d}-{kind}-{uuid4().hex}"
         )

@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastemill.plans.scratch import materialize, scratch_scope
+from tastemill.session import setting
 from tastemill.sources.keyed_table import KeyedTable
 
+# The jobs keep their state for good, so unless the session says otherwise it goes on disk.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables live in ``folder``. Started there again, it resumes."""
@@ -23,7 +28,8 @@ class StreamJob(ABC):
         """Process a batch every ``interval``, such as "1 minute", or else just what has arrived."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        with setting(self.spark, STATE_STORE, self.spark.conf.get(STATE_STORE, ROCKS_DB)):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the ``result``."""

@@ -7,13 +7,8 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.als import AlsSettings, FactorModel
 from tastemill.operators.least_squares import solve, starting_vectors
-from tastemill.operators.ratings import (
-    CELL,
-    dedupe_ratings,
-    distinct_users,
-    of_users,
-    usable_ratings,
-)
+from tastemill.operators.ratings import CELL, dedupe_ratings, usable_ratings
+from tastemill.plans.joins import having_keys
 from tastemill.plans.scratch import materialize
 from tastemill.streaming.base import UpsertJob
 
@@ -51,10 +46,9 @@ class FactorUpdates(UpsertJob):
 
     def _commit(self, changes: DataFrame, version: int) -> None:
         self.ratings.commit(changes, version)
-        active = distinct_users(changes)
-        ratings = materialize(of_users(self.ratings.read(version), active))
+        ratings = materialize(having_keys(self.ratings.read(version), changes, "user_id"))
         user_step, item_step = (self.settings.half_step(ratings, side) for side in CELL)
-        items = resting = materialize(self._resting_items(ratings, active, version - 1))
+        items = resting = materialize(self._resting_items(ratings, changes, version - 1))
 
         def fit_items(users: DataFrame) -> DataFrame:
             equations = _combine(item_step.equations(users), resting, +1)
@@ -71,12 +65,15 @@ class FactorUpdates(UpsertJob):
         fresh = starting_vectors(ratings, self.settings.rank, self.settings.seed)
         stored = (
             fresh.select("item_id", F.col("features").alias("start"))
-            .join(self.items.read(version), "item_id", "left")
+            .join(having_keys(self.items.read(version), ratings, "item_id"), "item_id", "left")
             .withColumn("features", F.coalesce("features", "start"))
             .drop("start")
         )
-        outdated = of_users(self.ratings.read(version), active)
-        terms = self.settings.half_step(outdated, "item_id").equations(self.users.read(version))
+        outdated, users = (
+            having_keys(table.read(version), active, "user_id")
+            for table in (self.ratings, self.users)
+        )
+        terms = self.settings.half_step(outdated, "item_id").equations(users)
         return _combine(stored, terms, -1)
 
 

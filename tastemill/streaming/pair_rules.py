@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.baskets import basket_itemsets
 from tastemill.operators.rules import Thresholds
-from tastemill.plans.joins import lookup
+from tastemill.plans.joins import having_keys, lookup
 from tastemill.plans.scratch import materialize
 from tastemill.sources.formats import parse_baskets
 from tastemill.sources.keyed_table import DELETED
@@ -21,6 +21,7 @@ class PairRules(UpsertJob):
 
     Rare products and pairs are counted too, so their early baskets count once they qualify. Each
     batch revisits the rules of its own products, and withdraws those that lost their confidence.
+    Pairs are stored under both of their products, so that it reads no others.
     """
 
     def __init__(
@@ -28,9 +29,10 @@ class PairRules(UpsertJob):
     ) -> None:
         super().__init__(spark, folder)
         self.thresholds = thresholds
-        self.supports = self._table("supports", "itemset array<string>, support long", ["itemset"])
-        schema = "antecedent string, consequent string, support long, confidence double"
-        self.rules = self._table("rules", schema, SIDES)
+        schema = "antecedent string, consequent string, support long"
+        self.products = self._table("products", "product string, support long", ["product"])
+        self.pairs = self._table("pairs", schema, SIDES)
+        self.rules = self._table("rules", f"{schema}, confidence double", SIDES)
 
     def result(self) -> DataFrame:
         return self.rules.read()
@@ -42,25 +44,26 @@ class PairRules(UpsertJob):
         return itemsets.groupBy("itemset").agg(F.count("*").alias("support"))
 
     def _commit(self, changes: DataFrame, version: int) -> None:
-        self.supports.commit(changes, version)
-        supports, limits = self.supports.read(), self.thresholds
-        is_product = F.size("itemset") == 1
-        in_batch = changes.where(is_product).select("itemset", F.lit(True).alias("in_batch"))
-        products = materialize(
-            supports.where(is_product & (F.col("support") >= limits.min_item_count))
-            .join(in_batch, "itemset", "left")
-            .select(F.get("itemset", 0).alias("product"), "support", "in_batch")
-        )
+        first, second = F.get("itemset", 0), F.get("itemset", 1)
+        sold = changes.where(F.isnull(second)).select(first.alias("product"), "support")
+        paired = changes.select(first, second, "support").toDF(*SIDES, "support").dropna()
+        self.products.commit(sold, version)
+        self.pairs.commit(_both_ways(paired), version)
 
-        pairs = supports.where(~is_product & (F.col("support") >= limits.min_support))
-        rules = pairs.select("*", F.posexplode("itemset").alias("index", "antecedent"))
-        rules = rules.withColumn("consequent", F.get("itemset", 1 - F.col("index")))
+        limits = self.thresholds
+        pairs = having_keys(self.pairs.read(), sold.toDF("antecedent", "support"), "antecedent")
+        pairs = pairs.where(F.col("support") >= limits.min_support)
+        rules = materialize(_both_ways(pairs).distinct())
+        named = rules.select(F.col("antecedent").alias("product"))
+        products = having_keys(self.products.read(), named, "product")
+        products = materialize(products.where(F.col("support") >= limits.min_item_count))
         for side in SIDES:
-            counts = products.toDF(side, f"{side}_support", f"{side}_in_batch")
+            counts = products.toDF(side, f"{side}_support")
             rules = lookup(rules, counts, side, demand=f"{side}_support")
-        self.rules.commit(
-            rules.where("antecedent_in_batch OR consequent_in_batch")
-            .withColumn("confidence", F.col("support") / F.col("antecedent_support"))
-            .withColumn(DELETED, F.col("confidence") < limits.min_confidence),
-            version,
-        )
+        rules = rules.withColumn("confidence", F.col("support") / F.col("antecedent_support"))
+        is_weak = F.col("confidence") < limits.min_confidence
+        self.rules.commit(rules.withColumn(DELETED, is_weak), version)
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select(*SIDES, "support").union(pairs.select(*reversed(SIDES), "support"))

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.dates import week_start
 from tastemill.functions.pairs import ordered_pair
-from tastemill.operators.ratings import CELL, best_first, latest_ratings, of_users, usable_ratings
+from tastemill.operators.ratings import CELL, best_first, latest_ratings, usable_ratings
 from tastemill.operators.similarity import ITEMS, PAIR, city_block_of, meetings
-from tastemill.plans.joins import lookup
+from tastemill.plans.joins import having_keys
 from tastemill.plans.ranking import top_k
-from tastemill.plans.scratch import materialize
 from tastemill.streaming.base import UpsertJob
 
 
@@ -97,8 +96,7 @@ class WeeklyChart(UpsertJob):
 
     def _commit(self, changes: DataFrame, version: int) -> None:
         self.totals.commit(changes, version)
-        weeks = materialize(changes.select("week_start").distinct())
-        contenders = lookup(self.totals.read(), weeks, "week_start", "left_semi")
+        contenders = having_keys(self.totals.read(), changes, "week_start")
         self.chart.commit(top_k(contenders, "week_start", best_first("n_raters"), self.n), version)
 
 
@@ -124,7 +122,7 @@ class ItemSimilarity(UpsertJob):
         return usable_ratings(stream).select(*CELL).dropDuplicates()
 
     def _commit(self, changes: DataFrame, version: int) -> None:
-        earlier = of_users(self.rated.read(version - 1), changes)
+        earlier = having_keys(self.rated.read(version - 1), changes, "user_id")
         new = changes.withColumn("is_earlier", F.lit(False))
         known = new.unionByName(earlier.withColumn("is_earlier", F.lit(True)))
         added = (

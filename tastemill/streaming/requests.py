@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill.operators.neighbors import item_neighbors
 from tastemill.operators.ratings import CELL, dedupe_ratings, usable_ratings
 from tastemill.operators.serving import serve_ratings
+from tastemill.plans.joins import having_keys
 from tastemill.streaming.base import UpsertJob
 
 
@@ -38,5 +39,6 @@ class RequestScorer(UpsertJob):
         return stream.select("request_id", *CELL).dropDuplicates(["request_id"])
 
     def _commit(self, changes: DataFrame, version: int) -> None:
-        answers = serve_ratings(changes, self.ratings.read(), self.neighbors.read())
-        self.answers.commit(answers, version)
+        ratings = having_keys(self.ratings.read(), changes, "user_id")
+        neighbors = having_keys(self.neighbors.read(), changes.selectExpr("item_id AS id"), "id")
+        self.answers.commit(serve_ratings(changes, ratings, neighbors), version)

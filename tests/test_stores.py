@@ -4,6 +4,7 @@ import pytest
 
 from tastemill.jobs import stores
 from tastemill.operators.dictionary import decode_users, user_dictionary
+from tastemill.operators.ratings import center_ratings
 from tastemill.operators.similarity import adjusted_cosine_similarity
 from tests.support import RATINGS, frame, tuples, write_lines
 
@@ -11,6 +12,7 @@ from tests.support import RATINGS, frame, tuples, write_lines
 def test_a_bad_line_keeps_its_whole_file_out(spark, tmp_path):
     write_lines(tmp_path / "in/a.csv", ["1,10,4", "2,10,3"])
     write_lines(tmp_path / "in/b.csv", ["3,10,4", "3,x,4"])
+    write_lines(tmp_path / "out/ratings/part-00000", ["left by a stopped run"])
     load = stores.load_whole_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert [row[1:] for row in tuples(load.files)] == [(2, 0, None, True), (2, 1, 4, False)]
     assert tuples(spark.read.parquet(f"{tmp_path}/out/ratings"), "user_id") == [(1,), (2,)]
@@ -66,18 +68,25 @@ def test_a_resumed_refresh_equals_a_fresh_computation(spark, tmp_path, monkeypat
     after = [(1, 1, 1.0), (1, 2, 2.0), (1, 4, 1.0), *untouched]
     path = write_lines(tmp_path / "changes", ["1,3,", "1,4,1"])
 
-    def stop(changes):
+    def stop(changes, version):
         raise InterruptedError
 
     stopped = stores.SimilarityStore(spark, f"{tmp_path}/store")
     stopped.seed(frame(spark, before))
-    monkeypatch.setattr(stopped.preferences.table, "commit", stop)
+    monkeypatch.setattr(stopped.table, "commit", stop)
     with pytest.raises(InterruptedError):
         stopped.apply_file(path)
-    written = spark.read.parquet(f"{tmp_path}/store/similarity/*-changes-*")
-    assert tuples(written, "id_a", "id_b") == [(1, 2), (1, 3), (1, 4), (2, 3), (2, 4)]
 
+    paired = set()
+
+    def recording(ratings):
+        paired.update(tuples(ratings, "user_id"))
+        return center_ratings(ratings)
+
+    monkeypatch.setattr(stores, "center_ratings", recording)
     expected = tuples(adjusted_cosine_similarity(frame(spark, after)))
     for _ in range(2):
         resumed = stores.SimilarityStore(spark, f"{tmp_path}/store")
         assert tuples(resumed.apply_file(path)) == expected
+    assert paired == {(1,)}
+    assert tuples(resumed.table.keys_of(1)) == [(1, 2), (1, 3), (1, 4), (2, 3), (2, 4)]

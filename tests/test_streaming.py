@@ -43,18 +43,23 @@ def run_with_a_stop(spark, awkward_data, tmp_path, monkeypatch):
                 job.catch_up(stream_lines(spark, str(arrivals), files_per_batch=1))
             return job
 
-        commit = KeyedTable.commit
+        commit, stops = KeyedTable.commit, []
 
         def commit_then_stop(self, changes, version=None):
-            commit(self, changes, version)
-            if version == 2:
+            if commit(self, changes, version) and version == 2:
+                stops.append(self.path)
                 raise RuntimeError("stopped on purpose")
 
-        with monkeypatch.context() as patch:
-            patch.setattr(KeyedTable, "commit", commit_then_stop)
-            with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-                catch_up()
-        return catch_up()
+        # The second batch is stopped once after each of its tables' commits.
+        monkeypatch.setattr(KeyedTable, "commit", commit_then_stop)
+        while True:
+            try:
+                job = catch_up()
+            except StreamingQueryException as error:
+                assert "stopped on purpose" in str(error)
+            else:
+                assert stops
+                return job
 
     return run
 
