@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.jobs import baskets, factor_models, item_cf, named_als, preference_lists, stores
 from tastemill.jobs.evaluation import evaluate_recommender
-from tastemill.operators.als import CLOSE_FIT, AlsSettings
+from tastemill.operators.als import CLOSE_FIT, IMPLICIT, AlsSettings, train_als
+from tastemill.operators.als_lists import recommend_items
 from tastemill.operators.evaluation import ALL_USERS, Holdout, split_at_random
 from tastemill.operators.neighbors import ITEM_NEIGHBORS, MIN_ITEM_SIMILARITY
-from tastemill.operators.ratings import usable_ratings
+from tastemill.operators.ratings import prepare_ratings, usable_ratings
 from tastemill.operators.rules import Thresholds
+from tastemill.operators.serving import serve_from_factors, serve_item_based
 from tastemill.operators.user_neighbors import USER_NEIGHBORS
 from tastemill.queries.catalog import find_query
 from tastemill.sources import synthetic
@@ -55,10 +58,11 @@ def association_rules(
     min_confidence: float = Thresholds.min_confidence,
     min_item_count: int = Thresholds.min_item_count,
     max_size: int = Thresholds.max_size,
+    in_parts: bool = False,
 ) -> DataFrame:
-    """Mine association rules and publish them as a rule file."""
+    """Mine association rules and publish them as one rule file, or in parts."""
     thresholds = Thresholds(min_support, min_confidence, min_item_count, max_size)
-    return baskets.publish_rules(spark, basket_files, output, thresholds)
+    return baskets.publish_rules(spark, basket_files, output, thresholds, not in_parts)
 
 
 @command
@@ -143,6 +147,24 @@ def item_based(
     return preference_lists.item_based_lists(spark, preference_file, n, users, similarity)
 
 
+@command
+def item_based_requests(
+    spark: SparkSession,
+    rating_log: str,
+    requests: str | None = None,
+    user: int | None = None,
+    n: int = 10,
+) -> DataFrame:
+    """Answer a table of list requests, or one user, by city-block similarity on demand."""
+    if (requests is None) == (user is None):
+        raise ValueError("give either --requests or --user")
+    ratings = prepare_ratings(read_table(spark, rating_log, RATING_LOG))
+    if requests is None:
+        asked = {"request_id": [0], "user_id": [user], "how_many": [n]}
+        return serve_item_based(spark.createDataFrame(pa.table(asked)), ratings)
+    return serve_item_based(read_table(spark, requests, REQUESTS), ratings)
+
+
 @command
 def user_based(
     spark: SparkSession,
@@ -165,10 +187,29 @@ def factor_lists(
     iterations: int = AlsSettings.iterations,
     penalty: float = AlsSettings.penalty,
     seed: int = AlsSettings.seed,
+    model: str | None = None,
 ) -> DataFrame:
-    """Factorise a preference file and recommend unrated items."""
+    """Factorise a preference file and recommend unrated items; with --model, also save it."""
     settings = AlsSettings(rank, iterations, penalty, seed)
-    return preference_lists.factor_model_lists(spark, preference_file, n, users, settings)
+    return preference_lists.factor_model_lists(spark, preference_file, n, users, settings, model)
+
+
+@command
+def implicit_lists(
+    spark: SparkSession,
+    rating_log: str,
+    n: int = 10,
+    train_share: float = Holdout.train_share,
+    rank: int = IMPLICIT.rank,
+    iterations: int = IMPLICIT.iterations,
+    penalty: float = IMPLICIT.penalty,
+    confidence: float = IMPLICIT.confidence,
+    seed: int = IMPLICIT.seed,
+) -> DataFrame:
+    """Recommend from who rated what, ignoring the stars, and mark the held-out hits."""
+    interactions = usable_ratings(read_table(spark, rating_log, RATING_LOG))
+    settings = AlsSettings(rank, iterations, penalty, seed, confidence)
+    return factor_models.implicit_lists(interactions, settings, train_share, n)
 
 
 @command
@@ -184,15 +225,58 @@ def named_factors(
     penalty: float = CLOSE_FIT.penalty,
     seed: int = CLOSE_FIT.seed,
     strict: bool = False,
+    model: str | None = None,
 ) -> DataFrame:
     """Factorise ratings keyed by name; give movies per user, fans per movie or the vectors."""
     settings = AlsSettings(rank, iterations, penalty, seed)
-    model = named_als.train_named_model(spark, named_rating_file, settings, strict)
+    trained = named_als.train_named_model(spark, named_rating_file, settings, strict)
+    if model:
+        trained.save(model)
     if result == "movies":
-        return model.movies_for_users(n, names)
+        return trained.movies_for_users(n, names)
     if result == "fans":
-        return model.users_for_movies(n, movies)
-    return model.user_vectors() if result == "user-vectors" else model.movie_vectors()
+        return trained.users_for_movies(n, movies)
+    return trained.user_vectors() if result == "user-vectors" else trained.movie_vectors()
+
+
+@command
+def save_factors(
+    spark: SparkSession,
+    rating_log: str,
+    model: str,
+    rank: int = CLOSE_FIT.rank,
+    iterations: int = CLOSE_FIT.iterations,
+    penalty: float = CLOSE_FIT.penalty,
+    seed: int = CLOSE_FIT.seed,
+) -> DataFrame:
+    """Factorise a rating log once and save all vectors, to be asked later."""
+    ratings = prepare_ratings(read_table(spark, rating_log, RATING_LOG))
+    trained = train_als(ratings, AlsSettings(rank, iterations, penalty, seed))
+    factor_models.save_model(trained, model)
+    return trained.factors()
+
+
+@command
+def ask_model(
+    spark: SparkSession,
+    model: str,
+    n: int = 3,
+    users: list[int] | None = None,
+    names: list[str] | None = None,
+    movies: list[int] | None = None,
+    requests: str | None = None,
+) -> DataFrame:
+    """Answer from a saved factor model alone: for users, names, movies or a table of requests."""
+    if [users, names, movies, requests].count(None) != 3:
+        raise ValueError("give one of --users, --names, --movies and --requests")
+    saved = named_als.NamedModel.load(spark, model)
+    if names:
+        return saved.movies_for_users(n, names)
+    if movies:
+        return saved.users_for_movies(n, movies)
+    if users:
+        return recommend_items(saved.factors, n, preference_lists.id_table(spark, "user_id", users))
+    return serve_from_factors(read_table(spark, requests, REQUESTS), saved.factors)
 
 
 @command

@@ -9,8 +9,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.operators.als import AlsSettings, FactorModel, fold_in_users, train_als
-from tastemill.operators.evaluation import Split, evaluate_factors
+from tastemill.operators.als import IMPLICIT, AlsSettings, FactorModel, fold_in_users, train_als
+from tastemill.operators.als_lists import recommend_items
+from tastemill.operators.evaluation import ALL_USERS, Split, evaluate_factors, split_at_random
 from tastemill.operators.least_squares import starting_vectors
 from tastemill.operators.ratings import CELL
 from tastemill.plans.concurrency import run_together
@@ -23,18 +24,46 @@ VECTOR = "features array<float>, n_ratings long"
 TRIALS = "trial int, penalty double, n_scored long, train_rmse double, rmse double, is_best boolean"
 
 
-def save_model(model: FactorModel, path: str) -> None:
-    """Publish all vectors under their original ids. Readers see the old model until it is done."""
+def save_model(model: FactorModel, path: str, dictionary: DataFrame | None = None) -> None:
+    """Publish all vectors under their original ids. Readers see the old model until it is done.
+
+    The names of a ``dictionary`` are stored beside the users' vectors, in the same commit.
+    """
     factors = model.factors()
-    _model_table(factors.sparkSession, path).replace(factors)
+    if dictionary is not None:
+        names = dictionary.selectExpr("'user' AS side", "user_index AS id", "user_name")
+        factors = factors.join(names, ["side", "id"], "left")
+    _model_table(factors.sparkSession, path, dictionary is not None).replace(factors)
 
 
 def load_model(spark: SparkSession, path: str) -> FactorModel:
     """The model last saved at ``path``, with any users added since."""
-    table = _model_table(spark, path)
+    return FactorModel.from_factors(load_factors(spark, path))
+
+
+def load_factors(spark: SparkSession, path: str, named: bool = False) -> DataFrame:
+    """The rows of a saved model. If ``named``, with ``user_name``, which is null where none is."""
+    table = _model_table(spark, path, named)
     if not table.exists():
         raise FileNotFoundError(f"no factor model has been saved at {path}")
-    return FactorModel.from_factors(table.read())
+    return table.read()
+
+
+def implicit_lists(
+    interactions: DataFrame, settings: AlsSettings = IMPLICIT, train_share: float = 0.7, n: int = 10
+) -> DataFrame:
+    """Learn from a share of who met what, and recommend ``n`` other items to each of its users.
+
+    Repeats and any ratings are ignored. Each entry comes with both vectors, and with ``is_hit``:
+    whether it is among the interactions that were held out.
+    """
+    if settings.confidence is None:
+        raise ValueError("implicit feedback needs a confidence")
+    cells = interactions.select(*CELL).dropna().distinct().withColumn("rating", F.lit(1.0))
+    train, test = split_at_random(cells, replace(ALL_USERS, train_share=train_share))
+    model = train_als(train, settings)
+    lists = recommend_items(model, n, exclude=train).join(test, CELL, "left")
+    return model.with_vectors(lists.withColumn("is_hit", F.isnotnull("rating")).drop("rating"))
 
 
 def add_new_users(path: str, ratings: DataFrame, penalty: float = AlsSettings.penalty) -> DataFrame:
@@ -123,5 +152,6 @@ class ResumableTraining:
         return materialize(starting_vectors(self.ratings, self.settings.rank, self.settings.seed))
 
 
-def _model_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, f"side string, id long, {VECTOR}", ["side", "id"])
+def _model_table(spark: SparkSession, path: str, named: bool = False) -> KeyedTable:
+    name = ", user_name string" if named else ""
+    return KeyedTable(spark, path, f"side string, id long, {VECTOR}{name}", ["side", "id"])

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.jobs.factor_models import load_factors, save_model
 from tastemill.jobs.preference_lists import id_table
 from tastemill.operators.als import CLOSE_FIT, AlsSettings, FactorModel, train_als
 from tastemill.operators.als_lists import recommend_items, recommend_users
@@ -31,13 +32,24 @@ class NamedModel:
     """A factor model whose user ids are the indexes of a dictionary of names."""
 
     factors: FactorModel
-    source: EncodedRatings
+    dictionary: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> NamedModel:
+        """The model and dictionary last saved at ``path``."""
+        stored = load_factors(spark, path, named=True)
+        names = stored.where("user_name IS NOT NULL").selectExpr("user_name", "id AS user_index")
+        return cls(FactorModel.from_factors(stored.drop("user_name")), names)
+
+    def save(self, path: str) -> None:
+        """Publish the vectors together with the names."""
+        save_model(self.factors, path, self.dictionary)
 
     def movies_for_users(self, n: int = 3, names: Sequence[str] | None = None) -> DataFrame:
         """The ``n`` highest-scoring movies of the named users, or of all, rated ones included."""
         users = None
         if names is not None:
-            entries = self.source.dictionary.where(F.col("user_name").isin(list(names)))
+            entries = self.dictionary.where(F.col("user_name").isin(list(names)))
             users = entries.select(F.col("user_index").alias("user_id"))
         return self._describe(recommend_items(self.factors, n, users))
 
@@ -48,7 +60,7 @@ class NamedModel:
 
     def user_vectors(self) -> DataFrame:
         """The ``features`` of every ``user_name``."""
-        named = decode_users(self.factors.users, self.source.dictionary)
+        named = decode_users(self.factors.users, self.dictionary)
         return named.select("user_name", "features")
 
     def movie_vectors(self) -> DataFrame:
@@ -56,7 +68,7 @@ class NamedModel:
         return self.factors.items.select("item_id", "features")
 
     def _describe(self, lists: DataFrame) -> DataFrame:
-        return decode_users(self.factors.with_vectors(lists), self.source.dictionary)
+        return decode_users(self.factors.with_vectors(lists), self.dictionary)
 
 
 def encode_named_file(spark: SparkSession, path: str, strict: bool = False) -> EncodedRatings:
@@ -78,4 +90,4 @@ def train_named_model(
     """Factorise the file. Repeated ratings all count."""
     source = encode_named_file(spark, path, strict)
     ratings = source.ratings.select(F.col("user_index").alias("user_id"), "item_id", "rating")
-    return NamedModel(train_als(materialize(ratings), settings), source)
+    return NamedModel(train_als(materialize(ratings), settings), source.dictionary)

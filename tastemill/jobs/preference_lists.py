@@ -7,6 +7,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.jobs.factor_models import save_model
 from tastemill.operators.als import AlsSettings, train_als
 from tastemill.operators.als_lists import recommend_items
 from tastemill.operators.item_based import recommend_item_based
@@ -46,10 +47,16 @@ def factor_model_lists(
     n: int = 10,
     user_ids: Sequence[int] | None = None,
     settings: AlsSettings = AlsSettings(),
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Factorise the file and recommend ``n`` unrated items per user, with both vectors."""
+    """Factorise the file and recommend ``n`` unrated items per user, with both vectors.
+
+    With ``model_path``, the model is also saved there, to be asked again later.
+    """
     ratings = materialize(read_preferences(spark, path))
     model = train_als(ratings, settings)
+    if model_path:
+        save_model(model, model_path)
     users = id_table(spark, "user_id", user_ids)
     return model.with_vectors(recommend_items(model, n, users, exclude=ratings))
 

@@ -1,11 +1,16 @@
-"""Answer batches of requests from a stored item neighbourhood model."""
+"""Answer batches of requests from ratings and from stored models."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.numeric import is_finite
+from tastemill.operators.als import FactorModel
+from tastemill.operators.als_lists import recommend_items, recommend_users
+from tastemill.operators.item_based import recommend_item_based
 from tastemill.operators.item_knn import recommend_item_knn, score_cells
 from tastemill.operators.matrix import flag_unrated
 from tastemill.operators.pooled import recommend_pooled
@@ -15,6 +20,7 @@ from tastemill.plans.ranking import top_k
 from tastemill.plans.scratch import materialize
 
 DEFAULT_LIST_LENGTH = 10
+FACTOR_LIST_LENGTH = 3
 
 
 def requested_cells(requests: DataFrame) -> DataFrame:
@@ -31,15 +37,7 @@ def serve_lists(
     fills short lists and serves unknown and anonymous users, with source "chart" and no score.
     A list is built once per user, however often they ask.
     """
-    how_many = F.coalesce("how_many", F.lit(DEFAULT_LIST_LENGTH)).alias("how_many")
-    requests = requests.select("request_id", "user_id", how_many).where(F.col("how_many") > 0)
-    users = materialize(
-        requests.groupBy("user_id").agg(
-            F.max("how_many").alias("wanted"), F.count("*").alias("n_requests")
-        )
-    )
-    longest = users.agg(F.max("wanted")).first()[0] or 0
-
+    requests, users, longest = _demand(requests, "user_id", DEFAULT_LIST_LENGTH)
     from_model = recommend_item_knn(ratings, neighbors, users=users, n=longest)
     from_chart = recommend_pooled(ratings, chart.where(is_finite(F.col("score"))), users, longest)
     entries = (
@@ -64,6 +62,34 @@ def serve_lists(
     )
 
 
+def serve_item_based(requests: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Give each request its user's ``how_many`` best unrated items by city-block similarity.
+
+    Nothing is built beforehand: only the items of the users who ask are compared with others.
+    """
+
+    def lists(users: DataFrame, n: int) -> DataFrame:
+        return recommend_item_based(ratings, users, n)
+
+    return _answer(requests, "user_id", DEFAULT_LIST_LENGTH, lists).drop("user_id")
+
+
+def serve_from_factors(requests: DataFrame, model: FactorModel) -> DataFrame:
+    """Give each request two lists of ``how_many`` scored cells, rated ones included.
+
+    Those of ``kind`` "items" are its user's best, and those of kind "users" its item's best. An id
+    that is null or unknown to the model gets no list.
+    """
+    of_user, of_item = (
+        _answer(requests, key, FACTOR_LIST_LENGTH, lists).withColumn("kind", F.lit(kind))
+        for kind, key, lists in [
+            ("items", "user_id", lambda users, n: recommend_items(model, n, users)),
+            ("users", "item_id", lambda items, n: recommend_users(model, n, items)),
+        ]
+    )
+    return of_user.unionByName(of_item)
+
+
 def serve_ratings(requests: DataFrame, ratings: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Tell each distinct request (``request_id``, ``user_id``, ``item_id``) a ``rating``.
 
@@ -75,3 +101,22 @@ def serve_ratings(requests: DataFrame, ratings: DataFrame, neighbors: DataFrame)
     predicted = scores.withColumnRenamed("score", "rating").withColumn("source", F.lit("model"))
     answers = lookup(requests, materialize(known.unionByName(predicted)), CELL, "left")
     return answers.select("request_id", "rating", "source").fillna({"source": "none"})
+
+
+def _demand(requests: DataFrame, key: str, default: int) -> tuple[DataFrame, DataFrame, int]:
+    """The requests that want anything, what each ``key`` wants at most, and the longest list."""
+    how_many = F.coalesce("how_many", F.lit(default)).alias("how_many")
+    requests = requests.select("request_id", key, how_many).where(F.col("how_many") > 0)
+    wanted = F.max("how_many").alias("wanted")
+    askers = materialize(requests.groupBy(key).agg(wanted, F.count("*").alias("n_requests")))
+    return requests, askers, askers.agg(F.max("wanted")).first()[0] or 0
+
+
+def _answer(
+    requests: DataFrame, key: str, default: int, make_lists: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """Make one list for each ``key``, however often it asks, and cut it to each request."""
+    requests, askers, longest = _demand(requests, key, default)
+    lists = materialize(lookup(make_lists(askers, longest), askers, key).where("rank <= wanted"))
+    answers = lookup(requests.distinct(), lists, key, demand="n_requests").where("rank <= how_many")
+    return answers.select("request_id", "rank", *CELL, "score")

@@ -11,6 +11,7 @@ from tastemill.jobs.preference_lists import factor_model_lists
 from tastemill.operators.als import CLOSE_FIT, GENERALIZING, FactorModel, train_als
 from tastemill.operators.als_lists import recommend_items, similar_items
 from tastemill.operators.evaluation import ALL_USERS, split_at_random
+from tastemill.operators.serving import serve_from_factors
 from tastemill.operators.vector_search import USUAL_PROBES
 from tastemill.plans.joins import lookup
 from tastemill.plans.scratch import scratch_path
@@ -46,6 +47,23 @@ def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_factors(factor_models.load_model(spark, path))
 
 
+def als_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a model of the rating log, then answer requests for movies and audiences from it."""
+    path = scratch_path(spark, "factor-model")
+    factor_models.save_model(train_als(inputs.movie_ratings(spark, data_dir), CLOSE_FIT), path)
+    model = factor_models.load_model(spark, path)
+    answers = model.with_vectors(serve_from_factors(inputs.requests(spark, data_dir), model))
+    entry = ("request_id", "kind", "rank", "user_id", "movie_id")
+    return as_movies(answers.replace("items", "movies", "kind"), *entry, *SCORE_AND_VECTORS)
+
+
+def als_implicit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten movies per user from who rated what, each checked against held-out behaviour."""
+    lists = factor_models.implicit_lists(inputs.rating_log(spark, data_dir))
+    entry = ("user_id", "rank", "movie_id", "score", "is_hit")
+    return as_movies(lists, *entry, "user_features", "movie_features")
+
+
 def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out preferences beside the predictions of a well-regularised factor model."""
     train, test = split_at_random(inputs.preferences(spark, data_dir), ALL_USERS)

@@ -11,7 +11,7 @@ from tastemill.operators.hybrid import fit_hybrid
 from tastemill.operators.item_based import recommend_item_based
 from tastemill.operators.neighbors import item_neighbors
 from tastemill.operators.pooled import pooled_item_scores
-from tastemill.operators.serving import requested_cells, serve_lists
+from tastemill.operators.serving import requested_cells, serve_item_based, serve_lists
 from tastemill.plans.joins import lookup
 from tastemill.plans.scratch import scratch_path
 from tastemill.queries import inputs
@@ -111,6 +111,12 @@ def item_based_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return preference_lists.item_based_lists(spark, inputs.path(data_dir, "preference_lines"))
 
 
+def item_based_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A list for each request by city-block similarity, from just the asking users' movies."""
+    requests = inputs.requests(spark, data_dir)
+    return as_movies(serve_item_based(requests, inputs.movie_ratings(spark, data_dir)))
+
+
 def user_based_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten items per user of the preference file, from the three most like-minded users."""
     return preference_lists.user_based_lists(spark, inputs.path(data_dir, "preference_lines"))

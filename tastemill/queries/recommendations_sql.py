@@ -122,6 +122,22 @@ CITY_BLOCK_LISTS = sql.statement(
     _ITEM_LISTS,
 )
 
+REQUESTED_CITY_BLOCK_LISTS = sql.statement(
+    sql.FROM_LOG,
+    sql.CO_COUNTS,
+    """asked AS (
+        SELECT DISTINCT request_id, user_id AS u, coalesce(how_many, 10) AS n FROM rec_requests)""",
+    """cells AS (
+        SELECT u, id_b AS i FROM r JOIN common ON id_a = r.i WHERE u IN (SELECT u FROM asked)
+        EXCEPT SELECT u, i FROM r)""",
+    sql.CITY_BLOCK_ESTIMATES,
+    _ROUNDED,
+    """SELECT request_id,
+        (row_number() OVER (PARTITION BY request_id ORDER BY score DESC, i))::INT AS rank,
+        i AS movie_id, score
+    FROM scores JOIN asked USING (u) QUALIFY rank <= n""",
+)
+
 USER_BASED_LISTS = sql.statement(
     sql.FROM_PREFERENCE_FILE, sql.USER_ESTIMATES, _ROUNDED, sql.top_ten(), _ITEM_LISTS
 )

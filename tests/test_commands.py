@@ -133,6 +133,24 @@ def test_named_factors_serve_chosen_names_and_refuse_bad_lines_if_strict(run, as
         run(*command, "--strict")
 
 
+def test_a_saved_model_answers_by_name_without_training(run, as_text, tmp_path, monkeypatch):
+    model, options = tmp_path / "model", ("--rank", 2, "--iterations", 2, "--names", "Ann")
+    trained = run("named-factors", as_text("named_rating_lines"), *options, "--model", model)
+    files = {file: file.stat().st_mtime_ns for file in model.rglob("*")}
+    monkeypatch.delattr("tastemill.operators.als.ALS")
+
+    asked = run("ask-model", model, "--names", "Ann", "nobody")
+    assert asked.sort_by("rank").to_pylist() == trained.sort_by("rank").to_pylist()
+    fans = run("ask-model", model, "--movies", trained["item_id"][0], "--n", 10_000)
+    assert {"Ann", "ann"} < set(fans["user_name"].to_pylist())
+    assert {file: file.stat().st_mtime_ns for file in model.rglob("*")} == files
+
+
+def test_one_user_is_answered_on_demand(run, awkward_data):
+    lists = run("item-based-requests", inputs.path(awkward_data, "ratings"), "--user", 1, "--n", 2)
+    assert sorted(lists["rank"].to_pylist()) == [1, 2]
+
+
 def test_evaluation_takes_its_shares_and_seed(run, awkward_data):
     options = ("--train-share", 0.5, "--user-share", 0.9, "--seed", 7)
     errors = run("evaluate", "item_based", inputs.path(awkward_data, "preferences"), *options)

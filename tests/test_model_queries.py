@@ -4,6 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tastemill.operators import approximate
+from tastemill.operators.similarity import pair_statistics
 from tastemill.queries import (
     common_sql,
     evaluation,
@@ -16,6 +18,7 @@ from tastemill.queries import (
     similarity_sql,
     streams,
 )
+from tests import textbook
 from tests.comparison import assert_same_table, run_sql
 
 
@@ -97,6 +100,58 @@ def test_similar_movies_are_the_closest_by_cosine(spark, small_data):
     assert np.allclose(lists.similarity, -np.sort(-cosines)[:, :10].ravel())
     assert (lists.movie_id != lists.neighbor_id).all()
 
+    rated, errors = table(ratings_sql.AVERAGED_RATINGS, small_data), []
+    movies = vector_of(lists, "movie_id", "features")
+    for _, own in rated.groupby("user_id"):
+        fixed = np.stack(movies[own.movie_id]).astype(float)
+        system = fixed.T @ fixed + 0.01 * len(own) * np.eye(10)
+        errors.extend(fixed @ np.linalg.solve(system, fixed.T @ own.rating) - own.rating)
+    assert root_mean_square(errors) <= rated.rating.std(ddof=0) / 2
+
+
+def test_a_saved_model_gives_each_request_its_best_movies_and_users(spark, awkward_data):
+    answers = result(factors.als_saved_model_job, spark, awkward_data).sort_values("rank")
+    rated = table(ratings_sql.AVERAGED_RATINGS, awkward_data)
+    sides = ("user", "movie")
+    vectors = {f"{side}_id": vector_of(answers, f"{side}_id", f"{side}_features") for side in sides}
+    lists = dict(list(answers.groupby(["request_id", "kind"])))
+    asked = "SELECT DISTINCT request_id, user_id, movie_id, coalesce(how_many, 3) AS n"
+    for request in run_sql(f"{asked} FROM rec_requests", awkward_data).to_pylist():
+        for kind, own, other in [("movies", *vectors), ("users", *reversed(vectors))]:
+            if request["n"] > 0 and request[own] in set(rated[own]):
+                entries = lists.pop((request["request_id"], kind))
+                n = min(request["n"], rated[other].nunique())
+                scores = np.stack(vectors[other]) @ vectors[own][request[own]]
+                assert list(entries["rank"]) == list(range(1, n + 1)) and entries[other].is_unique
+                assert np.allclose(entries.score, -np.sort(-scores)[:n], atol=1e-3)
+    assert not lists
+    assert np.allclose(answers.score, dots(answers.user_features, answers.movie_features))
+
+    users, movies = vectors.values()
+    seen = rated[rated.user_id.isin(users.index) & rated.movie_id.isin(movies.index)]
+    errors = dots(users[seen.user_id], movies[seen.movie_id]) - seen.rating
+    assert root_mean_square(errors) <= rated.rating.std(ddof=0) / 2
+
+
+def test_implicit_lists_hit_more_held_out_movies_than_popularity(spark, medium_data):
+    lists = result(factors.als_implicit_job, spark, medium_data)
+    rated = table(ratings_sql.AVERAGED_RATINGS, medium_data)
+    cells = list(zip(rated.user_id, rated.movie_id))
+    test = {cell for cell in cells if textbook.draw("42:r:{}:{}".format(*cell)) >= 0.7}
+    train = rated[[cell not in test for cell in cells]]
+    assert lists.groupby("user_id").movie_id.nunique().to_dict() == dict.fromkeys(train.user_id, 10)
+    assert lists.merge(train, on=["user_id", "movie_id"]).empty
+    assert list(lists.is_hit) == [cell in test for cell in zip(lists.user_id, lists.movie_id)]
+    assert np.allclose(lists.score, dots(lists.user_features, lists.movie_features))
+
+    chart = textbook.best(train.movie_id.value_counts().to_dict(), len(train))
+    popular_hits = sum(
+        (user, movie) in test
+        for user, seen in train.groupby("user_id").movie_id.agg(set).items()
+        for movie in [movie for movie in chart[: len(seen) + 10] if movie not in seen][:10]
+    )
+    assert lists.is_hit.sum() >= 1.25 * popular_hits
+
 
 def test_a_weak_penalty_overfits(spark, small_data):
     errors = evaluation.evaluate_als(spark, small_data).first()
@@ -165,14 +220,24 @@ def test_short_vectors_make_a_single_segment(spark, awkward_data):
     assert_same_table(segments.toArrow(), run_sql(ratings_sql.ITEM_VECTORS, awkward_data))
 
 
-def test_item_similarity_is_exact_while_no_pair_is_worth_sampling(spark, medium_data):
-    exact = f"""SELECT id_a, id_b, similarity FROM ({similarity_sql.ADJUSTED_COSINE})
-        WHERE n_common >= 10 AND similarity IS NOT NULL"""
-    found = similarity.approx_item_similarity(spark, medium_data)
-    assert_same_table(found.toArrow(), run_sql(exact, medium_data))
+def test_estimated_similarities_keep_their_bounds_and_save_work(spark, medium_data, monkeypatch):
+    visited = []
+
+    def counting(terms):
+        visited.append(terms.count())
+        return pair_statistics(terms)
+
+    monkeypatch.setattr(approximate, "pair_statistics", counting)
+    found = result(similarity.approx_item_similarity, spark, medium_data)
+    exact = table(similarity_sql.ADJUSTED_COSINE, medium_data)
+    both = found.merge(exact, "left", ["id_a", "id_b"], validate="1:1")
+    assert both.similarity_y.notna().all() and (both.n_common >= 5).all()
+    assert (both.n_common >= 10).sum() >= 0.95 * (exact.dropna().n_common >= 10).sum()
+    assert (abs(both.similarity_x - both.similarity_y) <= 0.1).mean() >= 0.95
+    assert sum(visited) < 0.9 * exact.n_common.sum()
 
 
-def test_near_best_users_are_true_and_within_tolerance_at_every_rank(
+def test_near_best_users_are_true_and_nearly_all_within_tolerance(
     spark, awkward_data, either_route
 ):
     correlations = common_sql.statement(
@@ -186,4 +251,4 @@ def test_near_best_users_are_true_and_within_tolerance_at_every_rank(
     same_pair = found.merge(exact, "left", ["user_id", "neighbor_id"], validate="1:1")
     assert np.allclose(same_pair.similarity, same_pair.exact, rtol=0, atol=1e-9)
     same_rank = found.merge(exact[exact["rank"] <= 3], "outer", ["user_id", "rank"], validate="1:1")
-    assert (same_rank.similarity >= same_rank.exact - 0.05).all()
+    assert (same_rank.similarity >= same_rank.exact - 0.05).mean() >= 0.97

@@ -1,6 +1,7 @@
 """Every query whose result SQL can state is compared with that statement."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tastemill.queries import (
     baskets,
@@ -65,6 +66,7 @@ STATEMENTS = {
     recommendations.item_cf_sql_job: recommendations_sql.FIVE_NEIGHBOR_SCORES,
     recommendations.complete_rating_matrix: recommendations_sql.COMPLETED_MATRIX,
     recommendations.item_based_job: recommendations_sql.CITY_BLOCK_LISTS,
+    recommendations.item_based_requests_job: recommendations_sql.REQUESTED_CITY_BLOCK_LISTS,
     recommendations.user_based_job: recommendations_sql.USER_BASED_LISTS,
     baskets.read_baskets: baskets_sql.BASKET_SETS,
     baskets.export_pruned_baskets: baskets_sql.PRUNED_BASKETS,
@@ -121,9 +123,25 @@ SIZE_DEPENDENT = [
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(rows):
+    plan = physical_plan(rows)
+    assert not [name for name in UNSCALABLE_OPERATORS if name in plan]
+
+
+@pytest.fixture(autouse=True)
+def check_every_stored_plan(monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def checked(writer, path):
+        assert_scalable(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked)
+
+
 def check(query, spark, data_dir):
     result = query(spark, data_dir)
-    assert not [name for name in UNSCALABLE_OPERATORS if name in physical_plan(result)]
+    assert_scalable(result)
     expected = run_sql(STATEMENTS[query], data_dir)
     assert expected.num_rows
     assert_same_table(result.toArrow(), expected)
