@@ -14,7 +14,7 @@ from tastemill.commands import COMMANDS
 from tastemill.session import build_session, local_session
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Sequence[Callable] = COMMANDS) -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
@@ -23,7 +23,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tastemill")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
+    for command in commands:
         description = inspect.getdoc(command)
         subparser = subparsers.add_parser(
             command.__name__.replace("_", "-"),
@@ -36,9 +36,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    commands: Sequence[Callable] = COMMANDS,
+) -> None:
     """Run a subcommand, and save or show its result."""
-    parser = build_parser()
+    parser = build_parser(commands)
     arguments = vars(parser.parse_args(argv))
     command, save, show, cores = map(arguments.pop, ("command", "save", "show", "local"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
