@@ -69,6 +69,18 @@ def find_contamination(
     )
 
 
+def with_line_fragments(benchmark: DataFrame, min_words: int = 8) -> DataFrame:
+    """The items, and under the same ids what the removal of repeated lines may leave of them.
+
+    That is each of an item's lines, and its first and last together, if they have ``min_words``.
+    """
+    lines = F.split("text", "\n")
+    ends = F.when(F.size(lines) > 2, F.concat_ws(" ", F.get(lines, 0), F.element_at(lines, -1)))
+    fragments = benchmark.select("item_id", F.explode(F.array_append(lines, ends)).alias("text"))
+    long_enough = F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{N}]+")) >= min_words
+    return benchmark.select("item_id", "text").union(fragments.where(long_enough))
+
+
 def window_size(n_words: int) -> int:
     """The window for an item: its length, rounded down by less than a fifth.
 

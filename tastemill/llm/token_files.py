@@ -38,7 +38,6 @@ from tastemill.llm.tokenization import (
     read_tokenizer,
     tokenizing_tasks,
 )
-from tastemill.plans.scratch import materialize
 
 MAGIC = b"SIMPLE8B"
 N_ARRAYS = 5
