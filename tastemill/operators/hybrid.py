@@ -72,8 +72,9 @@ class HybridModel:
         """
         nearby = predict_item_knn(self.ratings, self.neighbors, catalog)
         nearby = nearby.select(*CELL, F.col("score").alias("neighbor_score"))
+        nearby = self.factors.score(nearby).withColumnRenamed("score", "factor_score")
         scores = self.blend.score().alias("score"), self.blend.score("factor_score").alias("alone")
-        blended = materialize(self.factors.score(nearby).select(*CELL, *scores))
+        blended = materialize(nearby.select(*CELL, *scores))
         best = materialize(top_n_recommendations(blended, n))
 
         # The search has to pass over a blended cell only if its factor score alone would rank.
