@@ -16,6 +16,7 @@ from tastemill.plans.ranking import top_k
 from tastemill.plans.scratch import materialize
 from tastemill.session import setting
 
+BLOOM_FILTER_SETTINGS = "spark.sql.optimizer.runtime.bloomFilter"
 BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 5 * 2**20
 CHUNK_BYTES = 2**20
@@ -54,6 +55,23 @@ def document_texts(rows: DataFrame) -> DataFrame:
     return unique.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+def fetch_texts(
+    requests: DataFrame, texts: DataFrame, answer: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Join ``requests`` to their ``texts`` by ``doc_id``, and store what ``answer`` makes of that.
+
+    Usually few documents are asked for. Spark's Bloom filter, whose size is bounded, keeps most of
+    the others out of the shuffle. It is only built for a filtered table, hence the condition.
+    """
+    spark, asking = texts.sparkSession, materialize(requests.withColumn("is_asked", F.lit(1)))
+    with (
+        setting(spark, f"{BLOOM_FILTER_SETTINGS}.applicationSideScanSizeThreshold", "0"),
+        setting(spark, f"{BLOOM_FILTER_SETTINGS}.creationSideThreshold", "1g"),
+    ):
+        asked = asking.where("is_asked > 0").drop("is_asked").join(texts, "doc_id")
+        return materialize(answer(asked))
+
+
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts that hold at most ``limit`` bytes, or one longer text."""
     return bounded_slices(offsets_of(pc.binary_length(texts).to_numpy()), limit)

@@ -49,14 +49,17 @@ def spanning_links(members: DataFrame, weight: Column, find_roots: RootFinder) -
     sizes = materialize(sizes.where("size > 1"))
     total, heaviest = sizes.agg(F.sum("load"), F.max("load")).fillna(0.0).first()
     if heaviest <= 1:
-        return _as_links(_roots(members, F.lit(0), total, find_roots))
+        return _as_links(_roots(members, F.lit(0), find_roots, total))
 
-    crowds = materialize(sizes.where("load > 1"))
+    crowds = sizes.where("load > 1")
+    ids = lookup(members.select("group", "id"), crowds, "group", demand="size")
+    pivots = top_k(ids, "group", ["id"], PIVOTS).groupBy(*crowds.columns)
+    crowds = materialize(pivots.agg(F.max("id").alias("last_pivot")))
     small = lookup(members, crowds, "group", "left_anti", demand="size")
-    crowded = materialize(lookup(members, crowds, "group", demand="size"))
-    in_blocks = materialize(_roots_in_blocks(crowded, total, find_roots))
+    crowded = lookup(members, crowds, "group", demand="size")
+    in_blocks = materialize(_roots_in_blocks(crowded, find_roots))
     of_strays = _roots_of_strays(crowded.withColumn("weight", weight), in_blocks, find_roots)
-    return _as_links(_roots(small, F.lit(0), total, find_roots).union(in_blocks).union(of_strays))
+    return _as_links(_roots(small, F.lit(0), find_roots, total).union(in_blocks).union(of_strays))
 
 
 def confirmed_roots(
@@ -96,21 +99,18 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
     return roots
 
 
-def _roots_in_blocks(crowded: DataFrame, load: float, find_roots: RootFinder) -> DataFrame:
+def _roots_in_blocks(crowded: DataFrame, find_roots: RootFinder) -> DataFrame:
     """The first pass. Pivots are a crowd's smallest ids, so they become their fellows' roots."""
-    pivots = top_k(crowded.select("group", "id", "size"), "group", ["id"], PIVOTS)
-    pivots = pivots.groupBy("group").agg(F.max("id").alias("last"), F.max("size").alias("demand"))
     n_blocks = F.ceil("load").cast("int")
-    blocks = F.when(F.col("id") <= F.col("last"), F.sequence(F.lit(0), n_blocks - 1))
+    blocks = F.when(F.col("id") <= F.col("last_pivot"), F.sequence(F.lit(0), n_blocks - 1))
     blocks = blocks.otherwise(F.array(bucket_of(n_blocks, "id")))
-    dealt = lookup(crowded, materialize(pivots), "group", demand="demand")
-    return _roots(dealt.withColumn("block", F.explode(blocks)), F.col("block"), load, find_roots)
+    return _roots(crowded.withColumn("block", F.explode(blocks)), F.col("block"), find_roots)
 
 
 def _roots_of_strays(crowded: DataFrame, in_blocks: DataFrame, find_roots: RootFinder) -> DataFrame:
     """The second pass. Each block of strays meets every block of its crowd, itself included."""
     popular = in_blocks.groupBy("group", "root").count()
-    hubs = materialize(top_k(popular, "group", [F.desc("count"), "root"], 1))
+    hubs = top_k(popular, "group", [F.desc("count"), "root"], 1)
     core = lookup(in_blocks, hubs, ["group", "root"], demand="count")
     core = core.select("group", F.explode(F.array("id", "root")).alias("id")).distinct()
     marked = crowded.join(core.withColumn("in_core", F.lit(True)), ["group", "id"], "left")
@@ -124,18 +124,19 @@ def _roots_of_strays(crowded: DataFrame, in_blocks: DataFrame, find_roots: RootF
     )
     shapes = materialize(shapes.where("n_stray > 0"))
     n_stray, n_core = F.col("n_stray"), F.col("n_core")
-    load = shapes.agg(F.sum(n_stray * (n_stray + 2.0 * n_core))).first()[0] or 0
 
     own = F.when(is_stray, bucket_of(n_stray, "id")).otherwise(n_stray + bucket_of(n_core, "id"))
     dealt = lookup(marked, shapes, "group", demand="demand").withColumn("own", own)
     dealt = dealt.withColumn("other", each_bucket(n_stray + F.when(is_stray, n_core).otherwise(0)))
-    return _roots(dealt, F.array_sort(F.array("own", "other")), load, find_roots)
+    return _roots(dealt, F.array_sort(F.array("own", "other")), find_roots)
 
 
-def _roots(rows: DataFrame, part: Column, load: float, find_roots: RootFinder) -> DataFrame:
+def _roots(
+    rows: DataFrame, part: Column, find_roots: RootFinder, load: float | None = None
+) -> DataFrame:
     """``group``, ``id`` and ``root`` of each row that joins another in its ``part`` of a group.
 
-    Tiles travel in parcels that weigh about 1 together, so that tiny ones share a call.
+    Given their total ``load``, tiles travel in parcels that weigh about 1, to share a call.
     """
 
     def link_parcel(parcel: pa.Table) -> pa.Table:
@@ -144,12 +145,13 @@ def _roots(rows: DataFrame, part: Column, load: float, find_roots: RootFinder) -
         roots = ids[find_roots(parcel)]
         return pa.table({"group": parcel["group"], "id": ids, "root": roots}).filter(ids != roots)
 
-    n_parcels = max(math.ceil(load), 4 * shuffle_width(rows))
-    n_tasks = min(n_parcels // 4, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    width, parcel = shuffle_width(rows, bytes_per_task=TEXT_BYTES_PER_TILE // 2), F.col("tile")
+    if load is not None:
+        parcel = F.pmod(parcel, F.lit(max(math.ceil(load), 4 * width)))
     return (
         rows.withColumn("tile", F.xxhash64("group", part))
-        .withColumn("parcel", F.pmod("tile", F.lit(n_parcels)))
-        .repartition(n_tasks, "parcel")
+        .withColumn("parcel", parcel)
+        .repartition(width, "parcel")
         .groupBy("parcel")
         .applyInArrow(link_parcel, "group long, id long, root long")
     )

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.documents import Chunk, document_texts, map_texts, text_slices
+from tastemill.llm.documents import Chunk, document_texts, fetch_texts, map_texts, text_slices
 from tastemill.llm.linking import confirmed_roots, spanning_links, text_weight
 from tastemill.llm.ragged import Ragged
 from tastemill.llm.superminhash import band_height, band_keys, signatures
@@ -52,8 +52,8 @@ def near_duplicate_groups(
         copies = materialize(copies.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
         distinct = sketches.withColumnRenamed("doc_id", "id").join(copies, "id", "left_semi")
 
-        candidates = materialize(_candidate_groups(distinct))
-        members = materialize(candidates.join(texts.toDF("id", "text"), "id"))
+        candidates = _candidate_groups(distinct).toDF("group", "doc_id")
+        members = fetch_texts(candidates, texts, lambda own: own.withColumnRenamed("doc_id", "id"))
         components = linked_components(spanning_links(members, text_weight("text"), rule.roots))
         classes = materialize(copies.join(components.select("id", "component"), "id", "left"))
 
