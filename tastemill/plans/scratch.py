@@ -7,7 +7,7 @@ has a true size for Spark to base its join choices on.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -52,14 +52,17 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Inside the block, Spark frees a step's shuffle files as soon as its result is stored.
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a computation in many steps, and keep nothing else that it made.
 
-    Otherwise they wait for a garbage collection, and the disk holds those of all steps at once.
+    Its scratch tables go at the end, and each step's shuffle files as soon as the step is stored.
+    Otherwise those wait for a garbage collection, and the disk holds all of them at once.
     """
-    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
-        yield
+    path = scratch_path(spark)
+    with scratch_scope(spark), setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
