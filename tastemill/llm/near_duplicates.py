@@ -19,7 +19,7 @@ from tastemill.llm.superminhash import band_height, band_keys, signatures
 from tastemill.llm.words import mix, shingle_hashes, word_hashes
 from tastemill.plans.components import linked_components
 from tastemill.plans.joins import lookup
-from tastemill.plans.scratch import materialize, releasing_shuffles
+from tastemill.plans.scratch import materialize, materialize_alone
 from tastemill.plans.tasks import to_vectors
 
 SET_DIGEST = ["digest_a", "digest_b"]
@@ -44,18 +44,20 @@ def near_duplicate_groups(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     rule = _Resemblance(shingle_words, threshold, band_height(threshold, miss_rate))
-    with releasing_shuffles(docs.sparkSession):
-        texts = document_texts(docs)
-        sketches = map_texts(texts, rule.sketch, SKETCH)
-        # Documents with the same set go through the search as one, however many they are.
-        copies = sketches.where("n_shingles > 0").groupBy(*SET_DIGEST)
-        copies = materialize(copies.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
-        distinct = sketches.withColumnRenamed("doc_id", "id").join(copies, "id", "left_semi")
-
-        candidates = _candidate_groups(distinct).toDF("group", "doc_id")
-        members = fetch_texts(candidates, texts, lambda own: own.withColumnRenamed("doc_id", "id"))
-        components = linked_components(spanning_links(members, text_weight("text"), rule.roots))
-        classes = materialize(copies.join(components.select("id", "component"), "id", "left"))
+    return materialize_alone(docs.sparkSession, lambda: _groups(document_texts(docs), rule))
+
+
+def _groups(texts: DataFrame, rule: _Resemblance) -> DataFrame:
+    sketches = map_texts(texts, rule.sketch, SKETCH)
+    # Documents with the same set go through the search as one, however many they are.
+    copies = sketches.where("n_shingles > 0").groupBy(*SET_DIGEST)
+    copies = materialize(copies.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
+    distinct = sketches.withColumnRenamed("doc_id", "id").join(copies, "id", "left_semi")
+
+    candidates = _candidate_groups(distinct).toDF("group", "doc_id")
+    members = fetch_texts(candidates, texts, lambda own: own.withColumnRenamed("doc_id", "id"))
+    components = linked_components(spanning_links(members, text_weight("text"), rule.roots))
+    classes = materialize(copies.join(components.select("id", "component"), "id", "left"))
 
     placed = lookup(sketches.drop("bands"), classes, SET_DIGEST, "left", demand="copies")
     component = F.coalesce("component", "id", "doc_id").alias("component_id")

@@ -18,19 +18,26 @@ FIRST_THREE_BYTE_LEAD = 0xE0
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_OTHER_SEPARATOR = rf"[^\x00-\x7F{LETTERS_AND_DIGITS}]"
+_BLANK_ASCII_SEPARATORS = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256))
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def normalize(texts: pa.Array, kept: str = LETTERS_AND_DIGITS) -> pa.Array:
     """Lower-case words of the ``kept`` character classes, with single spaces between them."""
-    texts = pc.utf8_lower(texts)
-    if Ragged.of_bytes(texts).values.max(initial=0) >= FIRST_THREE_BYTE_LEAD:
-        texts = pc.replace_substring_regex(texts, f"({UNSPACED})", r" \1 ")
     # A lone space is left unmatched, which spares the search nearly all of its replacements.
-    spaced = pc.replace_substring_regex(texts, f"[^{kept}]{{2,}}|[^{kept} ]", " ")
+    spaced = pc.replace_substring_regex(_lower_and_apart(texts), f"[^{kept}]{{2,}}|[^{kept} ]", " ")
     return pc.ascii_trim(spaced, " ")
 
 
+def folded_words(texts: pa.Array) -> Ragged:
+    """The ``word_hashes`` of the normalised texts. A byte table does most of the normalising."""
+    texts = pc.replace_substring_regex(_lower_and_apart(texts), _OTHER_SEPARATOR, " ")
+    text = Ragged.of_bytes(texts)
+    blanked = np.frombuffer(text.values.tobytes().translate(_BLANK_ASCII_SEPARATORS), np.uint8)
+    return _hash_words(Ragged(blanked, text.offsets))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that every bit depends on all the others."""
     values = values ^ (values >> 30)
@@ -43,18 +50,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def word_hashes(texts: pa.Array) -> Ragged:
     """A hash for each word of each text. Words are parted by ASCII white space."""
-    text = Ragged.of_bytes(texts)
-    starts, ends = _word_bounds(text)
-    padded = np.concatenate([text.values, np.zeros(8, np.uint8)])
-    eight_bytes_at = np.ndarray(len(text.values), "<u8", padded, strides=1)
-
-    n_limbs = (ends - starts + 7) >> 3
-    limbs = ranges(0, n_limbs)
-    places = np.repeat(starts, n_limbs) + 8 * limbs.values
-    left = np.repeat(ends, n_limbs) - places
-    content = eight_bytes_at[places] & _LOW_BYTES.take(left, mode="clip")
-    hashes = Ragged(mix(content + left.view(np.uint64) * GOLDEN), limbs.offsets).sums()
-    return Ragged(hashes, np.searchsorted(starts, text.offsets))
+    return _hash_words(Ragged.of_bytes(texts))
 
 
 def shingle_hashes(words: Ragged, width: int) -> Ragged:
@@ -75,6 +71,27 @@ def sequence_hashes(words: Ragged) -> np.ndarray:
     return Ragged(mix(words.values + places * GOLDEN), words.offsets).sums()
 
 
+def _lower_and_apart(texts: pa.Array) -> pa.Array:
+    texts = pc.utf8_lower(texts)
+    if Ragged.of_bytes(texts).values.max(initial=0) < FIRST_THREE_BYTE_LEAD:
+        return texts
+    return pc.replace_substring_regex(texts, f"({UNSPACED})", r" \1 ")
+
+
+def _hash_words(text: Ragged) -> Ragged:
+    starts, ends = _word_bounds(text)
+    padded = np.concatenate([text.values, np.zeros(8, np.uint8)])
+    eight_bytes_at = np.ndarray(len(text.values), "<u8", padded, strides=1)
+
+    n_limbs = (ends - starts + 7) >> 3
+    limbs = ranges(0, n_limbs)
+    places = np.repeat(starts, n_limbs) + 8 * limbs.values
+    left = np.repeat(ends, n_limbs) - places
+    content = eight_bytes_at[places] & _LOW_BYTES.take(left, mode="clip")
+    hashes = Ragged(mix(content + left.view(np.uint64) * GOLDEN), limbs.offsets).sums()
+    return Ragged(hashes, np.searchsorted(starts, text.offsets))
+
+
 def _word_bounds(text: Ragged) -> tuple[np.ndarray, np.ndarray]:
     data = text.values
     in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tastemill.llm import superminhash
 from tastemill.llm.ragged import Ragged
 from tastemill.llm.simhash import HammingIndex, WindowFingerprints, fingerprints, pigeonhole_masks
-from tastemill.llm.words import mix, normalize, shingle_hashes, word_hashes
+from tastemill.llm.words import folded_words, mix, normalize, shingle_hashes, word_hashes
 
 
 def random_hashes(count, seed=0):
@@ -46,6 +46,13 @@ def test_normalising_keeps_lower_case_words():
     assert normalize(texts).to_pylist() == ["élan vital 42", "", "", "a 中 文 b"]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text(max_size=30), min_size=1, max_size=4))
+def test_folded_words_are_the_words_of_the_normalised_text(texts):
+    found, expected = folded_words(pa.array(texts)), word_hashes(normalize(pa.array(texts)))
+    assert found.to_lists() == expected.to_lists()
+
+
 def test_fingerprints_are_the_majority_of_each_bit():
     sizes = [1, 2, 7, 255, 256, 700]
     features = Ragged.of_sizes(random_hashes(sum(sizes)), sizes)
