@@ -60,7 +60,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 2000, dictionary_bytes: int = 2**15
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 2000, dictionary_bytes: int = 112_640
 ) -> QualityModel:
     """Learn from at most ``sample_rows`` documents of each ``quality`` in ``labels``, 0 and 1.
 
