@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.pairs import ordered_pair
 from tastemill.plans.joins import lookup
-from tastemill.plans.scratch import materialize
+from tastemill.plans.scratch import materialize, materialize_summary
 
 # Contraction goes on until at most this many links remain; one task then labels those.
 MAX_REMAINDER = 50_000
@@ -38,16 +38,17 @@ def linked_components(links: DataFrame) -> DataFrame:
     links = materialize(links.select("id_a", "id_b"))
     merges = []
     for seed in count():
-        merges.append(materialize(_choose_labels(links, seed)))
-        links = materialize(_contract(links, merges[-1]))
+        merges.append(materialize_summary(_choose_labels(links, seed)))
+        links = materialize_summary(_contract(links, merges[-1]))
         if links.count() <= MAX_REMAINDER:
             break
 
-    members = materialize(reduce(_pass_down, reversed(merges), _label_remainder(links)))
+    members = materialize_summary(reduce(_pass_down, reversed(merges), _label_remainder(links)))
     components = members.groupBy("label").agg(
         F.min("id").alias("component"), F.count("*").alias("component_size")
     )
-    return lookup(members, materialize(components), "label", demand="component_size").drop("label")
+    components = materialize_summary(components)
+    return lookup(members, components, "label", demand="component_size").drop("label")
 
 
 def _choose_labels(links: DataFrame, seed: int) -> DataFrame:
@@ -77,7 +78,7 @@ def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
 def _pass_down(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Replace each label of an earlier pass by the label that it ended up with."""
     final = later.select(F.col("id").alias("label"), F.col("label").alias("final"))
-    final = materialize(earlier.groupBy("label").count().join(final, "label"))
+    final = materialize_summary(earlier.groupBy("label").count().join(final, "label"))
     return lookup(earlier, final, "label", "left", demand="count").select(
         "id", F.coalesce("final", "label").alias("label")
     )

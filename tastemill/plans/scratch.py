@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.folders import locate
+from tastemill.plans.sizing import shuffle_width
 from tastemill.session import setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -52,6 +53,14 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_summary(rows: DataFrame) -> DataFrame:
+    """``materialize`` a result no larger than its inputs, in as many files as their size warrants.
+
+    A few rows in hundreds of files would look too large to broadcast.
+    """
+    return materialize(rows.coalesce(shuffle_width(rows)))
+
+
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of a computation in many steps, and keep nothing else that it made.
 
