@@ -26,6 +26,7 @@ MAX_KNOWN_WORDS = 2_000_000
 WORDS_PER_CALL = 128
 WORDS_PER_LOOKUP = 2**16
 SEPARATOR = "~"
+MARKS = ".,!?;:"
 _PROBE = " It's  one\ttest,\nof 12\rspaced\x0bwords\x0c(naïve) \u0301a 文字 . "
 
 
@@ -69,6 +70,7 @@ class TextEncoder:
         self._id_type = np.min_scalar_type(len(self._ends_word) - 1)
         self._separator = self._encode_each([SEPARATOR]).values
         self.is_wordwise = self._encodes_words_apart()
+        self._marks = [mark for mark in MARKS if self._parts_from_letters(mark)]
         self._forget()
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
@@ -86,6 +88,24 @@ class TextEncoder:
             and all(token.content.split() == [token.content] for token in added)
         )
 
+    def _parts_from_letters(self, mark: str) -> bool:
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder()
+        pieces = [piece for piece, _ in splitter.pre_tokenize_str(f"a{mark}")] if splitter else []
+        return pieces == ["a", mark] and not any(mark in token.content for token in added.values())
+
+    def _with_marks_apart(self, texts: pa.Array) -> pa.Array:
+        """Put a space between an ASCII letter and a mark that the tokenizer would part from it."""
+        text = Ragged.of_bytes(texts)
+        is_mark = np.zeros(len(text.values), bool)
+        for mark in self._marks:
+            is_mark |= text.values == ord(mark)
+        places = np.flatnonzero(is_mark)
+        before = text.values[places - 1] | ord(" ")
+        places = places[(before >= ord("a")) & (before <= ord("z"))]
+        offsets = text.offsets + np.searchsorted(places, text.offsets)
+        spaced = Ragged(np.insert(text.values, places, ord(" ")), offsets)
+        return spaced.to_binary("u1").view(pa.string())
+
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([""]), self._encode_each([""])
         self._sorted_hashes, self._row_of_hash = np.zeros(1, np.uint64), np.zeros(1, np.int32)
@@ -93,7 +113,7 @@ class TextEncoder:
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
         if len(self._words) > MAX_KNOWN_WORDS or self._words.nbytes > 32 * MAX_KNOWN_WORDS:
             self._forget()
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = pc.ascii_split_whitespace(self._with_marks_apart(texts))
         coded = pc.dictionary_encode(words.flatten())
         rows = self._rows_of(coded.dictionary)
         ids_of_code = self._word_ids.take(rows)

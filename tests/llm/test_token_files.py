@@ -13,7 +13,7 @@ from tastemill.llm.token_files import Shard, read_token_files, write_token_files
 from tests.llm.texts import BYTE_TOKENIZER, WORD_TOKENIZER, documents, plain_ids, prose
 from tests.support import tuples
 
-PIECES = [*"aB ~~\n\t'sé1.", "́", "\xa0", "\x1c", "\x85", "İ", "Σ", "文", "<|endoftext|>", "\0"]
+PIECES = [*"aB ~~\n\t'sé1.,?", "́", "\xa0", "\x1c", "\x85", "İ", "Σ", "文", "<|endoftext|>", "\0"]
 
 
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, BYTE_TOKENIZER])
