@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tastemill.llm.ragged import bounded_slices, offsets_of
 from tastemill.plans.ranking import top_k
-from tastemill.plans.scratch import materialize
+from tastemill.plans.scratch import materialize, materialize_summary
 from tastemill.session import setting
 
 BLOOM_FILTER_SETTINGS = "spark.sql.optimizer.runtime.bloomFilter"
@@ -63,7 +63,8 @@ def fetch_texts(
     Usually few documents are asked for. Spark's Bloom filter, whose size is bounded, keeps most of
     the others out of the shuffle. It is only built for a filtered table, hence the condition.
     """
-    spark, asking = texts.sparkSession, materialize(requests.withColumn("is_asked", F.lit(1)))
+    spark = texts.sparkSession
+    asking = materialize_summary(requests.withColumn("is_asked", F.lit(1)))
     with (
         setting(spark, f"{BLOOM_FILTER_SETTINGS}.applicationSideScanSizeThreshold", "0"),
         setting(spark, f"{BLOOM_FILTER_SETTINGS}.creationSideThreshold", "1g"),

@@ -23,7 +23,7 @@ from tastemill.functions.sampling import bucket_of, each_bucket
 from tastemill.llm.ragged import run_offsets
 from tastemill.plans.joins import lookup
 from tastemill.plans.ranking import top_k
-from tastemill.plans.scratch import materialize
+from tastemill.plans.scratch import materialize, materialize_summary
 from tastemill.plans.sizing import shuffle_width
 
 PIVOTS = 16
@@ -46,7 +46,7 @@ def spanning_links(members: DataFrame, weight: Column, find_roots: RootFinder) -
     of the first row that it is connected with in its tile. A tile's ``weight`` is about 1.
     """
     sizes = members.groupBy("group").agg(F.sum(weight).alias("load"), F.count("*").alias("size"))
-    sizes = materialize(sizes.where("size > 1"))
+    sizes = materialize_summary(sizes.where("size > 1"))
     total, heaviest = sizes.agg(F.sum("load"), F.max("load")).fillna(0.0).first()
     if heaviest <= 1:
         return _as_links(_roots(members, F.lit(0), find_roots, total))
@@ -54,7 +54,7 @@ def spanning_links(members: DataFrame, weight: Column, find_roots: RootFinder) -
     crowds = sizes.where("load > 1")
     ids = lookup(members.select("group", "id"), crowds, "group", demand="size")
     pivots = top_k(ids, "group", ["id"], PIVOTS).groupBy(*crowds.columns)
-    crowds = materialize(pivots.agg(F.max("id").alias("last_pivot")))
+    crowds = materialize_summary(pivots.agg(F.max("id").alias("last_pivot")))
     small = lookup(members, crowds, "group", "left_anti", demand="size")
     crowded = lookup(members, crowds, "group", demand="size")
     in_blocks = materialize(_roots_in_blocks(crowded, find_roots))
@@ -110,11 +110,11 @@ def _roots_in_blocks(crowded: DataFrame, find_roots: RootFinder) -> DataFrame:
 def _roots_of_strays(crowded: DataFrame, in_blocks: DataFrame, find_roots: RootFinder) -> DataFrame:
     """The second pass. Each block of strays meets every block of its crowd, itself included."""
     popular = in_blocks.groupBy("group", "root").count()
-    hubs = top_k(popular, "group", [F.desc("count"), "root"], 1)
+    hubs = materialize_summary(top_k(popular, "group", [F.desc("count"), "root"], 1))
     core = lookup(in_blocks, hubs, ["group", "root"], demand="count")
     core = core.select("group", F.explode(F.array("id", "root")).alias("id")).distinct()
     marked = crowded.join(core.withColumn("in_core", F.lit(True)), ["group", "id"], "left")
-    marked = materialize(marked)
+    marked = materialize_summary(marked)
 
     is_stray = F.col("in_core").isNull()
     shapes = marked.groupBy("group").agg(
@@ -122,7 +122,7 @@ def _roots_of_strays(crowded: DataFrame, in_blocks: DataFrame, find_roots: RootF
         F.ceil(F.sum(F.when(is_stray, 0).otherwise(F.col("weight")))).alias("n_core"),
         F.count("*").alias("demand"),
     )
-    shapes = materialize(shapes.where("n_stray > 0"))
+    shapes = materialize_summary(shapes.where("n_stray > 0"))
     n_stray, n_core = F.col("n_stray"), F.col("n_core")
 
     own = F.when(is_stray, bucket_of(n_stray, "id")).otherwise(n_stray + bucket_of(n_core, "id"))
@@ -140,10 +140,10 @@ def _roots(
     """
 
     def link_parcel(parcel: pa.Table) -> pa.Table:
-        parcel = parcel.take(np.lexsort((parcel["id"], parcel["tile"]))).combine_chunks()
-        ids = parcel["id"].to_numpy()
-        roots = ids[find_roots(parcel)]
-        return pa.table({"group": parcel["group"], "id": ids, "root": roots}).filter(ids != roots)
+        parcel = parcel.sort_by([("tile", "ascending"), ("id", "ascending")]).combine_chunks()
+        roots = find_roots(parcel)
+        linked = parcel.select(["group", "id"]).append_column("root", parcel["id"].take(roots))
+        return linked.filter(roots != np.arange(len(roots)))
 
     width, parcel = shuffle_width(rows, bytes_per_task=TEXT_BYTES_PER_TILE // 2), F.col("tile")
     if load is not None:
@@ -153,9 +153,9 @@ def _roots(
         .withColumn("parcel", parcel)
         .repartition(width, "parcel")
         .groupBy("parcel")
-        .applyInArrow(link_parcel, "group long, id long, root long")
+        .applyInArrow(link_parcel, rows.selectExpr("group", "id", "id AS root").schema)
     )
 
 
 def _as_links(roots: DataFrame) -> DataFrame:
-    return roots.select(F.col("root").alias("id_a"), F.col("id").alias("id_b")).distinct()
+    return roots.select(F.col("root").alias("id_a"), F.col("id").alias("id_b"))

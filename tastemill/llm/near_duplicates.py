@@ -19,7 +19,7 @@ from tastemill.llm.superminhash import band_height, band_keys, signatures
 from tastemill.llm.words import mix, shingle_hashes, word_hashes
 from tastemill.plans.components import linked_components
 from tastemill.plans.joins import lookup
-from tastemill.plans.scratch import materialize, materialize_alone
+from tastemill.plans.scratch import materialize_alone, materialize_summary
 from tastemill.plans.tasks import to_vectors
 
 SET_DIGEST = ["digest_a", "digest_b"]
@@ -51,13 +51,13 @@ def _groups(texts: DataFrame, rule: _Resemblance) -> DataFrame:
     sketches = map_texts(texts, rule.sketch, SKETCH)
     # Documents with the same set go through the search as one, however many they are.
     copies = sketches.where("n_shingles > 0").groupBy(*SET_DIGEST)
-    copies = materialize(copies.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
-    distinct = sketches.withColumnRenamed("doc_id", "id").join(copies, "id", "left_semi")
+    first, size = F.min("doc_id").alias("id"), F.count("*").alias("copies")
+    sets = materialize_summary(copies.agg(first, size, F.first("bands").alias("bands")))
 
-    candidates = _candidate_groups(distinct).toDF("group", "doc_id")
+    candidates = _candidate_groups(sets).toDF("group", "doc_id")
     members = fetch_texts(candidates, texts, lambda own: own.withColumnRenamed("doc_id", "id"))
     components = linked_components(spanning_links(members, text_weight("text"), rule.roots))
-    classes = materialize(copies.join(components.select("id", "component"), "id", "left"))
+    classes = materialize_summary(sets.drop("bands").join(components, "id", "left"))
 
     placed = lookup(sketches.drop("bands"), classes, SET_DIGEST, "left", demand="copies")
     component = F.coalesce("component", "id", "doc_id").alias("component_id")
@@ -73,13 +73,13 @@ def _candidate_groups(sketches: DataFrame) -> DataFrame:
     """
     banded = sketches.select("id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size"))
-    shared = lookup(banded, materialize(buckets.where("size > 1")), "band", demand="size")
+    shared = lookup(banded, materialize_summary(buckets.where("size > 1")), "band", demand="size")
     leaders = shared.groupBy("id").agg(
         F.min("first").alias("leader"), F.collect_list("band").alias("bands")
     )
-    shared = materialize(leaders).select("id", "leader", F.explode("bands").alias("band"))
+    shared = materialize_summary(leaders).select("id", "leader", F.explode("bands").alias("band"))
     homes = shared.groupBy("band").agg(F.min("leader").alias("group"), F.count("*").alias("size"))
-    housed = lookup(shared, materialize(homes), "band", demand="size")
+    housed = lookup(shared, materialize_summary(homes), "band", demand="size")
     return housed.select("group", "id").distinct()
 
 
