@@ -11,7 +11,7 @@ from tastemill.operators import approximate, neighbors, similarity, user_neighbo
 from tastemill.operators.catalog import catalog_titles
 from tastemill.operators.ratings import center_ratings
 from tastemill.plans.joins import lookup
-from tastemill.plans.scratch import materialize, scratch_path
+from tastemill.plans.scratch import scratch_path
 from tastemill.queries import inputs
 from tastemill.sources.readers import read_similarity
 from tastemill.sources.writers import write_similarity
@@ -79,7 +79,7 @@ def similar_movies_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the item similarities in one global order, and load them back with their position."""
     pairs = similarity.adjusted_cosine_similarity(inputs.preferences(spark, data_dir))
-    ordered = similarity.sort_similarity(materialize(pairs.drop("n_common")))
+    ordered = similarity.sort_similarity(pairs.drop("n_common"))
     return read_similarity(spark, write_similarity(ordered, scratch_path(spark, "similarity")))
 
 
