@@ -19,11 +19,14 @@ SETTINGS = {
 }
 
 # Spark's defaults suit large partitions. On one machine they leave cores idle, and make each
-# short task pay for a large memory page and for compiling its code again.
+# short task pay for a large memory page and for compiling its code again. A batch session with one
+# user also needs neither short collector pauses nor a class loader for each session.
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.ui.showConsoleProgress": "false",
