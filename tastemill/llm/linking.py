@@ -5,7 +5,8 @@ link for each member that joined another. A small group is one tile. A larger on
 two passes. First it is cut into blocks, each with a copy of the same few pivots, and the members
 that reach the most popular pivot form its *core*. They are connected already, so the second pass
 only tiles the pairs that involve a *stray*. A crowd of near copies thus costs linear work, and no
-pair that could still connect anything is left out.
+pair that could still connect anything is left out. A *loose* crowd, with many blocks of strays, is
+first broken up by the caller's finer grouping, if there is one.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from tastemill.plans.sizing import shuffle_width
 PIVOTS = 16
 TEXTS_PER_TILE = 1024
 TEXT_BYTES_PER_TILE = 4 * 2**20
+# The second pass copies a crowd once for each block of strays. With more, it is a loose one.
+FEW_STRAY_BLOCKS = 8
 
 RootFinder = Callable[[pa.Table], np.ndarray]
 
@@ -38,12 +41,18 @@ def text_weight(text: str) -> Column:
     return F.least(1 / TEXTS_PER_TILE + F.octet_length(text) / TEXT_BYTES_PER_TILE, F.lit(1.0))
 
 
-def spanning_links(members: DataFrame, weight: Column, find_roots: RootFinder) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    weight: Column,
+    find_roots: RootFinder,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links (``id_a``, ``id_b``) that connect whatever is connected within any group.
 
     ``members`` has ``group``, ``id`` and the columns that ``find_roots`` needs; it is read several
     times. ``find_roots`` gets rows sorted by ``tile`` and ``id``, and returns for each the position
     of the first row that it is connected with in its tile. A tile's ``weight`` is about 1.
+    ``regroup`` stores the members of loose crowds in new groups, which part no two that link.
     """
     sizes = members.groupBy("group").agg(F.sum(weight).alias("load"), F.count("*").alias("size"))
     sizes = materialize_summary(sizes.where("size > 1"))
@@ -58,8 +67,15 @@ def spanning_links(members: DataFrame, weight: Column, find_roots: RootFinder) -
     small = lookup(members, crowds, "group", "left_anti", demand="size")
     crowded = lookup(members, crowds, "group", demand="size")
     in_blocks = materialize(_roots_in_blocks(crowded, find_roots))
-    of_strays = _roots_of_strays(crowded.withColumn("weight", weight), in_blocks, find_roots)
-    return _as_links(_roots(small, F.lit(0), find_roots, total).union(in_blocks).union(of_strays))
+    links = _as_links(_roots(small, F.lit(0), find_roots, total).union(in_blocks))
+
+    marked, shapes = _mark_cores(crowded.withColumn("weight", weight), in_blocks)
+    is_loose = F.col("n_stray") > FEW_STRAY_BLOCKS
+    if regroup and not shapes.where(is_loose).isEmpty():
+        loose = lookup(marked, shapes.where(is_loose), "group", "left_semi", demand="demand")
+        links = links.union(spanning_links(regroup(loose), weight, find_roots))
+        shapes = shapes.where(~is_loose)
+    return links.union(_as_links(_roots_of_strays(marked, shapes, find_roots)))
 
 
 def confirmed_roots(
@@ -107,8 +123,8 @@ def _roots_in_blocks(crowded: DataFrame, find_roots: RootFinder) -> DataFrame:
     return _roots(crowded.withColumn("block", F.explode(blocks)), F.col("block"), find_roots)
 
 
-def _roots_of_strays(crowded: DataFrame, in_blocks: DataFrame, find_roots: RootFinder) -> DataFrame:
-    """The second pass. Each block of strays meets every block of its crowd, itself included."""
+def _mark_cores(crowded: DataFrame, in_blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members with ``in_core``, and the blocks of either kind in each crowd that has strays."""
     popular = in_blocks.groupBy("group", "root").count()
     hubs = materialize_summary(top_k(popular, "group", [F.desc("count"), "root"], 1))
     core = lookup(in_blocks, hubs, ["group", "root"], demand="count")
@@ -122,9 +138,12 @@ def _roots_of_strays(crowded: DataFrame, in_blocks: DataFrame, find_roots: RootF
         F.ceil(F.sum(F.when(is_stray, 0).otherwise(F.col("weight")))).alias("n_core"),
         F.count("*").alias("demand"),
     )
-    shapes = materialize_summary(shapes.where("n_stray > 0"))
-    n_stray, n_core = F.col("n_stray"), F.col("n_core")
+    return marked, materialize_summary(shapes.where("n_stray > 0"))
 
+
+def _roots_of_strays(marked: DataFrame, shapes: DataFrame, find_roots: RootFinder) -> DataFrame:
+    """The second pass. Each block of strays meets every block of its crowd, itself included."""
+    is_stray, n_stray, n_core = F.isnull("in_core"), F.col("n_stray"), F.col("n_core")
     own = F.when(is_stray, bucket_of(n_stray, "id")).otherwise(n_stray + bucket_of(n_core, "id"))
     dealt = lookup(marked, shapes, "group", demand="demand").withColumn("own", own)
     dealt = dealt.withColumn("other", each_bucket(n_stray + F.when(is_stray, n_core).otherwise(0)))

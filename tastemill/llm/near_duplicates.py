@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tastemill.llm.superminhash import band_height, band_keys, signatures
 from tastemill.llm.words import mix, shingle_hashes, word_hashes
 from tastemill.plans.components import linked_components
 from tastemill.plans.joins import lookup
-from tastemill.plans.scratch import materialize_alone, materialize_summary
+from tastemill.plans.scratch import materialize, materialize_alone, materialize_summary
 from tastemill.plans.tasks import to_vectors
 
 SET_DIGEST = ["digest_a", "digest_b"]
@@ -56,7 +57,8 @@ def _groups(texts: DataFrame, rule: _Resemblance) -> DataFrame:
 
     candidates = _candidate_groups(sets).toDF("group", "doc_id")
     members = fetch_texts(candidates, texts, lambda own: own.withColumnRenamed("doc_id", "id"))
-    components = linked_components(spanning_links(members, text_weight("text"), rule.roots))
+    links = spanning_links(members, text_weight("text"), rule.roots, partial(_by_rarity, rule))
+    components = linked_components(links)
     classes = materialize_summary(sets.drop("bands").join(components, "id", "left"))
 
     placed = lookup(sketches.drop("bands"), classes, SET_DIGEST, "left", demand="copies")
@@ -83,6 +85,26 @@ def _candidate_groups(sketches: DataFrame) -> DataFrame:
     return housed.select("group", "id").distinct()
 
 
+def _by_rarity(rule: _Resemblance, members: DataFrame) -> DataFrame:
+    """Regroup documents that fill a bucket without being copies, such as pages of one template.
+
+    With shingles ordered from rare to common, sets that resemble each other must meet before either
+    has less than the threshold's share left (Bayardo, Ma and Srikant, 2007). The template's
+    shingles come last, and so bring no documents together.
+    """
+    texts = materialize(members.select("id", "text").distinct())
+    sets = map_texts(texts, rule.list_shingles, "id long, n_shingles long, shingles array<long>")
+    held = sets.select("id", "n_shingles", F.explode("shingles").alias("shingle"))
+    counts = materialize_summary(held.groupBy("shingle").count().where("count > 1"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    shared = lookup(held, counts, "shingle", demand="count").groupBy("id", "n_shingles")
+    shared = shared.agg(rarest_first.alias("shared"))
+
+    n_rare = (F.size("shared") - F.floor(rule.threshold * F.col("n_shingles")) + 1).cast("int")
+    rare = shared.where(n_rare > 0).select("id", F.slice("shared", 1, n_rare).alias("bands"))
+    return materialize(_candidate_groups(materialize(rare)).join(texts, "id"))
+
+
 @dataclass(frozen=True)
 class _Resemblance:
     """What tasks need to sketch texts and to confirm that two resemble each other."""
@@ -98,6 +120,11 @@ class _Resemblance:
             digest = [hashes.sums().view(np.int64) for hashes in (sets, remixed)]
             yield [ids, sets.sizes, *digest, to_vectors(bands)]
 
+    def list_shingles(self, chunks: Iterator[Chunk]) -> Iterator[list]:
+        for ids, texts in chunks:
+            sets = self._sets(texts)
+            yield [ids, sets.sizes, Ragged(sets.values.view(np.int64), sets.offsets).to_lists()]
+
     def roots(self, members: pa.Table) -> np.ndarray:
         texts = members["text"].chunk(0)
         sets, bands = zip(*(self._sets_and_bands(texts[part]) for part in text_slices(texts)))
@@ -129,6 +156,9 @@ class _Resemblance:
 
         return confirmed_roots(members["tile"].to_numpy(), candidates, confirm)
 
+    def _sets(self, texts: pa.Array) -> Ragged:
+        return shingle_hashes(word_hashes(pc.ascii_lower(texts)), self.shingle_words).distinct()
+
     def _sets_and_bands(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        sets = shingle_hashes(word_hashes(pc.ascii_lower(texts)), self.shingle_words).distinct()
+        sets = self._sets(texts)
         return sets, band_keys(signatures(sets), self.band_height)

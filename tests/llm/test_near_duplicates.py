@@ -5,6 +5,7 @@ import string
 
 import pytest
 
+from tastemill.llm import linking, near_duplicates
 from tastemill.llm.documents import unique_documents
 from tastemill.llm.near_duplicates import near_duplicate_groups
 from tests.llm.texts import components, documents, edited, prose
@@ -57,6 +58,23 @@ def test_no_link_is_lost_when_crowds_are_cut_into_tiles(spark, tiny_limits):
     assert tuples(groups) == by_all_pairs(corpus(), 3, 85)
 
 
+def test_pages_of_one_template_meet_only_their_own_copies(spark, tiny_limits, monkeypatch):
+    texts = {page: f"{prose('template', 150)} {prose(page, 30)}" for page in range(60)}
+    texts |= {100 + page: edited(texts[page], page, 1 + page % 7) for page in range(14)}
+    group_sizes, by_rarity = [], near_duplicates._by_rarity
+
+    def watched(rule, members):
+        regrouped = by_rarity(rule, members)
+        group_sizes.extend(size for _, size in tuples(regrouped.groupBy("group").count()))
+        return regrouped
+
+    monkeypatch.setattr(linking, "FEW_STRAY_BLOCKS", 1)
+    monkeypatch.setattr(near_duplicates, "_by_rarity", watched)
+    groups = near_duplicate_groups(documents(spark, texts.items()), 3, 0.85)
+    assert tuples(groups) == by_all_pairs(texts, 3, 85)
+    assert set(group_sizes) == {2}
+
+
 def test_no_documents_give_no_rows(no_documents):
     assert tuples(near_duplicate_groups(no_documents)) == []
 
