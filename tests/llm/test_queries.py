@@ -1,5 +1,6 @@
 """The ready-made queries on a data folder, against its labels and plain computations."""
 
+import re
 import zlib
 from itertools import accumulate
 
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tastemill.llm import queries
+from tests.llm.test_near_duplicates import by_all_pairs
 from tests.llm.texts import plain_ids
 from tests.support import keyed, ranked, tuples
 
@@ -21,6 +23,10 @@ def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+def wording(text):
+    return " ".join(["", *re.findall(r"[^\W_]+", (text or "").lower()), ""])
+
+
 @pytest.fixture(scope="module")
 def token_ids(small_data):
     texts = column(small_data, "documents", "doc_id", "text")
@@ -67,3 +73,25 @@ def test_packed_pieces_cover_every_document(spark, small_data, token_ids):
         for doc_id, ids in token_ids.items()
         for start in range(0, len(ids) + 1, 2048)
     }
+
+
+def test_near_duplicate_documents_equal_those_of_all_pairs(spark, small_data):
+    expected = by_all_pairs(column(small_data, "documents", "doc_id", "text"), 3, 85)
+    assert not all(kept for *_, kept in expected)
+    assert tuples(queries.near_duplicate_documents(spark, small_data)) == expected
+
+
+def test_quoted_items_are_found_and_other_documents_are_clean(spark, medium_data):
+    def runs(text):
+        words = text.split()
+        return set(zip(*(words[start:] for start in range(8))))
+
+    items = [wording(text) for text in column(medium_data, "benchmark", "item_id", "text").values()]
+    texts = column(medium_data, "documents", "doc_id", "text")
+    texts = {doc_id: wording(text) for doc_id, text in texts.items()}
+    quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
+    item_runs = set().union(*map(runs, items))
+    touching = {doc_id for doc_id, text in texts.items() if runs(text) & item_runs}
+
+    found = queries.benchmark_contamination(spark, medium_data).where("contaminated")
+    assert set() < quoting <= {row.doc_id for row in found.collect()} <= touching
