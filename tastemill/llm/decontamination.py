@@ -1,4 +1,4 @@
-"""Find benchmark items in documents: SimHash windows, a Hamming index and exact verification."""
+"""Find benchmark items in documents: shared shingles or SimHash windows, then verification."""
 
 from __future__ import annotations
 
@@ -24,6 +24,9 @@ SHARD_BYTES = 4 * 2**20
 # Window sizes are item lengths rounded down to this many leading binary digits.
 SIZE_DIGITS = 3
 WINDOWS_PER_STEP = 2**14
+# A table over this many bits of a shingle's hash spares most shingles the search among the items'.
+SIEVE_BITS = 22
+SLACK = 1e-6
 
 MATCH = "doc_id long, item_id long, first_word long, n_words long, similarity double"
 
@@ -33,15 +36,16 @@ def find_contamination(
     benchmark: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    radius: int = 9,
+    radius: int | None = None,
 ) -> DataFrame:
     """Tell for each document which items of ``benchmark`` (``item_id``, ``text``) it contains.
 
-    Texts are compared in lower case with only their letters and digits. A window of each item size
-    slides over every word of every document. Where its fingerprint is within ``radius`` bits of an
-    item's, the item is compared with the passage of its own length: the weighted Jaccard similarity
-    of their sets of ``shingle_words``-word shingles must reach ``threshold``. Shingles that many
-    items share, such as instructions, weigh less. A verbatim item is always found.
+    Texts are compared in lower case with only their letters and digits. An item matches a passage
+    of its own length, or one cut short by an end of the document, if the weighted Jaccard
+    similarity of their sets of ``shingle_words``-word shingles reaches ``threshold``. Shingles that
+    many items share, such as instructions, weigh less. Every such match is found. With a
+    ``radius``, only passages count whose SimHash fingerprint is within that many bits of the
+    item's, which holds for all verbatim items but not for all edited ones.
 
     Returns ``doc_id``, ``contaminated``, ``similarity`` (the highest, or null) and ``matches``: for
     each item found, its best passage, the earliest on ties. Items with the same text count under
@@ -49,7 +53,7 @@ def find_contamination(
     documents are clean, as all are against an empty benchmark. Documents without an id are left
     out, rows that share one count once, other columns are ignored, and no documents give no rows.
     """
-    if shingle_words < 2 or not 0 < threshold <= 1 or radius < 0:
+    if shingle_words < 2 or not 0 < threshold <= 1 or (radius or 0) < 0:
         raise ValueError("shingle_words must be 2 or more, threshold in (0, 1] and radius from 0")
     texts = document_texts(docs)
     passes = [
@@ -147,8 +151,10 @@ def _shards(benchmark: DataFrame, shingle_words: int) -> Iterator[_Shard]:
         )
 
 
-def _match(shard: _Shard, threshold: float, radius: int, chunks: Iterator[Chunk]) -> Iterator[list]:
-    items = _ItemIndex(shard, radius)
+def _match(
+    shard: _Shard, threshold: float, radius: int | None, chunks: Iterator[Chunk]
+) -> Iterator[list]:
+    items = _ShingleIndex(shard, threshold) if radius is None else _WindowIndex(shard, radius)
     for ids, texts in chunks:
         words = word_hashes(normalize(texts))
         best = {}
@@ -162,22 +168,84 @@ def _match(shard: _Shard, threshold: float, radius: int, chunks: Iterator[Chunk]
             yield [ids.take(found_in), item_ids, *map(list, zip(*best.values()))]
 
 
-class _ItemIndex:
-    """The windows of a shard's items, in one Hamming index for each size."""
+class _Items:
+    """The weighted shingles of a shard's items."""
 
-    def __init__(self, shard: _Shard, radius: int):
+    def __init__(self, shard: _Shard):
         self._width = shard.shingle_words
-        words = word_hashes(normalize(shard.items["text"].combine_chunks()))
-        self._lengths = words.sizes
-        self._sets = shingle_hashes(words, self._width).distinct()
+        self._words = word_hashes(normalize(shard.items["text"].combine_chunks()))
+        self._lengths = self._words.sizes
+        self._sets = shingle_hashes(self._words, self._width).distinct()
         shared = shard.weights["shingle"].to_numpy().view(np.uint64).tolist()
         self._weights = dict(zip(shared, shard.weights["weight"].to_pylist()))
 
+    def similarity(self, item: int, passage: np.ndarray) -> float:
+        """Weighted Jaccard similarity. A shingle that the item lacks has the full weight of 1."""
+        shingles = shingle_hashes(Ragged.of_sizes(passage, [len(passage)]), self._width)
+        seen, own = set(shingles.values.tolist()), set(self._sets.row(item).tolist())
+        return self._weight_of(own & seen) / (self._weight_of(own) + len(seen - own))
+
+    def _weight_of(self, shingles: set[int]) -> float:
+        return math.fsum(self._weights.get(shingle, 1.0) for shingle in shingles)
+
+
+class _ShingleIndex(_Items):
+    """Finds every passage that holds ``threshold`` of an item's weight, as each match must.
+
+    An item is filed under its rarest shingles, so many that the others weigh less than that.
+    """
+
+    def __init__(self, shard: _Shard, threshold: float):
+        super().__init__(shard)
+        weights = [self._weights.get(shingle, 1.0) for shingle in self._sets.values.tolist()]
+        self._shares = Ragged(np.array(weights), self._sets.offsets)
+        self._needed = threshold - SLACK
+        is_key = Ragged(np.zeros(len(weights), bool), self._sets.offsets)
+        for item in np.flatnonzero(self._lengths >= self._width):
+            shares = self._shares.row(item)
+            shares /= shares.sum()
+            order = np.argsort(shares)
+            is_key.row(item)[order] = np.cumsum(shares[order]) >= self._needed
+
+        keys = self._sets.keep(is_key.values)
+        order = np.argsort(keys.values)
+        self._keys, self._owners = keys.values[order], keys.owners[order]
+        self._sieve = np.zeros(2**SIEVE_BITS, bool)
+        self._sieve[self._keys >> (64 - SIEVE_BITS)] = True
+
+    def candidates(self, words: Ragged) -> Iterator[tuple[int, int, int, int]]:
+        """Each document, item and span of words that may match, in that order."""
+        shingles = shingle_hashes(words, self._width)
+        asking = shingles.keep(self._sieve[shingles.values >> (64 - SIEVE_BITS)])
+        for doc in np.flatnonzero((asking.sizes > 0) & (words.sizes >= self._width)).tolist():
+            asked = np.unique(asking.row(doc))
+            first, last = (np.searchsorted(self._keys, asked, side) for side in ("left", "right"))
+            for item in np.unique(self._owners[ranges(first, last - first).values]).tolist():
+                for start, end in self._spans(item, shingles.row(doc)):
+                    yield doc, item, start, end
+
+    def _spans(self, item: int, shingles: np.ndarray) -> list[list[int]]:
+        """The spans whose ``shingles``, repeats included, add up to the share that is needed."""
+        own, n_shingles = self._sets.row(item), self._lengths[item] - self._width + 1
+        places = np.searchsorted(own, shingles) % len(own)
+        shares = np.where(own[places] == shingles, self._shares.row(item)[places], 0)
+        running = np.concatenate([[0], np.cumsum(shares)])
+        starts = np.arange(1 - n_shingles, len(shingles))
+        starts, ends = np.maximum(starts, 0), np.minimum(starts + n_shingles, len(shingles))
+        enough = running[ends] - running[starts] >= self._needed
+        return np.column_stack([starts[enough], ends[enough] + self._width - 1]).tolist()
+
+
+class _WindowIndex(_Items):
+    """The windows of a shard's items, in one Hamming index for each size."""
+
+    def __init__(self, shard: _Shard, radius: int):
+        super().__init__(shard)
         sizes = np.array([window_size(length) for length in self._lengths.tolist()], np.int64)
         self._by_size = {}
         for size in set(sizes[self._lengths >= self._width].tolist()):
             items = np.flatnonzero((sizes == size) & (self._lengths >= self._width))
-            own = words.take(items)
+            own = self._words.take(items)
             prints = [part for _, _, part in window_fingerprints(own.values, [size])]
             shifts = ranges(0, own.sizes - size + 1)
             inside = np.concatenate(prints)[own.offsets[shifts.owners] + shifts.values]
@@ -199,12 +267,3 @@ class _ItemIndex:
             found = np.column_stack([docs, items[entries], np.maximum(starts, 0), ends])
             spans.update(map(tuple, found[places + size <= lengths].tolist()))
         return sorted(spans)
-
-    def similarity(self, item: int, passage: np.ndarray) -> float:
-        """Weighted Jaccard similarity. A shingle that the item lacks has the full weight of 1."""
-        shingles = shingle_hashes(Ragged.of_sizes(passage, [len(passage)]), self._width)
-        seen, own = set(shingles.values.tolist()), set(self._sets.row(item).tolist())
-        return self._weight_of(own & seen) / (self._weight_of(own) + len(seen - own))
-
-    def _weight_of(self, shingles: set[int]) -> float:
-        return math.fsum(self._weights.get(shingle, 1.0) for shingle in shingles)

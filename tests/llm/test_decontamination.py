@@ -34,7 +34,8 @@ def best_window(text, item):
     return max(weight(own & seen) / (weight(own) + len(seen - own)) for seen in windows)
 
 
-def test_planted_items_are_found_and_nothing_else(spark):
+@pytest.mark.parametrize("options", [{}, {"radius": 9}])
+def test_planted_items_are_found_and_nothing_else(spark, options):
     texts = {item_id: around(item, item_id) for item_id, item in ITEMS.items()}
     halves = ITEMS[59].split()
     texts |= {
@@ -51,7 +52,7 @@ def test_planted_items_are_found_and_nothing_else(spark):
     }
     odd_items = [(2000, ITEMS[31]), (2001, None), (2002, ""), (None, "too short")]
     benchmark = frame(spark, [*ITEMS.items(), *odd_items], BENCHMARK)
-    result = find_contamination(documents(spark, texts.items()), benchmark)
+    result = find_contamination(documents(spark, texts.items()), benchmark, **options)
 
     expected = {doc_id: [] for doc_id in texts}
     expected |= {n: [(n, 40, len(item.split()), 1.0)] for n, item in ITEMS.items()}
@@ -61,20 +62,44 @@ def test_planted_items_are_found_and_nothing_else(spark):
     assert keyed(result, "contaminated", "doc_id") == {k: bool(v) for k, v in expected.items()}
 
 
-def test_edited_items_get_the_similarity_of_their_best_window(spark, tiny_limits):
+@pytest.mark.parametrize("options", [{}, {"radius": 12}])
+def test_edited_items_get_the_similarity_of_their_best_window(spark, tiny_limits, options):
     sources = dict(enumerate([100, 140, 300, 1000, 1001, 1002] * 4))
     texts = {
         doc_id: around(edited(ITEMS[item_id], doc_id, 1 if doc_id < 18 else 25), doc_id)
         for doc_id, item_id in sources.items()
     }
     benchmark = frame(spark, ITEMS.items(), BENCHMARK)
-    result = find_contamination(documents(spark, texts.items()), benchmark, radius=12)
+    result = find_contamination(documents(spark, texts.items()), benchmark, **options)
     best = {doc_id: best_window(texts[doc_id], ITEMS[item]) for doc_id, item in sources.items()}
     expected = {doc_id: value for doc_id, value in best.items() if value >= 0.8}
     assert len(expected) == 18
     assert keyed(result.where("contaminated"), "similarity", "doc_id") == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("options", [{}, {"threshold": 0.5}])
+def test_no_short_item_is_missed_for_an_edit_near_its_end(spark, options):
+    # The items and their corrupted quotations are made up for the test.
+    items, texts = {}, {}
+    for n, (length, n_cut) in enumerate([(16, 1), (24, 2), (40, 4), (56, 5), (40, 9)] * 12):
+        items[n] = prose(("short", n), length)
+        words, filler = items[n].split(), prose(("filler", n), n_cut)
+        head, tail = " ".join(words[:-n_cut]), " ".join(words[n_cut:])
+        texts[n] = [around(f"{head} {filler}", n), around(f"{filler} {tail}", n), head][n % 3]
+
+    def best_passage(n):
+        own, words, size = shingles(items[n].split()), texts[n].split(), len(items[n].split())
+        passages = (shingles(words[max(at, 0) : at + size]) for at in range(-size, len(words)))
+        return max(len(own & seen) / len(own | seen) for seen in passages)
+
+    best = {n: best_passage(n) for n in items}
+    expected = {n: value for n, value in best.items() if value >= options.get("threshold", 0.8)}
+    assert len(expected) == (60 if options else 48)
+    benchmark = frame(spark, items.items(), BENCHMARK)
+    result = find_contamination(documents(spark, texts.items()), benchmark, **options)
+    assert keyed(result.where("contaminated"), "similarity", "doc_id") == pytest.approx(expected)
+
+
 def test_empty_tables(spark, no_documents):
     clean = find_contamination(documents(spark, [(1, "some text")]), frame(spark, [], BENCHMARK))
     assert tuples(clean) == [(1, False, None, [])]
