@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,9 +13,15 @@ from tastemill.operators.als import GENERALIZING, AlsSettings, FactorModel, trai
 from tastemill.operators.als_lists import recommend_items
 from tastemill.operators.catalog import in_catalog
 from tastemill.operators.evaluation import Holdout, split_at_random
-from tastemill.operators.item_knn import fit_item_knn, predict_item_knn, score_cells
+from tastemill.operators.item_knn import (
+    fit_item_knn,
+    neighbor_weights,
+    predict_item_knn,
+    score_cells,
+)
 from tastemill.operators.ratings import CELL
-from tastemill.operators.scoring import top_n_recommendations
+from tastemill.operators.scoring import reachable_scores, top_n_recommendations
+from tastemill.operators.terms import Formula, Scores, Terms, weighted_mean_formula
 from tastemill.plans.concurrency import run_together
 from tastemill.plans.joins import lookup
 from tastemill.plans.scratch import materialize
@@ -23,6 +29,8 @@ from tastemill.plans.scratch import materialize
 BLENDING_HOLDOUT = Holdout(train_share=0.9, user_share=1.0)
 # The plain average of both models counts as much as this many held-out ratings.
 PRIOR_RATINGS = 30
+# Scores that differ by less than this may tie once they are rounded.
+TIE_SLACK = 1e-5
 
 SIGNALS = ("factor_score", "neighbor_score")
 
@@ -67,29 +75,42 @@ class HybridModel:
     def recommend(self, catalog: DataFrame | None = None, n: int = 10) -> DataFrame:
         """Each user's ``n`` best unrated ``catalog`` items by the blended score.
 
-        The cells with a neighbour score are few, and are all blended. For any other cell the blend
-        is a multiple of the factor score, so a vector search finds the best of those.
+        Every cell with a neighbour score is blended in the task that finds it, and only those that
+        bear on a list leave the task. For any other cell the blend is a multiple of the factor
+        score, so a vector search finds the best of those.
         """
-        nearby = predict_item_knn(self.ratings, self.neighbors, catalog)
-        nearby = nearby.select(*CELL, F.col("score").alias("neighbor_score"))
-        nearby = self.factors.score(nearby).withColumnRenamed("score", "factor_score")
-        scores = self.blend.score().alias("score"), self.blend.score("factor_score").alias("alone")
-        blended = materialize(nearby.select(*CELL, *scores))
-        best = materialize(top_n_recommendations(blended, n))
-
-        # The search has to pass over a blended cell only if its factor score alone would rank.
-        floors = best.where(F.col("rank") == n).select("user_id", F.col("score").alias("floor"))
-        in_the_way = lookup(blended, floors, "user_id", "left")
-        in_the_way = in_the_way.where("floor IS NULL OR alone >= floor - 1e-5").select(*CELL)
-        exclude = in_the_way.union(best.select(*CELL)).union(self.ratings.select(*CELL))
+        blended = materialize(self._contenders(catalog, n).select(*CELL, "score"))
+        exclude = blended.select(*CELL).union(self.ratings.select(*CELL))
 
         slope = self.blend.factor_weight + self.blend.neighbor_weight
         scaled = F.transform("features", lambda value: value * slope)
         users = self.factors.users.withColumn("features", scaled)
         linear = FactorModel(users, in_catalog(self.factors.items, catalog))
-        others = recommend_items(linear, n, exclude=materialize(exclude))
+        others = recommend_items(linear, n, exclude=exclude).drop("rank")
         others = others.withColumn("score", rounded(F.col("score") + self.blend.intercept))
-        return top_n_recommendations(best.unionByName(others), n)
+        return top_n_recommendations(blended.unionByName(others), n)
+
+    def _contenders(self, catalog: DataFrame | None, n: int) -> DataFrame:
+        """At least the blended cells that rank, or that would by their factor score alone."""
+        users, items = self.factors.users, self.factors.items
+        (rank,) = items.select(F.size("features")).first() or (0,)
+        factors = {f"factor_{index}": F.col("features")[index] for index in range(rank)}
+
+        def with_factors(rows: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
+            table = vectors.withColumns(factors).select(key, "n_ratings", *factors)
+            return materialize(lookup(rows, table, key, demand="n_ratings").drop("n_ratings"))
+
+        def by_joins(rows: DataFrame) -> DataFrame:
+            nearby = predict_item_knn(rows, self.neighbors, catalog)
+            both = self.factors.score(nearby.toDF(*CELL, "neighbor_score", "n_terms"))
+            both = both.withColumnRenamed("score", "factor_score")
+            return both.select(*CELL, self.blend.score().alias("score"), "n_terms")
+
+        own = with_factors(self.ratings.select(*CELL, "rating"), users, "user_id")
+        targets = items.withColumnRenamed("item_id", "target_id")
+        weights = with_factors(neighbor_weights(self.neighbors, catalog), targets, "target_id")
+        formula = _contender_formula(self.blend, list(factors), n)
+        return reachable_scores(own, weights, formula, by_joins, keeps_few=True)
 
 
 def fit_hybrid(
@@ -123,3 +144,28 @@ def fit_blend(scored: DataFrame, prior_ratings: float = PRIOR_RATINGS) -> Blend:
     weights = np.linalg.solve(system[:, :-1], system[:, -1])
     intercept = n / (n + prior_ratings) * (means[-1] - weights @ means[:-1])
     return Blend(float(intercept), *weights.tolist())
+
+
+def _contender_formula(blend: Blend, factors: list[str], n: int) -> Formula:
+    """The blended score, unless ``n`` unrated cells beat it with and without its neighbours."""
+    (intercept, factor_weight, neighbor_weight), mean = astuple(blend), weighted_mean_formula()
+
+    def formula(terms: Terms) -> Scores:
+        users, factor_score = terms.user_of_cell, 0.0
+        for name in factors:
+            taste = terms.ratings[name].astype(np.float64)[terms.rating_of_cell]
+            factor_score += taste * terms.weights[name][terms.weight_of_cell]
+        blended, alone = (
+            intercept + (factor_weight * factor_score + neighbor_weight * neighbor_score)
+            for neighbor_score in (mean(terms).rounded(), factor_score)
+        )
+        blended[terms.is_rated()] = np.nan
+
+        counts = np.bincount(users)
+        is_full, floors = counts >= n, np.full(len(counts), -np.inf)
+        lasts = (np.cumsum(counts) - counts + n - 1)[is_full]
+        floors[is_full] = blended[np.lexsort((-blended, users))[lasts]]
+        blended[np.maximum(blended, alone) < floors[users] - TIE_SLACK] = np.nan
+        return Scores(blended, terms.n_terms)
+
+    return formula

@@ -35,7 +35,8 @@ def predict_item_knn(
 ) -> DataFrame:
     """Every score of ``users`` for ``catalog`` items, with the ``n_neighbors`` behind it."""
     own = of_users(ratings, users).select(*CELL, "rating")
-    scores = weighted_mean_scores(own, _weights(neighbors, catalog), exclude_rated=exclude_rated)
+    weights = neighbor_weights(neighbors, catalog)
+    scores = weighted_mean_scores(own, weights, exclude_rated=exclude_rated)
     return scores.select(*CELL, "score", F.col("n_terms").cast("int").alias("n_neighbors"))
 
 
@@ -48,7 +49,17 @@ def recommend_item_knn(
 ) -> DataFrame:
     """The ``n`` best unrated ``catalog`` items of each of ``users``."""
     asking = asking_for(ratings.select(*CELL, "rating"), n, users)
-    return top_n_recommendations(weighted_mean_scores(asking, _weights(neighbors, catalog)), n)
+    weights = neighbor_weights(neighbors, catalog)
+    return top_n_recommendations(weighted_mean_scores(asking, weights), n)
+
+
+def neighbor_weights(neighbors: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """The ``weight`` of a rating of ``item_id`` in the score of each listed ``target_id``."""
+    return in_catalog(neighbors, catalog, "id").select(
+        F.col("neighbor_id").alias("item_id"),
+        F.col("id").alias("target_id"),
+        _weight().alias("weight"),
+    )
 
 
 def candidate_neighbors(cells: DataFrame, neighbors: DataFrame) -> DataFrame:
@@ -86,14 +97,6 @@ def _weight() -> Column:
     return whole_weight(F.col("similarity"))
 
 
-def _weights(neighbors: DataFrame, catalog: DataFrame | None) -> DataFrame:
-    return in_catalog(neighbors, catalog, "id").select(
-        F.col("neighbor_id").alias("item_id"),
-        F.col("id").alias("target_id"),
-        _weight().alias("weight"),
-    )
-
-
 def _evidence(ratings: DataFrame, neighbors: DataFrame, cells: DataFrame) -> DataFrame:
     """Each cell with the neighbours that its user rated.
 

@@ -40,12 +40,14 @@ def reachable_scores(
     formula: Formula,
     by_joins: Callable[[DataFrame], DataFrame],
     exclude_rated: bool = True,
+    keeps_few: bool = False,
 ) -> DataFrame:
     """``user_id``, ``item_id``, rounded ``score`` and ``n_terms`` of every reachable cell.
 
     ``weights`` is a stored table of ``item_id`` (rated), ``target_id`` (scored) and ``weight``.
     Further numeric columns of either input are passed on to the formula. If the ratings say how
     many cells are ``wanted`` for their user, those that cannot be among the best may be left out.
+    ``keeps_few`` tells that the formula itself leaves most cells without a score.
 
     Users with too many ratings for a lane are left to ``by_joins``, which takes their ratings and
     gives the same scores without gathering a user in one task.
@@ -59,7 +61,7 @@ def reachable_scores(
         dealt = deal_lanes(rows, histories, n_ratings, n_lanes)
         left, right = (
             side.repartitionById(width, "task").groupBy("task")
-            for side in _route(dealt, weights, n_lanes, n_weights)
+            for side in _route(dealt, weights, n_lanes, n_weights, keeps_few)
         )
         return left.cogroup(right).applyInArrow(score_task, from_arrow_schema(SCORED_CELLS))
 
@@ -162,14 +164,14 @@ def top_n_recommendations(scores: DataFrame, n: int = 10) -> DataFrame:
 
 
 def _route(
-    ratings: DataFrame, weights: DataFrame, n_lanes: int, n_weights: int
+    ratings: DataFrame, weights: DataFrame, n_lanes: int, n_weights: int, keeps_few: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Give both inputs a ``task`` number, such that every task's input and output fit in memory.
 
     A lane is one task, unless its items have too many weights. It is then cut into parts by
     target, each of which sees all of the lane's ratings.
     """
-    keeps_few = "wanted" in ratings.columns
+    keeps_few = keeps_few or "wanted" in ratings.columns
     if keeps_few and n_weights <= ROWS_PER_TASK:
         return ratings, _deliver(ratings.select("task", "item_id"), weights, n_weights)
 

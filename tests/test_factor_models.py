@@ -11,8 +11,10 @@ from tastemill.operators import als, als_lists
 from tastemill.operators.als import AlsSettings, train_als
 from tastemill.operators.evaluation import ALL_USERS, Split, evaluate_factors, split_at_random
 from tastemill.operators.hybrid import Blend, fit_blend, fit_hybrid
+from tastemill.operators.item_knn import predict_item_knn
 from tastemill.operators.least_squares import starting_vectors
 from tastemill.operators.ratings import CELL
+from tastemill.plans.scratch import materialize
 from tests.support import frame, keyed, planted_ratings, ranked, tuples, vectors
 
 ROWS = planted_ratings(80, 50, density=0.5)
@@ -208,3 +210,21 @@ def test_hybrid_lists_are_the_best_of_all_unrated_cells(spark, noisy_split, hybr
         scores[user].insert(0, score)
     found = ranked(hybrid.recommend(), "user_id", "score")
     assert found == {user: pytest.approx(own[:10], abs=2e-6) for user, own in scores.items()}
+
+
+def test_hybrid_lists_store_only_the_cells_that_bear_on_them(hybrid, monkeypatch):
+    expected, stored = tuples(hybrid.recommend().where("rank = 1")), []
+
+    def counting(rows):
+        table = materialize(rows)
+        if "score" in table.columns:
+            stored.append(table.count())
+        return table
+
+    monkeypatch.setattr("tastemill.operators.hybrid.materialize", counting)
+    assert tuples(hybrid.recommend(n=1)) == expected
+    assert max(stored) < predict_item_knn(hybrid.ratings, hybrid.neighbors).count() / 4
+
+    # The users with the longest histories no longer fit a lane.
+    monkeypatch.setattr("tastemill.operators.scoring.RATINGS_PER_LANE", 20)
+    assert tuples(hybrid.recommend(n=1)) == expected
