@@ -4,6 +4,9 @@ Mining goes level by level (Agrawal and Srikant, 1994) over branches: a frequent
 tail of items that follow it in a basket and are known to keep it frequent. Tails shrink fast, so
 a long basket is never expanded into all its subsets, and equal branches merge into one weighted
 row. Once little is left, all remaining levels are counted in one pass (Lin et al., 2012).
+
+A prefix with its next item is a *stem*. Branches are dealt to tasks by stem, and the sets that grow
+from it are counted, pruned and regrouped there, so the many infrequent ones are not shuffled.
 """
 
 from __future__ import annotations
@@ -12,20 +15,15 @@ import math
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.sampling import quick_draw
-from tastemill.operators.baskets import (
-    MAX_ITEMSET_SIZE,
-    MIN_ITEM_COUNT,
-    as_branches,
-    basket_items,
-    extend,
-    grow,
-)
-from tastemill.plans.joins import lookup
+from tastemill.functions.sampling import bucket_of, each_bucket, quick_draw
+from tastemill.operators.baskets import MAX_ITEMSET_SIZE, MIN_ITEM_COUNT, basket_items, grow
+from tastemill.operators.leads import LEAD, Leads
+from tastemill.plans.joins import joins_in_place, lookup, salt_counts
 from tastemill.plans.scratch import materialize
+from tastemill.plans.sizing import shuffle_width
 
 MIN_SUPPORT = 2
 
@@ -39,6 +37,8 @@ FEW_CANDIDATES = 500_000
 SUPPORT_ERROR = 0.04
 SAMPLE_THRESHOLD = 2 / 3
 
+STEM = ("stem", "salt")
+
 
 def frequent_itemsets(
     baskets: DataFrame,
@@ -71,20 +71,20 @@ def mine_itemsets(
     levels = [singles.select(alone, "support")]
     held = lookup(items, singles, "item", "left_semi", demand="support")
     held = held.select("basket_id", F.lit(1).alias("weight"), alone)
+    held = held.withColumns({"stem": F.slice("itemset", 1, 0), "salt": F.lit(0)})
 
     for size in count(2) if max_size is None else range(2, max_size + 1):
-        branches = materialize(_regroup(held))
+        with joins_in_place(items.sparkSession):
+            branches = materialize(_regroup(held))
         tails = dict(branches.groupBy(F.size("tail")).count().collect())
         if not tails:
             break
         room = max(tails) if max_size is None else min(max(tails), max_size - size + 2)
         is_last = _fits_one_pass(tails, room)
-        candidates = extend(branches, 2, room if is_last else 2).drop("tail")
-        supports = candidates.groupBy("itemset").agg(F.sum("weight").alias("support"))
-        levels.append(materialize(supports.where(F.col("support") >= min_support)))
+        level, held = _count_sets(branches, levels[-1], room if is_last else 2, min_support)
+        levels.append(level)
         if is_last:
             break
-        held = lookup(candidates, levels[-1], "itemset", "left_semi", demand="support")
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -131,31 +131,73 @@ def closed_itemsets(frequent: DataFrame) -> DataFrame:
     )
 
 
-def contained_itemsets(baskets: DataFrame, frequent: DataFrame, max_size: int) -> DataFrame:
-    """Each basket once for every ``frequent`` ``itemset`` of up to ``max_size`` items in it.
+def contained_itemsets(
+    baskets: DataFrame, frequent: DataFrame, max_size: int, entries: DataFrame | None = None
+) -> DataFrame:
+    """Each stored basket once for every ``frequent`` ``itemset`` of up to ``max_size`` items in it.
 
-    A subset is extended only while it is frequent, so long baskets stay cheap.
+    With ``entries``, once for each of their rows about such an itemset. A subset is extended only
+    while it is frequent, so long baskets stay cheap. The rows lie in tasks by the ``LEAD`` columns;
+    reduce and store them under ``joins_in_place``, and no subset is ever shuffled.
     """
+    leads, key = Leads(baskets, shuffle_width(baskets, frequent)), [*LEAD, "itemset"]
+
+    def if_frequent(rows: DataFrame, size: int) -> DataFrame:
+        level = leads.deal(frequent.where(F.size("itemset") == size).select("itemset"))
+        level = level.withColumn("is_frequent", F.lit(True)).hint("shuffle_hash")
+        is_settled = (F.size("itemset") < size) | F.isnotnull("is_frequent")
+        return rows.join(level, key, "left").where(is_settled).drop("is_frequent")
 
-    def if_frequent(rows: DataFrame) -> DataFrame:
-        return lookup(rows, frequent, "itemset", "left_semi", demand="support")
+    held = if_frequent(leads.branches(), 1)
+    for size in range(2, max_size + 1):
+        held = if_frequent(grow(held, may_stop=True), size)
+    if entries is not None:
+        held = held.join(leads.deal(entries).hint("shuffle_hash"), key)
+    return held.withColumn("itemset", F.sort_array("itemset")).drop("tail")
 
-    held = if_frequent(extend(as_branches(baskets), 1, 1))
-    for _ in range(1, max_size):
-        held = if_frequent(grow(held, may_stop=True))
-    return held.drop("tail")
+
+def _count_sets(
+    branches: DataFrame, stems: DataFrame, most: int, min_support: int
+) -> tuple[DataFrame, DataFrame]:
+    """The stored frequent sets that add two to ``most`` items of a tail to its branch.
+
+    Also returns each occurrence of those that add two. ``stems`` are the sets that add one.
+    """
+    width, n_salts = shuffle_width(branches), F.coalesce("n_salts", F.lit(1))
+    hot = salt_counts(stems.toDF("stem", "support"), ["stem"], "support", width)
+
+    def deal(rows: DataFrame, stem: Column, salt: Column) -> DataFrame:
+        rows = rows.withColumn("stem", stem).join(hot, "stem", "left")
+        return rows.withColumn("salt", salt).repartition(width, *STEM)
+
+    forks = grow(branches).where(F.size("tail") > 0)
+    candidates = longer = grow(deal(forks, F.col("itemset"), bucket_of(n_salts, "basket_id")))
+    for _ in range(2, most):
+        candidates = grow(candidates, may_stop=True)
+    is_frequent = F.col("support") >= min_support
+    level = materialize(
+        candidates.groupBy(*STEM, "n_salts", "itemset")
+        .agg(F.sum("weight").alias("support"))
+        .where(is_frequent | (n_salts > 1))
+        .groupBy("itemset")
+        .agg(F.sum("support").alias("support"))
+        .where(is_frequent)
+    )
+    stem = F.slice("itemset", 1, F.size("itemset") - 1)
+    known = deal(level.select("itemset"), stem, each_bucket(n_salts)).drop("n_salts")
+    return level, longer.join(known.hint("shuffle_hash"), [*STEM, "itemset"], "left_semi")
 
 
 def _regroup(held: DataFrame) -> DataFrame:
     """Gather the frequent sets of a basket that differ only in their last item into branches."""
-    prefix = F.slice("itemset", 1, F.size("itemset") - 1)
     tail = F.sort_array(F.collect_list(F.element_at("itemset", -1)))
     return (
-        held.groupBy("basket_id", "weight", prefix.alias("prefix"))
+        held.groupBy("basket_id", "weight", *STEM)
         .agg(tail.alias("tail"))
         .where(F.size("tail") > 1)
-        .groupBy(F.col("prefix").alias("itemset"), "tail")
+        .groupBy(*STEM, "tail")
         .agg(F.sum("weight").alias("weight"))
+        .select(F.col("stem").alias("itemset"), "tail", "weight")
         .withColumn("basket_id", F.monotonically_increasing_id())
     )
 

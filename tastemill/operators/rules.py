@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.pairs import ordered_pair
@@ -23,9 +23,10 @@ from tastemill.operators.itemsets import (
     mine_itemsets,
     relative_support,
 )
+from tastemill.operators.leads import LEAD
 from tastemill.operators.ratings import best_first
 from tastemill.plans.components import connected_components
-from tastemill.plans.joins import lookup
+from tastemill.plans.joins import joins_in_place, lookup
 from tastemill.plans.ranking import top_k
 from tastemill.plans.scratch import materialize
 from tastemill.plans.sizing import spread
@@ -159,23 +160,32 @@ def complete_baskets(
     Returns ``basket_id``, ``rank``, ``item`` and ``confidence``. Equal baskets are matched once.
     """
     rules = rule_confidence(_single_consequents(frequent), frequent)
-    rules = materialize(filter_rules(rules, thresholds.min_confidence).drop("support"))
+    rules = filter_rules(rules, thresholds.min_confidence)
+    rules = materialize(rules.selectExpr("antecedent AS itemset", "suggestion", "confidence"))
     kinds = distinct_baskets(baskets)
-    held = contained_itemsets(kinds, frequent, thresholds.max_size - 1)
-    held = held.withColumnRenamed("itemset", "antecedent")
-    suggested = (
-        lookup(held, rules, "antecedent", demand="antecedent_support")
+    highest, order = F.max("confidence").alias("confidence"), best_first("confidence", "item")
+    # What ranks for a basket also ranks under the lead of its most confident rule.
+    place = F.row_number().over(Window.partitionBy("basket_id", *LEAD).orderBy(*order))
+    offered = (
+        contained_itemsets(kinds, frequent, thresholds.max_size - 1, rules)
         .where(~F.array_contains("items", F.col("suggestion")))
-        .groupBy("basket_id", F.col("suggestion").alias("item"))
-        .agg(F.max("confidence").alias("confidence"))
+        .groupBy("basket_id", *LEAD, F.col("suggestion").alias("item"))
+        .agg(highest)
+        .withColumn("place", place)
+        .where(F.col("place") <= n)
     )
-    best = top_k(suggested, "basket_id", best_first("confidence", "item"), n)
+    suggested = spread(offered, "basket_id").groupBy("basket_id", "item").agg(highest)
+    best = top_k(suggested, "basket_id", order, n)
     lists = best.groupBy("basket_id").agg(
         F.collect_list(F.struct("rank", "item", "confidence")).alias("suggestions")
     )
-    lists = materialize(lists.join(kinds, "basket_id").drop("basket_id"))
-    completed = lookup(baskets, lists, "items", demand="weight")
-    return completed.select("basket_id", F.inline("suggestions"))
+    # A basket without an equal needs no join by its items.
+    holders = kinds.withColumn("items", F.when(F.col("weight") > 1, F.col("items")))
+    with joins_in_place(baskets.sparkSession):
+        lists = materialize(lists.join(holders, "basket_id"))
+    shared = lookup(baskets, lists.where("weight > 1").drop("basket_id"), "items", demand="weight")
+    entries = "basket_id", F.inline("suggestions")
+    return lists.where("weight = 1").select(*entries).union(shared.select(*entries))
 
 
 def threshold_sweep(
@@ -232,7 +242,8 @@ def holdout_confidence(
     frequent = thresholds.mine(baskets.where(is_train))
     unseen = distinct_baskets(baskets.where(~is_train))
     held = contained_itemsets(unseen, frequent, thresholds.max_size)
-    tested = materialize(held.groupBy("itemset").agg(F.sum("weight").alias("support")))
+    with joins_in_place(baskets.sparkSession):
+        tested = materialize(held.groupBy("itemset").agg(F.sum("weight").alias("support")))
 
     rules = rules_of(frequent, thresholds.min_confidence)
     rules = rules.withColumn("both", F.sort_array(F.concat("antecedent", "consequent")))

@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -8,8 +9,9 @@ from pyspark.ml.fpm import FPGrowth
 from tastemill.operators import itemsets
 from tastemill.operators.baskets import basket_itemsets, itemsets_of_size
 from tastemill.operators.rules import Thresholds, association_rules
+from tastemill.plans.joins import joins_in_place
 from tastemill.queries import baskets as queries, inputs
-from tests.support import frame, keyed, random_baskets, tuples
+from tests.support import frame, keyed, physical_plan, random_baskets, tuples
 
 SHOP = ["ABC", "ABC", "ABD", "ACD", "B", "AE"]
 
@@ -103,3 +105,22 @@ def test_the_sampled_query_keeps_the_same_bounds(spark, medium_data):
     errors = {itemset: abs(estimate - exact[itemset]) for itemset, estimate in found.items()}
     assert any(errors.values())
     assert all(error <= max(threshold / 2, exact[key] / 10) for key, error in errors.items())
+
+
+def test_itemsets_are_found_in_baskets_without_shuffling_subsets(spark, as_if_huge):
+    baskets = random_baskets(120)
+    subsets = [
+        (number, subset)
+        for number, basket in enumerate(baskets)
+        for size in (1, 2, 3)
+        for subset in combinations(basket, size)
+    ]
+    counts = Counter(subset for _, subset in subsets)
+    rows = [(list(subset), count) for subset, count in counts.items() if count >= 8]
+    frequent = frame(spark, rows, "itemset array<string>, support long")
+    with joins_in_place(spark):
+        held = itemsets.contained_itemsets(as_table(spark, baskets), frequent, 3)
+        assert not re.search(r"Exchange hashpartitioning\(.*itemset", physical_plan(held))
+        assert tuples(held, "basket_id", "itemset") == sorted(
+            (number, list(subset)) for number, subset in subsets if counts[subset] >= 8
+        )
