@@ -115,7 +115,9 @@ def train_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Fact
         return FactorModel.from_factors(ids.select("side", "id", nothing, "n_ratings"))
     if last_index > MAX_INDEX:
         raise ValueError("there are too many ids to number in 32 bits; use train_by_aggregation")
-    n_busy = min(width, math.ceil(total / MIN_BLOCK_RATINGS))
+    # Every iteration copies a vector to each block that needs it, so spare blocks cost traffic.
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    n_busy = min(width, cores, math.ceil(total / MIN_BLOCK_RATINGS))
     n_blocks = max(2, n_busy, math.ceil(total / MAX_BLOCK_RATINGS))
     model = _train_in_blocks(_with_indexes(ratings, ids, width), ids, settings, n_blocks)
     return model if most_parts == 1 else _alternate(ratings, model.items, settings, iterations=1)

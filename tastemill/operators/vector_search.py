@@ -6,7 +6,8 @@ The other targets follow in bands of falling length, and the floors rise after e
 grouped into cones by direction. A cone's width and its longest vector bound the scores inside it
 (Ram and Gray, 2012), so a query is sent only to the cones that might beat its floor, where it is
 scored tile by tile. Visiting all of those is exact; visiting only the closest few is an
-approximation whose cost per query barely grows with the targets.
+approximation whose cost per query barely grows with the targets. The closest cone then goes first
+and raises the floor again, so that the others return few matches.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ SAMPLE_PER_CONE = 32
 CLUSTERING_STEPS = 5
 VECTORS_PER_TILE = 20_000
 SCORES_PER_CHUNK = 1_000_000
+# Lets a match that ties with a floor pass it.
+TIE_SLACK = 1e-9
 
 MATCHES = "query_id long, target_id long, score double"
 
@@ -93,7 +96,17 @@ def candidate_matches(
     first_band = BAND_GROWTH * n_broadcast if probes is None else math.inf
     for band, size in _bands(others, first_band):
         matches = materialize(_best_so_far(queries, matches))
-        found = _search_cones(_raise_floors(queries, matches), band, size, probes)
+        # An exact search visits many cones per query, so it pays to have fewer, larger ones.
+        n_cones = math.sqrt(size) / (4 if probes is None else 1)
+        members, cones = _build_cones(band, min(MAX_CONES, math.ceil(n_cones)))
+        asking = _raise_floors(queries, matches).withColumn("first_floor", F.col("floor"))
+        n_ahead = int(probes is not None and probes > 1)
+        if n_ahead:
+            found = allowed(_search_cones(asking, members, cones, n_ahead))
+            matches = materialize(_best_so_far(queries, matches.drop("is_last").union(found)))
+            floor = F.greatest("first_floor", F.col("floor") - TIE_SLACK)
+            asking = _raise_floors(asking, matches).withColumn("floor", floor)
+        found = _search_cones(asking, members, cones, probes, n_ahead)
         matches = matches.drop("is_last").union(allowed(found))
     return matches
 
@@ -126,17 +139,13 @@ def _raise_floors(queries: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _search_cones(
-    queries: DataFrame, targets: DataFrame, n_targets: int, probes: int | None
+    queries: DataFrame, members: DataFrame, cones: Cones, probes: int | None, n_visited: int = 0
 ) -> DataFrame:
-    # An exact search visits many cones per query, so it pays to have fewer, larger ones.
-    n_cones = math.sqrt(n_targets) / (4 if probes is None else 1)
-    members, cones = _build_cones(targets, min(MAX_CONES, math.ceil(n_cones)))
-
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = max(1, SCORES_PER_CHUNK // len(cones.number))
         for batch in batches:
             for start in range(0, len(batch), step):
-                yield _visits(batch.slice(start, step), cones, probes)
+                yield _visits(batch.slice(start, step), cones, probes, n_visited)
 
     visits = spread(queries, "query_id").mapInArrow(route, f"{queries.schema.toDDL()}, cone int")
     tile = ["cone", *TILE]
@@ -176,17 +185,30 @@ def _cluster_directions(directions: np.ndarray, n_clusters: int) -> np.ndarray:
     return axes
 
 
-def _visits(queries: pa.RecordBatch, cones: Cones, probes: int | None) -> pa.RecordBatch:
-    """A copy of each query for every cone that it has to visit."""
+def _visits(
+    queries: pa.RecordBatch, cones: Cones, probes: int | None, n_visited: int
+) -> pa.RecordBatch:
+    """A copy of each query for every cone that it has to visit after its first ``n_visited``.
+
+    Cones are ranked as of the ``first_floor``, so their order holds while the floor rises.
+    """
     vectors = to_matrix(queries["features"])
     alignment = _unit(vectors) @ cones.axis.T
     best_cosine = np.cos((_angle(alignment) - cones.half_angle).clip(min=0))
     reach = np.where(best_cosine > 0, cones.longest, cones.shortest)
     ceiling = np.linalg.norm(vectors, axis=1, keepdims=True) * reach * best_cosine
     is_open = ceiling > queries["floor"].to_numpy()[:, None]
-    if probes is not None and probes < len(cones.number):
-        promise = np.where(is_open, alignment * cones.longest, -np.inf)
-        is_open &= promise >= np.partition(promise, -probes, axis=1)[:, [-probes]]
+    if probes is not None:
+        was_open = ceiling > queries["first_floor"].to_numpy()[:, None]
+        promise = np.where(was_open, alignment * cones.longest, -np.inf)
+
+        def among_first(n: int) -> np.ndarray:
+            n = min(n, len(cones.number))
+            return promise >= np.partition(promise, -n, axis=1)[:, [-n]]
+
+        is_open &= among_first(probes)
+        if n_visited:
+            is_open &= ~among_first(n_visited)
     rows, columns = np.nonzero(is_open)
     return queries.take(rows).append_column("cone", pa.array(cones.number[columns], pa.int32()))
 

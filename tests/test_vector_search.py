@@ -46,3 +46,19 @@ def test_probing_a_few_cones_finds_most_of_the_best(spark):
     tenth_best = np.sort(queries @ targets.T)[:, [-10]]
     found = np.array(search(spark, queries, targets, [10] * 100, USUAL_PROBES))
     assert np.mean(found >= tenth_best - 1e-9) > 0.9
+
+
+def test_probed_cones_return_few_matches_beyond_those_wanted(spark):
+    generator = np.random.default_rng(2)
+    queries, targets = generator.normal(size=(50, 4)), generator.normal(size=(20_000, 4))
+    targets /= np.linalg.norm(targets, axis=1, keepdims=True)
+    query_rows = [(number, vector, 10) for number, vector in enumerate(queries.tolist())]
+    matches = candidate_matches(
+        frame(spark, query_rows, "query_id long, features array<double>, wanted long"),
+        frame(spark, enumerate(targets.tolist()), "target_id long, features array<double>"),
+        USUAL_PROBES,
+    )
+    found = keyed(matches, "score", "query_id", "target_id")
+    best = np.argsort(queries @ targets.T)[:, -10:].tolist()
+    assert all((query, target) in found for query, own in enumerate(best) for target in own)
+    assert len(found) < 3 * 10 * len(queries)
