@@ -9,7 +9,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.operators.als import IMPLICIT, AlsSettings, FactorModel, fold_in_users, train_als
+from tastemill.operators.als import (
+    IMPLICIT,
+    AlsSettings,
+    FactorModel,
+    fold_in_users,
+    lay_out,
+    train_als,
+)
 from tastemill.operators.als_lists import recommend_items
 from tastemill.operators.evaluation import ALL_USERS, Split, evaluate_factors, split_at_random
 from tastemill.operators.least_squares import starting_vectors
@@ -82,9 +89,10 @@ def search_penalty(
     settings: AlsSettings = AlsSettings(),
 ) -> DataFrame:
     """List one trial per penalty, and save the model of lowest test RMSE at ``path``."""
+    layout = lay_out(split.train, settings)
 
     def trial(penalty: float) -> tuple[FactorModel, Row]:
-        model = train_als(split.train, replace(settings, penalty=penalty))
+        model = train_als(split.train, replace(settings, penalty=penalty), layout)
         return model, evaluate_factors(split, model).first()
 
     spark = split.train.sparkSession

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.arrays import dot
 from tastemill.functions.sampling import bucket_of, each_bucket
+from tastemill.operators import circles
 from tastemill.operators.least_squares import HalfStep, starting_vectors
 from tastemill.operators.ratings import CELL
 from tastemill.plans.joins import lookup
@@ -98,29 +99,64 @@ class FactorModel:
         return cls(_one_side(factors, "user"), _one_side(factors, "item"))
 
 
-def train_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
+@dataclass(frozen=True)
+class Layout:
+    """Numbered ``ids``, and their ratings as ``rows`` to train on; none if there are no ratings."""
+
+    ids: DataFrame
+    rows: DataFrame | None = None
+    n_blocks: int = 0
+    has_split_ids: bool = False
+
+
+def train_als(
+    ratings: DataFrame, settings: AlsSettings = AlsSettings(), layout: Layout | None = None
+) -> FactorModel:
     """Learn a vector for every user and item. Ids keep their 64 bits, and repeats all count.
 
     Spark's ALS shuffles the ratings into blocks once and then moves only vectors. An id with more
     ratings than a block holds trains as several, and a closing step over all its ratings makes
     them one again. Beyond two billion ids, use ``train_by_aggregation``.
+
+    Models of the same ratings and kind of feedback can share one ``layout``, from ``lay_out``.
     """
+    layout = layout or lay_out(ratings, settings)
+    if layout.rows is None:
+        nothing = F.array().cast("array<float>").alias("features")
+        return FactorModel.from_factors(layout.ids.select("side", "id", nothing, "n_ratings"))
+    model = _train_in_blocks(layout.rows, layout.ids, settings, layout.n_blocks)
+    if layout.has_split_ids:
+        return _alternate(_feedback(ratings, settings), model.items, settings, iterations=1)
+    return model
+
+
+def lay_out(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Layout:
+    """Arrange ratings for ``train_als``, so that its iterations move few vectors."""
     ratings, width = _feedback(ratings, settings), shuffle_width(ratings)
     ids = materialize(_index_ids(ratings, width))
     total, most_parts, last_index = ids.agg(
         F.sum(F.col("n_ratings") / F.col("n_parts")) / 2, F.max("n_parts"), F.max("index")
     ).first()
     if not total:
-        nothing = F.array().cast("array<float>").alias("features")
-        return FactorModel.from_factors(ids.select("side", "id", nothing, "n_ratings"))
-    if last_index > MAX_INDEX:
-        raise ValueError("there are too many ids to number in 32 bits; use train_by_aggregation")
+        return Layout(ids)
+
     # Every iteration copies a vector to each block that needs it, so spare blocks cost traffic.
     cores = ratings.sparkSession.sparkContext.defaultParallelism
     n_busy = min(width, cores, math.ceil(total / MIN_BLOCK_RATINGS))
     n_blocks = max(2, n_busy, math.ceil(total / MAX_BLOCK_RATINGS))
-    model = _train_in_blocks(_with_indexes(ratings, ids, width), ids, settings, n_blocks)
-    return model if most_parts == 1 else _alternate(ratings, model.items, settings, iterations=1)
+    by_circle = most_parts == 1 and total >= circles.MIN_RATINGS
+    if by_circle:
+        # Spark's ALS takes the remainder of an index for its block.
+        dealt = circles.deal_blocks(ratings, total, n_blocks).repartitionById(n_blocks, "block")
+        dealt = dealt.drop("block").withColumns({"n_parts": F.lit(1), "part": F.lit(0)})
+        ids = materialize(_numbered(dealt, n_blocks))
+        last_index = ids.agg(F.max("index")).first()[0]
+    if last_index > MAX_INDEX:
+        raise ValueError("there are too many ids to number in 32 bits; use train_by_aggregation")
+    rows = _with_indexes(ratings, ids, width)
+    if by_circle:
+        rows = materialize(rows.select("user", "item", "rating"))
+    return Layout(ids, rows, n_blocks, has_split_ids=most_parts > 1)
 
 
 def train_by_aggregation(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
@@ -174,7 +210,12 @@ def _index_ids(ratings: DataFrame, width: int) -> DataFrame:
     ids = ids.groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
     ids = ids.withColumn("n_parts", F.ceil(F.col("n_ratings") / MAX_BLOCK_RATINGS))
     ids = ids.withColumn("part", each_bucket(F.col("n_parts")))
-    ids = ids.repartition(width, "id").sortWithinPartitions("side", "id", "part")
+    return _numbered(ids.repartition(width, "id"), width)
+
+
+def _numbered(ids: DataFrame, width: int) -> DataFrame:
+    """Add an ``index`` whose remainder tells in which of ``width`` partitions a row lies."""
+    ids = ids.sortWithinPartitions("side", "id", "part")
     partition = F.spark_partition_id().cast("long")
     within_partition = F.monotonically_increasing_id() - F.shiftleft(partition, 33)
     return ids.withColumn("index", within_partition * width + partition)

@@ -228,3 +228,18 @@ def test_hybrid_lists_store_only_the_cells_that_bear_on_them(hybrid, monkeypatch
     # The users with the longest histories no longer fit a lane.
     monkeypatch.setattr("tastemill.operators.scoring.RATINGS_PER_LANE", 20)
     assert tuples(hybrid.recommend(n=1)) == expected
+
+
+def test_users_share_even_blocks_with_their_items_despite_a_blockbuster(spark, monkeypatch):
+    monkeypatch.setattr("tastemill.operators.circles.MIN_RATINGS", 0)
+    monkeypatch.setattr(als, "MAX_BLOCK_RATINGS", 2_000)
+    rows = [(user, user // 8 * 8 + at, 1.0 + at / 2) for user in range(800) for at in range(8)]
+    rows = frame(spark, rows + [(user, -1, 3.0) for user in range(1_600)])
+    layout = als.lay_out(rows)
+    cells = np.array(tuples(layout.rows, "user", "item"))
+    blocks = cells % layout.n_blocks
+    assert layout.n_blocks == 4 and len(set(map(tuple, cells))) == 8_000
+    assert len(set(zip(cells[:, 1], blocks[:, 0]))) < 1.1 * 801
+    assert np.bincount(blocks[:, 0]).max() < 1.5 * 2_000
+    trained = train_als(rows, SETTINGS, layout)
+    assert evaluate_factors(Split(rows, rows), trained).first().rmse < 0.15
