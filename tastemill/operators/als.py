@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.arrays import dot
 from tastemill.functions.sampling import bucket_of, each_bucket
-from tastemill.operators import circles
+from tastemill.operators import circles, small_catalog
 from tastemill.operators.least_squares import HalfStep, starting_vectors
 from tastemill.operators.ratings import CELL
 from tastemill.plans.joins import lookup
@@ -107,6 +107,7 @@ class Layout:
     rows: DataFrame | None = None
     n_blocks: int = 0
     has_split_ids: bool = False
+    by_user: bool = False
 
 
 def train_als(
@@ -116,7 +117,8 @@ def train_als(
 
     Spark's ALS shuffles the ratings into blocks once and then moves only vectors. An id with more
     ratings than a block holds trains as several, and a closing step over all its ratings makes
-    them one again. Beyond two billion ids, use ``train_by_aggregation``.
+    them one again. Beyond two billion ids, use ``train_by_aggregation``. Many ratings of few items
+    train as ``small_catalog`` describes instead, which moves next to nothing.
 
     Models of the same ratings and kind of feedback can share one ``layout``, from ``lay_out``.
     """
@@ -124,6 +126,8 @@ def train_als(
     if layout.rows is None:
         nothing = F.array().cast("array<float>").alias("features")
         return FactorModel.from_factors(layout.ids.select("side", "id", nothing, "n_ratings"))
+    if layout.by_user:
+        return _train_by_user(_feedback(ratings, settings), layout.rows, settings)
     model = _train_in_blocks(layout.rows, layout.ids, settings, layout.n_blocks)
     if layout.has_split_ids:
         return _alternate(_feedback(ratings, settings), model.items, settings, iterations=1)
@@ -134,11 +138,17 @@ def lay_out(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Layout
     """Arrange ratings for ``train_als``, so that its iterations move few vectors."""
     ratings, width = _feedback(ratings, settings), shuffle_width(ratings)
     ids = materialize(_index_ids(ratings, width))
-    total, most_parts, last_index = ids.agg(
-        F.sum(F.col("n_ratings") / F.col("n_parts")) / 2, F.max("n_parts"), F.max("index")
+    total, most_parts, last_index, n_items, longest_history = ids.agg(
+        F.sum(F.col("n_ratings") / F.col("n_parts")) / 2,
+        F.max("n_parts"),
+        F.max("index"),
+        F.count_if(F.expr("side = 'item' AND part = 0")),
+        F.max(F.when(F.col("side") == "user", F.col("n_ratings"))),
     ).first()
     if not total:
         return Layout(ids)
+    if small_catalog.is_suitable(total, n_items, longest_history):
+        return Layout(ids, small_catalog.gather_histories(ratings), by_user=True)
 
     # Every iteration copies a vector to each block that needs it, so spare blocks cost traffic.
     cores = ratings.sparkSession.sparkContext.defaultParallelism
@@ -197,6 +207,15 @@ def _alternate(
     return FactorModel(users, items)
 
 
+def _train_by_user(ratings: DataFrame, histories: DataFrame, settings: AlsSettings) -> FactorModel:
+    items = starting_vectors(ratings, settings.rank, settings.seed)
+    for _ in range(settings.iterations):
+        users, items = small_catalog.iterate(
+            histories, items, settings.rank, settings.penalty, settings.confidence
+        )
+    return FactorModel(materialize(users), materialize(items))
+
+
 def _index_ids(ratings: DataFrame, width: int) -> DataFrame:
     """Give every ``part`` of every user and item a small ``index``, repeatable but not gapless.
 

@@ -76,11 +76,7 @@ class HalfStep:
         sums = self._terms(fixed).mapInArrow(
             lambda batches: _sum_equations(batches, side), f"{side} long, {EQUATIONS}"
         )
-        if not self.hot_ids:
-            return sums
-        entries = range((self.rank + 1) * (self.rank + 2) // 2)
-        gram = F.array(*(F.sum(F.col("gram")[entry]) for entry in entries))
-        return sums.groupBy(side).agg(F.sum("n_ratings").alias("n_ratings"), gram.alias("gram"))
+        return add_equations(sums, side, self.rank) if self.hot_ids else sums
 
     def _terms(self, fixed: DataFrame) -> DataFrame:
         """Ratings with their fixed vectors, sorted by id. Only hot ids span several partitions."""
@@ -101,6 +97,13 @@ def starting_vectors(ratings: DataFrame, rank: int, seed: int) -> DataFrame:
     )
 
 
+def add_equations(parts: DataFrame, side: str, rank: int) -> DataFrame:
+    """Add up the equations that several tasks have summed for an id."""
+    sums = ", ".join(f"sum(gram[{entry}])" for entry in range((rank + 1) * (rank + 2) // 2))
+    gram = F.expr(f"array({sums})").alias("gram")
+    return parts.groupBy(side).agg(F.sum("n_ratings").alias("n_ratings"), gram)
+
+
 def solve(equations: DataFrame, rank: int, penalty: float) -> DataFrame:
     """Add the ``features`` that minimise squared error plus ``penalty * n_ratings * length²``.
 

@@ -243,3 +243,22 @@ def test_users_share_even_blocks_with_their_items_despite_a_blockbuster(spark, m
     assert np.bincount(blocks[:, 0]).max() < 1.5 * 2_000
     trained = train_als(rows, SETTINGS, layout)
     assert evaluate_factors(Split(rows, rows), trained).first().rmse < 0.15
+
+
+@pytest.fixture
+def as_if_few_items(monkeypatch):
+    """Let the planted ratings count as many, and forbid the trainer that moves users' vectors."""
+    monkeypatch.setattr("tastemill.operators.small_catalog.MIN_RATINGS_PER_ITEM", 10)
+    monkeypatch.setattr("tastemill.operators.small_catalog.RATINGS_PER_CHUNK", 60)
+    monkeypatch.delattr(als, "ALS")
+
+
+def assert_same_vectors(found, expected):
+    found, expected = (tuples(model.factors()) for model in (found, expected))
+    assert [(*row[:2], row[3]) for row in found] == [(*row[:2], row[3]) for row in expected]
+    assert np.allclose([row[2] for row in found], [row[2] for row in expected], atol=1e-4)
+
+
+def test_few_items_train_by_the_usual_steps_without_moving_users(ratings, as_if_few_items):
+    settings = replace(PLANTED, iterations=2)
+    assert_same_vectors(train_als(ratings, settings), als.train_by_aggregation(ratings, settings))
