@@ -262,3 +262,11 @@ def assert_same_vectors(found, expected):
 def test_few_items_train_by_the_usual_steps_without_moving_users(ratings, as_if_few_items):
     settings = replace(PLANTED, iterations=2)
     assert_same_vectors(train_als(ratings, settings), als.train_by_aggregation(ratings, settings))
+
+
+def test_a_model_of_few_items_fits_and_loads_back(spark, ratings, as_if_few_items, tmp_path):
+    factor_models.save_model(train_als(ratings, SETTINGS), str(tmp_path))
+    loaded = factor_models.load_model(spark, str(tmp_path))
+    users, items = vectors(loaded.users, "user_id"), vectors(loaded.items, "item_id")
+    errors = [users[user] @ items[item] - rating for user, item, rating in ROWS]
+    assert np.sqrt(np.mean(np.square(errors))) < np.std([row[2] for row in ROWS]) / 2
