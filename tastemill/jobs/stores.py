@@ -14,9 +14,17 @@ from pyspark.sql import functions as F
 from tastemill.folders import replacing, require_apart
 from tastemill.operators.dictionary import new_dictionary_entries, user_dictionary
 from tastemill.operators.ratings import CELL, center_ratings, latest_ratings, usable_ratings
-from tastemill.operators.similarity import MIN_NORM, PAIR, co_rated_pairs, cosine
+from tastemill.operators.similarity import (
+    MIN_NORM,
+    PAIR,
+    Axis,
+    cosine,
+    gathered_meetings,
+    sum_per_pair,
+)
 from tastemill.plans.joins import having_keys, lookup
 from tastemill.plans.scratch import materialize
+from tastemill.plans.sizing import fits_broadcast
 from tastemill.sources.formats import parse_ratings
 from tastemill.sources.keyed_table import DELETED, KeyedTable
 from tastemill.sources.lines import is_line_table, is_well_formed, malformed_lines, read_lines
@@ -182,23 +190,39 @@ class SimilarityStore:
         """
         ratings = self.preferences.table
         for version in range(self.table.version() + 1, ratings.version() + 1):
-            changed = ratings.keys_of(version)
-            old, new = (
-                _signed_terms(having_keys(ratings.read(as_of), changed, "user_id"), sign)
-                for as_of, sign in ((version - 1, -1), (version, 1))
-            )
-            totals = [F.sum(name).alias(name) for name in new.drop(*PAIR).columns]
-            moves = materialize(old.union(new).groupBy(*PAIR).agg(*totals))
-            stored = lookup(having_keys(self.table.read(), moves, "id_a"), moves, PAIR, "left_semi")
-            sums = moves.union(stored.select(moves.columns)).groupBy(*PAIR).agg(*totals)
+            if version == SEED_VERSION:
+                sums = _pair_sums(_signed(ratings.read(version), 1))
+            else:
+                changed = ratings.keys_of(version)
+                old, new = (
+                    _signed(materialize(having_keys(ratings.read(as_of), changed, "user_id")), sign)
+                    for as_of, sign in ((version - 1, -1), (version, 1))
+                )
+                sums = self._with_stored(materialize(_pair_sums(old.union(new))))
             # Rounding leaves a trace of removed terms, so counts decide whether a norm is zero.
             similarity = F.when(F.least("n_off_mean_a", "n_off_mean_b") > 0, cosine())
             verdicts = {"similarity": similarity, DELETED: F.col("n_common") == 0}
             self.table.commit(sums.withColumns(verdicts), version)
 
+    def _with_stored(self, moves: DataFrame) -> DataFrame:
+        """Add each pair's stored sums to its ``moves``, shuffling the table at most once."""
+        stored, pairs, names = self.table.read(), moves.select(*PAIR), moves.drop(*PAIR).columns
+        if fits_broadcast(pairs):
+            stored = lookup(having_keys(stored, pairs, "id_a"), pairs, PAIR, "left_semi")
+        stored = stored.select(*PAIR, *(F.col(name).alias(f"stored_{name}") for name in names))
+        sums = (F.expr(f"{name} + coalesce(stored_{name}, 0) AS {name}") for name in names)
+        return moves.join(stored, PAIR, "left").select(*PAIR, *sums)
+
+
+def _signed(ratings: DataFrame, sign: int) -> DataFrame:
+    """Centred ratings with a ``sign``. A ``history`` is those of one user and sign."""
+    signed = center_ratings(ratings).withColumn("sign", F.lit(sign).cast("byte"))
+    history = F.struct("user_id", "sign").alias("history")
+    return signed.select(history, "item_id", "n_ratings", "centered", "sign")
+
 
-def _signed_terms(ratings: DataFrame, sign: int) -> DataFrame:
-    """What each two ratings of a user add to the sums of their pair, times ``sign``."""
+def _pair_sums(signed: DataFrame) -> DataFrame:
+    """Per pair, what each two ratings of a history add to its sums, times their sign."""
     a, b = F.col("value_a"), F.col("value_b")
     terms = {
         "n_common": F.lit(1),
@@ -208,5 +232,7 @@ def _signed_terms(ratings: DataFrame, sign: int) -> DataFrame:
         "n_off_mean_a": (F.abs(a) >= MIN_NORM).cast("int"),
         "n_off_mean_b": (F.abs(b) >= MIN_NORM).cast("int"),
     }
-    pairs = co_rated_pairs(center_ratings(ratings), size="n_ratings", value="centered")
-    return pairs.select(*PAIR, *((sign * term).alias(name) for name, term in terms.items()))
+    axis = Axis("item_id", "history")
+    pairs = gathered_meetings(signed, signed, axis, "n_ratings", value="centered", sign="sign")
+    sums = (F.sum(F.col("sign_a") * term).alias(name) for name, term in terms.items())
+    return sum_per_pair(pairs, *sums)

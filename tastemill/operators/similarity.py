@@ -7,6 +7,7 @@ shared user or item, summed per pair in each task and then across tasks. No rati
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.numeric import RANKING_DECIMALS, finite_or_null, rounded
 from tastemill.operators.ratings import center_ratings, distinct_items, item_popularity
 from tastemill.plans.grid import empty_pairs
-from tastemill.plans.joins import lookup, tiled_join, tiled_pairs
+from tastemill.plans.joins import STRIPE, gathered_join, lookup, tiled_join, tiled_pairs
 from tastemill.plans.scratch import materialize
 
 PAIR = ["id_a", "id_b"]
@@ -58,13 +59,28 @@ def meetings(
     ``value="centered"``, say, carries that column along as ``value_a`` and ``value_b``. ``size``
     names a column that already counts the rows of each shared key.
     """
-    kept = [axis.shared] if size is None else [axis.shared, size]
-    columns = {"id": axis.subject, **values}
-    left, right = (
-        rows.select(*kept, *(F.col(old).alias(f"{new}_{side}") for new, old in columns.items()))
-        for rows, side in ((left, "a"), (right, "b"))
-    )
-    return tiled_join(left, right, axis.shared, PAIR, size)
+    return tiled_join(*_sides(left, right, axis, size, values), axis.shared, PAIR, size)
+
+
+def gathered_meetings(
+    left: DataFrame,
+    right: DataFrame,
+    axis: Axis,
+    size: str | None = None,
+    keep: Callable[[Column, Column], Column] = operator.lt,
+    **values: str,
+) -> DataFrame:
+    """The ``meetings`` whose ids ``keep`` allows, for subjects too many to recur within a task.
+
+    All terms of a pair lie together, so ``sum_per_pair`` does not shuffle them.
+    """
+    return gathered_join(*_sides(left, right, axis, size, values), axis.shared, PAIR, keep, size)
+
+
+def sum_per_pair(terms: DataFrame, *sums: Column) -> DataFrame:
+    """Aggregate the terms of each pair, in place if they have been gathered."""
+    stripe = [STRIPE] if STRIPE in terms.columns else []
+    return terms.groupBy(*PAIR, *stripe).agg(*sums).drop(STRIPE)
 
 
 def co_rated_pairs(
@@ -192,6 +208,17 @@ def sort_similarity(similarity: DataFrame) -> DataFrame:
     return similarity.orderBy(F.asc_nulls_last("similarity"), *PAIR)
 
 
+def _sides(
+    left: DataFrame, right: DataFrame, axis: Axis, size: str | None, values: dict[str, str]
+) -> list[DataFrame]:
+    kept = [axis.shared] if size is None else [axis.shared, size]
+    columns = {"id": axis.subject, **values}
+    return [
+        rows.select(*kept, *(F.col(old).alias(f"{new}_{side}") for new, old in columns.items()))
+        for rows, side in ((left, "a"), (right, "b"))
+    ]
+
+
 def _moments(pairs: DataFrame) -> DataFrame:
     """Spark's central moments, which unlike raw sums of squares do not cancel."""
     return pairs.groupBy(*PAIR).agg(

@@ -1,6 +1,7 @@
 """Similarities and neighbourhood scores on a matrix small enough to work out by hand."""
 
 import random
+import re
 from itertools import combinations
 from math import nan
 
@@ -23,7 +24,7 @@ from tastemill.operators.similarity import PAIR
 from tastemill.operators.user_based import recommend_user_based
 from tastemill.operators.user_neighbors import nearest_users
 from tests import textbook
-from tests.support import frame, keyed, planted_ratings, ranked, tuples
+from tests.support import frame, keyed, physical_plan, planted_ratings, ranked, tuples
 
 MATRIX = {
     1: {10: 5, 20: 4, 30: 1},
@@ -205,3 +206,17 @@ def test_segments_add_up_to_the_whole_vectors(ratings):
     whole = item_rating_vectors(centered)
     assert segments.count() > whole.count()
     assert tuples(segments, "item_id", entries) == tuples(whole, "item_id", entries)
+
+
+def test_gathered_terms_are_summed_without_a_shuffle_of_pairs(spark, either_route):
+    rows = frame(spark, planted_ratings(40, 20, density=0.5))
+    sums = F.count("*"), F.round(F.sum(F.col("value_a") * F.col("value_b") ** 2), 6)
+    terms = similarity.gathered_meetings(rows, rows, similarity.ITEMS, value="rating")
+    gathered = similarity.sum_per_pair(terms, *sums)
+    assert not shuffles_pairs(gathered)
+    plain = similarity.co_rated_pairs(rows, value="rating").groupBy(*PAIR).agg(*sums)
+    assert shuffles_pairs(plain) and tuples(gathered) == tuples(plain)
+
+
+def shuffles_pairs(rows):
+    return bool(re.search(r"Exchange hashpartitioning\(id_a[^)]*id_b", physical_plan(rows)))
