@@ -146,8 +146,9 @@ def _take(columns: Columns, positions: np.ndarray) -> Columns:
 
 
 def _sorted_columns(table: pa.Table, *key: str) -> Columns:
-    columns = {name: table[name].to_numpy() for name in table.column_names}
-    return _take(columns, np.lexsort([columns[name] for name in reversed(key)]))
+    """Columns are converted one by one, so that the table is never held a third time."""
+    order = np.lexsort([table[name].to_numpy() for name in reversed(key)])
+    return {name: table[name].to_numpy()[order] for name in table.column_names}
 
 
 ship_with_tasks(__name__)

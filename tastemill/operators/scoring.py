@@ -31,6 +31,8 @@ RATINGS_PER_LANE = 150_000
 # Lanes come out about even if each is made up of at least this many groups of users.
 GROUPS_PER_LANE = 16
 ROWS_PER_TASK = 4_000_000
+# A task holds its weights as they arrive, sorted and indexed, so each costs more than a result row.
+WEIGHTS_PER_TASK = 1_000_000
 BROADCAST_WEIGHTS = 500_000
 
 
@@ -172,13 +174,14 @@ def _route(
     target, each of which sees all of the lane's ratings.
     """
     keeps_few = keeps_few or "wanted" in ratings.columns
-    if keeps_few and n_weights <= ROWS_PER_TASK:
+    most = min(ROWS_PER_TASK, WEIGHTS_PER_TASK) if keeps_few else ROWS_PER_TASK
+    if keeps_few and n_weights <= most:
         return ratings, _deliver(ratings.select("task", "item_id"), weights, n_weights)
 
     # A task takes in an item's weights once, but may put out a cell for each rating and weight.
     uses = ratings.select("task", "item_id").distinct() if keeps_few else ratings
     fan_out = weights.groupBy("item_id").count()
-    n_parts = F.ceil(F.sum("count") / ROWS_PER_TASK).alias("n_parts")
+    n_parts = F.ceil(F.sum("count") / most).alias("n_parts")
     loads = materialize(lookup(uses, fan_out, "item_id").groupBy("task").agg(n_parts))
     ratings = lookup(ratings, loads, "task")
     copied = ratings.withColumn("part", each_bucket(F.col("n_parts")))

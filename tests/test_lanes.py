@@ -77,3 +77,11 @@ def test_the_weights_sent_per_rating_stay_level_as_lanes_multiply(spark):
 
     (few, _), (many, by_id) = lists_per_rating(5), lists_per_rating(50)
     assert many < 1.3 * few and many < 0.6 * by_id
+
+
+def test_a_lane_with_millions_of_weights_is_cut_into_parts_that_lose_none(spark):
+    ratings = spark.range(30).selectExpr("0 AS task", "id AS item_id", "5 AS wanted")
+    weights = spark.range(3_000_000).selectExpr("id % 30 AS item_id", "id DIV 30 AS target_id")
+    _, routed = scoring._route(ratings, weights, 1, 3_000_000)
+    sizes = [size for _, size in tuples(routed.groupBy("task").count())]
+    assert sum(sizes) == 3_000_000 and max(sizes) < 1_100_000
