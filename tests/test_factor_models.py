@@ -270,3 +270,8 @@ def test_a_model_of_few_items_fits_and_loads_back(spark, ratings, as_if_few_item
     users, items = vectors(loaded.users, "user_id"), vectors(loaded.items, "item_id")
     errors = [users[user] @ items[item] - rating for user, item, rating in ROWS]
     assert np.sqrt(np.mean(np.square(errors))) < np.std([row[2] for row in ROWS]) / 2
+
+
+def test_few_items_learn_from_implicit_feedback_without_moving_users(ratings, as_if_few_items):
+    cells, settings = ratings.select(*CELL), replace(als.IMPLICIT, rank=3, iterations=2)
+    assert_same_vectors(train_als(cells, settings), als.train_by_aggregation(cells, settings))
