@@ -30,7 +30,7 @@ from tastemill.operators.user_neighbors import USER_NEIGHBORS
 from tastemill.plans.joins import lookup
 from tastemill.plans.ranking import number_rows, top_k
 from tastemill.plans.scratch import materialize
-from tastemill.plans.sizing import spread
+from tastemill.plans.sizing import spread, spread_alike
 
 COSINE_ERROR = 0.05
 # Items are sampled as if they overlapped this many times less than independent ones would.
@@ -239,7 +239,11 @@ def _history_pieces(rows: DataFrame) -> DataFrame:
 
 
 def _with_histories(pairs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Add the maps ``history_a`` and ``history_b``: a row for every two pieces of a pair."""
-    for side in "ba":
-        pairs = lookup(pairs, pieces.toDF(f"id_{side}", f"history_{side}"), f"id_{side}")
-    return pairs
+    """Add ``history_a`` and ``history_b``: a row for every two pieces of a pair.
+
+    The same few histories recur, and shrink so much in a shuffle that adaptive execution would
+    pack very many pairs into a task. So they are spread by ``id_a``, and stay there to be summed.
+    """
+    pairs = lookup(pairs, pieces.toDF("id_b", "history_b"), "id_b")
+    pairs, own = spread_alike((pairs, pieces.toDF("id_a", "history_a")), "id_a")
+    return pairs.join(own.hint("shuffle_hash"), "id_a")

@@ -12,6 +12,7 @@ from tastemill.operators.similarity import (
     pair_statistics,
 )
 from tastemill.plans.scratch import materialize
+from tastemill.plans.sizing import shuffle_width
 from tests.support import frame, keyed, planted_ratings, random_baskets
 
 
@@ -46,3 +47,12 @@ def test_no_overlapping_pair_is_missed(spark, threshold):
     }
     expected = {pair: overlap for pair, overlap in overlaps.items() if overlap >= threshold}
     assert keyed(overlapping_users(ratings, threshold), "overlap", *PAIR) == expected
+
+
+def test_pairs_with_histories_are_not_packed_into_few_tasks(spark, as_if_huge):
+    pairs = spark.range(400).selectExpr("id DIV 4 AS id_a", "id % 4 AS id_b")
+    pieces = spark.range(100).selectExpr("id AS user_id", "map(id, 1.0D) AS history")
+    joined = approximate._with_histories(pairs, pieces)
+    rows = joined.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len(rows) == 400 and len({row.task for row in rows}) >= shuffle_width(pairs)
+    assert all((*row.history_a, *row.history_b) == (row.id_a, row.id_b) for row in rows)
