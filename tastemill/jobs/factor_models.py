@@ -131,7 +131,7 @@ class ResumableTraining:
 
     def run(self) -> FactorModel:
         """Do the iterations that are still missing, and return the model."""
-        user_step, item_step = (self.settings.half_step(self.ratings, side) for side in CELL)
+        user_step, item_step = self.settings.half_steps(self.ratings)
         last = self.settings.iterations
         for iteration in range(max(self.items.version(), 0) + 1, last + 1):
             items = self.items.read() if iteration > 1 else self._start()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.arrays import dot
 from tastemill.functions.sampling import bucket_of, each_bucket
 from tastemill.operators import circles, small_catalog
-from tastemill.operators.least_squares import HalfStep, starting_vectors
+from tastemill.operators.least_squares import BundledHalfStep, HalfStep, starting_vectors
 from tastemill.operators.ratings import CELL
 from tastemill.plans.joins import lookup
 from tastemill.plans.scratch import enable_checkpoints, materialize
@@ -48,6 +48,17 @@ class AlsSettings:
         """The step that fits the vectors of ``user_id`` or of ``item_id``."""
         return HalfStep(ratings, side, self.rank, self.penalty)
 
+    def half_steps(self, ratings: DataFrame) -> list[HalfStep]:
+        """The steps of users and of items, prepared for many iterations."""
+        n_ratings, n_blocks = ratings.count(), shuffle_width(ratings)
+        if n_ratings < circles.MIN_RATINGS:
+            return [self.half_step(ratings, side) for side in CELL]
+        blocks = materialize(circles.deal_blocks(ratings, n_ratings, n_blocks))
+        return [
+            BundledHalfStep(ratings, side, self.rank, self.penalty, blocks, n_blocks)
+            for side in CELL
+        ]
+
     def refit(self, step: HalfStep, fixed: DataFrame) -> DataFrame:
         """Take a half-step for explicit or implicit feedback, and store its vectors."""
         if self.confidence is None:

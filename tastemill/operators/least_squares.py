@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.sampling import bucket_of, quick_draw
 from tastemill.plans.joins import hot_keys, lookup
+from tastemill.plans.scratch import materialize
 from tastemill.plans.sizing import shuffle_width, spread
 from tastemill.plans.tasks import ship_with_tasks, to_matrix, to_vectors
 
@@ -88,6 +89,42 @@ class HalfStep:
         return terms.sortWithinPartitions(self.side)
 
 
+class BundledHalfStep(HalfStep):
+    """A half-step to take many times: a fixed vector travels once per block, not per rating.
+
+    ``blocks`` has the ``side``, ``id``, ``n_ratings`` and ``block`` of every id. The ratings that
+    need the same vector in the same block are stored as one bundle. Hot ids span all blocks.
+    """
+
+    def __init__(
+        self,
+        ratings: DataFrame,
+        side: str,
+        rank: int,
+        penalty: float,
+        blocks: DataFrame,
+        n_blocks: int,
+    ) -> None:
+        super().__init__(ratings, side, rank, penalty)
+        own, other = F.col(side).cast("long"), OTHER_SIDE[side]
+        homes = blocks.where(F.col("side") == side.removesuffix("_id"))
+        homes = homes.select(F.col("id").alias(side), "n_ratings", "block")
+        rows = lookup(ratings.select(side, other, "rating"), homes, side, demand="n_ratings")
+        block = F.when(own.isin(self.hot_ids), bucket_of(n_blocks, other)).otherwise(F.col("block"))
+        cells = F.collect_list(F.struct(own.alias(side), "rating")).alias("cells")
+        bundles = spread(rows.withColumn("block", block), other, "block").groupBy(other, "block")
+        bundles = bundles.agg(cells).select(other, "block", f"cells.{side}", "cells.rating")
+        self.bundles, self.n_blocks = materialize(bundles), n_blocks
+
+    def _terms(self, fixed: DataFrame) -> DataFrame:
+        other = OTHER_SIDE[self.side]
+        vectors = fixed.select(other, "features", "n_ratings")
+        bundles = lookup(self.bundles, vectors, other, demand="n_ratings")
+        cells = F.inline(F.arrays_zip(self.side, "rating"))
+        terms = bundles.repartitionById(self.n_blocks, "block").select("features", cells)
+        return terms.sortWithinPartitions(self.side)
+
+
 def starting_vectors(ratings: DataFrame, rank: int, seed: int) -> DataFrame:
     """Item vectors to start from: the mean rating, then small random values (Zhou et al., 2008)."""
     noise = (quick_draw(seed, F.lit(index), "item_id") - 0.5 for index in range(1, rank))

@@ -275,3 +275,13 @@ def test_a_model_of_few_items_fits_and_loads_back(spark, ratings, as_if_few_item
 def test_few_items_learn_from_implicit_feedback_without_moving_users(ratings, as_if_few_items):
     cells, settings = ratings.select(*CELL), replace(als.IMPLICIT, rank=3, iterations=2)
     assert_same_vectors(train_als(cells, settings), als.train_by_aggregation(cells, settings))
+
+
+def test_repeated_half_steps_send_a_vector_once_per_block(ratings, model, as_if_huge, monkeypatch):
+    monkeypatch.setattr("tastemill.operators.circles.MIN_RATINGS", 1)
+    for step, fixed in zip(PLANTED.half_steps(ratings), (model.items, model.users)):
+        assert step.bundles.count() <= fixed.count() * step.n_blocks < len(ROWS) / 3
+        expected = vectors(PLANTED.half_step(ratings, step.side).fit(fixed), step.side)
+        assert keyed(step.fit(fixed), "features", step.side) == {
+            id_: pytest.approx(vector.tolist(), abs=1e-5) for id_, vector in expected.items()
+        }
