@@ -41,6 +41,7 @@ SIGNATURES_PER_USER = 4
 ITEMS_PER_PIECE = 1_024
 RARE_ITEMS = 32
 RATERS_PER_ITEM = 64
+SKETCH_WORDS = 3
 
 # Keeps rounding from pruning a pair that sits exactly on the threshold.
 SLACK = 1e-9
@@ -136,18 +137,24 @@ def overlapping_users(ratings: DataFrame, min_overlap: float = 0.5) -> DataFrame
     """All pairs of users whose item sets have a Jaccard ``overlap`` of at least ``min_overlap``.
 
     Sets that overlap this much must meet among their rarest items (Xiao et al., 2008), so only
-    those are joined, and popular items generate next to no candidates. No pair is missed.
+    those are joined, and popular items generate next to no candidates. Each item also flips a bit
+    in its user's sketch, and two sets differ in at least as many items as their sketches do in
+    bits (Sandes et al., 2020). That drops most candidates where they arise. No pair is missed.
     """
     if not 0 < min_overlap <= 1:
         raise ValueError("min_overlap must be above 0 and at most 1")
     rows = attach_rater_counts(ratings)
     # One row per user and distinct popularity: at most the root of twice the ratings per user.
     user = Window.partitionBy("user_id")
-    tiers = rows.groupBy("user_id", "n_raters").agg(F.count("*").alias("n_in_tier"))
+    sketch = {f"word_{word}": _sketch_word(word) for word in range(SKETCH_WORDS)}
+    tiers = rows.groupBy("user_id", "n_raters").agg(
+        F.count("*").alias("n_in_tier"), *(bits.alias(word) for word, bits in sketch.items())
+    )
     tiers = tiers.withColumns(
         {
             "n_items": F.sum("n_in_tier").over(user),
             "remaining": F.sum("n_in_tier").over(user.orderBy(F.desc("n_raters"))),
+            **{word: F.bit_xor(word).over(user) for word in sketch},
         }
     )
     rows = lookup(rows, materialize(tiers), ["user_id", "n_raters"], demand="n_in_tier")
@@ -159,16 +166,20 @@ def overlapping_users(ratings: DataFrame, min_overlap: float = 0.5) -> DataFrame
         for needed in (min_overlap, 2 * share)
     )
     both_sizes = F.col("n_a") + F.col("n_b")
+    n_apart = sum(F.expr(f"bit_count({word}_a ^ {word}_b)") for word in sketch)
+    words = {word: word for word in sketch}
     candidates = (
-        meetings(larger, smaller, USERS, n="n_items", remaining="remaining")
+        meetings(larger, smaller, USERS, n="n_items", remaining="remaining", **words)
         .where("n_b < n_a OR (n_b = n_a AND id_b < id_a)")
         .where(F.least("remaining_a", "remaining_b") + SLACK >= share * both_sizes)
+        .where((both_sizes - n_apart) / 2 + SLACK >= share * both_sizes)
         .select(*PAIR, both_sizes.alias("both_sizes"))
         .distinct()
     )
-    n_common = F.sum(F.size(F.array_intersect(F.map_keys("history_a"), F.map_keys("history_b"))))
+    item_sets = _history_pieces(rows).withColumn("history", F.map_keys("history"))
+    n_common = F.sum(F.size(F.array_intersect("history_a", "history_b")))
     return (
-        _with_histories(candidates, _history_pieces(rows))
+        _with_histories(candidates, item_sets)
         .groupBy(*PAIR, "both_sizes")
         .agg(n_common.alias("n_common"))
         .withColumn("overlap", F.col("n_common") / (F.col("both_sizes") - F.col("n_common")))
@@ -177,6 +188,12 @@ def overlapping_users(ratings: DataFrame, min_overlap: float = 0.5) -> DataFrame
     )
 
 
+def _sketch_word(word: int) -> Column:
+    """Aggregate: 64 of the bits that the items of a group flip."""
+    bit = f"int(pmod(xxhash64(item_id), {64 * SKETCH_WORDS}))"
+    return F.expr(f"bit_xor(if({bit} DIV 64 = {word}, shiftleft(1L, {bit} % 64), 0L))")
+
+
 def _sampled_sums(rows: DataFrame, items: DataFrame, error: float) -> tuple[DataFrame, DataFrame]:
     """Pair statistics of items numbered by popularity, and the ``rate`` behind each ``id_b``."""
 

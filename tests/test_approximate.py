@@ -56,3 +56,23 @@ def test_pairs_with_histories_are_not_packed_into_few_tasks(spark, as_if_huge):
     rows = joined.selectExpr("*", "spark_partition_id() AS task").collect()
     assert len(rows) == 400 and len({row.task for row in rows}) >= shuffle_width(pairs)
     assert all((*row.history_a, *row.history_b) == (row.id_a, row.id_b) for row in rows)
+
+
+def test_histories_are_fetched_for_few_more_pairs_than_overlap(spark, monkeypatch):
+    rows, fetched, fetch = planted_ratings(120, 40, density=0.5), [], approximate._with_histories
+
+    def counting(pairs, pieces):
+        fetched.append(pairs.count())
+        return fetch(pairs, pieces)
+
+    monkeypatch.setattr(approximate, "_with_histories", counting)
+    sets = {}
+    for user, item, _ in rows:
+        sets.setdefault(user, set()).add(item)
+    expected = {
+        (a, b): len(sets[a] & sets[b])
+        for a, b in combinations(sorted(sets), 2)
+        if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])
+    }
+    assert keyed(overlapping_users(frame(spark, rows)), "n_common", *PAIR) == expected
+    assert fetched[0] < 6 * len(expected)
