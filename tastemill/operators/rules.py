@@ -48,8 +48,11 @@ class Thresholds:
         return frequent_itemsets(baskets, self.min_support, self.min_item_count, self.max_size)
 
 
-def rule_candidates(frequent: DataFrame) -> DataFrame:
-    """Every split of each itemset into a non-empty antecedent and consequent, with its support."""
+def rule_candidates(frequent: DataFrame, *details: str) -> DataFrame:
+    """Every split of each itemset into a non-empty antecedent and consequent, with its support.
+
+    The columns named in ``details`` are passed on.
+    """
     masks = F.sequence(F.lit(1), F.pow(2, F.size("itemset")).cast("long") - 2)
     antecedent = F.filter("itemset", lambda _, index: F.bit_get("mask", index) == 1)
     return (
@@ -57,14 +60,14 @@ def rule_candidates(frequent: DataFrame) -> DataFrame:
         .withColumn("mask", F.explode(masks))
         .withColumn("antecedent", antecedent)
         .withColumn("consequent", F.array_except("itemset", "antecedent"))
-        .select("antecedent", "consequent", "support")
+        .select("antecedent", "consequent", "support", *details)
     )
 
 
 def rule_confidence(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
     """Add each candidate's ``antecedent_support`` and ``confidence``."""
     rules = _with_support(candidates, frequent, "antecedent", "antecedent_support")
-    return rules.withColumn("confidence", F.col("support") / F.col("antecedent_support"))
+    return rules.withColumn("confidence", _confidence())
 
 
 def filter_rules(rules: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
@@ -242,18 +245,28 @@ def holdout_confidence(
     frequent = thresholds.mine(baskets.where(is_train))
     unseen = distinct_baskets(baskets.where(~is_train))
     held = contained_itemsets(unseen, frequent, thresholds.max_size)
+    tested = held.groupBy("itemset").agg(F.sum("weight").alias("test_support"))
     with joins_in_place(baskets.sparkSession):
-        tested = materialize(held.groupBy("itemset").agg(F.sum("weight").alias("support")))
-
-    rules = rules_of(frequent, thresholds.min_confidence)
-    rules = rules.withColumn("both", F.sort_array(F.concat("antecedent", "consequent")))
-    rules = _with_support(rules, tested, "antecedent", "test_antecedent_support", "left")
-    rules = _with_support(rules, tested, "both", "test_support", "left")
-    return (
-        rules.fillna(0, ["test_antecedent_support", "test_support"])
-        .withColumn("test_confidence", F.try_divide("test_support", "test_antecedent_support"))
-        .drop("both")
+        tested = materialize(frequent.join(tested, "itemset", "left").fillna(0, ["test_support"]))
+
+    # Itemsets carry both supports, so the far more numerous rules are joined only once.
+    antecedents = tested.toDF("antecedent", "antecedent_support", "test_antecedent_support")
+    candidates = rule_candidates(tested, "test_support")
+    rules = lookup(candidates, antecedents, "antecedent", demand="antecedent_support").select(
+        "antecedent",
+        "consequent",
+        "support",
+        "antecedent_support",
+        _confidence(),
+        "test_antecedent_support",
+        "test_support",
+        F.try_divide("test_support", "test_antecedent_support").alias("test_confidence"),
     )
+    return filter_rules(rules, thresholds.min_confidence)
+
+
+def _confidence() -> Column:
+    return (F.col("support") / F.col("antecedent_support")).alias("confidence")
 
 
 def _of_size(frequent: DataFrame, size: int) -> DataFrame:
@@ -268,9 +281,7 @@ def _single_consequents(frequent: DataFrame, size: int | None = None) -> DataFra
     )
 
 
-def _with_support(
-    rules: DataFrame, supports: DataFrame, itemset: str, name: str, how: str = "inner"
-) -> DataFrame:
+def _with_support(rules: DataFrame, supports: DataFrame, itemset: str, name: str) -> DataFrame:
     """Add, as ``name``, the support of the set in column ``itemset``."""
     table = supports.select(F.col("itemset").alias(itemset), F.col("support").alias(name))
-    return lookup(rules, table, itemset, how, demand=name)
+    return lookup(rules, table, itemset, demand=name)

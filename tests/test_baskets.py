@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.ml.fpm import FPGrowth
 
-from tastemill.operators import itemsets
+from tastemill.operators import itemsets, rules
 from tastemill.operators.baskets import basket_itemsets, itemsets_of_size
 from tastemill.operators.rules import Thresholds, association_rules
 from tastemill.plans.joins import joins_in_place
@@ -124,3 +124,10 @@ def test_itemsets_are_found_in_baskets_without_shuffling_subsets(spark, as_if_hu
         assert tuples(held, "basket_id", "itemset") == sorted(
             (number, list(subset)) for number, subset in subsets if counts[subset] >= 8
         )
+
+
+def test_held_out_rules_get_all_their_supports_from_one_join(spark):
+    tested = rules.holdout_confidence(as_table(spark, ["AB"] * 30), Thresholds(max_size=2))
+    assert len(re.findall(r"Join \[", physical_plan(tested))) == 1
+    counted = tested.selectExpr("support + test_antecedent_support", "test_confidence")
+    assert tuples(counted) == [(30, 1.0)] * 2
