@@ -285,3 +285,12 @@ def test_repeated_half_steps_send_a_vector_once_per_block(ratings, model, as_if_
         assert keyed(step.fit(fixed), "features", step.side) == {
             id_: pytest.approx(vector.tolist(), abs=1e-5) for id_, vector in expected.items()
         }
+
+
+def test_new_users_fold_into_a_model_trained_in_circles(spark, ratings, monkeypatch):
+    monkeypatch.setattr("tastemill.operators.circles.MIN_RATINGS", 1)
+    trained, item = train_als(ratings, replace(PLANTED, iterations=1)), ROWS[0][1]
+    arrivals = frame(spark, [(1, item, 4.0), *ROWS])
+    expected = ridge([vectors(trained.items, "item_id")[item]], [4], PLANTED.penalty)
+    found = keyed(als.fold_in_users(trained, arrivals), "features", "user_id")
+    assert found == {1: pytest.approx(expected.tolist(), abs=1e-5)}
