@@ -92,8 +92,23 @@ def rules_with_lift(baskets: DataFrame, thresholds: Thresholds = Thresholds()) -
     """
     n_baskets = baskets.where(F.size("items") > 0).count()
     frequent = thresholds.mine(baskets)
-    rules = rules_of(frequent, thresholds.min_confidence)
-    rules = _with_support(rules, frequent, "consequent", "consequent_support")
+    # A rule and its converse need the same two supports, so they are looked up together.
+    splits = rule_candidates(frequent).where(F.get("antecedent", 0) < F.get("consequent", 0))
+    splits = rule_confidence(splits, frequent)
+    splits = _with_support(splits, frequent, "consequent", "consequent_support")
+    sides = ("antecedent", "consequent")
+    both_ways = (
+        F.struct(
+            F.col(then).alias("consequent"),
+            F.col(given).alias("antecedent"),
+            "support",
+            F.col(f"{given}_support").alias("antecedent_support"),
+            (F.col("support") / F.col(f"{given}_support")).alias("confidence"),
+            F.col(f"{then}_support").alias("consequent_support"),
+        )
+        for given, then in (sides, reversed(sides))
+    )
+    rules = filter_rules(splits.select(F.inline(F.array(*both_ways))), thresholds.min_confidence)
     return rules.withColumn("lift", F.col("confidence") * n_baskets / F.col("consequent_support"))
 
 

@@ -131,3 +131,19 @@ def test_held_out_rules_get_all_their_supports_from_one_join(spark):
     assert len(re.findall(r"Join \[", physical_plan(tested))) == 1
     counted = tested.selectExpr("support + test_antecedent_support", "test_confidence")
     assert tuples(counted) == [(30, 1.0)] * 2
+
+
+def test_a_rule_and_its_converse_share_their_lookups(spark, monkeypatch):
+    asked, lookup = [], rules.lookup
+
+    def counting(rows, *args, **options):
+        asked.append(rows.count())
+        return lookup(rows, *args, **options)
+
+    monkeypatch.setattr(rules, "lookup", counting)
+    lifted = rules.rules_with_lift(as_table(spark, ["AB"] * 3 + ["A"] * 3 + ["C"] * 6))
+    assert tuples(lifted, "antecedent", "confidence", "consequent_support", "lift") == [
+        (["A"], 0.5, 3, 2.0),
+        (["B"], 1.0, 6, 2.0),
+    ]
+    assert asked == [1, 1]
