@@ -9,6 +9,8 @@ the best few needs only the first members of each pattern.
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +18,12 @@ from tastemill.operators.ratings import best_first
 from tastemill.operators.similarity import (
     PAIR,
     PEARSON,
+    USERS,
     Axis,
     Measure,
     as_edges,
     co_rated_pairs,
+    gathered_meetings,
     meetings,
     symmetrize_similarity,
 )
@@ -63,10 +67,16 @@ def similarity_edges(
     """
 
     def summarize(own: DataFrame) -> DataFrame:
+        # Users are too many for the terms of a pair to share a task unless they are gathered.
         if sources is None and targets is None:
             size = "size" if "size" in own.columns else None
+            if axis == USERS:
+                return measure.summarize(gathered_meetings(own, own, axis, size, value="value"))
             return measure.summarize(co_rated_pairs(own, axis, size, value="value"))
         ends = (_among(own, chosen, axis.subject) for chosen in (sources, targets))
+        if axis == USERS:
+            terms = gathered_meetings(*ends, axis, keep=operator.ne, value="value")
+            return measure.summarize(terms)
         return measure.summarize(meetings(*ends, axis, value="value").where("id_a <> id_b"))
 
     direct = symmetrize_similarity if sources is None and targets is None else as_edges

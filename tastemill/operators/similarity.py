@@ -221,7 +221,8 @@ def _sides(
 
 def _moments(pairs: DataFrame) -> DataFrame:
     """Spark's central moments, which unlike raw sums of squares do not cancel."""
-    return pairs.groupBy(*PAIR).agg(
+    return sum_per_pair(
+        pairs,
         F.count("*").alias("n_common"),
         F.avg("value_a").alias("mean_a"),
         F.avg("value_b").alias("mean_b"),

@@ -220,3 +220,9 @@ def test_gathered_terms_are_summed_without_a_shuffle_of_pairs(spark, either_rout
 
 def shuffles_pairs(rows):
     return bool(re.search(r"Exchange hashpartitioning\(id_a[^)]*id_b", physical_plan(rows)))
+
+
+def test_edges_between_users_need_no_shuffle_of_pairs(spark):
+    rows = frame(spark, planted_ratings(40, 20, density=0.5))
+    for sources in (None, rows.where("user_id % 2 = 0")):
+        assert not shuffles_pairs(edges.pearson_edges(rows, similarity.USERS, 3, sources))
