@@ -180,7 +180,7 @@ def item_pearson_similarity(ratings: DataFrame, decimals: int = 9) -> DataFrame:
 
 def user_pearson_similarity(ratings: DataFrame, decimals: int = 9) -> DataFrame:
     """The Pearson correlation, over their shared items, of every two users who share one."""
-    return pearson_of(co_rated_pairs(ratings, USERS, value="rating"), decimals)
+    return pearson_of(gathered_meetings(ratings, ratings, USERS, value="rating"), decimals)
 
 
 def filter_similarity(similarity: DataFrame, min_similarity: float) -> DataFrame:

@@ -226,3 +226,10 @@ def test_edges_between_users_need_no_shuffle_of_pairs(spark):
     rows = frame(spark, planted_ratings(40, 20, density=0.5))
     for sources in (None, rows.where("user_id % 2 = 0")):
         assert not shuffles_pairs(edges.pearson_edges(rows, similarity.USERS, 3, sources))
+
+
+def test_users_are_correlated_without_a_shuffle_of_pairs(spark, as_if_huge):
+    rows = frame(spark, planted_ratings(20, 30, density=0.5))
+    found = similarity.user_pearson_similarity(rows)
+    terms = similarity.co_rated_pairs(rows, similarity.USERS, value="rating")
+    assert not shuffles_pairs(found) and tuples(found) == tuples(similarity.pearson_of(terms, 9))
