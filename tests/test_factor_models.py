@@ -294,3 +294,11 @@ def test_new_users_fold_into_a_model_trained_in_circles(spark, ratings, monkeypa
     expected = ridge([vectors(trained.items, "item_id")[item]], [4], PLANTED.penalty)
     found = keyed(als.fold_in_users(trained, arrivals), "features", "user_id")
     assert found == {1: pytest.approx(expected.tolist(), abs=1e-5)}
+
+
+def test_few_items_rated_alike_are_each_others_closest(spark, as_if_few_items):
+    original = ROWS[0][1]
+    twin = [(user, 7, rating) for user, item, rating in ROWS if item == original]
+    trained = train_als(frame(spark, ROWS + twin), replace(PLANTED, iterations=2))
+    closest = ranked(als_lists.similar_items(trained, 1), "id", "neighbor_id")
+    assert (closest[7], closest[original]) == ([original], [7])
