@@ -22,7 +22,7 @@ from tastemill.operators.ratings import (
 )
 from tastemill.operators.similarity import PAIR
 from tastemill.operators.user_based import recommend_user_based
-from tastemill.operators.user_neighbors import nearest_users
+from tastemill.operators.user_neighbors import nearest_users, taste_groups
 from tests import textbook
 from tests.support import frame, keyed, physical_plan, planted_ratings, ranked, tuples
 
@@ -233,3 +233,10 @@ def test_users_are_correlated_without_a_shuffle_of_pairs(spark, as_if_huge):
     found = similarity.user_pearson_similarity(rows)
     terms = similarity.co_rated_pairs(rows, similarity.USERS, value="rating")
     assert not shuffles_pairs(found) and tuples(found) == tuples(similarity.pearson_of(terms, 9))
+
+
+def test_taste_groups_are_found_from_gathered_terms(spark, monkeypatch):
+    monkeypatch.delattr(edges, "co_rated_pairs")
+    rows = [(user, user // 2 * 2 + item, 1.0 + item) for user in range(5) for item in range(2)]
+    groups = tuples(taste_groups(frame(spark, rows)))
+    assert groups == [(0, 0, 2), (1, 0, 2), (2, 2, 2), (3, 2, 2), (4, 4, 1)]
