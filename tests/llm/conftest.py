@@ -2,7 +2,7 @@
 
 import pytest
 
-from tastemill.llm import decontamination, line_search, linking, nearest, packing
+from tastemill.llm import decontamination, line_pairs, line_search, linking, nearest, packing
 from tastemill.plans import joins
 from tastemill.session import setting
 from tests.llm.texts import documents
@@ -27,6 +27,7 @@ def tiny_limits(spark, monkeypatch):
         (joins, "ROWS_PER_SALT", 10),
         (linking, "TEXTS_PER_TILE", 8),
         (linking, "PIVOTS", 2),
+        (line_pairs, "LINES_PER_BLOCK", 8),
         (line_search, "LINES_PER_BATCH", 1),
         (line_search, "LINES_PER_PARCEL", 3),
         (decontamination, "SHARD_BYTES", 2000),
