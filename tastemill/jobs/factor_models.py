@@ -69,8 +69,10 @@ def implicit_lists(
     cells = interactions.select(*CELL).dropna().distinct().withColumn("rating", F.lit(1.0))
     train, test = split_at_random(cells, replace(ALL_USERS, train_share=train_share))
     model = train_als(train, settings)
-    lists = recommend_items(model, n, exclude=train).join(test, CELL, "left")
-    return model.with_vectors(lists.withColumn("is_hit", F.isnotnull("rating")).drop("rating"))
+    # The lists lie by user once they are ranked, so joins on the user alone do not move them.
+    lists = _with_hits(recommend_items(model, n, exclude=train), test)
+    lists = lists.join(model.users.selectExpr("user_id", "features AS user_features"), "user_id")
+    return model.with_vectors(lists, ["item"])
 
 
 def add_new_users(path: str, ratings: DataFrame, penalty: float = AlsSettings.penalty) -> DataFrame:
@@ -160,6 +162,22 @@ class ResumableTraining:
         return materialize(starting_vectors(self.ratings, self.settings.rank, self.settings.seed))
 
 
+def _with_hits(lists: DataFrame, test: DataFrame) -> DataFrame:
+    """Add ``is_hit`` to each entry, by a join whose only key is the user."""
+    entries = F.collect_list(F.struct("rank", "item_id", "score")).alias("entries")
+    is_listed = F.expr("user_id = holder AND array_contains(entries.item_id, held)")
+    return (
+        lists.groupBy("user_id")
+        .agg(entries)
+        .join(test.select(*CELL).toDF("holder", "held"), is_listed, "left")
+        .groupBy("user_id")
+        .agg(F.first("entries").alias("entries"), F.collect_list("held").alias("hits"))
+        .select("user_id", F.inline("entries"), "hits")
+        .withColumn("is_hit", F.array_contains("hits", F.col("item_id")))
+        .drop("hits")
+    )
+
+
 def _model_table(spark: SparkSession, path: str, named: bool = False) -> KeyedTable:
     name = ", user_name string" if named else ""
     return KeyedTable(spark, path, f"side string, id long, {VECTOR}{name}", ["side", "id"])

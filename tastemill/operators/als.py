@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
@@ -81,10 +82,10 @@ class FactorModel:
     users: DataFrame
     items: DataFrame
 
-    def with_vectors(self, cells: DataFrame) -> DataFrame:
+    def with_vectors(self, cells: DataFrame, sides: Sequence[str] = ("user", "item")) -> DataFrame:
         """Add ``user_features`` and ``item_features``, dropping the cells that lack either."""
-        for side, vectors in (("user", self.users), ("item", self.items)):
-            key = f"{side}_id"
+        for side in sides:
+            key, vectors = f"{side}_id", self.users if side == "user" else self.items
             table = vectors.select(key, F.col("features").alias(f"{side}_features"), "n_ratings")
             cells = lookup(cells, table, key, demand="n_ratings").drop("n_ratings")
         return cells

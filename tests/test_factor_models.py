@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 from dataclasses import replace
 from itertools import product
@@ -15,7 +16,8 @@ from tastemill.operators.item_knn import predict_item_knn
 from tastemill.operators.least_squares import starting_vectors
 from tastemill.operators.ratings import CELL
 from tastemill.plans.scratch import materialize
-from tests.support import frame, keyed, planted_ratings, ranked, tuples, vectors
+from tastemill.session import setting
+from tests.support import frame, keyed, physical_plan, planted_ratings, ranked, tuples, vectors
 
 ROWS = planted_ratings(80, 50, density=0.5)
 PLANTED = AlsSettings(rank=3)
@@ -302,3 +304,13 @@ def test_few_items_rated_alike_are_each_others_closest(spark, as_if_few_items):
     trained = train_als(frame(spark, ROWS + twin), replace(PLANTED, iterations=2))
     closest = ranked(als_lists.similar_items(trained, 1), "id", "neighbor_id")
     assert (closest[7], closest[original]) == ([original], [7])
+
+
+def test_ranked_implicit_lists_stay_in_place_for_hits_and_user_vectors(spark, ratings):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        lists = factor_models.implicit_lists(ratings, replace(als.IMPLICIT, iterations=1), n=3)
+        assert not re.search(r"Exchange hashpartitioning\(user_id#\w+, \D", physical_plan(lists))
+        hits = keyed(lists, "is_hit", *CELL)
+    held_out = set(tuples(split_at_random(ratings, ALL_USERS).test, *CELL))
+    assert hits == {cell: cell in held_out for cell in hits}
+    assert set(hits.values()) == {True, False}
