@@ -14,8 +14,10 @@ import operator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemill.functions.sampling import bucket_of
 from tastemill.operators.ratings import best_first
 from tastemill.operators.similarity import (
+    MAY_SHARE_MORE,
     PAIR,
     PEARSON,
     USERS,
@@ -66,17 +68,25 @@ def similarity_edges(
     ``targets`` restrict the ends. A column ``size`` may count the rows of each shared key.
     """
 
+    def gather(left: DataFrame, right: DataFrame, **options) -> DataFrame:
+        if not hot:
+            return measure.summarize(gathered_meetings(left, right, axis, **options, value="value"))
+        # Most users meet just once. Unless a hot key may add to that, they are dropped on the spot.
+        terms = gathered_meetings(left, right, axis, **options, value="value", marks="marks")
+        terms = terms.withColumn(MAY_SHARE_MORE, F.expr("(marks_a & marks_b) <> 0"))
+        is_enough = F.col("n_common") >= measure.min_common
+        return measure.summarize(terms).where(is_enough | F.col(MAY_SHARE_MORE))
+
     def summarize(own: DataFrame) -> DataFrame:
         # Users are too many for the terms of a pair to share a task unless they are gathered.
         if sources is None and targets is None:
             size = "size" if "size" in own.columns else None
             if axis == USERS:
-                return measure.summarize(gathered_meetings(own, own, axis, size, value="value"))
+                return gather(own, own, size=size)
             return measure.summarize(co_rated_pairs(own, axis, size, value="value"))
         ends = (_among(own, chosen, axis.subject) for chosen in (sources, targets))
         if axis == USERS:
-            terms = gathered_meetings(*ends, axis, keep=operator.ne, value="value")
-            return measure.summarize(terms)
+            return gather(*ends, keep=operator.ne)
         return measure.summarize(meetings(*ends, axis, value="value").where("id_a <> id_b"))
 
     direct = symmetrize_similarity if sources is None and targets is None else as_edges
@@ -93,7 +103,10 @@ def similarity_edges(
     )
     by_pattern = materialize(measure.summarize(meetings(*examples, axis, value="value")))
 
-    completed = _complete(summarize(rows.where(~is_hot)), members, by_pattern, measure)
+    ordinary = rows.where(~is_hot)
+    if axis == USERS:
+        ordinary = _with_marks(ordinary, aside, axis)
+    completed = _complete(summarize(ordinary).drop(MAY_SHARE_MORE), members, by_pattern, measure)
     met = direct(materialize(measure.finish(completed)))
     offers = measure.finish(by_pattern).dropna().withColumnsRenamed(dict(zip(PAIR, PATTERNS)))
     if offers.isEmpty():
@@ -129,6 +142,13 @@ def _patterns(aside: DataFrame, axis: Axis) -> DataFrame:
     return materialize(members.select(axis.subject, "pattern"))
 
 
+def _with_marks(rows: DataFrame, aside: DataFrame, axis: Axis) -> DataFrame:
+    """Store ``rows`` with their subject's ``marks``: bits that overlap if a hot key is shared."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), bucket_of(64, axis.shared))
+    marks = materialize(aside.groupBy(axis.subject).agg(F.bit_or(bit).alias("marks")))
+    return materialize(lookup(rows, marks, axis.subject, "left").fillna({"marks": 0}))
+
+
 def _complete(
     summaries: DataFrame, members: DataFrame, by_pattern: DataFrame, measure: Measure
 ) -> DataFrame:

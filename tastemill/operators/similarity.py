@@ -21,6 +21,8 @@ from tastemill.plans.joins import STRIPE, gathered_join, lookup, tiled_join, til
 from tastemill.plans.scratch import materialize
 
 PAIR = ["id_a", "id_b"]
+# A column that is the same in all terms of a pair, and that stays with the pair's sums.
+MAY_SHARE_MORE = "may_share_more"
 
 # Below these, a norm or a variance is rounding noise and the similarity is undefined.
 MIN_NORM = 1e-9
@@ -43,11 +45,13 @@ class Measure(NamedTuple):
 
     ``summarize`` aggregates ``value_a`` and ``value_b`` per pair. ``merge`` takes the summaries of
     two parts, as structs, and gives each column for both together. ``finish`` gives the similarity.
+    That is undefined for a pair with fewer than ``min_common`` terms.
     """
 
     summarize: Callable[[DataFrame], DataFrame]
     merge: Callable[[Column, Column], dict[str, Column]]
     finish: Callable[[DataFrame], DataFrame]
+    min_common: int = 1
 
 
 def meetings(
@@ -79,8 +83,8 @@ def gathered_meetings(
 
 def sum_per_pair(terms: DataFrame, *sums: Column) -> DataFrame:
     """Aggregate the terms of each pair, in place if they have been gathered."""
-    stripe = [STRIPE] if STRIPE in terms.columns else []
-    return terms.groupBy(*PAIR, *stripe).agg(*sums).drop(STRIPE)
+    carried = [name for name in (STRIPE, MAY_SHARE_MORE) if name in terms.columns]
+    return terms.groupBy(*PAIR, *carried).agg(*sums).drop(STRIPE)
 
 
 def co_rated_pairs(
@@ -261,4 +265,4 @@ def _merge_moments(one: Column, other: Column) -> dict[str, Column]:
 
 
 COSINE = Measure(pair_statistics, _merge_sums, cosine_of)
-PEARSON = Measure(_moments, _merge_moments, _correlate)
+PEARSON = Measure(_moments, _merge_moments, _correlate, min_common=2)

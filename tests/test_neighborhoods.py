@@ -240,3 +240,20 @@ def test_taste_groups_are_found_from_gathered_terms(spark, monkeypatch):
     rows = [(user, user // 2 * 2 + item, 1.0 + item) for user in range(5) for item in range(2)]
     groups = tuples(taste_groups(frame(spark, rows)))
     assert groups == [(0, 0, 2), (1, 0, 2), (2, 2, 2), (3, 2, 2), (4, 4, 1)]
+
+
+def test_users_who_meet_once_are_dropped_early_beside_a_blockbuster(spark, monkeypatch):
+    completed, complete = [], edges._complete
+
+    def recorded(summaries, *others):
+        completed.extend(tuples(summaries, *PAIR))
+        return complete(summaries, *others)
+
+    monkeypatch.setattr(edges, "_complete", recorded)
+    monkeypatch.setattr(edges, "BLOCKBUSTER_RATINGS", 30)
+    once = [(user, 1, 1.0) for user in range(30)]
+    twice = [(user, 2, 4.0) for user in (0, 1)]
+    blockbuster = [(user, 3, 5.0) for user in range(28, 60)]
+    groups = taste_groups(frame(spark, once + twice + blockbuster)).where("group_size > 1")
+    assert tuples(groups) == [(0, 0, 2), (1, 0, 2), (28, 28, 2), (29, 28, 2)]
+    assert completed == [(0, 1), (28, 29)]
